@@ -69,7 +69,7 @@ def latest_weeks(orders: DataFrame, lines: DataFrame, since: int) -> DataFrame:
     return _latest(_fulfilled_counts(recent, lines, _order_week().alias("week")))
 
 
-def latest_of(weeks: Column) -> list[Column]:
+def _latest_of(weeks: Column) -> list[Column]:
     """The latest ``week`` in an array of (week, line_count), and the sum of its counts."""
     week = F.array_max(weeks["week"])
     count = F.aggregate(
@@ -151,6 +151,6 @@ def current_demand_when_received(
     answers = (
         lookup(probes, earlier_days, series_day)
         .withColumn("days", days)
-        .select(*instant, *latest_of(F.col("days")))
+        .select(*instant, *_latest_of(F.col("days")))
     )
     return described(lookup(asked, answers, instant)).drop("created")

@@ -90,6 +90,8 @@ def frequent_items(lines: DataFrame, min_share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(item_id, {_TRACKED_ITEMS})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # An ungrouped merge fails on a task without rows; a single group does not.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_ITEMS})").alias("items"),
             F.sum("lines").alias("total_lines"),

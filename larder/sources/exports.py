@@ -27,7 +27,7 @@ CSV_DIALECT = {
 }
 
 
-def read_export(spark: SparkSession, path: str, table: str, line_end: str = "\n") -> DataFrame:
+def _read_export(spark: SparkSession, path: str, table: str, line_end: str = "\n") -> DataFrame:
     """An export in its declared types, with the text of each record that does not fit them.
 
     An empty field is null, and a quoted empty field is the empty string. Spark tells the two
@@ -69,7 +69,7 @@ def load_order_exports(
     """
     output = output or scratch_folder(spark)
     loads = [
-        partial(_load, read_export(spark, f"{source}/{table}.csv", table, line_end), table, output)
+        partial(_load, _read_export(spark, f"{source}/{table}.csv", table, line_end), table, output)
         for table in ORDER_TABLES
     ]
     return dict(zip(ORDER_TABLES, concurrently(spark, *loads)))["order_items"]

@@ -51,11 +51,13 @@ def stream_current_demand(
     output = output or scratch_folder(spark)
     table = KeyedTable(spark, f"{output}/table", SERIES_KEYS)
     since = current_demand.look_back_start(as_of, weeks_back)
-    stored_and_new = F.collect_list(F.struct("week", "line_count"))
+    same_week = F.min("week") == F.max("week")
+    count = F.when(same_week, F.sum("line_count")).otherwise(F.max_by("line_count", "week"))
+    stored_and_new = [count.alias("line_count"), F.max("week").alias("week")]
 
     def apply(lines: DataFrame, batch: int) -> None:
         latest = current_demand.latest_weeks(Tables(spark, source).orders, lines, since)
-        table.merge(latest, batch, current_demand.latest_of(stored_and_new))
+        table.merge(latest, batch, stored_and_new)
 
     fulfilled = feed.read(spark, "order_items").where(demand.is_fulfilled())
     feed.for_each_batch(fulfilled.select("order_id", "item_id", "status"), output, apply)
