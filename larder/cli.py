@@ -74,7 +74,8 @@ def jobs() -> dict[str, Job]:
 
 
 def _parameters(job: Job) -> dict[str, inspect.Parameter]:
-    return {name: item for name, item in inspect.signature(job).parameters.items() if name != "spark"}
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if name != "spark"}
 
 
 def _value_type(parameter: inspect.Parameter) -> Any:
@@ -114,6 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if "output" not in _parameters(job):
             command.add_argument("--output", help="folder in which to publish the result")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -128,7 +132,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             value = spark.read.parquet(value)
         arguments[name] = value
     result = job(spark, **arguments)
-    return publish(result, options.output) if options.output and "output" not in arguments else result
+    if options.output and "output" not in arguments:
+        return publish(result, options.output)
+    return result
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -136,4 +142,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
-    run(build_session(f"larder {options.job}"), options).show(truncate=40)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    run(build_session(f"larder {options.job}", settings), options).show(truncate=40)

@@ -13,4 +13,5 @@ _JSON_OPTIONS = {
 
 def json_object(**fields: Column) -> Column:
     """The fields as the text of one JSON object, with nulls spelled out and times in ISO 8601."""
-    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), _JSON_OPTIONS)
+    named = [value.alias(name) for name, value in fields.items()]
+    return F.to_json(F.struct(*named), _JSON_OPTIONS)

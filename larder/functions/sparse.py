@@ -8,6 +8,8 @@ import pyarrow as pa
 # Distances this close, relative to their scale, differ only by rounding and count as equal.
 TIE_TOLERANCE = 1e-12
 
+_CELLS_IN_CACHE = 65_536
+
 
 class SparseRows:
     """Vectors in compressed row form. Every row has at least one entry."""
@@ -37,12 +39,22 @@ class SparseRows:
 
     def distances(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances, a line per centre. A centre of NaNs is infinitely far away."""
-        lines = np.full((len(centres), len(self.norms)), np.inf)
-        for line, centre in zip(lines, centres):
-            if not np.isnan(centre[0]):
-                dots = np.add.reduceat(centre.take(self.positions) * self.coordinates, self.starts)
-                line[:] = np.maximum(self.norms - 2 * dots + centre @ centre, 0.0)
-        return lines
+        lines = np.add.outer(np.square(centres).sum(axis=1), self.norms)
+        lines -= self._products(np.ascontiguousarray(2 * centres.T)).T
+        lines[np.isnan(centres[:, 0])] = np.inf
+        return np.maximum(lines, 0.0, out=lines)
+
+    def _products(self, matrix: np.ndarray) -> np.ndarray:
+        """These rows times a dense matrix. Rows of equal length are multiplied together."""
+        products = np.empty((len(self.lengths), matrix.shape[1]))
+        for length in np.unique(self.lengths).tolist():
+            alike = np.flatnonzero(self.lengths == length)
+            step = max(_CELLS_IN_CACHE // (length * matrix.shape[1]), 1)
+            for rows in np.split(alike, range(step, len(alike), step)):
+                entries = self.starts[rows, None] + np.arange(length)
+                met = matrix[self.positions[entries]]
+                products[rows] = (self.coordinates[entries][:, None] @ met)[:, 0]
+        return products
 
     def nearest(self, distances: np.ndarray) -> np.ndarray:
         """Each row's nearest centre; ties go to the lowest number."""

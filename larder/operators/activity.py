@@ -1,11 +1,12 @@
 """What each customer did lately. Unlike training, this counts refunds and free items too."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.measures import money_sum, without_nan
+from larder.functions.pruning import narrowing_to
 from larder.functions.times import SECONDS_PER_DAY, may_be_since, parse_instant
 from larder.operators.joins import lookup
 from larder.operators.ordering import totals_so_far
@@ -96,15 +97,10 @@ def activity_when_received(requests: DataFrame, events: DataFrame, days_back: in
     Nothing is subtracted, so an absurd amount spoils only the windows that hold it.
     """
     width = days_back * SECONDS_PER_DAY * _MICROS_PER_SECOND
-    asked = requests.withColumns({"user_id": F.col("customer_id"), "time": F.unix_micros("received")})
-    first, last = asked.agg(F.min("time"), F.max("time")).first()
-    in_reach = F.col("time").between(F.lit(first) - width, F.lit(last))
-    seen = materialized(
-        timed_events(events)
-        .select("user_id", F.unix_micros("event_time").alias("time"), *_AMOUNTS, "item_id")
-        .where(in_reach)
+    asked = requests.withColumns(
+        {"user_id": F.col("customer_id"), "time": F.unix_micros("received")}
     )
-
+    seen = materialized(_within_reach(events, asked, width))
     amounts = _on_both_sides(seen, width, tail_shift=width).select(
         *_SIDE_KEYS, "at", *_AMOUNTS, F.col("price").isNotNull().cast("int").alias("priced"), "time"
     )
@@ -128,6 +124,18 @@ def activity_when_received(requests: DataFrame, events: DataFrame, days_back: in
     return answered.select("request_id", "customer_id", "data_available", *MEASURE_COLUMNS)
 
 
+def _within_reach(events: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    """The events that some request may see, with their ``time`` in microseconds."""
+    first, last = asked.agg(F.min("time"), F.max("time")).first()
+    since = datetime.fromtimestamp(((first or 0) - width) // _MICROS_PER_SECOND, timezone.utc)
+    return (
+        recent_events(events, since)
+        .select("user_id", F.unix_micros("event_time").alias("time"), *_AMOUNTS, "item_id")
+        .where(F.col("time") <= F.lit(last))
+        .transform(narrowing_to(asked, ["user_id"]))
+    )
+
+
 def _on_both_sides(rows: DataFrame, width: int, tail_shift: int) -> DataFrame:
     """Each row on the head side at its time, and on the tail side ``tail_shift`` later.
 
@@ -139,7 +147,8 @@ def _on_both_sides(rows: DataFrame, width: int, tail_shift: int) -> DataFrame:
         return F.struct(block.alias("block"), F.lit(side).alias("side"), (time * side).alias("at"))
 
     time = F.col("time")
-    return rows.select("*", F.inline(F.array(placed(_HEAD, time), placed(_TAIL, time + tail_shift))))
+    sides = F.array(placed(_HEAD, time), placed(_TAIL, time + tail_shift))
+    return rows.select("*", F.inline(sides))
 
 
 def _dish_marks(seen: DataFrame, width: int) -> DataFrame:
@@ -154,6 +163,7 @@ def _dish_marks(seen: DataFrame, width: int) -> DataFrame:
         _on_both_sides(seen.where("item_id IS NOT NULL"), width, tail_shift=width)
         .groupBy("user_id", "block", "item_id")
         .agg(F.create_map(F.lit(_HEAD), head, F.lit(_TAIL), clipped_tail).alias("starts"))
-        .select("user_id", "block", F.explode("starts").alias("side", "at"), F.lit(1).alias("dishes"))
+        .select("user_id", "block", F.explode("starts").alias("side", "at"))
+        .withColumn("dishes", F.lit(1))
         .dropna(subset="at")
     )

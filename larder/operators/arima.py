@@ -36,6 +36,7 @@ _STATE_COLUMNS = {
     "recursion": "array<double>",
 }
 _FIT_COLUMNS = {"ar": "array<double>", "ma": "array<double>", "converged": "boolean"}
+_ERROR_COLUMNS = {"std_errors": "array<double>", "total_std_error": "double"}
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Order:
 
     @classmethod
     def of(cls, ar: Sequence[float], ma: Sequence[float]) -> Order:
-        """The order of a model of first differences with these weights, which must be stationary."""
+        """The order of a model of first differences with these weights; it must be stationary."""
         if (np.abs(np.roots([1.0, *np.negative(ar)])) >= 1).any():
             raise ValueError(f"the AR weights {list(ar)} are not stationary")
         return cls(len(ar), 1, len(ma))
@@ -109,10 +110,10 @@ def apply_coefficients(
 
 
 def with_std_errors(models: DataFrame, steps: int, order: Order = Order()) -> DataFrame:
-    """Add ``std_errors``: the exact standard deviation of each of the next ``steps`` weeks."""
+    """Add the exact ``std_errors`` of the next ``steps`` weeks, and the ``total_std_error``."""
     inputs = ["ar", "ma", "sigma2", "training_data_points"]
     compute = partial(_std_error_block, order, steps)
-    return _by_block(models, inputs, compute, {"std_errors": "array<double>"}).drop("error")
+    return _by_block(models, inputs, compute, _ERROR_COLUMNS).drop("error")
 
 
 def _with_extent(models: DataFrame, series: DemandSeries) -> DataFrame:
@@ -215,4 +216,7 @@ def _std_error_block(
     copies = np.tile(ar, steps), np.tile(ma, steps)
     *_, differences = arma.run_filter(_differences(order, flat), *copies, shocks)
     effects = _levels(order, flat, differences).reshape(steps, steps, len(sigma2))
-    return {"std_errors": np.sqrt(sigma2 * np.square(effects).sum(axis=1))}
+    return {
+        "std_errors": np.sqrt(sigma2 * np.square(effects).sum(axis=1)),
+        "total_std_error": np.sqrt(sigma2 * np.square(effects.sum(axis=0)).sum(axis=0)),
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sparse import SparseRows
-from larder.operators.clustering.points import Points, Run
+from larder.operators.clustering.points import CENTRE_SCHEMA, MEMBER_SCHEMA, Points, Run
 
 # Starts times clusters times positions: 32 MB of doubles, sent once more for the previous centres.
 MAX_CENTRE_CELLS = 4_000_000
@@ -20,6 +20,8 @@ MAX_CENTRE_CELLS = 4_000_000
 # Up to this many rows, the tasks' tallies are fetched as they are instead of added by a shuffle.
 _MAX_FETCHED_ROWS = 2_000_000
 
+_DISTANCES_PER_BLOCK = 1_000_000
+
 # A cluster's tally is the sum of its points followed by these three numbers.
 _SIZE, _COST, _ARRIVALS = -3, -2, -1
 
@@ -72,14 +74,16 @@ def _tallies(
     """Assign every point under every start, and add up each cluster."""
     line = points.width - _SIZE
     ends = np.cumsum([len(centres) for centres in current.values()])
-    shared = points.rows.sparkSession.sparkContext.broadcast((current, previous))
+    sets = [*current.values(), *(previous[start] for start in current if previous)]
+    splits = np.cumsum([len(centres) for centres in sets[:-1]], dtype=int)
+    shared = points.rows.sparkSession.sparkContext.broadcast(np.concatenate(sets))
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = shared.value
         totals = np.zeros((ends[-1], line))
-        for rows in map(SparseRows.from_arrow, batches):
-            for (start, centres), tally in zip(now.items(), np.split(totals, ends[:-1])):
-                _add_to_tally(tally, rows, centres, before.get(start))
+        for rows in _blocks(batches, max(_DISTANCES_PER_BLOCK // len(shared.value), 1)):
+            distances = np.split(rows.distances(shared.value), splits)
+            for start, tally in enumerate(np.split(totals, ends[:-1])):
+                _add_to_tally(tally, rows, *distances[start :: len(ends)])
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 
@@ -92,17 +96,22 @@ def _tallies(
     return dict(zip(current, np.split(totals.reshape(-1, line), ends[:-1])))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[SparseRows]:
+    for batch in batches:
+        for first in range(0, len(batch), size):
+            yield SparseRows.from_arrow(batch.slice(first, size))
+
+
 def _add_to_tally(
-    tally: np.ndarray, rows: SparseRows, centres: np.ndarray, previous: np.ndarray | None
+    tally: np.ndarray, rows: SparseRows, distances: np.ndarray, previous: np.ndarray | None = None
 ) -> None:
-    distances = rows.distances(centres)
     clusters = rows.nearest(distances)
     cells = np.repeat(clusters * tally.shape[1], rows.lengths) + rows.positions
     np.add.at(tally.ravel(), cells, rows.coordinates)
     tally[:, _SIZE] += np.bincount(clusters, minlength=len(tally))
     tally[:, _COST] += np.bincount(clusters, distances.min(axis=0), len(tally))
     if previous is not None:
-        moved = clusters != rows.nearest(rows.distances(previous))
+        moved = clusters != rows.nearest(previous)
         tally[:, _ARRIVALS] += np.bincount(clusters[moved], minlength=len(tally))
 
 
@@ -120,11 +129,10 @@ def _members(points: Points, assigning: np.ndarray, measuring: np.ndarray) -> Da
                 {"user_id": batch["user_id"], "cluster": clusters, "squared_distance": own}
             )
 
-    return points.rows.mapInArrow(assign_task, "user_id string, cluster int, squared_distance double")
+    return points.rows.mapInArrow(assign_task, MEMBER_SCHEMA)
 
 
 def _centre_table(points: Points, centres: np.ndarray) -> DataFrame:
     cluster, position = np.nonzero(~np.isnan(centres))
     cells = {"cluster": cluster, "feature_index": position, "value": centres[cluster, position]}
-    schema = "cluster int, feature_index int, value double"
-    return points.rows.sparkSession.createDataFrame(pa.table(cells), schema)
+    return points.rows.sparkSession.createDataFrame(pa.table(cells), CENTRE_SCHEMA)

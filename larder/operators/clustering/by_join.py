@@ -2,19 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.sparse import TIE_TOLERANCE
-from larder.operators.clustering.points import (
-    Points,
-    Run,
-    cells_of,
-    means_of,
-    squared_norm,
-    sums_of,
-)
-from larder.sources.folders import materialized
+from larder.operators.clustering.points import Points, Run, cells_of, means_of, sums_of
+from larder.operators.joins import lookup
+from larder.sources.folders import materialized, scratch_folder, scratch_scope, write_table
 
 
 def iterate(
@@ -22,7 +16,7 @@ def iterate(
 ) -> list[Run]:
     """Run the starts until no more than the share ``tolerance`` of the points would move."""
     firsts = (seeds.where(F.col("start") == start).drop("start") for start in starts)
-    return [_run(points, materialized(centres), max_iterations, tolerance) for centres in firsts]
+    return [_run(points, centres, max_iterations, tolerance) for centres in firsts]
 
 
 def nearest(points: Points, centres: DataFrame) -> DataFrame:
@@ -33,19 +27,22 @@ def nearest(points: Points, centres: DataFrame) -> DataFrame:
 def _distances(points: Points, centres: DataFrame) -> DataFrame:
     """Per user, the array of ``distances`` to all centres and the ``nearest`` of its entries.
 
-    Each cell meets only the centres' values at its own position, so no task needs a whole centre.
-    The one broadcast holds a number per cluster.
+    Each cell meets one row, with all centres' values at its position, so no task needs a whole
+    centre.
     """
-    norms = centres.groupBy("cluster").agg(F.sum(F.col("value") ** 2).alias("centre_norm"))
-    distance = F.expr("greatest(norm - 2 * dot + centre_norm, 0D)").alias("squared_distance")
+    norms = dict(sorted(centres.groupBy("cluster").agg(F.sum(F.col("value") ** 2)).collect()))
+    by_position = centres.groupBy("feature_index").pivot("cluster", list(norms)).sum("value")
+    x = F.col("coordinate")
+
+    def distance(cluster: int) -> Column:
+        square = F.sum(x * (x - 2 * F.coalesce(str(cluster), F.lit(0.0)))) + norms[cluster]
+        square = F.greatest(square, F.lit(0.0))
+        return F.struct(F.lit(cluster).alias("cluster"), square.alias("squared_distance"))
+
     per_user = (
-        cells_of(points.rows.withColumn("norm", squared_norm()))
-        .join(centres, "feature_index")
-        .groupBy("user_id", "norm", "cluster")
-        .agg(F.sum(F.col("coordinate") * F.col("value")).alias("dot"))
-        .join(F.broadcast(norms), "cluster")
-        .groupBy("user_id", "norm")
-        .agg(F.sort_array(F.collect_list(F.struct("cluster", distance))).alias("distances"))
+        lookup(cells_of(points.rows), by_position, ["feature_index"])
+        .groupBy("user_id")
+        .agg(F.sum(x * x).alias("norm"), F.array(*map(distance, norms)).alias("distances"))
     )
     least = F.array_min("distances.squared_distance")
     reach = least + (least + F.col("norm")) * TIE_TOLERANCE
@@ -54,31 +51,46 @@ def _distances(points: Points, centres: DataFrame) -> DataFrame:
 
 
 def _run(points: Points, centres: DataFrame, max_iterations: int, tolerance: float) -> Run:
-    members = materialized(nearest(points, centres).select("user_id", "cluster"))
-    for _ in range(max_iterations):
-        centres = materialized(means_of(sums_of(points.rows.join(members, "user_id"))))
-        measured = materialized(_distances(points, centres).join(members, "user_id"))
-        clusters = (
-            measured.groupBy(F.col("nearest.cluster").alias("number"))
-            .agg(
-                F.count("*").alias("size"),
-                F.sum("nearest.squared_distance").alias("cost"),
-                F.count_if(F.col("nearest.cluster") != F.col("cluster")).alias("arrivals"),
-                F.max(F.size("distances")).alias("centres"),
-            )
-            .collect()
-        )
-        emptied = len(clusters) < clusters[0].centres
-        if not emptied and sum(row.arrivals for row in clusters) <= tolerance * points.count:
-            break
-        members = measured.select("user_id", "nearest.cluster")
+    """One start. Each iteration is written down to cut the lineage, and only the last is kept."""
+    spark = points.rows.sparkSession
+    kept = scratch_folder(spark)
+    with scratch_scope(spark):
+        members = materialized(nearest(points, centres).select("user_id", "cluster"))
+        for _ in range(max_iterations):
+            centres = materialized(means_of(sums_of(points.rows.join(members, "user_id"))))
+            measured = materialized(_distances(points, centres).join(members, "user_id"))
+            clusters = _tallies(measured)
+            emptied = len(clusters) < clusters[0].centres
+            if not emptied and sum(row.arrivals for row in clusters) <= tolerance * points.count:
+                break
+            members = measured.select("user_id", "nearest.cluster")
 
-    own = F.map_from_entries("distances")[F.col("cluster")].alias("squared_distance")
-    positions = F.explode(F.sequence(F.lit(0), F.lit(points.width - 1))).alias("feature_index")
-    grid = centres.where("feature_index = 0").select("cluster", positions)
+        own = F.map_from_entries("distances")[F.col("cluster")].alias("squared_distance")
+        members = write_table(measured.select("user_id", "cluster", own), f"{kept}/members")
+        centres = write_table(centres, f"{kept}/centres")
     return Run(
         cost=sum(row.cost for row in clusters),
         sizes={row.number: row.size for row in clusters},
-        members=lambda: measured.select("user_id", "cluster", own),
-        centres=lambda: grid.join(centres, grid.columns, "left").fillna({"value": 0.0}),
+        members=lambda: members,
+        centres=lambda: _with_zeros(centres, points.width),
     )
+
+
+def _tallies(measured: DataFrame) -> list[Row]:
+    """One row for each centre that is the nearest of some point."""
+    return (
+        measured.groupBy(F.col("nearest.cluster").alias("number"))
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("nearest.squared_distance").alias("cost"),
+            F.count_if(F.col("nearest.cluster") != F.col("cluster")).alias("arrivals"),
+            F.max(F.size("distances")).alias("centres"),
+        )
+        .collect()
+    )
+
+
+def _with_zeros(centres: DataFrame, width: int) -> DataFrame:
+    positions = F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("feature_index")
+    grid = centres.where("feature_index = 0").select("cluster", positions)
+    return grid.join(centres, grid.columns, "left").fillna({"value": 0.0})

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.clustering import by_broadcast, by_join
-from larder.operators.clustering.points import Points, Run, means_of, sums_of
+from larder.operators.clustering.points import (
+    CENTRE_SCHEMA,
+    MEMBER_SCHEMA,
+    Points,
+    Run,
+    means_of,
+    sums_of,
+)
 from larder.operators.clustering.seeding import seed_centres
 from larder.settings import KMEANS_MAX_ITERATIONS, KMEANS_STARTS, SEED
 from larder.sources.folders import materialized
@@ -18,9 +25,6 @@ from larder.sources.folders import materialized
 # A random start has settled once no more than this share of the points would still change cluster.
 SETTLED_SHARE = 0.005
 
-_MEMBER_SCHEMA = "user_id string, cluster int, squared_distance double"
-_CENTRE_SCHEMA = "cluster int, feature_index int, value double"
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -55,12 +59,8 @@ def cluster(
         return _nothing(points)
     with _cached(points):
         seeds, distinct = seed_centres(points, [count] * starts, seed)
-        best = _cheapest(_iterate(points, seeds, [count] * starts, max_iterations, SETTLED_SHARE))
-        count = min(count, distinct)
-        for _ in range(max_iterations):
-            if len(best.sizes) == count:
-                break
-            best = _from_groups(points, _revived(best, count), count, max_iterations, SETTLED_SHARE)
+        runs = _iterate(points, seeds, [count] * starts, max_iterations, SETTLED_SHARE)
+        best = _filled(points, _cheapest(runs), min(count, distinct), max_iterations)
         return Clustering(materialized(best.members()), best.centres()).numbered_by_size()
 
 
@@ -79,7 +79,10 @@ def sweep(
         seeds, distinct = seed_centres(points, plan, seed)
         plan = [count for count in plan if count <= distinct]
         runs = _iterate(points, seeds, plan, max_iterations, SETTLED_SHARE)
-    return {plan[at]: _cheapest(runs[at : at + starts]) for at in range(0, len(plan), starts)}
+        return {
+            plan[at]: _filled(points, _cheapest(runs[at : at + starts]), plan[at], max_iterations)
+            for at in range(0, len(plan), starts)
+        }
 
 
 def refine(
@@ -145,6 +148,15 @@ def _cheapest(runs: Sequence[Run]) -> Run:
     return next(run for run in runs if run.cost <= least + 1e-9 * (1 + least))
 
 
+def _filled(points: Points, run: Run, count: int, max_iterations: int) -> Run:
+    """The run, carried on until all ``count`` clusters have members."""
+    for _ in range(max_iterations):
+        if len(run.sizes) == count:
+            break
+        run = _from_groups(points, _revived(run, count), count, max_iterations, SETTLED_SHARE)
+    return run
+
+
 def _revived(run: Run, count: int) -> DataFrame:
     """The run's groups, with the worst placed point moved into a cluster that had died out."""
     members = materialized(run.members())
@@ -157,5 +169,5 @@ def _revived(run: Run, count: int) -> DataFrame:
 def _nothing(points: Points) -> Clustering:
     spark = points.rows.sparkSession
     return Clustering(
-        spark.createDataFrame([], _MEMBER_SCHEMA), spark.createDataFrame([], _CENTRE_SCHEMA)
+        spark.createDataFrame([], MEMBER_SCHEMA), spark.createDataFrame([], CENTRE_SCHEMA)
     )

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MEMBER_SCHEMA = "user_id string, cluster int, squared_distance double"
+CENTRE_SCHEMA = "cluster int, feature_index int, value double"
+
 
 @dataclass(frozen=True)
 class Points:
@@ -53,7 +56,8 @@ def sums_of(rows: DataFrame, weight: Column | int = 1) -> DataFrame:
         cells_of(rows)
         .groupBy("cluster", "feature_index")
         .agg(
-            F.sum(F.col("coordinate") * weight).alias("total"), F.sum(F.lit(weight)).alias("entries")
+            F.sum(F.col("coordinate") * weight).alias("total"),
+            F.sum(F.lit(weight)).alias("entries"),
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import times
+from larder.functions.pruning import within_range
 from larder.operators.demand import SERIES_KEYS, count_lines, is_fulfilled
 from larder.operators.joins import lookup
 
@@ -26,12 +27,12 @@ def _order_week() -> Column:
 
 
 def _fulfilled_counts(orders: DataFrame, lines: DataFrame, period: Column) -> DataFrame:
-    return count_lines(
-        orders.where("place_id IS NOT NULL").select(
-            F.col("id").alias("order_id"), "place_id", period
-        ),
-        lines.where(is_fulfilled()).where("item_id IS NOT NULL").select("order_id", "item_id"),
+    """Lines per series and period, for orders of a few weeks; their ids rule out most lines."""
+    placed = orders.where("place_id IS NOT NULL").select(
+        F.col("id").alias("order_id"), "place_id", period
     )
+    sold = lines.where(within_range(placed, "order_id") & is_fulfilled())
+    return count_lines(placed, sold.where("item_id IS NOT NULL").select("order_id", "item_id"))
 
 
 def demand_by_instant(orders: DataFrame, lines: DataFrame, since: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.pruning import narrowing_to
 from larder.functions.times import day_of, from_epoch, week_starting
 from larder.operators.joins import lookup
 
@@ -63,7 +64,10 @@ def weekly_fulfilled_demand(places: DataFrame, orders: DataFrame, lines: DataFra
     return (
         _weekly_counts(places, orders, flagged)
         .groupBy(*WEEK_KEYS)
-        .agg(F.sum("total_orders").alias("total_orders"), F.sum(fulfilled).alias("fulfilled_orders"))
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            F.sum(fulfilled).alias("fulfilled_orders"),
+        )
         .withColumn("fulfilled_share", F.col("fulfilled_orders") / F.col("total_orders"))
     )
 
@@ -107,11 +111,5 @@ def enriched_order_lines(places: DataFrame, orders: DataFrame, lines: DataFrame)
 
 
 def orders_named_by(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders that a batch of lines refers to.
-
-    Ids rise over time, so the batch's range of ids lets the scan skip most files of a long
-    history; the semi join makes the result right for any ids.
-    """
-    least, greatest = lines.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = orders.where(F.col("id").between(F.lit(least), F.lit(greatest)))
-    return in_range.join(lines.select(F.col("order_id").alias("id")).distinct(), "id", "left_semi")
+    """The orders that a batch of lines may refer to, so that it need not meet the whole history."""
+    return orders.transform(narrowing_to(lines.selectExpr("order_id AS id"), ["id"]))

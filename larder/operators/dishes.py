@@ -64,7 +64,8 @@ def item_details(dishes: DataFrame, units: DataFrame) -> DataFrame:
 
 def with_descriptions(rows: DataFrame, dishes: DataFrame) -> DataFrame:
     """Add each dish's title, price and time of day. Of repeated ids, the cheapest row speaks."""
-    preference = F.struct("price", F.col("title").isNull().alias("untitled"), "title", "time_of_day")
+    untitled = F.col("title").isNull().alias("untitled")
+    preference = F.struct("price", untitled, "title", "time_of_day")
     described = (
         dishes.groupBy("item_id")
         .agg(F.min(preference).alias("dish"))

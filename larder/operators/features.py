@@ -43,7 +43,7 @@ def dish_positions(units: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CustomerFeatures:
-    """Customers' ``profiles`` and ``units``, with the ``labels`` and ``dishes`` that encode them."""
+    """Customers' ``profiles`` and ``units``, and the ``labels`` and ``dishes`` that code them."""
 
     profiles: DataFrame
     units: DataFrame
@@ -62,11 +62,11 @@ class CustomerFeatures:
 
         def baskets() -> tuple[DataFrame, DataFrame, int]:
             units = materialized(purchases.units_bought(clean))
-            dishes = materialized(dish_positions(units))
+            dishes = dish_positions(units)
             return units, dishes, FIRST_DISH_POSITION + dishes.count()
 
         (profiles, count), (units, dishes, width), labels = concurrently(
-            clean.sparkSession, customers, baskets, lambda: materialized(label_dictionaries(clean))
+            clean.sparkSession, customers, baskets, lambda: label_dictionaries(clean)
         )
         return cls(profiles, units, labels, dishes, count, width)
 
@@ -92,18 +92,14 @@ class CustomerFeatures:
         count, width = concurrently(profiles.sparkSession, profiles.count, scaler.count)
         return cls(profiles, units, labels, dishes, count, width)
 
+    def event_count(self) -> int:
+        """How many events :meth:`learn` saw; each has one label in every dictionary."""
+        (labelled,) = self.labels.agg(F.sum("event_count")).first()
+        return (labelled or 0) // len(DEMOGRAPHICS)
+
     def cells(self) -> DataFrame:
-        """(user_id, feature_index, amount): all profile features, and the dishes that were bought."""
-        no_label, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-        entries = [
-            F.struct(
-                F.lit(index).alias("feature_index"),
-                F.lit(name).alias("feature"),
-                (F.col(name) if name in DEMOGRAPHICS else no_label).alias("label"),
-                (no_number if name in DEMOGRAPHICS else finite_or_zero(F.col(name))).alias("number"),
-            )
-            for index, name in enumerate(PROFILE_FEATURES)
-        ]
+        """(user_id, feature_index, amount): all profile features, and the dishes bought."""
+        entries = [_profile_entry(index, name) for index, name in enumerate(PROFILE_FEATURES)]
         profile_cells = (
             self.profiles.select("user_id", F.inline(F.array(*entries)))
             .join(self.labels, ["feature", "label"], "left")
@@ -201,6 +197,20 @@ def standardized_centres(centres: DataFrame, scaler: DataFrame) -> DataFrame:
     )
 
 
+def _profile_entry(index: int, name: str) -> Column:
+    """One profile feature, as either a ``label`` that is still to be coded or a ``number``."""
+    if name in DEMOGRAPHICS:
+        label, number = F.col(name), F.lit(None).cast("double")
+    else:
+        label, number = F.lit(None).cast("string"), finite_or_zero(F.col(name))
+    return F.struct(
+        F.lit(index).alias("feature_index"),
+        F.lit(name).alias("feature"),
+        label.alias("label"),
+        number.alias("number"),
+    )
+
+
 def _per_deviation(amount: Column) -> Column:
     return F.when(F.col("std_value") > 0, amount / F.col("std_value")).otherwise(0.0)
 

@@ -41,7 +41,9 @@ def validated(requests: DataFrame) -> DataFrame:
     steps = F.coalesce("steps", F.lit(FORECAST_STEPS))
     bad_steps = ~steps.between(1, MAX_FORECAST_STEPS)
     problem = F.when(~names_a_series(), "missing_id").when(bad_steps, "bad_steps")
-    return requests.select("request_id", *SERIES_KEYS, steps.alias("steps"), problem.alias("problem"))
+    return requests.select(
+        "request_id", *SERIES_KEYS, steps.alias("steps"), problem.alias("problem")
+    )
 
 
 def triage(requests: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -70,6 +72,7 @@ def answer(
     valid, ok = F.col("problem").isNull(), F.col("status") == "ok"
     steps, current = F.col("steps"), F.col("current_weekly_orders")
     status = F.when(~valid, "invalid_request").when(F.col("forecast").isNull(), "no_model")
+    change = percentage_change(F.col("difference"), current)
     today = F.lit(times.in_utc(as_of).date())
     matched = with_current_demand(lookup(validated(requests), models, SERIES_KEYS), latest_weeks)
     return (
@@ -85,7 +88,7 @@ def answer(
         .withColumn("total_predicted_period", F.round(array_total(F.col("predictions")), 2))
         .withColumn("average_predicted_weekly", F.round(F.col("total_predicted_period") / steps, 2))
         .withColumn("difference", F.round(F.col("average_predicted_weekly") - current, 2))
-        .withColumn("percentage_change", F.round(percentage_change(F.col("difference"), current), 2))
+        .withColumn("percentage_change", F.round(change, 2))
         .select(*REPORT_COLUMNS, "last_updated")
     )
 
@@ -124,5 +127,19 @@ def documents(answers: DataFrame) -> DataFrame:
         )
     )
     status = F.col("status")
-    document = F.when(status == "ok", served).when(status == "no_model", no_model).otherwise(refused)
-    return answers.select("request_id", "status", document.alias("document"))
+    document = F.when(status == "ok", served).when(status == "no_model", no_model)
+    return answers.select("request_id", "status", document.otherwise(refused).alias("document"))
+
+
+def raw_documents(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """For each request, a JSON object with its series' raw ``forecast`` or why there is none."""
+    incomplete = F.col("place_id").isNull() | F.col("item_id").isNull()
+    unknown = F.col("forecast").isNull()
+    status = F.when(incomplete, "invalid_request").when(unknown, "no_data").otherwise("ok")
+    error = F.when(incomplete, "Missing place_id or item_id").otherwise(
+        "No data available for given place_id and item_id"
+    )
+    served = json_object(**{name: F.col(name) for name in (*SERIES_KEYS, "forecast")})
+    document = F.when(unknown, json_object(error=error)).otherwise(served)
+    matched = lookup(requests, forecasts, SERIES_KEYS)
+    return matched.select("request_id", status.alias("status"), document.alias("document"))

@@ -1,6 +1,7 @@
 """Forecasts from model rows, and the summaries built on them. All of it is plain Spark SQL."""
 
 from datetime import datetime
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ NORMAL_95 = 1.96
 
 
 def expected_demand(steps: Column | int) -> Column:
-    """A model's next ``steps`` weeks: its stored forecasts, continued by its recursion if needed."""
+    """A model's next ``steps`` weeks: its stored forecasts, and then those of its recursion."""
 
     def extend(path: Column, _: Column) -> Column:
         terms = F.transform("recursion", lambda weight, lag: weight * F.element_at(path, -1 - lag))
@@ -75,6 +76,35 @@ def intervals(models: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def stock_targets(models: DataFrame, weeks: int, service_level: float) -> DataFrame:
+    """The stock that meets all demand of the next ``weeks`` with probability ``service_level``.
+
+    A surprise in one week carries into the next, so the margin comes from the error of the total
+    and not from adding up the weeks' own.
+    """
+    margin = F.col("total_std_error") * NormalDist().inv_cdf(service_level)
+    targets = arima.with_std_errors(models, weeks).select(
+        *SERIES_KEYS,
+        F.date_add("last_week", 7 * weeks + 6).alias("cover_until"),
+        F.round(array_total(predictions(weeks)), 2).alias("expected_demand"),
+        F.round(margin, 2).alias("safety_stock"),
+    )
+    needed = F.greatest(F.round(F.col("expected_demand") + F.col("safety_stock"), 2), F.lit(0.0))
+    return targets.withColumn("stock_target", F.ceil(needed))
+
+
+def accuracy_by_place(trials: DataFrame) -> DataFrame:
+    """Backtest trials added up per place. Errors are shares of its demand, null if it had none."""
+    weeks, actual = F.size("actuals"), F.sum(array_total(F.col("actuals")))
+    return trials.groupBy("place_id").agg(
+        F.count("*").alias("trials"),
+        actual.cast("bigint").alias("actual_orders"),
+        F.try_divide(F.sum(F.col("mae") * weeks), actual).alias("error_share"),
+        F.try_divide(F.sum(F.col("naive_mae") * weeks), actual).alias("naive_error_share"),
+        (F.try_divide(F.sum(array_total(F.col("predictions"))), actual) - 1).alias("bias"),
+    )
+
+
 def _totals_beside_current(models: DataFrame, latest_weeks: DataFrame, steps: int) -> DataFrame:
     totals = models.select(*SERIES_KEYS, array_total(predictions(steps)).alias("total"))
     return with_current_demand(totals, latest_weeks)

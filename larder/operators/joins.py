@@ -1,10 +1,13 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HASH = "_key_hash"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, leaving Spark free to split hot keys.
@@ -13,9 +16,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     over several tasks, but only where both sides come straight from a shuffle. A table that was
     just aggregated by the same keys does not. Joining on the keys' hash as well gives it one.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    return _hashed(rows, keys).join(_hashed(table, keys), [*keys, _HASH], how).drop(_HASH)
+
+
+@contextmanager
+def resident(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The table cached as :func:`lookup` needs it, so that no micro-batch shuffles it again."""
+    layout = [*keys, _HASH]
+    cached = _hashed(table, keys).repartition(*layout).sortWithinPartitions(*layout).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows if _HASH in rows.columns else rows.withColumn(_HASH, F.xxhash64(*keys))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import demand, purchases
@@ -13,9 +13,20 @@ from larder.sources.keyed_table import KeyedTable
 BATCH_COLUMNS = ("first_batch", "last_batch")
 
 
-def _merge_stamped(table: KeyedTable, rows: DataFrame, batch: int, combine: Sequence[Column]) -> None:
+def weekly_table(spark: SparkSession, root: str | None) -> KeyedTable:
+    """Stored weekly demand. New lines fall in the last few weeks, so it is sorted by week."""
+    return KeyedTable(spark, root, demand.WEEK_KEYS, sorted_by="week_starting")
+
+
+def changed_in(table: KeyedTable, batch: int) -> DataFrame:
+    """The rows that the batch added or changed, as it left them."""
+    return table.entries(batch).where(F.col("last_batch") == batch)
+
+
+def _merge_stamped(table: KeyedTable, rows: DataFrame, batch: int, combine: list[Column]) -> None:
     stamps = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
-    table.merge(rows.withColumns(dict.fromkeys(BATCH_COLUMNS, F.lit(batch))), batch, [*combine, *stamps])
+    stamped = rows.withColumns(dict.fromkeys(BATCH_COLUMNS, F.lit(batch)))
+    table.merge(stamped, batch, combine + stamps)
 
 
 def merge_lines(

@@ -25,9 +25,19 @@ def numbered(
 ) -> DataFrame:
     """All rows, numbered from ``first`` within their group. Group values must not be null.
 
-    A window would sort each group in one task. Here the rows are sorted by range across tasks,
-    and each task's stretch of a group is shifted by the lengths of the stretches before it.
+    A window sorts each group in one task, so it is used only if the rows fit in one task anyway.
     """
+    rows = materialized(rows)
+    if len(rows.inputFiles()) > 1:
+        return materialized(_numbered_across_tasks(rows, groups, order, name, first))
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.coalesce(1).withColumn(name, position + (first - 1))
+
+
+def _numbered_across_tasks(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, first: int
+) -> DataFrame:
+    """Sort by range, and shift each task's stretch of a group by the lengths of those before it."""
     placed = materialized(
         rows.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)

@@ -46,7 +46,8 @@ def profile_states(clean: DataFrame) -> DataFrame:
 
 def combined_profile() -> list[Column]:
     """The aggregates that make one profile state out of several."""
-    return [F.min("earliest").alias("earliest"), money_sum(F.col("total_spent")).alias("total_spent")]
+    spent = money_sum(F.col("total_spent"))
+    return [F.min("earliest").alias("earliest"), spent.alias("total_spent")]
 
 
 def profile_columns() -> list[str]:

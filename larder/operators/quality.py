@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from larder.functions.measures import is_positive
 from larder.functions.times import parse_instant
 
+AUDITED_TABLES = ("places", "food_orders", "order_items", "catalog_items", "user_events")
+
 
 def named_counts(rows: DataFrame, name: str, counts: Mapping[str, Column]) -> DataFrame:
     """Several aggregates from one pass, as rows of (``name``, row_count) with 0 for nothing."""
@@ -16,66 +18,76 @@ def named_counts(rows: DataFrame, name: str, counts: Mapping[str, Column]) -> Da
     return rows.agg(*totals).unpivot([], list(counts), name, "row_count")
 
 
-def _issues(source: str, rows: DataFrame, **counts: Column) -> DataFrame:
-    return named_counts(rows, "issue", counts).select(F.lit(source).alias("source"), "*")
-
-
-def _nulls(name: str) -> Column:
-    return F.count_if(F.col(name).isNull())
-
-
-def _not_positive(name: str) -> Column:
-    return F.count("*") - F.count_if(is_positive(F.col(name)))
-
-
-def _unreadable(name: str) -> Column:
-    return F.count("*") - F.count(parse_instant(F.col(name)))
-
-
-def _repeated_ids(source: str, rows: DataFrame) -> DataFrame:
-    return _issues(source, rows, repeated_id=F.count("id") - F.count_distinct("id"))
-
-
-def _repeated_rows(source: str, rows: DataFrame) -> DataFrame:
-    copies = rows.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.count("*").alias("_copies"))
-    return _issues(source, copies, repeated_row=F.sum(F.col("_copies") - 1))
-
-
-def _dangling(source: str, rows: DataFrame, issue: str, key: str, parents: DataFrame) -> DataFrame:
-    """Rows are counted per key before the join, so a null or hot key is one row in it."""
-    per_key = rows.groupBy(F.col(key).alias("id")).count()
-    orphans = per_key.join(parents.select("id").distinct(), "id", "left_anti")
-    return _issues(source, orphans, **{issue: F.sum("count")})
-
-
-def audit(
-    places: DataFrame, orders: DataFrame, lines: DataFrame, catalog: DataFrame, events: DataFrame
-) -> DataFrame:
+def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(source, issue, row_count). Rows repeat only if all the columns passed in are equal."""
     findings = [
-        _repeated_ids("places", places),
-        _repeated_ids("food_orders", orders),
-        _issues("food_orders", orders, null_created=_nulls("created")),
-        _dangling("food_orders", orders, "unknown_place", "place_id", places),
-        _repeated_rows("order_items", lines),
-        _issues("order_items", lines, null_item=_nulls("item_id")),
-        _dangling("order_items", lines, "unknown_order", "order_id", orders),
-        _repeated_ids("catalog_items", catalog),
-        _issues(
+        _links(tables, "food_orders", "place_id", parent="places"),
+        _links(tables, "order_items", "order_id", parent="food_orders"),
+        _links(tables, "user_events", "item_id", parent="catalog_items"),
+        _repeated_rows(tables, "order_items"),
+        _repeated_rows(tables, "user_events"),
+        _values(tables, "food_orders", null_created=_nulls("created")),
+        _values(tables, "order_items", null_item=_nulls("item_id")),
+        _values(
+            tables,
             "catalog_items",
-            catalog,
             bad_price=_not_positive("price"),
             bad_time=_unreadable("availabletime"),
         ),
-        _repeated_rows("user_events", events),
-        _dangling("user_events", events, "unknown_item", "item_id", catalog),
-        _issues(
+        _values(
+            tables,
             "user_events",
-            events,
             null_visitor=_nulls("visitorid"),
             bad_price=_not_positive("originalprice"),
             bad_quantity=_not_positive("quantity"),
             bad_time=_unreadable("eventtime"),
         ),
     ]
-    return reduce(DataFrame.union, findings)
+    parts = F.split("finding", "/")
+    return reduce(DataFrame.union, findings).select(
+        parts[0].alias("source"), parts[1].alias("issue"), "row_count"
+    )
+
+
+def _values(tables: Mapping[str, DataFrame], source: str, **issues: Column) -> DataFrame:
+    counts = {f"{source}/{issue}": count for issue, count in issues.items()}
+    return named_counts(tables[source], "finding", counts)
+
+
+def _repeated_rows(tables: Mapping[str, DataFrame], source: str) -> DataFrame:
+    rows = tables[source]
+    copies = rows.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.count("*").alias("_rows"))
+    return named_counts(copies, "finding", {f"{source}/repeated_row": F.sum(F.col("_rows") - 1)})
+
+
+def _links(tables: Mapping[str, DataFrame], child: str, key: str, parent: str) -> DataFrame:
+    """The child rows whose ``key`` names no parent, and the parent rows that repeat an id.
+
+    Both sides are counted per id instead of being joined, so a null or hot key leaves each task
+    as a single row.
+    """
+    children = tables[child].select(F.col(key).alias("id"), F.lit(False).alias("is_parent"))
+    per_id = (
+        children.union(tables[parent].select("id", F.lit(True)))
+        .groupBy("id")
+        .agg(F.count_if("is_parent").alias("parents"), F.count("*").alias("rows"))
+    )
+    known = F.col("id").isNotNull() & (F.col("parents") > 0)
+    orphans = F.when(~known, F.col("rows") - F.col("parents"))
+    counts = {
+        f"{child}/unknown_{key.removesuffix('_id')}": F.sum(orphans),
+        f"{parent}/repeated_id": F.sum(F.when(known, F.col("parents") - 1)),
+    }
+    return named_counts(per_id, "finding", counts)
+
+
+def _nulls(name: str) -> Column:
+    return F.count_if(F.col(name).isNull())
+
+
+def _not_positive(name: str) -> Column:
+    return F.count("*") - F.count_if(is_positive(F.col(name)))
+
+
+def _unreadable(name: str) -> Column:
+    return F.count("*") - F.count(parse_instant(F.col(name)))

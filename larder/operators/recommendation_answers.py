@@ -83,9 +83,10 @@ def answer(
     The :func:`menus` are broadcast, so requests are never shuffled by their few clusters.
     """
     valid, status = F.col("top_n").isNotNull(), F.col("status")
-    ok, shown = status == "ok", F.col("total_recommendations")
+    ok, unknown = status == "ok", status == "unknown_customer"
+    menu, shown = F.coalesce("menu", F.array()), F.col("total_recommendations")
     asked = validated(requests).withColumn("user_id", F.col("customer_id"))
-    matched = with_activity(lookup(asked, members.select("user_id", "cluster"), ["user_id"]), activity)
+    matched = with_activity(lookup(asked, members, ["user_id"]), activity)
     outcome = F.when(~valid, "invalid_request").when(F.col("cluster").isNull(), "unknown_customer")
     return (
         matched.join(F.broadcast(cluster_menus), "cluster", "left")
@@ -93,9 +94,9 @@ def answer(
         .withColumns(
             {
                 **{name: F.when(valid, F.col(name)) for name in ACTIVITY_COLUMNS},
-                "available_customers": F.when(status == "unknown_customer", member_count).cast("long"),
+                "available_customers": F.when(unknown, member_count).cast("long"),
                 "cluster_id": F.when(ok, F.col("cluster")),
-                "predictions": F.when(ok, F.slice(F.coalesce("menu", F.array()), 1, F.col("top_n"))),
+                "predictions": F.when(ok, F.slice(menu, 1, F.col("top_n"))),
             }
         )
         .withColumn("total_recommendations", F.array_size("predictions"))

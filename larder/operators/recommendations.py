@@ -38,8 +38,8 @@ def top_of_ranking(ranking: DataFrame, count: int) -> DataFrame:
 
 
 def for_all_members(members: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
-    """The top of its cluster's ranking for every member."""
-    picks = _clusters(members).join(top_of_ranking(ranking, count), "cluster")
+    """The top of its cluster's ranking for every member; only those few rows are broadcast."""
+    picks = _clusters(members).join(F.broadcast(top_of_ranking(ranking, count)), "cluster")
     return picks.select(
         "user_id", "cluster_rank", "cluster", "item_id", "popularity_score", *DESCRIPTION_COLUMNS
     )
@@ -93,10 +93,12 @@ def holdout_hits(
     in_clusters = dishes.popularity(units.join(_clusters(members), "user_id"), ["cluster"])
     cluster_top = top_rows(in_clusters, ["cluster"], order, count, "hit")
     overall_top = dishes.popularity(of_known_customers(units)).orderBy(*order).limit(count)
+    hits = cluster_top.select("cluster", "item_id", "hit")
+    baseline_hits = overall_top.select("item_id", F.lit(1).alias("baseline_hit"))
     return (
         later_units.join(_clusters(members), "user_id")
-        .join(F.broadcast(cluster_top.select("cluster", "item_id", "hit")), ["cluster", "item_id"], "left")
-        .join(F.broadcast(overall_top.select("item_id", F.lit(1).alias("baseline_hit"))), "item_id", "left")
+        .join(F.broadcast(hits), ["cluster", "item_id"], "left")
+        .join(F.broadcast(baseline_hits), "item_id", "left")
         .groupBy("user_id", "cluster")
         .agg(
             F.count("*").cast("int").alias("items_bought"),

@@ -96,7 +96,8 @@ def count_sweep(features: CustomerFeatures, counts: Sequence[int]) -> DataFrame:
     for k, run in runs.items():
         largest_first = sorted(run.sizes, key=lambda cluster: (-run.sizes[cluster], cluster))
         sizes = [run.sizes[cluster] for cluster in largest_first]
-        figures.append((k, features.customer_count, baseline, run.cost, 1 - run.cost / baseline, sizes))
+        explained = 1 - run.cost / baseline
+        figures.append((k, features.customer_count, baseline, run.cost, explained, sizes))
         place = F.array_position(F.lit(largest_first), F.col("cluster"))
         centres.append(run.centres().withColumns({"k": F.lit(k), "cluster": place}))
 

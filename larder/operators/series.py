@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -52,14 +52,18 @@ class DemandSeries:
             weekly_records=sum(row.records for row in census),
         )
 
+    def on_axis(self, weeks: Sequence[int]) -> DemandSeries:
+        """The same series over more weeks than they sold in."""
+        return replace(self, weeks=_checked_axis(weeks))
+
     def on_full_calendar(self) -> DemandSeries:
         """Also give a place on the axis to the weeks in which nothing sold at all."""
         if not self.weeks:
             return self
-        return replace(self, weeks=_checked_axis(range(self.weeks[0], self.weeks[-1] + 1, 7)))
+        return self.on_axis(range(self.weeks[0], self.weeks[-1] + 1, 7))
 
     def without_last(self, count: int) -> DemandSeries:
-        """The series as they were ``count`` axis weeks ago; ``later_demand`` holds what followed."""
+        """The series as they were ``count`` axis weeks ago; ``later_demand`` is what followed."""
         kept = max(len(self.weeks) - count, 0)
         earlier, later = self.weeks[:kept], self.weeks[kept:]
         end = F.lit(earlier[-1] if earlier else None)
@@ -108,7 +112,7 @@ class DemandSeries:
         return cells.select(*SERIES_KEYS, monday.alias("week_starting"), "t", "total_orders")
 
 
-def _checked_axis(weeks: list[int] | range) -> tuple[int, ...]:
+def _checked_axis(weeks: Sequence[int]) -> tuple[int, ...]:
     if len(weeks) > MAX_WEEKS:
         raise ValueError(f"orders span over {MAX_WEEKS} weeks; is created really in seconds?")
     return tuple(weeks)

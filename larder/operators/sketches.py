@@ -20,7 +20,8 @@ _MERGING_TASKS = 256
 
 def _customer_sketch() -> Column:
     """Ids are hashed first because the sketch would skip the empty string, which is an id."""
-    return F.hll_sketch_agg(F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id")), _HLL_PRECISION)
+    hashed = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return F.hll_sketch_agg(hashed, _HLL_PRECISION)
 
 
 def _estimate(sketch: Column) -> Column:

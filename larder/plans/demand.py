@@ -9,24 +9,21 @@ from pyspark.sql import functions as F
 from larder.functions.times import from_epoch, midnight_epoch
 from larder.operators import current_demand, demand, maintained
 from larder.operators.current_demand import CURRENT_COLUMNS, look_back_start
-from larder.operators.demand import SERIES_KEYS, WEEK_KEYS
+from larder.operators.demand import SERIES_KEYS
 from larder.operators.forecast_answers import names_a_series
 from larder.operators.series import DemandSeries
 from larder.settings import AS_OF, DEMAND_WEEKS_BACK, MIN_NONZERO_WEEKS
-from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import Tables
 
 
 def enriched_order_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every order line beside its order and its place, with timestamps for epoch seconds."""
-    tables = Tables(spark, source)
-    return demand.enriched_order_lines(tables.places, tables.orders, tables.lines)
+    return demand.enriched_order_lines(*Tables(spark, source).order_tables())
 
 
 def weekly_demand(spark: SparkSession, source: str) -> DataFrame:
     """Order lines per place, item and Monday week: what every forecast is learned from."""
-    tables = Tables(spark, source)
-    return demand.weekly_demand(tables.places, tables.orders, tables.lines)
+    return demand.weekly_demand(*Tables(spark, source).order_tables())
 
 
 def weekly_fulfilled_demand(spark: SparkSession, source: str) -> DataFrame:
@@ -34,8 +31,7 @@ def weekly_fulfilled_demand(spark: SparkSession, source: str) -> DataFrame:
 
     Forecasts count every line and current demand only fulfilled ones; this shows the gap.
     """
-    tables = Tables(spark, source)
-    return demand.weekly_fulfilled_demand(tables.places, tables.orders, tables.lines)
+    return demand.weekly_fulfilled_demand(*Tables(spark, source).order_tables())
 
 
 def weekly_demand_after_cutoff(
@@ -88,7 +84,7 @@ def requested_series_history(
 def demand_by_instant(
     spark: SparkSession, source: str, as_of: datetime = AS_OF, weeks_back: int = DEMAND_WEEKS_BACK
 ) -> DataFrame:
-    """Recent fulfilled lines per series and second of ordering: the detail behind current demand."""
+    """The detail behind current demand: recent fulfilled lines per series and second."""
     tables = Tables(spark, source)
     since = look_back_start(as_of, weeks_back)
     return current_demand.demand_by_instant(tables.orders, tables.lines, since).select(
@@ -139,7 +135,7 @@ def merge_weekly_demand(
     rerun resumes where the last run stopped.
     """
     tables = Tables(spark, source)
-    table = KeyedTable(spark, store, WEEK_KEYS)
+    table = maintained.weekly_table(spark, store)
     starts = [midnight_epoch(day) for day in batch_starts]
     for batch, in_period in enumerate(maintained.periods(F.col("created"), starts)):
         lines = tables.lines.where(in_period)

@@ -33,7 +33,7 @@ def _forecastable_parts(spark: SparkSession, source: str, period: int) -> DataFr
 
 
 def seasonal_strength(spark: SparkSession, source: str, period: int = WEEKS_PER_YEAR) -> DataFrame:
-    """How closely each forecastable series follows a season or a trend, to help choose its model."""
+    """How closely each forecastable series follows a season or a trend, to choose its model by."""
     return seasonality.strengths(_forecastable_parts(spark, source, period))
 
 

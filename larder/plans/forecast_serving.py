@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.pruning import narrowing_to
 from larder.operators import current_demand, forecast_answers, forecasts
+from larder.operators.demand import SERIES_KEYS
 from larder.plans.demand import series_eligibility
 from larder.plans.forecast_training import stored_models
 from larder.settings import AS_OF, DEMAND_WEEKS_BACK, FORECAST_STEPS
@@ -24,9 +26,10 @@ def models_and_demand(
 def _answers(
     tables: Tables, requests: DataFrame | None, store: str | None, as_of: datetime
 ) -> DataFrame:
-    if requests is None:
-        requests = tables.forecast_requests
-    return forecast_answers.answer(requests, *models_and_demand(tables, store, as_of), as_of)
+    requests = tables.unless_given(requests, "forecast_requests")
+    models, latest = models_and_demand(tables, store, as_of)
+    requested = narrowing_to(requests, SERIES_KEYS)
+    return forecast_answers.answer(requests, requested(models), requested(latest), as_of)
 
 
 def forecast_request_triage(spark: SparkSession, source: str) -> DataFrame:
@@ -88,6 +91,22 @@ def forecast_intervals(
     return forecasts.intervals(stored_models(Tables(spark, source), store, as_of).models, steps)
 
 
+def stock_targets(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    as_of: datetime = AS_OF,
+    cover_weeks: int = 4,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """How many portions of each modelled item a place should hold to last the coming weeks.
+
+    ``service_level`` is the chance of not running out within ``cover_weeks``.
+    """
+    models = stored_models(Tables(spark, source), store, as_of).models
+    return forecasts.stock_targets(models, cover_weeks, service_level)
+
+
 def place_demand_outlook(
     spark: SparkSession,
     source: str,

@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.measures import mean_absolute_error
-from larder.operators import arima, demand
+from larder.operators import arima, demand, forecast_answers
 from larder.operators.arima import Order
 from larder.operators.demand import SERIES_KEYS, WEEK_KEYS
-from larder.operators.forecasts import expected_demand, forecast_steps, predictions
+from larder.operators.forecasts import (
+    accuracy_by_place,
+    expected_demand,
+    forecast_steps,
+    predictions,
+)
 from larder.operators.series import DemandSeries
 from larder.plans.demand import demand_series, requested_series
-from larder.settings import FORECAST_STEPS, MIN_NONZERO_WEEKS, WEEKS_PER_YEAR
+from larder.settings import BACKTEST_WEEKS, FORECAST_STEPS, MIN_NONZERO_WEEKS, WEEKS_PER_YEAR
 from larder.sources.tables import Tables
+from larder.sources.versions import publish_documents
 
 
 def on_demand_forecast(
@@ -29,6 +35,22 @@ def on_demand_forecast(
     return models.select(*SERIES_KEYS, "ar", "ma", expected_demand(steps).alias("forecast"))
 
 
+def on_demand_documents(
+    spark: SparkSession,
+    source: str,
+    requests: DataFrame | None = None,
+    output: str | None = None,
+    steps: int = FORECAST_STEPS,
+) -> DataFrame:
+    """Publish a raw forecast for each request as JSON lines, for callers without a model store.
+
+    A series is fitted once however often it is asked for, and every answer has ``steps`` weeks.
+    """
+    requests = Tables(spark, source).unless_given(requests, "forecast_requests")
+    forecasts = on_demand_forecast(spark, source, requests, steps)
+    return publish_documents(forecast_answers.raw_documents(requests, forecasts), output)
+
+
 def low_order_forecast(
     spark: SparkSession, source: str, p: int = 1, d: int = 1, q: int = 1, steps: int = 30
 ) -> DataFrame:
@@ -108,7 +130,7 @@ def history_with_forecast(spark: SparkSession, source: str, steps: int = 20) ->
 def forecast_backtest(
     spark: SparkSession,
     source: str,
-    weeks_held_out: Sequence[int] = (12, 24, 36),
+    weeks_held_out: Sequence[int] = BACKTEST_WEEKS,
     steps: int = FORECAST_STEPS,
 ) -> DataFrame:
     """The models' error on weeks they never saw, beside that of repeating the last known week."""
@@ -135,6 +157,16 @@ def forecast_backtest(
     return reduce(DataFrame.union, map(trial, weeks_held_out)).withColumns(errors).drop("naive")
 
 
+def forecast_accuracy_by_place(
+    spark: SparkSession,
+    source: str,
+    weeks_held_out: Sequence[int] = BACKTEST_WEEKS,
+    steps: int = FORECAST_STEPS,
+) -> DataFrame:
+    """At which places the forecasts can be trusted, and where they run high or low."""
+    return accuracy_by_place(forecast_backtest(spark, source, weeks_held_out, steps))
+
+
 def forecast_order_selection(
     spark: SparkSession, source: str, max_p: int = 2, max_q: int = 2
 ) -> DataFrame:

@@ -29,16 +29,16 @@ def train(
     orders_before: datetime | None = None,
 ) -> dict[str, int]:
     """Fit and store a model for each series with enough history; log and return the row counts."""
-    places, orders, lines = tables.places, tables.orders, tables.lines
+    places, orders, lines = tables.order_tables()
     if orders_before:
         orders = orders.where(F.col("created") < int(in_utc(orders_before).timestamp()))
     weekly = demand.weekly_demand(places, orders, lines)
     series, *input_rows = concurrently(
         tables.spark, lambda: DemandSeries.gather(weekly), places.count, orders.count, lines.count
     )
-    index = store.save(arima.fit_all(series.with_history(min_nonzero_weeks)), as_of)
+    model_count = store.save(arima.fit_all(series.with_history(min_nonzero_weeks)), as_of)
     counts = dict(zip(("places", "orders", "order_items"), input_rows))
-    counts |= {"weekly_records": series.weekly_records, "forecast_models": index.count()}
+    counts |= {"weekly_records": series.weekly_records, "forecast_models": model_count}
     log.info("trained forecast models into %s: %s", store.folder.root, counts)
     return counts
 

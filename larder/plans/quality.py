@@ -13,13 +13,12 @@ from larder.sources.tables import Tables
 def source_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per table, the rows with repeated ids, dangling keys, or unusable prices and times."""
     tables = Tables(spark, source)
-    lines = tables.read("order_items", keep_extra=True)
-    events = tables.read("user_events", keep_extra=True)
-    return quality.audit(tables.places, tables.orders, lines, tables.catalog, events)
+    whole = {name: tables.read(name, keep_extra=True) for name in quality.AUDITED_TABLES}
+    return quality.audit(whole)
 
 
 def distinct_statuses(spark: SparkSession, source: str) -> DataFrame:
-    """Every spelling of a status on orders and on lines, with its count; only one means fulfilled."""
+    """Every spelling of a status on orders and lines, with its count; only one is fulfilled."""
     tables = Tables(spark, source)
     orders = tables.orders.select(F.lit("food_orders").alias("source"), "status")
     lines = tables.lines.select(F.lit("order_items").alias("source"), "status")
@@ -29,7 +28,7 @@ def distinct_statuses(spark: SparkSession, source: str) -> DataFrame:
 def stage_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of rows at each stage of the two trainings, without training anything."""
     tables = Tables(spark, source)
-    weekly = demand.weekly_demand(tables.places, tables.orders, tables.lines)
+    weekly = demand.weekly_demand(*tables.order_tables())
     rows = F.count("*")
     stages = [
         (tables.places, {"places": rows}),

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.pruning import narrowing_to
 from larder.functions.times import days_before
 from larder.operators import activity, dishes, purchases, recommendation_answers, recommendations
 from larder.operators.segments import Segments
@@ -29,12 +30,15 @@ def train(
 ) -> Recommender:
     """Segment the customers, rank dishes per segment, store it all and log the row counts."""
     catalog, clean = dishes.priced_dishes(tables.catalog), purchases.clean_events(tables.events)
-    segments, event_count = concurrently(
-        tables.spark, lambda: Segments.learn(clean, n_clusters, seed), clean.count
-    )
+    segments = Segments.learn(clean, n_clusters, seed)
     units = segments.features.units
+    ranking, event_count = concurrently(
+        tables.spark,
+        lambda: recommendations.cluster_ranking(units, segments.members, catalog),
+        segments.features.event_count,
+    )
     components = segments.components() | {
-        "cluster_recommendations": recommendations.cluster_ranking(units, segments.members, catalog),
+        "cluster_recommendations": ranking,
         "item_details": dishes.item_details(catalog, units),
     }
     stored = store.save(components, as_of, n_clusters, seed)
@@ -129,7 +133,8 @@ def recommend_all_customers(
 ) -> DataFrame:
     """Publish, for every customer in the store, the favourite dishes of their segment."""
     stored = stored_recommender(Tables(spark, source), store, as_of)
-    return publish(recommendations.for_all_members(stored.customers(), stored.ranking, count), output)
+    picks = recommendations.for_all_members(stored.customers(), stored.ranking, count)
+    return publish(picks, output)
 
 
 def unbought_item_recommendations(
@@ -140,10 +145,11 @@ def unbought_item_recommendations(
     as_of: datetime = AS_OF,
     count: int = TOP_N,
 ) -> DataFrame:
-    """Publish, for every customer in the store, their segment's best dishes that are new to them."""
+    """Publish, for every stored customer, their segment's best dishes that are new to them."""
     stored = stored_recommender(Tables(spark, source), store, as_of)
     units = user_item_purchases(spark, source)
-    return publish(recommendations.unbought(stored.customers(), stored.ranking, units, count), output)
+    picks = recommendations.unbought(stored.customers(), stored.ranking, units, count)
+    return publish(picks, output)
 
 
 def recommendation_request_triage(spark: SparkSession, source: str) -> DataFrame:
@@ -155,11 +161,13 @@ def recommendation_request_triage(spark: SparkSession, source: str) -> DataFrame
 def _answers(
     tables: Tables, requests: DataFrame | None, stored: Recommender, as_of: datetime
 ) -> DataFrame:
-    if requests is None:
-        requests = tables.recommendation_requests
+    requests = tables.unless_given(requests, "recommendation_requests")
     customers, menus = stored.customers(), recommendation_answers.menus(stored.ranking)
     recent = activity.recent_activity(tables.events, days_before(as_of, ACTIVITY_DAYS_BACK))
-    return recommendation_answers.answer(requests, customers, menus, recent, customers.count())
+    requested = narrowing_to(requests.selectExpr("customer_id AS user_id"), ["user_id"])
+    return recommendation_answers.answer(
+        requests, requested(customers), menus, requested(recent), customers.count()
+    )
 
 
 def recommendation_report(

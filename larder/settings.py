@@ -12,6 +12,7 @@ MAX_FORECAST_STEPS = 10_000
 MIN_NONZERO_WEEKS = 20
 DEMAND_WEEKS_BACK = 4
 WEEKS_PER_YEAR = 52
+BACKTEST_WEEKS = (12, 24, 36)
 
 # Customer segments
 SEGMENTS = 8

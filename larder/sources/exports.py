@@ -1,7 +1,8 @@
-"""Loading the order tables from a warehouse's CSV exports."""
+"""Loading the input tables from a warehouse's CSV exports."""
 
 import logging
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import from_epoch
 from larder.session import concurrently
-from larder.sources.folders import materialized, scratch_folder
+from larder.sources.folders import materialized, scratch_folder, scratch_scope
 from larder.sources.schemas import SCHEMAS, ddl, require_columns
 from larder.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
 ORDER_TABLES = ("places", "food_orders", "order_items")
+PURCHASE_TABLES = ("catalog_items", "user_events")
 _RAW_RECORD = "_raw_record"
 
 # RFC 4180 with a header: a quote inside quotes is doubled, and spaces belong to the value.
@@ -57,6 +59,18 @@ def _load(records: DataFrame, table: str, output: str) -> DataFrame:
     return publish(rows, f"{output}/{table}")
 
 
+def _load_all(
+    spark: SparkSession, tables: Sequence[str], source: str, output: str | None, line_end: str
+) -> dict[str, DataFrame]:
+    output = output or scratch_folder(spark)
+    loads = [
+        partial(_load, _read_export(spark, f"{source}/{table}.csv", table, line_end), table, output)
+        for table in tables
+    ]
+    with scratch_scope(spark):
+        return dict(zip(tables, concurrently(spark, *loads)))
+
+
 def load_order_exports(
     spark: SparkSession, source: str, output: str | None = None, line_end: str = "\n"
 ) -> DataFrame:
@@ -67,9 +81,14 @@ def load_order_exports(
     the records that do not fit in ``<table>_rejected``; it can be the source of any demand job.
     Returns the loaded order lines.
     """
-    output = output or scratch_folder(spark)
-    loads = [
-        partial(_load, _read_export(spark, f"{source}/{table}.csv", table, line_end), table, output)
-        for table in ORDER_TABLES
-    ]
-    return dict(zip(ORDER_TABLES, concurrently(spark, *loads)))["order_items"]
+    return _load_all(spark, ORDER_TABLES, source, output, line_end)["order_items"]
+
+
+def load_purchase_exports(
+    spark: SparkSession, source: str, output: str | None = None, line_end: str = "\n"
+) -> DataFrame:
+    """Load the CSV exports of the catalog and the purchase events into typed tables.
+
+    It works like ``load_order_exports`` and may share its ``output``. Returns the loaded events.
+    """
+    return _load_all(spark, PURCHASE_TABLES, source, output, line_end)["user_events"]

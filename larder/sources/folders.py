@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,14 +51,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/larder-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared one.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    scope = _scope_folder.get()
+    path = f"{scope or shared_folder(spark)}/larder-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends; a stream would pile them up."""
+    own_folder = scratch_folder(spark)
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a path that does not exist yet, and read them back."""
     rows.write.parquet(path)

@@ -34,14 +34,19 @@ _USABLE = """
 
 
 class LoadedModels(NamedTuple):
-    """What a store holds: its ``index``, and the listed ``models`` that could be read."""
+    """What a store holds: its ``index``, and the ``readable`` rows of its table of models."""
 
     index: DataFrame
-    models: DataFrame
+    readable: DataFrame
+
+    @property
+    def models(self) -> DataFrame:
+        """The listed models that could be read, each with its index row."""
+        return self.readable.join(self.index, list(_KEYS))
 
     def unreadable(self) -> DataFrame:
         """The index rows whose model is missing or damaged."""
-        return self.index.join(self.models.select(*_KEYS), list(_KEYS), "left_anti")
+        return self.index.join(self.readable, list(_KEYS), "left_anti")
 
 
 class ForecastStore:
@@ -51,14 +56,19 @@ class ForecastStore:
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
 
-    def save(self, fits: DataFrame, as_of: datetime) -> DataFrame:
-        """Store the fits and return the index. Failed ones are kept on record but not listed."""
+    def save(self, fits: DataFrame, as_of: datetime) -> int:
+        """Store the fits and return how many are listed. Failed ones are only kept on record."""
+        fits = fits.select(*MODEL_COLUMNS, *_FIT, "error")
         with self.folder.new_version() as path:
-            stored = folders.write_table(fits.select(*MODEL_COLUMNS, *_FIT, "error"), f"{path}/models")
+            stored = folders.write_table(fits, f"{path}/models")
             index = stored.where("error IS NULL").withColumns(
                 {"model_key": F.concat_ws("_", *_KEYS), "last_updated": F.lit(in_utc(as_of))}
             )
-            return folders.write_table(index.select(*INDEX_COLUMNS), f"{path}/index")
+            index.select(*INDEX_COLUMNS).write.parquet(f"{path}/index")
+        tried, failed = stored.agg(F.count("*"), F.count("error")).first()
+        if failed:
+            log.warning("%d of %d fits failed; see the errors in %s/models", failed, tried, path)
+        return tried - failed
 
     def index(self, path: str | None = None) -> DataFrame:
         """The index of the version at ``path``, by default the current one."""
@@ -70,8 +80,7 @@ class ForecastStore:
         path = self.folder.latest().path
         index = self.index(path)
         reader = self.spark.read.schema(ddl(MODEL_COLUMNS)).option("ignoreCorruptFiles", True)
-        usable = reader.parquet(f"{path}/models").where(_USABLE)
-        loaded = LoadedModels(index, usable.join(index, list(_KEYS)))
+        loaded = LoadedModels(index, reader.parquet(f"{path}/models").where(_USABLE))
         lost, example = loaded.unreadable().agg(F.count("*"), F.min("model_key")).first()
         if lost:
             log.warning("skipping %d unreadable model(s) in %s, such as %s", lost, path, example)

@@ -5,10 +5,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from larder.functions.pruning import within_range
 from larder.sources.folders import materialized
-from larder.sources.versions import Version, VersionedFolder
+from larder.sources.versions import VersionedFolder
 
 BATCHES_PER_REWRITE = 16
 
@@ -19,6 +19,9 @@ class KeyedTable:
     A batch writes only the rows it changes, and every ``batches_per_rewrite`` batches the table
     is written whole so that readers have few changes to apply. The batch number is the version
     number: a batch that comes again is recognised and skipped.
+
+    Files are ``sorted_by`` a key of which each batch has only a narrow range, such as a date, so
+    that a merge reads only that part of them.
     """
 
     def __init__(
@@ -26,12 +29,15 @@ class KeyedTable:
         spark: SparkSession,
         root: str | None,
         keys: Sequence[str],
+        sorted_by: str | None = None,
         batches_per_rewrite: int = BATCHES_PER_REWRITE,
     ):
         self.spark = spark
         self.keys = list(keys)
+        self.sorted_by = sorted_by
         self.folder = VersionedFolder(spark, root)
         self.batches_per_rewrite = batches_per_rewrite
+        self._schema = None
 
     def needs(self, batch: int) -> bool:
         """Whether the batch is still to be applied. Fails if earlier ones are missing."""
@@ -40,34 +46,40 @@ class KeyedTable:
             raise ValueError(f"{self.folder.root} needs batch {expected} before batch {batch}")
         return batch == expected
 
-    def read(self, after_batch: int | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(self, after_batch: int | None = None) -> DataFrame:
         """The table now, or as the given batch left it."""
-        *changes, whole = self._versions(after_batch)
-        schema = schema or self.spark.read.parquet(whole.path).schema
-        reader = self.spark.read.schema(schema)
-        rows = reader.parquet(whole.path)
-        if not changes:
-            return rows
-        changed = reduce(
-            DataFrame.union,
-            (reader.parquet(part.path).withColumn("_batch", F.lit(part.number)) for part in changes),
-        )
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
-        return newest.unionByName(rows.join(changed, self.keys, "left_anti"))
+        *changes, rows = self._parts(after_batch)
+        if changes:
+            changed = reduce(DataFrame.union, changes)
+            rows = self._newest(changed).unionByName(rows.join(changed, self.keys, "left_anti"))
+        return rows.drop("_batch")
+
+    def entries(self, after_batch: int | None = None) -> DataFrame:
+        """Like :meth:`read` without its shuffle: rows that were replaced may still be there."""
+        return reduce(DataFrame.union, self._parts(after_batch)).drop("_batch")
+
+    def find(self, wanted: DataFrame, after_batch: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match ``wanted``, which has some or all key columns."""
+        rows = reduce(DataFrame.union, self._parts(after_batch))
+        if self.sorted_by in wanted.columns:
+            rows = rows.where(within_range(wanted, self.sorted_by))
+        return self._newest(rows.join(wanted, wanted.columns, "left_semi")).drop("_batch")
 
     def history(self) -> DataFrame:
         """Every row that was ever stored. Rewrites repeat the rows that stood at the time."""
-        return self.spark.read.parquet(*(version.path for version in self.folder.newest_first()))
+        return self.spark.read.parquet(*self.folder.paths())
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the rows, one per key, in place of those with the same keys."""
         if not self.needs(batch):
             return
+        self._schema = rows.schema
         whole = batch % self.batches_per_rewrite == 0
         if whole and batch > 0:
             rows = materialized(rows)
             rows = rows.unionByName(self.read().join(rows, self.keys, "left_anti"))
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         with self.folder.new_version("full" if whole else "changes") as path:
             rows.write.parquet(path)
 
@@ -75,16 +87,22 @@ class KeyedTable:
         """Insert new keys; fold known ones into their stored row by the ``combine`` aggregates."""
         if batch > 0 and self.needs(batch):
             rows = materialized(rows)
-            known = self.read(schema=rows.schema).join(rows, self.keys, "left_semi")
+            known = self.find(rows.select(*self.keys))
             rows = rows.unionByName(known).groupBy(*self.keys).agg(*combine)
         self.upsert(rows, batch)
 
-    def _versions(self, after_batch: int | None) -> list[Version]:
+    def _parts(self, after_batch: int | None) -> list[DataFrame]:
         """The changes, newest first, and then the whole table that they apply to."""
-        needed = []
-        for version in self.folder.newest_first():
-            if after_batch is None or version.number <= after_batch:
-                needed.append(version)
-                if version.kind == "full":
-                    return needed
+        parts = []
+        for number, kind, path in self.folder.newest_first():
+            if after_batch is None or number <= after_batch:
+                self._schema = self._schema or self.spark.read.parquet(path).schema
+                rows = self.spark.read.schema(self._schema).parquet(path)
+                parts.append(rows.withColumn("_batch", F.lit(number)))
+                if kind == "full":
+                    return parts
         raise FileNotFoundError(f"found no complete table at {self.folder.root}")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

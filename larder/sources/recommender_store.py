@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -90,7 +91,7 @@ class Recommender:
         """The user clusters of the training, and those added since, which have ``is_new`` set."""
         trained = self.components["user_clusters"]
         everyone = trained.withColumn("is_new", F.lit(False))
-        paths = [version.path for version in self._additions().newest_first()]
+        paths = self._additions().paths()
         if paths:
             added = trained.sparkSession.read.schema(trained.schema).parquet(*paths)
             everyone = everyone.union(added.withColumn("is_new", F.lit(True)))
@@ -107,7 +108,8 @@ class RecommenderStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = VersionedFolder(spark, f"{root or folders.scratch_folder(spark)}/{MODEL_PATH}")
+        root = root or folders.scratch_folder(spark)
+        self.folder = VersionedFolder(spark, f"{root}/{MODEL_PATH}")
 
     def save(
         self, components: Mapping[str, DataFrame], as_of: datetime, n_clusters: int, seed: int
@@ -115,7 +117,8 @@ class RecommenderStore:
         """Write the components, and then the metadata with the number of rows in each."""
 
         def write(name: str) -> tuple[DataFrame, int]:
-            table = folders.write_table(components[name].select(*COMPONENTS[name]), f"{path}/{name}")
+            rows = components[name].select(*COMPONENTS[name])
+            table = folders.write_table(rows, f"{path}/{name}")
             return table, table.count()
 
         with self.folder.new_version() as path:
@@ -131,8 +134,8 @@ class RecommenderStore:
                 total_items=row_counts.get("item_details"),
                 row_counts=row_counts,
             )
-            table = self.spark.createDataFrame([metadata], ddl(METADATA_COLUMNS | _ROW_COUNTS))
-            table.coalesce(1).write.json(f"{path}/metadata")
+            line = F.lit(json.dumps(metadata.asDict()))
+            self.spark.range(1, numPartitions=1).select(line).write.text(f"{path}/metadata")
         return Recommender(path, metadata, dict(zip(components, tables)))
 
     def metadata(self, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.session import concurrently
 from larder.sources import folders
 from larder.sources.schemas import SCHEMAS, require_columns
 from larder.sources.versions import read_published
@@ -28,7 +29,7 @@ class Tables:
     ``source`` is one of:
 
     * a folder that holds ``<table>.parquet`` or ``<table>.orc``, each a file or a folder of files;
-    * a folder filled by :func:`larder.sources.exports.load_order_exports`;
+    * a folder filled by the loaders in :mod:`larder.sources.exports`;
     * ``catalog:<namespace>``, for tables in any catalog that the session knows, such as a
       metastore or a warehouse connector.
     """
@@ -41,6 +42,10 @@ class Tables:
         """One table by name; ``keep_extra`` also keeps the columns that no job uses."""
         return conform(self._open(table), table, keep_extra)
 
+    def unless_given(self, rows: DataFrame | None, table: str) -> DataFrame:
+        """The caller's rows in the table's columns and types, or else the table itself."""
+        return self.read(table) if rows is None else conform(rows, table)
+
     def _open(self, table: str) -> DataFrame:
         if self.source.startswith(CATALOG_PREFIX):
             return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{table}")
@@ -62,6 +67,12 @@ class Tables:
     def lines(self) -> DataFrame:
         return self.read("order_items")
 
+    def order_tables(self) -> list[DataFrame]:
+        """Places, orders and lines. Listing a large table takes a while, so they open together."""
+        return concurrently(
+            self.spark, lambda: self.places, lambda: self.orders, lambda: self.lines
+        )
+
     @cached_property
     def catalog(self) -> DataFrame:
         return self.read("catalog_items")

@@ -43,6 +43,10 @@ class VersionedFolder:
             if folders.exists(self.spark, f"{version.path}/{_MARKER}"):
                 yield version
 
+    def paths(self) -> list[str]:
+        """Where the complete versions lie, for folders whose versions add to each other."""
+        return [version.path for version in self.newest_first()]
+
     def next_number(self) -> int:
         """The number of the next version; 0 for an empty folder."""
         return next((version.number + 1 for version in self.newest_first()), 0)

@@ -30,7 +30,7 @@ def stream_weekly_demand(
 ) -> DataFrame:
     """Keep weekly demand current from arriving order lines; a late line raises its order's week."""
     output = output or scratch_folder(spark)
-    table = KeyedTable(spark, f"{output}/table", WEEK_KEYS)
+    table = maintained.weekly_table(spark, f"{output}/table")
     lines = feed.read(spark, "order_items").select("order_id", "item_id")
     feed.for_each_batch(lines, output, partial(merge_fresh_lines, source, table))
     return table.read().select(*WEEK_KEYS, "total_orders")
@@ -56,8 +56,8 @@ def stream_current_demand(
     stored_and_new = [count.alias("line_count"), F.max("week").alias("week")]
 
     def apply(lines: DataFrame, batch: int) -> None:
-        latest = current_demand.latest_weeks(Tables(spark, source).orders, lines, since)
-        table.merge(latest, batch, stored_and_new)
+        orders = demand.orders_named_by(Tables(spark, source).orders, lines)
+        table.merge(current_demand.latest_weeks(orders, lines, since), batch, stored_and_new)
 
     fulfilled = feed.read(spark, "order_items").where(demand.is_fulfilled())
     feed.for_each_batch(fulfilled.select("order_id", "item_id", "status"), output, apply)

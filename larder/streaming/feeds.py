@@ -37,7 +37,12 @@ class Feed:
 
         After a stop, the batch that was under way comes again under the same number.
         """
-        self._run(rows.writeStream.outputMode("update").foreachBatch(apply), output)
+
+        def apply_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+            with folders.scratch_scope(rows.sparkSession):
+                apply(batch_rows, batch)
+
+        self._run(rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy), output)
 
     def append(self, rows: DataFrame, output: str) -> DataFrame:
         """Append the rows, each exactly once, to the table under ``output``, and read that back."""

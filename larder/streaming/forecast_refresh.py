@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import in_utc
-from larder.operators import arima
-from larder.operators.demand import SERIES_KEYS, WEEK_KEYS
+from larder.operators import arima, maintained
+from larder.operators.demand import SERIES_KEYS
 from larder.operators.forecasts import predictions
-from larder.operators.series import DemandSeries
+from larder.operators.series import MAX_WEEKS, DemandSeries
 from larder.settings import FORECAST_STEPS, MIN_NONZERO_WEEKS
 from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
@@ -51,7 +51,7 @@ def stream_forecast_refresh(
     """
     output = output or scratch_folder(spark)
     refresh = _Refresh(
-        weekly=KeyedTable(spark, f"{output}/weekly_demand", WEEK_KEYS),
+        weekly=maintained.weekly_table(spark, f"{output}/weekly_demand"),
         issues=KeyedTable(spark, f"{output}/table", SERIES_KEYS),
         steps=steps,
         refit_after_weeks=refit_after_weeks,
@@ -63,7 +63,8 @@ def stream_forecast_refresh(
         if refresh.issues.needs(batch):
             refresh.issues.upsert(refresh.due(batch), batch)
 
-    feed.for_each_batch(feed.read(spark, "order_items").select("order_id", "item_id"), output, apply)
+    arriving = feed.read(spark, "order_items").select("order_id", "item_id")
+    feed.for_each_batch(arriving, output, apply)
     return refresh.issues.history().dropDuplicates([*SERIES_KEYS, "revision"])
 
 
@@ -76,10 +77,28 @@ class _Refresh:
     last_day: date
 
     def closed_series(self, batch: int) -> DemandSeries:
-        """The forecastable series over the weeks that are closed after the batch."""
-        demand, week = self.weekly.read(after_batch=batch), F.col("week_starting")
-        open_week = demand.where(week <= self.last_day).select(F.max(week)).scalar()
-        return DemandSeries.gather(demand.where(week < open_week)).with_history(MIN_NONZERO_WEEKS)
+        """The forecastable series that the batch may have changed, over the weeks closed after it.
+
+        A week seen for the first time lengthens every series. Most batches bring none, and then
+        only the series with late lines are read.
+        """
+        week = F.unix_date("week_starting")
+        calendar = (
+            self.weekly.entries(batch)
+            .where(F.col("week_starting") <= self.last_day)
+            .groupBy(week.alias("week"))
+            .agg(F.min("first_batch").alias("first_batch"))
+            .take(MAX_WEEKS + 2)
+        )
+        closed = sorted(row.week for row in calendar)[:-1]
+        is_closed = week <= F.lit(max(closed, default=None))
+        if any(row.first_batch == batch for row in calendar):
+            demand = self.weekly.read(batch)
+        else:
+            late = maintained.changed_in(self.weekly, batch).where(is_closed)
+            demand = self.weekly.find(late.select(*SERIES_KEYS), batch)
+        series = DemandSeries.gather(demand.where(is_closed)).on_axis(closed)
+        return series.with_history(MIN_NONZERO_WEEKS)
 
     def due(self, batch: int) -> DataFrame:
         """New issues for the series whose closed weeks are not what their last issue saw."""

@@ -1,19 +1,23 @@
 """Matching a stream of orders with a stream of their lines, whichever comes first.
 
 Spark's own stream-to-stream join must either drop rows behind a watermark or keep both sides in
-executor state forever, each order in one task. Here both sides are kept as tables instead, and
-each micro-batch is joined to the part of them that it can reach: no pair is lost however late a
-side is, and an order with very many lines is split like in any other join.
+executor state forever, each order in one task. Here both sides are kept in a table partitioned by
+time instead, and each micro-batch is joined to the partitions that it can reach: no pair is lost
+however late a side is, and an order with very many lines is split like in any other join.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.pruning import narrowing_to
 from larder.functions.times import SECONDS_PER_DAY, from_epoch
-from larder.sources.folders import scratch_folder, write_table
+from larder.sources.folders import scratch_folder
 from larder.sources.versions import VersionedFolder
 from larder.streaming.feeds import Feed
 
+# Period numbers start again after so many, so that absurd times cannot make countless partitions.
+_PERIODS = 512
+
 
 def stream_order_lines(
     spark: SparkSession,
@@ -25,46 +29,53 @@ def stream_order_lines(
     """Append each line beside its order as soon as both have arrived.
 
     A line belongs to an order only if it was created from ``days_before`` days before that order
-    to ``days_after`` days after it.
+    to ``days_after`` days after it. These limits are fixed for the life of ``output``.
     """
     output = output or scratch_folder(spark)
     batches = VersionedFolder(spark, f"{output}/table")
     gap = (-days_before * SECONDS_PER_DAY, days_after * SECONDS_PER_DAY)
-    orders = feed.read(spark, "food_orders").selectExpr(
-        "true AS is_order", "id AS order_id", "created", "status", "place_id"
-    )
-    lines = feed.read(spark, "order_items").selectExpr(
-        "false AS is_order", "order_id", "created", "status", "id AS line_id", "item_id"
-    )
-    arrivals = orders.unionByName(lines, True).dropna(subset=["order_id", "created"])
+    arrivals = _arrivals(spark, feed, period_seconds=max(*map(abs, gap), SECONDS_PER_DAY))
+
+    def arrivals_folder(batch_path: str) -> str:
+        return f"{output}/arrivals/batch={batch_path.rpartition('/')[2]}"
 
-    def stored(part: str, like: DataFrame) -> DataFrame:
-        paths = [f"{version.path}/{part}" for version in batches.newest_first()]
-        return spark.read.schema(like.schema).parquet(*paths)
+    def arrived(batch_paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(arrivals.schema).option("basePath", f"{output}/arrivals")
+        return reader.parquet(*map(arrivals_folder, batch_paths)).select(*arrivals.columns)
 
     def apply(rows: DataFrame, batch: int) -> None:
         if batch < batches.next_number():
             return
         with batches.new_version("batch") as path:
-            new = write_table(rows, f"{path}/arrivals")
-            old = stored("arrivals", like=new).where(_within_reach(new, gap))
-            pairs = _pairs(new.union(old), new, gap).union(_pairs(new, old, gap))
-            pairs.write.parquet(f"{path}/pairs")
+            rows.write.partitionBy("period").parquet(arrivals_folder(path))
+            new = arrived([path])
+            old = arrived(batches.paths()).where(_within_reach(new))
+            old = old.transform(narrowing_to(new, ["order_id"]))
+            _pairs(new.unionByName(old), new, gap).union(_pairs(new, old, gap)).write.parquet(path)
 
     feed.for_each_batch(arrivals, output, apply)
-    return stored("pairs", like=_pairs(arrivals, arrivals, gap))
-
-
-def _within_reach(new: DataFrame, gap: tuple[int, int]) -> Column:
-    """Bounds on the ids and times that the new rows can match, for skipping stored files."""
-    first_id, last_id, earliest, latest = new.agg(
-        F.min("order_id"), F.max("order_id"), F.min("created"), F.max("created")
-    ).first()
-    if first_id is None:
-        return F.lit(False)
-    reach = max(map(abs, gap))
-    in_time = F.col("created").between(earliest - reach, latest + reach)
-    return F.col("order_id").between(first_id, last_id) & in_time
+    return spark.read.schema(_pairs(arrivals, arrivals, gap).schema).parquet(*batches.paths())
+
+
+def _arrivals(spark: SparkSession, feed: Feed, period_seconds: int) -> DataFrame:
+    """Orders and lines that can have a match as one stream, each with its ``period``."""
+    orders = feed.read(spark, "food_orders").selectExpr(
+        "true AS is_order", "id AS order_id", "created", "status", "place_id"
+    )
+    lines = feed.read(spark, "order_items").selectExpr(
+        "false AS is_order", "order_id", "created", "status", "id AS line_id", "item_id"
+    )
+    return (
+        orders.unionByName(lines, allowMissingColumns=True)
+        .dropna(subset=["order_id", "created"])
+        .withColumn("period", F.expr(f"pmod(created div {period_seconds}, {_PERIODS})"))
+    )
+
+
+def _within_reach(new: DataFrame) -> Column:
+    """Whether a period is one of the new rows' periods or next to one."""
+    periods = [row.period for row in new.select("period").distinct().take(_PERIODS)]
+    return F.col("period").isin([(at + step) % _PERIODS for at in periods for step in (-1, 0, 1)])
 
 
 def _pairs(with_orders: DataFrame, with_lines: DataFrame, gap: tuple[int, int]) -> DataFrame:

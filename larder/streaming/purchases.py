@@ -35,7 +35,7 @@ def _upsert_updates(totals: DataFrame, key: str, feed: Feed, output: str | None)
             updates.write.format("noop").mode("append").save()
 
     feed.for_each_batch(totals, output, apply)
-    return table.read(schema=totals.schema)
+    return table.read()
 
 
 def stream_item_popularity(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
@@ -44,7 +44,10 @@ def stream_item_popularity(spark: SparkSession, feed: Feed, output: str | None =
     totals = (
         _with_first_purchases(clean)
         .groupBy("item_id")
-        .agg(F.sum("quantity").alias("total_purchases"), F.count("first_purchase").alias("unique_users"))
+        .agg(
+            F.sum("quantity").alias("total_purchases"),
+            F.count("first_purchase").alias("unique_users"),
+        )
     )
     return _upsert_updates(dishes.with_score(totals), "item_id", feed, output)
 
@@ -64,6 +67,9 @@ def stream_user_activity(
     totals = (
         _with_first_purchases(recent)
         .groupBy("user_id")
-        .agg(F.count("first_purchase").alias("unique_items_purchased"), *activity.additive_measures())
+        .agg(
+            F.count("first_purchase").alias("unique_items_purchased"),
+            *activity.additive_measures(),
+        )
     )
     return _upsert_updates(totals, "user_id", feed, output)

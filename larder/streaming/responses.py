@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import days_before
 from larder.operators import activity, forecast_answers, recommendation_answers
 from larder.operators.demand import SERIES_KEYS
+from larder.operators.joins import resident
 from larder.plans.forecast_serving import models_and_demand
 from larder.plans.recommendations import stored_recommender
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF
@@ -27,18 +28,18 @@ def stream_forecast_responses(
     """Append one answer to a table for each arriving forecast request."""
     models, latest = models_and_demand(Tables(spark, source), store, as_of)
     requests = feed.read(spark, "forecast_requests")
-    answers = forecast_answers.answer(requests, materialized(models), materialized(latest), as_of)
-    responses = answers.select(
-        "request_id",
-        *SERIES_KEYS,
-        "steps",
-        "status",
-        "current_weekly_orders",
-        "predictions",
-        "average_predicted_weekly",
-        "difference",
-    )
-    return feed.append(responses, output or scratch_folder(spark))
+    with resident(models, SERIES_KEYS) as models, resident(latest, SERIES_KEYS) as latest:
+        responses = forecast_answers.answer(requests, models, latest, as_of).select(
+            "request_id",
+            *SERIES_KEYS,
+            "steps",
+            "status",
+            "current_weekly_orders",
+            "predictions",
+            "average_predicted_weekly",
+            "difference",
+        )
+        return feed.append(responses, output or scratch_folder(spark))
 
 
 def stream_recommendation_responses(
@@ -53,23 +54,19 @@ def stream_recommendation_responses(
     tables = Tables(spark, source)
     stored = stored_recommender(tables, store, as_of)
     recent = activity.recent_activity(tables.events, days_before(as_of, ACTIVITY_DAYS_BACK))
-    customers = stored.customers()
-    answers = recommendation_answers.answer(
-        feed.read(spark, "recommendation_requests"),
-        customers,
-        materialized(recommendation_answers.menus(stored.ranking)),
-        materialized(recent),
-        customers.count(),
-    )
-    responses = answers.select(
-        "request_id",
-        "customer_id",
-        "top_n",
-        "status",
-        "data_available",
-        "cluster_id",
-        F.col("predictions.item_id").cast("array<bigint>").alias("item_ids"),
-        F.col("predictions.title").alias("titles"),
-        "confidence",
-    )
-    return feed.append(responses, output or scratch_folder(spark))
+    menus = materialized(recommendation_answers.menus(stored.ranking))
+    requests, key = feed.read(spark, "recommendation_requests"), ["user_id"]
+    with resident(stored.customers(), key) as members, resident(recent, key) as recent:
+        answers = recommendation_answers.answer(requests, members, menus, recent, members.count())
+        responses = answers.select(
+            "request_id",
+            "customer_id",
+            "top_n",
+            "status",
+            "data_available",
+            "cluster_id",
+            F.col("predictions.item_id").cast("array<bigint>").alias("item_ids"),
+            F.col("predictions.title").alias("titles"),
+            "confidence",
+        )
+        return feed.append(responses, output or scratch_folder(spark))

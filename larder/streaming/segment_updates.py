@@ -62,10 +62,11 @@ class LiveSegments:
     def absorb(self, clean: DataFrame, batch: int) -> None:
         """Apply a batch of cleaned events. After a stop, only the missing steps are repeated."""
         clean = purchases.of_known_customers(clean)
+        units = purchases.units_bought(clean)
         concurrently(
             self.spark,
             lambda: maintained.merge_purchases(self.profiles, clean, batch),
-            lambda: self.units.merge(purchases.units_bought(clean), batch, _sums("total_purchases")),
+            lambda: self.units.merge(units, batch, _sums("total_purchases")),
         )
         if self.members.needs(batch):
             self.members.upsert(self._placed_again(batch), batch)
@@ -108,10 +109,10 @@ class LiveSegments:
 
     def _placed_again(self, batch: int) -> DataFrame:
         scaler = self.trained.components["scaler"]
-        buyers = self.profiles.read(batch).where(F.col("last_batch") == batch)
+        buyers = maintained.changed_in(self.profiles, batch)
         points = CustomerFeatures.encoded_as(
             buyers.select(*purchases.profile_columns()),
-            self.units.read(batch).join(buyers, "user_id", "left_semi"),
+            self.units.find(buyers.select("user_id"), batch) if batch else self.units.read(batch),
             self.trained.components["label_encoders"],
             scaler,
         ).points(scaler)
@@ -121,9 +122,9 @@ class LiveSegments:
         return points.rows.join(clusters, "user_id")
 
     def _changed_sums(self, batch: int) -> DataFrame:
-        moves = self.members.read(batch).where(F.col("last_batch") == batch)
+        moves = maintained.changed_in(self.members, batch)
         if batch:
-            moves = moves.union(self.members.read(batch - 1).join(moves, "user_id", "left_semi"))
+            moves = moves.unionByName(self.members.find(moves.select("user_id"), batch - 1))
         return sums_of(moves, weight=F.when(F.col("last_batch") == batch, 1).otherwise(-1))
 
 

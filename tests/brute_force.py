@@ -77,6 +77,12 @@ def std_errors(weeks: int, ar, ma, sigma2: float, steps: int) -> np.ndarray:
     return np.sqrt(sigma2 * np.square(root.cumsum(axis=0)).sum(axis=1))
 
 
+def total_std_error(weeks: int, ar, ma, sigma2: float, steps: int) -> float:
+    """The conditional standard deviation of the sum of the next weeks."""
+    root = np.linalg.cholesky(covariance(ar, ma, weeks - 1 + steps))[-steps:, -steps:]
+    return np.sqrt(sigma2) * np.linalg.norm(np.arange(steps, 0, -1) @ root)
+
+
 def gains_over_simplest_model(fits: list[tuple[np.ndarray, dict]]) -> np.ndarray:
     """Check each (demand, model) and return its log-likelihood above the best ARIMA(0,1,1)."""
     varying, reached = [], []
@@ -108,7 +114,8 @@ def assert_good_fits(fits: list[tuple[np.ndarray, dict]]) -> None:
 
 def clean_events(folder: str, condition: str = "true") -> pd.DataFrame:
     """The valid events that meet the condition."""
-    return run_sql(f"FROM ({customers_sql.CLEAN_USER_EVENTS}) WHERE {condition}", folder).to_pandas()
+    statement = f"FROM ({customers_sql.CLEAN_USER_EVENTS}) WHERE {condition}"
+    return run_sql(statement, folder).to_pandas()
 
 
 def z_scores(events: pd.DataFrame, training: pd.DataFrame | None = None) -> pd.DataFrame:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "larder tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

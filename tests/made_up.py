@@ -191,7 +191,8 @@ def _messy_requests(chance: random.Random) -> dict:
         return AS_OF - timedelta(hours=12 * chance.randrange(90)) + nudge
 
     customers = _VISITORS + ["stranger", "only free", "no item", "no quantity", "endless"] * 3
-    top_ns = [None, "1", "5", "05", "+2", " 4 ", "25", "9" * 400, "0", "-0", "-2", "2.5", "", "٣", "5\n"]
+    top_ns = [None, "1", "5", "05", "+2", " 4 ", "25", "9" * 400, "0", "-0", "-2"]
+    top_ns += ["2.5", "", "٣", "5\n"]
     return {
         "forecast_requests": [
             {

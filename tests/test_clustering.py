@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from larder.operators.clustering import by_broadcast, kmeans
-from larder.operators.clustering.points import Points
+from larder.operators.clustering.points import CENTRE_SCHEMA, Points
 from tests import brute_force
 from tests.comparing import assert_same, tuples
 
@@ -76,7 +76,8 @@ def test_clusters_do_not_depend_on_partitioning_or_on_sharing_passes(spark, monk
 
 def test_more_starts_never_cost_more(spark):
     points = as_points(spark, sparse_noise(200, 8))
-    assert kmeans.sweep(points, [5], starts=6)[5].cost <= kmeans.sweep(points, [5], starts=1)[5].cost
+    many, one = (kmeans.sweep(points, [5], starts)[5] for starts in (6, 1))
+    assert many.cost <= one.cost
 
 
 def test_rare_points_among_many_copies_each_get_a_cluster(spark):
@@ -87,7 +88,7 @@ def test_rare_points_among_many_copies_each_get_a_cluster(spark):
 
 def test_a_cluster_that_dies_in_every_start_is_revived(spark, monkeypatch):
     seeds = [(0, 0, 0, 0.0), (0, 1, 0, 10.0), (0, 2, 0, 1_000.0)]
-    hopeless = spark.createDataFrame(seeds, "start int, cluster int, feature_index int, value double")
+    hopeless = spark.createDataFrame(seeds, f"start int, {CENTRE_SCHEMA}")
     monkeypatch.setattr(kmeans, "seed_centres", lambda *_: (hopeless, 5))
     points = as_points(spark, [[0], [1], [10], [11], [20]])
     assert labels(kmeans.cluster(points, 3, starts=1)) == [0, 0, 1, 1, 2]

@@ -26,7 +26,8 @@ def test_monthly_popularity(spark, source):
     assert {key: row["total_purchases"] for key, row in rows.items()} == units
     for key, row in rows.items():
         assert row["unique_users"] == about(len(buyers[key]))
-        assert row["popularity_score"] == pytest.approx(0.7 * units[key] + 0.3 * row["unique_users"])
+        score = 0.7 * units[key] + 0.3 * row["unique_users"]
+        assert row["popularity_score"] == pytest.approx(score)
 
 
 def test_active_users(spark, source):

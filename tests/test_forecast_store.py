@@ -58,7 +58,9 @@ def test_every_eligible_series_gets_a_good_model(source, models):
         assert (model["training_data_points"], model["last_week"]) == (len(weeks), weeks[-1])
 
 
-def test_forecast_table_replaces_the_earlier_one(spark, source, store, models, no_fitting, tmp_path):
+def test_forecast_table_replaces_the_earlier_one(
+    spark, source, store, models, no_fitting, tmp_path
+):
     serving.forecast_all_series(spark, source, store, str(tmp_path), steps=2)
     serving.forecast_all_series(spark, source, store, str(tmp_path))
     rows = keyed(read_published(spark, str(tmp_path)), *KEYS, "step")
@@ -141,7 +143,9 @@ def test_documents_nest_the_report(spark, source, store, no_fitting, tmp_path):
                 "difference": row["difference"],
                 "percentage_change": "N/A" if change is None else change,
             }
-            forecast = pick(row, "predictions", "average_predicted_weekly", "total_predicted_period")
+            forecast = pick(
+                row, "predictions", "average_predicted_weekly", "total_predicted_period"
+            )
             about_model = pick(row, *KEYS, "aic", "training_data_points")
             assert document == {
                 **pick(row, *KEYS),
@@ -152,6 +156,19 @@ def test_documents_nest_the_report(spark, source, store, no_fitting, tmp_path):
             }
 
 
+def test_stock_covers_the_spread_of_the_total(spark, source, store, models, no_fitting):
+    rows = keyed(serving.stock_targets(spark, source, store, service_level=0.975), *KEYS)
+    assert set(rows) == set(models)
+    for key, model in models.items():
+        parameters = (model[name] for name in ("training_data_points", "ar", "ma", "sigma2"))
+        margin = 1.959964 * brute_force.total_std_error(*parameters, 4)
+        row, expected = rows[key], model["path"][:4].clip(0).round(2).sum()
+        assert row["cover_until"] == model["last_week"] + timedelta(weeks=5, days=-1)
+        assert row["expected_demand"] == pytest.approx(expected)
+        assert row["safety_stock"] == pytest.approx(margin, abs=HALF_CENT)
+        assert -HALF_CENT <= row["stock_target"] - expected - margin < 1
+
+
 def test_outlook_and_movers_summarize_each_place(spark, source, store, models, no_fitting):
     by_place = defaultdict(dict)
     for (place, item), model in models.items():
@@ -218,7 +235,8 @@ def test_training_reports_its_row_counts(spark, small, caplog):
 
 
 def test_a_stop_before_the_index_leaves_the_old_models(spark, small, tmp_path, monkeypatch):
-    first = training.train_forecast_models(spark, small, str(tmp_path), min_nonzero_weeks=60).count()
+    trained = training.train_forecast_models(spark, small, str(tmp_path), min_nonzero_weeks=60)
+    first = trained.count()
     write_table = folders.write_table
 
     def stop_at_index(rows, path):
@@ -250,3 +268,12 @@ def test_damaged_models_are_skipped_and_reported(spark, small, tmp_path, caplog)
     assert f"skipping {listed - health.models_loaded} unreadable" in caplog.text
     forecasts = serving.forecast_all_series(spark, small, str(tmp_path))
     assert forecasts.count() == 12 * health.models_loaded
+
+
+def test_failed_fits_are_reported_and_not_listed(spark, small, tmp_path, caplog):
+    series = demand.demand_series(spark, small)
+    too_long_a_season = arima.Order(0, 1, 1, season=len(series.weeks) + 1)
+    store = ForecastStore(spark, str(tmp_path))
+    assert store.save(arima.fit_all(series, too_long_a_season), AS_OF) == 0
+    assert f"{series.series_count} of {series.series_count} fits failed" in caplog.text
+    assert store.load().models.isEmpty()

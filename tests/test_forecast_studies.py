@@ -1,5 +1,6 @@
 """Jobs that fit on the spot, against full-covariance calculations."""
 
+import json
 from datetime import timedelta
 from itertools import product
 
@@ -9,7 +10,7 @@ import pytest
 from larder.plans import forecast_studies as studies
 from tests import brute_force
 from tests.brute_force import assert_good_fits, eligible
-from tests.comparing import keyed, records
+from tests.comparing import keyed, records, run_sql, tuples
 from tests.made_up import order_tables, write_tables
 
 KEYS = ("place_id", "item_id")
@@ -39,6 +40,22 @@ def test_on_demand_forecast_takes_pairs_and_a_horizon(spark, messy):
     assert row.forecast == [2, 2]
 
 
+def test_on_demand_documents_answer_every_request(spark, messy):
+    requests = keyed(run_sql("FROM forecast_requests", messy), "request_id")
+    models = keyed(studies.on_demand_forecast(spark, messy).drop("ar", "ma"), *KEYS)
+    answers = keyed(studies.on_demand_documents(spark, messy), "request_id")
+    assert set(answers) == set(requests)
+    for number, request in requests.items():
+        key = (request["place_id"], request["item_id"])
+        if None in key:
+            expected = "invalid_request", {"error": "Missing place_id or item_id"}
+        elif key in models:
+            expected = "ok", models[key]
+        else:
+            expected = "no_data", {"error": "No data available for given place_id and item_id"}
+        assert (answers[number]["status"], json.loads(answers[number]["document"])) == expected
+
+
 def test_low_order_forecast_covers_every_series(spark, source, series):
     models = keyed(studies.low_order_forecast(spark, source), *KEYS)
     assert set(models) == set(series)
@@ -66,7 +83,8 @@ def test_given_coefficients_forecast_every_series(spark, source, series):
     last_week = brute_force.demand_series(source)[1][-1]
     assert len(rows) == 12 * len(series)
     for key, demand in series.items():
-        for step, value in enumerate(brute_force.forecast(demand, [0.5, 0.25], [-0.6, -0.1], 12), 1):
+        path = brute_force.forecast(demand, [0.5, 0.25], [-0.6, -0.1], 12)
+        for step, value in enumerate(path, 1):
             assert rows[*key, step]["forecast"] == pytest.approx(value, abs=1e-9)
             assert rows[*key, step]["target_week"] == last_week + timedelta(weeks=step)
 
@@ -106,6 +124,13 @@ def test_backtest_never_sees_the_held_out_weeks(spark, source, series):
     assert sum(row["mae"] - row["naive_mae"] for row in rows.values()) < 0
 
 
+def test_accuracy_weighs_items_by_their_demand(spark, tmp_path):
+    demand = {(1, 1): [2] * 20 + [4, 4], (1, 2): [3] * 20 + [1, 3], (2, 1): [1] * 20 + [0, 0]}
+    source = write_tables(tmp_path, **order_tables(demand | {(3, 1): [5] * 21}))
+    accuracy = studies.forecast_accuracy_by_place(spark, source, weeks_held_out=[2])
+    assert tuples(accuracy) == [(1, 2, 12, 0.5, 0.5, 10 / 12 - 1), (2, 1, 0, None, None, None)]
+
+
 def test_order_selection_marks_the_least_aic(spark, source, series):
     rows = keyed(studies.forecast_order_selection(spark, source), *KEYS, "p", "q")
     orders = list(product(range(3), repeat=2))

@@ -52,7 +52,8 @@ def test_time_text_is_read_as_utc_unless_it_has_an_offset(spark):
 def test_text_prefilter_keeps_an_instant_written_on_the_day_before(spark):
     moment = datetime(2024, 5, 2, 0, 30, tzinfo=timezone.utc)
     texts = ["2024-05-01T12:30:00-12:00", "2024-04-30T23:00:00Z"]
-    assert evaluate(spark, "string", texts, lambda t: times.may_be_since(t, moment)) == [True, False]
+    kept = evaluate(spark, "string", texts, lambda text: times.may_be_since(text, moment))
+    assert kept == [True, False]
 
 
 def test_time_of_day_changes_at_5_12_and_18_utc(spark):

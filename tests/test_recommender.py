@@ -90,7 +90,8 @@ def test_unbought_picks_skip_purchases_to_any_depth(spark, source, store, cluste
     expected = []
     for user, cluster in clusters.items():
         fresh = [dish for dish in ranking[cluster] if (user, dish["item_id"]) not in bought]
-        expected += [shown(dish) | {"user_id": user, "pick": n} for n, dish in enumerate(fresh[:3], 1)]
+        for pick, dish in enumerate(fresh[:3], 1):
+            expected.append(shown(dish) | {"user_id": user, "pick": pick})
     assert_rows(recommendations.unbought_item_recommendations(spark, source, store), expected)
 
 
@@ -152,7 +153,8 @@ def test_documents_nest_the_report(spark, source, store, ranking):
             continue
 
         customer, recent = row["customer_id"], document.pop("current_data")
-        expected = dict.fromkeys(recent) | activity.get(customer, NO_ACTIVITY) | {"user_id": customer}
+        expected = dict.fromkeys(recent) | activity.get(customer, NO_ACTIVITY)
+        expected["user_id"] = customer
         if expected["last_purchase_date"]:
             expected["last_purchase_date"] = f"{expected['last_purchase_date']:%Y-%m-%dT%T.%f}Z"
         assert recent == pytest.approx(expected)

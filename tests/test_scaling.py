@@ -1,4 +1,4 @@
-"""What keeps the jobs fast on large and lopsided data: their plans, and the operators behind them."""
+"""What keeps the jobs fast on large and lopsided data: their plans and their operators."""
 
 import random
 import re
@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from larder.functions import pruning
 from larder.operators import activity, demand
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, resident
 from larder.operators.ordering import numbered, top_rows, totals_so_far
-from larder.plans import customers, exploration
+from larder.plans import customers, exploration, quality
 from larder.plans import demand as demand_jobs
 from larder.sources.tables import Tables
 from tests.comparing import tuples
@@ -30,6 +31,7 @@ def as_if_large(configure):
         {
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
@@ -51,6 +53,31 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, as_if_large):
     assert final_plan(twice).count("SortMergeJoin(skew=true)") == 2
 
 
+def test_a_stream_does_not_shuffle_a_resident_table(spark, as_if_large, tmp_path):
+    spark.range(0, 50, numPartitions=1).toDF("key").write.parquet(str(tmp_path / "keys"))
+    arriving = spark.readStream.schema("key long").parquet(str(tmp_path / "keys"))
+    with resident(spark.range(900).selectExpr("id AS key", "-id AS value"), ["key"]) as table:
+        writer = lookup(arriving, table, ["key"]).writeStream.trigger(availableNow=True)
+        query = writer.start(format="noop", checkpointLocation=str(tmp_path / "progress"))
+        query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan[: plan.index("InMemoryTableScan")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("limit, expected", [(100, [3, 6]), (0, [3, 4, 5, 6])])
+def test_keys_are_broadcast_only_if_they_measure_small(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_BYTES", limit)
+    wanted = spark.createDataFrame([(3,), (6,), (6,), (None,)], "id long")
+    narrowed = spark.range(10).transform(pruning.narrowing_to(wanted, ["id"]))
+    assert tuples(narrowed) == [(key,) for key in expected]
+    assert ("Broadcast" in final_plan(narrowed)) == bool(limit)
+
+
+def test_the_audit_counts_keys_before_it_shuffles_them(spark, small):
+    plan = final_plan(quality.source_quality_audit(spark, small))
+    assert all("Aggregate" in below for below in re.findall(r" Exchange .*\n(.*)", plan))
+
+
 def test_an_order_with_a_third_of_the_lines_is_split(spark, as_if_large):
     orders = spark.range(1_000).selectExpr("id AS order_id", "id % 7 AS place_id")
     counts = demand.count_lines(orders, lopsided(spark, "order_id", "item_id"))
@@ -126,6 +153,7 @@ def test_scans_read_only_what_they_need(spark, small, configure):
     recent = final_plan(demand_jobs.recent_weekly_demand(spark, small))
     assert f"GreaterThanOrEqual(created,{epoch('2024-12-14')})" in recent
     assert "EqualTo(status,Fulfilled)" in recent
+    assert "GreaterThanOrEqual(order_id," in recent
     active = final_plan(customers.recent_user_activity(spark, small))
     assert "GreaterThanOrEqual(eventtime,2024-12-11)" in active
 

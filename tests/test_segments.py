@@ -99,7 +99,8 @@ def test_sweep_reports_the_cost_of_its_own_centres(spark, source, points):
 
 
 def test_new_customers_join_the_nearest_centre_of_the_history(source, assigned):
-    history, events = brute_force.clean_events(source, BEFORE_CUTOFF), brute_force.clean_events(source)
+    history = brute_force.clean_events(source, BEFORE_CUTOFF)
+    events = brute_force.clean_events(source)
     old = brute_force.z_scores(history)
     new = brute_force.z_scores(events[~events["user_id"].isin(old.index)], training=history)
     assert list(assigned.index[~assigned["is_new"]]) == list(old.index)

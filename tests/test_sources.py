@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import maintained
 from larder.plans import customers, customers_sql, demand, demand_sql
+from larder.session import concurrently
 from larder.sources import exports, folders
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.schemas import MissingColumnError
@@ -72,6 +73,16 @@ class TestExports:
             as_loaded = Tables(spark, loaded).read(table, keep_extra=True)
             assert_same(as_loaded, Tables(spark, messy).read(table))
 
+    def test_loaded_purchases_are_a_source_for_the_customer_jobs(self, spark, messy, tmp_path):
+        for table in exports.PURCHASE_TABLES:
+            rows = Tables(spark, messy).read(table)
+            rows.write.options(**exports.CSV_DIALECT).csv(str(tmp_path / f"{table}.csv"))
+        loaded = str(tmp_path / "loaded")
+        events = exports.load_purchase_exports(spark, str(tmp_path), loaded)
+        assert_same(events, Tables(spark, messy).events)
+        expected = run_sql(customers_sql.ITEM_DETAILS, messy)
+        assert_same(customers.item_details(spark, loaded), expected)
+
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
     def test_records_that_do_not_fit_are_set_aside(self, spark, tmp_path, caplog, line_end):
         # Made-up records, broken on purpose: a word for an id, too few fields, too many.
@@ -105,6 +116,16 @@ class TestScratchSpace:
         (file,) = folders.materialized(spark.range(3).coalesce(1)).inputFiles()
         assert folders.shared_folder(spark).removeprefix("file:") in file
 
+    def test_a_scope_removes_only_the_tables_made_in_it(self, spark):
+        def scratch_file():
+            return folders.materialized(spark.range(1)).inputFiles()[0]
+
+        before = scratch_file()
+        with folders.scratch_scope(spark):
+            inside = [scratch_file(), *concurrently(spark, scratch_file)]
+        left = [folders.exists(spark, file) for file in (before, *inside, scratch_file())]
+        assert left == [True, False, False, True]
+
     @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
     def test_a_cluster_must_name_its_shared_folder(self, master):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -146,6 +167,19 @@ class TestKeyedTable:
         for batch, state in enumerate(states[1:]):
             assert tuples(table.read(after_batch=batch)) == sorted(state.items())
 
+    def test_rows_are_found_by_part_of_their_key(self, spark, tmp_path):
+        def cells(count, value):
+            far_future = "date_add(DATE'9999-12-30', int(id % 3)) AS day"
+            return spark.range(count).selectExpr("id div 3 AS key", far_future, f"{value} AS n")
+
+        table = KeyedTable(spark, str(tmp_path), ["key", "day"], sorted_by="day")
+        table.upsert(cells(9, 1), 0)
+        table.upsert(cells(4, 2), 1)
+        second_key = spark.range(1, 2).toDF("key")
+        assert tuples(table.find(second_key).select("n")) == [(1,), (1,), (2,)]
+        assert tuples(table.find(second_key, after_batch=0).select("n")) == [(1,)] * 3
+        assert tuples(table.find(cells(3, 0).drop("n")).select("n")) == [(2,)] * 3
+
     def test_a_skipped_batch_is_noticed(self, spark, tmp_path):
         with pytest.raises(ValueError, match="needs batch 0 before batch 1"):
             KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1), 1)

@@ -114,6 +114,20 @@ def test_orders_meet_their_lines_whichever_comes_first(
     assert_same(result, run_sql(expected, messy))
 
 
+def test_a_line_finds_its_order_in_a_neighbouring_period(spark, feed, output, deliver):
+    month = 30 * 86_400
+    times = [-(2**62), -month - 1, -1, month - 1, 512 * month - 1, 512 * month, 2**62]
+    orders = [{"id": time, "created": time} for time in times]
+    lines = [{"order_id": at, "created": at + gap} for at in times for gap in (-86_400, month)]
+    deliver("food_orders", arrow_table("food_orders", orders))
+    deliver("order_items", arrow_table("order_items", []))
+    assert order_lines.stream_order_lines(spark, feed, output).isEmpty()
+    deliver("order_items", arrow_table("order_items", [{}]))
+    deliver("order_items", arrow_table("order_items", lines))
+    pairs = order_lines.stream_order_lines(spark, feed, output).select("order_id").collect()
+    assert sorted(row.order_id for row in pairs) == sorted(times * 2)
+
+
 def test_item_popularity(spark, messy, feed, output, in_three_runs, crash):
     def job():
         return purchases.stream_item_popularity(spark, feed, output)
@@ -197,7 +211,9 @@ def test_forecasts_follow_closing_weeks_and_late_lines(
     issues = keyed(job(), "item_id", "revision")
 
     first, next_week, last = date(2024, 11, 25), date(2024, 12, 2), date(2024, 12, 30)
-    story = {key: (row["reason"], row["closed_week"], row["fitted_week"]) for key, row in issues.items()}
+    story = {
+        key: (row["reason"], row["closed_week"], row["fitted_week"]) for key, row in issues.items()
+    }
     assert story == {
         (1, 1): ("first_issue", first, first),
         (1, 2): ("late_lines", first, first),
