@@ -59,41 +59,38 @@ def _autocovariances(ar: np.ndarray, ma: np.ndarray, last_lag: int) -> np.ndarra
 def run_filter(
     values: np.ndarray, ar: np.ndarray, ma: np.ndarray, shocks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The one-step errors, their variances for unit noise, and the path that follows the values.
+    """Each series' one-step errors as a row, their inflation, and the path after the values.
 
-    ``shocks`` are the standardized errors of the weeks to come; zeros give the expected path.
-    This is the Kalman filter in the fast form of Morf, Sidhu and Kailath (1974).
+    The errors are scaled so that their squares are least where the likelihood is greatest, and
+    their mean square is the noise variance times the inflation (Ansley, 1979). ``shocks`` are the
+    standardized errors of the weeks to come; zeros give the expected path. This is the Kalman
+    filter in the fast form of Morf, Sidhu and Kailath (1974).
     """
-    known, reach = len(values), max(len(ar), len(ma), 1)
-    end = known + len(shocks)
-    gamma = _autocovariances(ar, ma, reach)
-    expected, drift, variance = np.zeros((3, end + reach, values.shape[1]))
-    variance[0], drift[:reach], gain = gamma[0], gamma[1:], gamma[1:]
+    known, reach, count = len(values), max(len(ar), len(ma), 1), values.shape[1]
+    end, gamma = known + len(shocks), _autocovariances(ar, ma, reach)
+    state = np.zeros((end + reach, 2, count))
+    expected, drift = state[:, 0], state[:, 1]
+    variance, gain, drift[:reach] = gamma[0], gamma[1:], gamma[1:]
+    errors, volume = np.empty((known, count)), np.ones(count)
     for week in range(end):
         for back, weight in enumerate(ar, 1):
-            expected[week + reach] += weight * expected[week + reach - back]
-            drift[week + reach] += weight * drift[week + reach - back]
+            state[week + reach] += weight * state[week + reach - back]
+        spread = np.sqrt(variance)
         if week < known:
-            error = values[week] - expected[week]
+            error = np.divide(values[week] - expected[week], spread, out=errors[week])
+            volume *= spread
         else:
-            error = shocks[week - known] * np.sqrt(variance[week])
-            expected[week] += error
+            error = shocks[week - known]
+            expected[week] += error * spread
         ahead = slice(week + 1, week + 1 + reach)
-        expected[ahead] += gain * (error / variance[week])
-        share = drift[week] / variance[week]
-        gain, drift[ahead] = gain - share * drift[ahead], drift[ahead] - share * gain
-        variance[week + 1] = variance[week] - share * drift[week]
-    return values - expected[:known], variance[:known], expected[known:end]
-
-
-def weighted_errors(errors: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of errors per series, whose squares are least where the likelihood is greatest.
-
-    Also returns the factor by which their mean square exceeds the noise variance (Ansley, 1979).
-    """
-    errors, variances = np.ascontiguousarray(errors.T), np.ascontiguousarray(variances.T)
-    inflation = np.exp(np.log(variances).sum(axis=1) / max(errors.shape[1], 1))
-    return errors * np.sqrt(inflation[:, None] / variances), inflation
+        expected[ahead] += gain * (error / spread)
+        share = drift[week] / variance
+        gain_lost = share * drift[ahead]
+        drift[ahead] -= share * gain
+        gain -= gain_lost
+        variance -= share * drift[week]
+    scale = volume ** (1 / max(known, 1))
+    return np.multiply(errors.T, scale[:, None], order="C"), scale**2, expected[known:end]
 
 
 def maximize_likelihood(
@@ -108,8 +105,8 @@ def maximize_likelihood(
     def errors_at(points: np.ndarray, series: np.ndarray) -> np.ndarray:
         copies = np.tile(values[:, series], points.shape[1])
         model = coefficients(points.reshape(size, copies.shape[1]))
-        weighted, _ = weighted_errors(*run_filter(copies, *model, copies[:0])[:2])
-        return weighted.reshape(points.shape[1], len(series), len(values))
+        errors, *_ = run_filter(copies, *model, copies[:0])
+        return errors.reshape(points.shape[1], len(series), len(values))
 
     size, count = len(guesses), values.shape[1]
     active = np.flatnonzero(values.any(axis=0) & (size > 0))
@@ -123,15 +120,16 @@ def maximize_likelihood(
         if not len(active):
             break
         nudges = _NUDGE * np.eye(size, size + 1, 1)[..., None]
-        here, *nearby = errors_at(trial[:, None, active] + nudges, active)
-        jacobian = np.stack([(errors - here) / _NUDGE for errors in nearby], axis=1)
-        squares = np.square(here).sum(axis=1)
+        errors = errors_at(trial[:, None, active] + nudges, active)
+        errors[1:] -= errors[0]
+        products = errors.transpose(1, 0, 2) @ errors.transpose(1, 2, 0)
+        squares = products[:, 0, 0]
         gain = len(values) / 2 * np.log(loss[active] / squares)
         better = gain > 0
         moved = active[better]
         best[:, moved], loss[moved] = trial[:, moved], squares[better]
-        slope[moved] = (jacobian * here[:, None]).sum(axis=2)[better]
-        curvature[moved] = (jacobian @ jacobian.transpose(0, 2, 1))[better]
+        slope[moved] = products[better, 0, 1:] / _NUDGE
+        curvature[moved] = products[better, 1:, 1:] / _NUDGE**2
         damping[active] *= np.where(better, 0.25, 6.0)
         active = active[~(np.abs(gain) < _SETTLED_GAIN)]
 

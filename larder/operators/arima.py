@@ -22,7 +22,8 @@ from larder.operators.series import DemandSeries
 from larder.settings import FORECAST_STEPS
 from larder.sources.schemas import ddl
 
-SERIES_PER_BLOCK = 640
+# Series times weeks. Searching a block this large takes about 100 MB.
+VALUES_PER_BLOCK = 200_000
 
 # Differenced demand is close to a first-order moving average, so every search starts from the
 # best of these and can only improve on that model.
@@ -91,8 +92,8 @@ class Order:
 def fit_all(series: DemandSeries, order: Order = Order(), steps: int = FORECAST_STEPS) -> DataFrame:
     """Fit every series by exact maximum likelihood. One that fails gets an ``error`` instead."""
     compute = partial(_fit_block, order, steps)
-    fitted = _by_block(series.arrays(), ["total_orders"], compute, _FIT_COLUMNS | _STATE_COLUMNS)
-    return _with_extent(fitted, series)
+    fitted = _by_block(_arrays(series), ["total_orders"], compute, _FIT_COLUMNS | _STATE_COLUMNS)
+    return fitted.withColumn("last_week", series.last_week())
 
 
 def fit(series: DemandSeries, order: Order = Order(), steps: int = FORECAST_STEPS) -> DataFrame:
@@ -105,8 +106,8 @@ def apply_coefficients(
 ) -> DataFrame:
     """Like :func:`fit`, for series that already carry ``ar`` and ``ma``, which stay as they are."""
     compute = partial(_forecast_block, order, steps)
-    models = _by_block(series.arrays(), ["total_orders", "ar", "ma"], compute, _STATE_COLUMNS)
-    return _with_extent(models, series).where("error IS NULL").drop("error")
+    models = _by_block(_arrays(series), ["total_orders", "ar", "ma"], compute, _STATE_COLUMNS)
+    return models.where("error IS NULL").drop("error").withColumn("last_week", series.last_week())
 
 
 def with_std_errors(models: DataFrame, steps: int, order: Order = Order()) -> DataFrame:
@@ -116,10 +117,8 @@ def with_std_errors(models: DataFrame, steps: int, order: Order = Order()) -> Da
     return _by_block(models, inputs, compute, _ERROR_COLUMNS).drop("error")
 
 
-def _with_extent(models: DataFrame, series: DemandSeries) -> DataFrame:
-    return models.withColumns(
-        {"training_data_points": F.lit(len(series.weeks)), "last_week": series.last_week()}
-    )
+def _arrays(series: DemandSeries) -> DataFrame:
+    return series.arrays().withColumn("training_data_points", F.lit(len(series.weeks)))
 
 
 def _by_block(
@@ -128,7 +127,7 @@ def _by_block(
     compute: Callable[..., dict[str, np.ndarray]],
     outputs: dict[str, str],
 ) -> DataFrame:
-    """Add the ``outputs`` that ``compute`` derives from the ``inputs`` of a block of rows.
+    """Add the ``outputs`` that ``compute`` derives from the ``inputs`` of equally long series.
 
     A block that fails is halved until the row at fault stands alone, so it stops no other row.
     """
@@ -150,8 +149,10 @@ def _by_block(
 
     def solve_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), SERIES_PER_BLOCK):
-                yield from solve(batch.iloc[start : start + SERIES_PER_BLOCK])
+            for weeks, alike in batch.groupby("training_data_points"):
+                size = max(VALUES_PER_BLOCK // max(weeks, 1), 1)
+                for start in range(0, len(alike), size):
+                    yield from solve(alike.iloc[start : start + size])
 
     return rows.mapInPandas(solve_task, ddl(dict(rows.dtypes) | outputs | {"error": "string"}))
 
@@ -191,13 +192,13 @@ def _forecast_block(
 ) -> dict[str, np.ndarray]:
     recursion = -arma.multiply(arma.lag_polynomial(-ar), order.differencing())[1:]
     calm = np.zeros((max(steps, len(recursion), len(ma)), 1))
-    errors, variances, expected = arma.run_filter(_differences(order, demand), ar, ma, calm)
+    errors, inflation, expected = arma.run_filter(_differences(order, demand), ar, ma, calm)
     forecast = _levels(order, demand, expected)
     if not np.isfinite(forecast).all():
         raise ValueError("the model gives no finite forecast")
-    weighted, inflation = arma.weighted_errors(errors, variances)
-    mean_square = np.square(weighted).sum(axis=1) / max(len(errors), 1)
-    deviance = len(errors) * (np.log(2 * np.pi * mean_square) + 1)
+    weeks = errors.shape[1]
+    mean_square = np.square(errors).sum(axis=1) / max(weeks, 1)
+    deviance = weeks * (np.log(2 * np.pi * mean_square) + 1)
     return {
         "sigma2": mean_square / inflation,
         "aic": np.where(mean_square > 0, deviance + 2 * (order.size + 1), np.nan),
@@ -210,8 +211,7 @@ def _std_error_block(
     order: Order, steps: int, ar: np.ndarray, ma: np.ndarray, sigma2: np.ndarray, weeks: np.ndarray
 ) -> dict[str, np.ndarray]:
     """Follow a unit shock in each coming week through its own copy of the model."""
-    (length,) = np.unique(weeks).astype(int)
-    flat = np.zeros((length, steps * len(sigma2)))
+    flat = np.zeros((int(weeks[0]), steps * len(sigma2)))
     shocks = np.repeat(np.eye(steps), len(sigma2), axis=1)
     copies = np.tile(ar, steps), np.tile(ma, steps)
     *_, differences = arma.run_filter(_differences(order, flat), *copies, shocks)

@@ -87,7 +87,7 @@ def series_eligibility(weekly: DataFrame, min_nonzero_weeks: int) -> DataFrame:
 
 
 def enriched_order_lines(places: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order line beside its order and its place."""
+    """Each order line beside its order and its place. Lines join last, to be shuffled once."""
     line_part = lines.select(
         F.col("order_id").alias("id_order"),
         F.col("id").alias("id_item"),
@@ -103,11 +103,8 @@ def enriched_order_lines(places: DataFrame, orders: DataFrame, lines: DataFrame)
         "place_id",
     )
     place_part = places.withColumnsRenamed({"id": "place_id", "title": "title_place"})
-    return (
-        line_part.join(order_part, "id_order")
-        .join(place_part, "place_id")
-        .select(*order_part.columns, *line_part.columns[1:], *place_part.columns[1:])
-    )
+    joined = line_part.join(order_part.join(place_part, "place_id"), "id_order")
+    return joined.select(*order_part.columns, *line_part.columns[1:], *place_part.columns[1:])
 
 
 def orders_named_by(orders: DataFrame, lines: DataFrame) -> DataFrame:

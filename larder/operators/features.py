@@ -169,9 +169,12 @@ class CustomerFeatures:
         )
 
     def points(self, scaler: DataFrame) -> Points:
-        """The customers as sparse points, as far from each other as their standardized vectors."""
+        """The customers as sparse points, as far from each other as their standardized vectors.
+
+        They are written down, so an executor lost during the iterations costs only a new read.
+        """
         tasks = task_count(scaler.sparkSession, self.customer_count, CUSTOMERS_PER_TASK)
-        rows = (
+        rows = materialized(
             self.cells()
             .join(scaler, "feature_index")
             .select("user_id", F.struct("feature_index", _scaled().alias("value")).alias("cell"))

@@ -12,7 +12,8 @@ from larder.operators.features import CustomerFeatures
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF
 from larder.sources.folders import materialized
 from larder.sources.keyed_table import KeyedTable
-from larder.sources.tables import Tables
+from larder.sources.tables import Tables, conform
+from larder.sources.versions import pin_settings
 
 
 def clean_user_events(spark: SparkSession, source: str) -> DataFrame:
@@ -97,16 +98,24 @@ def merge_user_profiles(
         datetime(2024, 1, 1, tzinfo=timezone.utc),
         datetime(2024, 12, 1, tzinfo=timezone.utc),
     ),
+    new_events: DataFrame | None = None,
+    batch: int | None = None,
 ) -> DataFrame:
     """Bring stored customer profiles up to date, batch by batch, and return the table.
 
-    Each of the ``batch_starts`` opens a batch of purchases. Older ones and those without a time
-    follow last, as a backfill. Batches that the store already holds are skipped, so a rerun with
-    the same starts resumes where the last run stopped.
+    By default the source's purchases are loaded. Each of the ``batch_starts`` opens a batch of
+    them; older ones and those without a time follow last, as a backfill. A later delivery is passed
+    as ``new_events``, with the next number as ``batch``. Batches that the store already holds are
+    skipped, so a rerun resumes where the last run stopped.
     """
-    clean = clean_user_events(spark, source)
     table = KeyedTable(spark, store, ["user_id"])
-    backfill, *regular = maintained.periods(F.col("event_time"), [*map(in_utc, batch_starts)])
-    for batch, in_period in enumerate([*regular, backfill]):
-        maintained.merge_purchases(table, clean.where(in_period), batch)
+    if new_events is None:
+        starts = sorted(map(in_utc, batch_starts))
+        pin_settings(spark, table.folder.root, batch_starts=starts)
+        backfill, *regular = maintained.periods(F.col("event_time"), starts)
+        batches = dict(enumerate(map(clean_user_events(spark, source).where, [*regular, backfill])))
+    else:
+        batches = {batch: purchases.clean_events(conform(new_events, "user_events"))}
+    for number, clean in batches.items():
+        maintained.merge_purchases(table, clean, number)
     return table.read().select(*purchases.profile_columns(), *maintained.BATCH_COLUMNS)

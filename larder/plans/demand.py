@@ -13,7 +13,8 @@ from larder.operators.demand import SERIES_KEYS
 from larder.operators.forecast_answers import names_a_series
 from larder.operators.series import DemandSeries
 from larder.settings import AS_OF, DEMAND_WEEKS_BACK, MIN_NONZERO_WEEKS
-from larder.sources.tables import Tables
+from larder.sources.tables import Tables, conform
+from larder.sources.versions import pin_settings
 
 
 def enriched_order_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -127,17 +128,24 @@ def merge_weekly_demand(
     source: str,
     store: str | None = None,
     batch_starts: Sequence[date] = (date(2024, 12, 1), date(2025, 1, 1)),
+    new_lines: DataFrame | None = None,
+    batch: int | None = None,
 ) -> DataFrame:
     """Bring stored weekly demand up to date, batch by batch, and return the table.
 
-    Each of the ``batch_starts`` opens a new batch of lines by their own time; lines before the
-    first, or without a time, are batch 0. Batches that the store already holds are skipped, so a
-    rerun resumes where the last run stopped.
+    By default the source's lines are loaded. Each of the ``batch_starts`` opens a new batch of them
+    by their own time; lines before the first, or without a time, are batch 0. A later delivery is
+    passed as ``new_lines``, with the next number as ``batch``. Batches that the store already holds
+    are skipped, so a rerun resumes where the last run stopped.
     """
-    tables = Tables(spark, source)
+    places, orders, lines = Tables(spark, source).order_tables()
     table = maintained.weekly_table(spark, store)
-    starts = [midnight_epoch(day) for day in batch_starts]
-    for batch, in_period in enumerate(maintained.periods(F.col("created"), starts)):
-        lines = tables.lines.where(in_period)
-        maintained.merge_lines(table, tables.places, tables.orders, lines, batch)
+    if new_lines is None:
+        pin_settings(spark, table.folder.root, batch_starts=sorted(batch_starts))
+        periods = maintained.periods(F.col("created"), [*map(midnight_epoch, batch_starts)])
+        batches = dict(enumerate(map(lines.where, periods)))
+    else:
+        batches = {batch: conform(new_lines, "order_items")}
+    for number, rows in batches.items():
+        maintained.merge_lines(table, places, orders, rows, number)
     return table.read()

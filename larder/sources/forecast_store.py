@@ -64,7 +64,7 @@ class ForecastStore:
             index = stored.where("error IS NULL").withColumns(
                 {"model_key": F.concat_ws("_", *_KEYS), "last_updated": F.lit(in_utc(as_of))}
             )
-            index.select(*INDEX_COLUMNS).write.parquet(f"{path}/index")
+            folders.write_table(index.select(*INDEX_COLUMNS), f"{path}/index")
         tried, failed = stored.agg(F.count("*"), F.count("error")).first()
         if failed:
             log.warning("%d of %d fits failed; see the errors in %s/models", failed, tried, path)

@@ -39,9 +39,11 @@ class KeyedTable:
         self.batches_per_rewrite = batches_per_rewrite
         self._schema = None
 
-    def needs(self, batch: int) -> bool:
+    def needs(self, batch: int | None) -> bool:
         """Whether the batch is still to be applied. Fails if earlier ones are missing."""
         expected = self.folder.next_number()
+        if batch is None:
+            raise ValueError(f"give the batch a number; {self.folder.root} needs {expected} next")
         if batch > expected:
             raise ValueError(f"{self.folder.root} needs batch {expected} before batch {batch}")
         return batch == expected
@@ -85,7 +87,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch: int, combine: Sequence[Column]) -> None:
         """Insert new keys; fold known ones into their stored row by the ``combine`` aggregates."""
-        if batch > 0 and self.needs(batch):
+        if self.needs(batch) and batch > 0:
             rows = materialized(rows)
             known = self.find(rows.select(*self.keys))
             rows = rows.unionByName(known).groupBy(*self.keys).agg(*combine)

@@ -5,6 +5,7 @@ take the newest marked folder, so a run that stops half-way leaves the earlier d
 reader is never left with files that vanish under it. Nothing here deletes superseded versions.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -95,3 +96,17 @@ def publish_documents(answers: DataFrame, output: str | None) -> DataFrame:
     with VersionedFolder(spark, output).new_version() as path:
         answers.select(line).write.text(path)
     return spark.read.schema("request_id bigint, status string, document string").json(path)
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings that a maintained table is built with, and refuse others from then on.
+
+    Batches that were counted under different settings would add up to a wrong table unnoticed.
+    """
+    path, given = f"{folder}/settings", json.dumps(settings, default=str, sort_keys=True)
+    if VersionedFolder(spark, path).is_empty():
+        publish(spark.range(1, numPartitions=1).select(F.lit(given).alias("settings")), path)
+        return
+    recorded = read_published(spark, path).first().settings
+    if recorded != given:
+        raise ValueError(f"{folder} was built with {recorded} and cannot continue with {given}")

@@ -16,6 +16,7 @@ from larder.settings import AS_OF, DEMAND_WEEKS_BACK
 from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import Tables
+from larder.sources.versions import pin_settings
 from larder.streaming.feeds import Feed
 
 
@@ -46,11 +47,13 @@ def stream_current_demand(
 ) -> DataFrame:
     """Keep each series' fulfilled demand in its latest week current from arriving order lines.
 
-    Lines of a newer week start the count afresh, and lines of an older one change nothing.
+    Lines of a newer week start the count afresh, and lines of an older one change nothing. The
+    start of the look-back is fixed for the life of ``output``.
     """
     output = output or scratch_folder(spark)
     table = KeyedTable(spark, f"{output}/table", SERIES_KEYS)
     since = current_demand.look_back_start(as_of, weeks_back)
+    pin_settings(spark, output, since=since)
     same_week = F.min("week") == F.max("week")
     count = F.when(same_week, F.sum("line_count")).otherwise(F.max_by("line_count", "week"))
     stored_and_new = [count.alias("line_count"), F.max("week").alias("week")]

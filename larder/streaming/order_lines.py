@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.pruning import narrowing_to
 from larder.functions.times import SECONDS_PER_DAY, from_epoch
 from larder.sources.folders import scratch_folder
-from larder.sources.versions import VersionedFolder
+from larder.sources.versions import VersionedFolder, pin_settings
 from larder.streaming.feeds import Feed
 
 # Period numbers start again after so many, so that absurd times cannot make countless partitions.
@@ -32,6 +32,7 @@ def stream_order_lines(
     to ``days_after`` days after it. These limits are fixed for the life of ``output``.
     """
     output = output or scratch_folder(spark)
+    pin_settings(spark, output, days_before=days_before, days_after=days_after)
     batches = VersionedFolder(spark, f"{output}/table")
     gap = (-days_before * SECONDS_PER_DAY, days_after * SECONDS_PER_DAY)
     arrivals = _arrivals(spark, feed, period_seconds=max(*map(abs, gap), SECONDS_PER_DAY))

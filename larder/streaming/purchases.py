@@ -4,8 +4,10 @@ Both need an exact distinct count. The state store remembers each customer and d
 of its own, so a best seller or a shared account never becomes one large value in one task.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,27 @@ from larder.operators import activity, dishes, purchases
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF
 from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
+from larder.sources.versions import pin_settings
 from larder.streaming.feeds import Feed
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _with_first_purchases(events: DataFrame) -> DataFrame:
-    """The events, and one extra row with ``first_purchase`` set for each pair not seen before."""
-    firsts = events.select("user_id", "item_id").dropna().dropDuplicates()
+    """The events, and one extra row with ``first_purchase`` set for each pair not seen before.
+
+    On a stream, Spark shuffles every row before it drops duplicates, so tasks thin them out first.
+    """
+    pairs = events.select("user_id", "item_id").dropna()
+    firsts = pairs.mapInArrow(_without_repeats, pairs.schema).dropDuplicates()
     return events.unionByName(firsts.withColumn("first_purchase", F.lit(1)), True)
 
 
-def _upsert_updates(totals: DataFrame, key: str, feed: Feed, output: str | None) -> DataFrame:
-    output = output or scratch_folder(totals.sparkSession)
+def _upsert_updates(totals: DataFrame, key: str, feed: Feed, output: str) -> DataFrame:
     table = KeyedTable(totals.sparkSession, f"{output}/table", [key])
 
     def apply(updates: DataFrame, batch: int) -> None:
@@ -40,6 +52,7 @@ def _upsert_updates(totals: DataFrame, key: str, feed: Feed, output: str | None)
 
 def stream_item_popularity(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep each dish's units, exact buyers and popularity score current from arriving purchases."""
+    output = output or scratch_folder(spark)
     clean = purchases.clean_events(feed.read(spark, "user_events")).where("item_id IS NOT NULL")
     totals = (
         _with_first_purchases(clean)
@@ -63,7 +76,9 @@ def stream_user_activity(
 
     The start of that period is fixed for the life of ``output``.
     """
-    recent = activity.recent_events(feed.read(spark, "user_events"), days_before(as_of, days_back))
+    output, since = output or scratch_folder(spark), days_before(as_of, days_back)
+    pin_settings(spark, output, since=since)
+    recent = activity.recent_events(feed.read(spark, "user_events"), since)
     totals = (
         _with_first_purchases(recent)
         .groupBy("user_id")

@@ -6,7 +6,6 @@ and their new point joins those of the new one, so every centre stays the exact
 members without visiting the others. Encoding and scaling stay those of the training.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from larder.settings import AS_OF
 from larder.sources.folders import materialized, scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.recommender_store import Recommender
+from larder.sources.versions import pin_settings
 from larder.streaming.feeds import Feed
 
 
@@ -38,11 +38,14 @@ def stream_segment_updates(
 
     ``source`` holds the purchases up to the training, which are batch 0, and ``feed`` those since.
     ``trained_cluster`` is null for newcomers. ``centre_shift`` is how far the customer's centre
-    has moved from the trained one; when it grows large, it is time to train again.
+    has moved from the trained one; when it grows large, it is time to train again and to start a
+    new ``output``. Without a ``store``, the training is kept in the output too.
     """
     output = output or scratch_folder(spark)
     history = clean_user_events(spark, source)
-    live = LiveSegments(stored_segments(history, store, as_of), spark, output)
+    trained = stored_segments(history, store or output, as_of)
+    pin_settings(spark, output, training=trained.path.rpartition("/")[2])
+    live = LiveSegments(trained, spark, output)
     live.absorb(history, 0)
     arriving = purchases.clean_events(feed.read(spark, "user_events"))
     feed.for_each_batch(arriving, output, lambda clean, number: live.absorb(clean, number + 1))
@@ -116,7 +119,6 @@ class LiveSegments:
             self.trained.components["label_encoders"],
             scaler,
         ).points(scaler)
-        points = replace(points, rows=materialized(points.rows))
         placed = kmeans.assign(points, self.centres(), self.trained.metadata.n_clusters)
         clusters = placed.select("user_id", "cluster", F.lit(batch).alias("last_batch"))
         return points.rows.join(clusters, "user_id")

@@ -60,7 +60,7 @@ def test_stored_recursion_continues_the_exact_forecast(spark, order, lags):
 def test_a_model_does_not_depend_on_its_neighbours_in_the_block(spark, monkeypatch):
     series = as_series(spark, np.random.default_rng(3).poisson(2, (40, 80)))
     together = keyed(arima.fit(series), "item_id")
-    monkeypatch.setattr(arima, "SERIES_PER_BLOCK", 1)
+    monkeypatch.setattr(arima, "VALUES_PER_BLOCK", 1)
     assert keyed(arima.fit(series), "item_id") == together
 
 

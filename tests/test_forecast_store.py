@@ -258,7 +258,7 @@ def test_damaged_models_are_skipped_and_reported(spark, small, tmp_path, caplog)
     store = ForecastStore(spark, str(tmp_path))
     fits = arima.fit_all(demand.demand_series(spark, small))
     spoiled = F.when(F.col("item_id") % 10 > 0, F.col("forecast"))
-    listed = store.save(fits.withColumn("forecast", spoiled), AS_OF).count()
+    listed = store.save(fits.withColumn("forecast", spoiled), AS_OF)
     whole_files = store.load().models.count()
     # Made-up bytes, in place of one file of models.
     max(Path(store.folder.latest().path).glob("models/part-*")).write_bytes(b"not parquet")

@@ -50,7 +50,7 @@ def lopsided(spark, key: str, other: str):
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, as_if_large):
     totals = spark.range(5_000).groupBy((F.col("id") % 900).alias("key")).count()
     twice = lookup(lookup(lopsided(spark, "key", "value"), totals, ["key"]), totals, ["key"])
-    assert final_plan(twice).count("SortMergeJoin(skew=true)") == 2
+    assert final_plan(twice).count("Join(skew=true)") == 2
 
 
 def test_a_stream_does_not_shuffle_a_resident_table(spark, as_if_large, tmp_path):

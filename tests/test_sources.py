@@ -1,6 +1,7 @@
 """Reading the inputs, loading exports, and the folders that results are kept in."""
 
 import uuid
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -207,4 +208,23 @@ class TestKeyedTable:
             job(spark, messy, str(tmp_path))
         for _ in range(2):
             assert_same(job(spark, messy, str(tmp_path)), run_sql(sql, messy))
-        assert len(list(tmp_path.iterdir())) == 3
+        assert len([entry for entry in tmp_path.iterdir() if entry.name != "settings"]) == 3
+        with pytest.raises(ValueError, match="was built with .*2024-12-01"):
+            job(spark, messy, str(tmp_path), batch_starts=[])
+
+    @pytest.mark.parametrize(
+        "job, table, total",
+        [
+            (demand.merge_weekly_demand, "order_items", "total_orders"),
+            (customers.merge_user_profiles, "user_events", "total_spent"),
+        ],
+        ids=["weekly_demand", "user_profiles"],
+    )
+    def test_a_later_delivery_is_added_once(self, spark, small, tmp_path, job, table, total):
+        run = partial(job, spark, small, str(tmp_path), [])
+        doubled = run().withColumns({total: F.col(total) * 2, "last_batch": F.lit(1)})
+        delivery = Tables(spark, small).read(table)
+        with pytest.raises(ValueError, match="needs 1 next"):
+            run(delivery)
+        for _ in range(2):
+            assert_same(run(delivery, batch=1), doubled)

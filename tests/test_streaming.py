@@ -143,6 +143,8 @@ def test_user_activity(spark, messy, feed, output, in_three_runs, crash):
     result = in_three_runs(job, "user_events", second_run=crash)
     active = run_sql(f"FROM ({customers_sql.RECENT_USER_ACTIVITY}) WHERE data_available", messy)
     assert_same(result, active.select(range(6)))
+    with pytest.raises(ValueError, match="was built with .*2024-12-12"):
+        purchases.stream_user_activity(spark, feed, output, days_back=7)
 
 
 def test_forecast_requests_are_each_answered_once(
