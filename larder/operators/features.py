@@ -6,7 +6,8 @@ row per customer, so its size follows the purchases and not customers times dish
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ class CustomerFeatures:
     dishes: DataFrame
     customer_count: int
     width: int
+    unseen_codes: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, clean: DataFrame) -> CustomerFeatures:
@@ -80,17 +82,14 @@ class CustomerFeatures:
         left out.
         """
         profiles = materialized(profiles)
-        next_codes = labels.groupBy("feature").agg((F.max("code") + 1).alias("code"))
-        unseen = (
-            profiles.unpivot([], list(DEMOGRAPHICS), "feature", "label")
-            .distinct()
-            .join(labels, ["feature", "label"], "left_anti")
-            .join(F.broadcast(next_codes), "feature")
-        )
-        labels = labels.select(*unseen.columns).union(unseen)
         dishes = scaler.select("item_id", "feature_index").dropna()
-        count, width = concurrently(profiles.sparkSession, profiles.count, scaler.count)
-        return cls(profiles, units, labels, dishes, count, width)
+        count, width, label_counts = concurrently(
+            profiles.sparkSession,
+            profiles.count,
+            scaler.count,
+            labels.groupBy("feature").count().collect,
+        )
+        return cls(profiles, units, labels, dishes, count, width, unseen_codes=dict(label_counts))
 
     def event_count(self) -> int:
         """How many events :meth:`learn` saw; each has one label in every dictionary."""
@@ -99,11 +98,11 @@ class CustomerFeatures:
 
     def cells(self) -> DataFrame:
         """(user_id, feature_index, amount): all profile features, and the dishes bought."""
-        entries = [_profile_entry(index, name) for index, name in enumerate(PROFILE_FEATURES)]
+        entries = [_profile_entry(name, self.unseen_codes.get(name)) for name in PROFILE_FEATURES]
         profile_cells = (
             self.profiles.select("user_id", F.inline(F.array(*entries)))
             .join(self.labels, ["feature", "label"], "left")
-            .select("user_id", "feature_index", F.coalesce("number", "code").alias("amount"))
+            .select("user_id", "feature_index", F.coalesce("code", "number").alias("amount"))
         )
         dish_cells = (
             purchases.of_known_customers(self.units)
@@ -200,14 +199,14 @@ def standardized_centres(centres: DataFrame, scaler: DataFrame) -> DataFrame:
     )
 
 
-def _profile_entry(index: int, name: str) -> Column:
-    """One profile feature, as either a ``label`` that is still to be coded or a ``number``."""
+def _profile_entry(name: str, unseen_code: int | None) -> Column:
+    """One profile feature: its ``label``, and the ``number`` that counts if that has no code."""
     if name in DEMOGRAPHICS:
-        label, number = F.col(name), F.lit(None).cast("double")
+        label, number = F.col(name), F.lit(unseen_code).cast("double")
     else:
         label, number = F.lit(None).cast("string"), finite_or_zero(F.col(name))
     return F.struct(
-        F.lit(index).alias("feature_index"),
+        F.lit(PROFILE_FEATURES.index(name)).alias("feature_index"),
         F.lit(name).alias("feature"),
         label.alias("label"),
         number.alias("number"),

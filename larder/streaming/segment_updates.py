@@ -22,7 +22,7 @@ from larder.settings import AS_OF
 from larder.sources.folders import materialized, scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.recommender_store import Recommender
-from larder.sources.versions import pin_settings
+from larder.sources.versions import VersionedFolder, pin_settings, publish, read_published
 from larder.streaming.feeds import Feed
 
 
@@ -60,7 +60,7 @@ class LiveSegments:
         self.profiles = KeyedTable(spark, f"{folder}/profiles", ["user_id"])
         self.units = KeyedTable(spark, f"{folder}/units", ["user_id", "item_id"])
         self.members = KeyedTable(spark, f"{folder}/members", ["user_id"])
-        self.sums = KeyedTable(spark, f"{folder}/sums", ["cluster", "feature_index"])
+        self.sums = VersionedFolder(spark, f"{folder}/sums")
 
     def absorb(self, clean: DataFrame, batch: int) -> None:
         """Apply a batch of cleaned events. After a stop, only the missing steps are repeated."""
@@ -73,14 +73,14 @@ class LiveSegments:
         )
         if self.members.needs(batch):
             self.members.upsert(self._placed_again(batch), batch)
-        if self.sums.needs(batch):
-            self.sums.merge(self._changed_sums(batch), batch, _sums("total", "entries"))
+        if self.sums.next_number() == batch:
+            publish(self._sums_after(batch), self.sums.root)
 
     def centres(self) -> DataFrame:
         """The current centres as (cluster, feature_index, value)."""
-        if self.sums.folder.is_empty():
+        if self.sums.is_empty():
             return self.trained.components["kmeans_model"]
-        return means_of(self.sums.read())
+        return means_of(self._current_sums())
 
     def memberships(self) -> DataFrame:
         """Each customer's trained and current cluster, with that cluster's size and drift."""
@@ -94,7 +94,7 @@ class LiveSegments:
             .groupBy("cluster")
             .agg(F.sqrt(F.sum(F.col("change") ** 2)).alias("centre_shift"))
         )
-        sizes = self.sums.read().where("feature_index = 0")
+        sizes = self._current_sums().where("feature_index = 0")
         origins = trained["user_clusters"].selectExpr("user_id", "cluster AS trained_cluster")
         return (
             self.members.read()
@@ -123,11 +123,17 @@ class LiveSegments:
         clusters = placed.select("user_id", "cluster", F.lit(batch).alias("last_batch"))
         return points.rows.join(clusters, "user_id")
 
-    def _changed_sums(self, batch: int) -> DataFrame:
-        moves = maintained.changed_in(self.members, batch)
-        if batch:
-            moves = moves.unionByName(self.members.find(moves.select("user_id"), batch - 1))
-        return sums_of(moves, weight=F.when(F.col("last_batch") == batch, 1).otherwise(-1))
+    def _current_sums(self) -> DataFrame:
+        return read_published(self.spark, self.sums.root)
+
+    def _sums_after(self, batch: int) -> DataFrame:
+        arrivals = maintained.changed_in(self.members, batch)
+        if not batch:
+            return sums_of(arrivals)
+        moves = arrivals.unionByName(self.members.find(arrivals.select("user_id"), batch - 1))
+        changes = sums_of(moves, weight=F.when(F.col("last_batch") == batch, 1).otherwise(-1))
+        both = changes.unionByName(self._current_sums())
+        return both.groupBy("cluster", "feature_index").agg(*_sums("total", "entries"))
 
 
 def _sums(*names: str) -> list[Column]:

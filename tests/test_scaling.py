@@ -31,7 +31,6 @@ def as_if_large(configure):
         {
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
