@@ -100,6 +100,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, **option, **_TEXT_OPTIONS.get(kind, {"type": kind}))
     if kind is Feed:
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+        command.add_argument("--file-format", default=Feed.file_format, help="parquet, orc or json")
         command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
 
@@ -127,7 +128,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name, parameter in _parameters(job).items():
         value = getattr(options, name)
         if _value_type(parameter) is Feed:
-            value = Feed(value, options.files_per_batch, options.interval)
+            value = Feed(value, options.files_per_batch, options.interval, options.file_format)
         elif _value_type(parameter) is DataFrame and value:
             value = spark.read.parquet(value)
         arguments[name] = value

@@ -24,7 +24,11 @@ def enriched_order_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_demand(spark: SparkSession, source: str) -> DataFrame:
     """Order lines per place, item and Monday week: what every forecast is learned from."""
-    return demand.weekly_demand(*Tables(spark, source).order_tables())
+    tables = Tables(spark, source)
+    if tables.weekly_folder:
+        stored = maintained.weekly_table(spark, tables.weekly_folder).read()
+        return stored.drop(*maintained.BATCH_COLUMNS)
+    return demand.weekly_demand(*tables.order_tables())
 
 
 def weekly_fulfilled_demand(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ from larder.operators import arima, demand
 from larder.operators.demand import SERIES_KEYS
 from larder.operators.forecasts import expected_demand
 from larder.operators.series import DemandSeries
-from larder.plans.demand import demand_series
+from larder.plans.demand import demand_series, weekly_demand
 from larder.session import concurrently
 from larder.settings import AS_OF, FORECAST_STEPS, MIN_NONZERO_WEEKS
 from larder.sources.folders import materialized
@@ -21,6 +21,18 @@ from larder.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
+def _demand_and_its_inputs(
+    tables: Tables, orders_before: datetime | None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    if tables.weekly_folder and not orders_before:
+        return weekly_demand(tables.spark, tables.source), {}
+    places, orders, lines = tables.order_tables()
+    if orders_before:
+        orders = orders.where(F.col("created") < int(in_utc(orders_before).timestamp()))
+    inputs = {"places": places, "orders": orders, "order_items": lines}
+    return demand.weekly_demand(places, orders, lines), inputs
+
+
 def train(
     tables: Tables,
     store: ForecastStore,
@@ -29,15 +41,12 @@ def train(
     orders_before: datetime | None = None,
 ) -> dict[str, int]:
     """Fit and store a model for each series with enough history; log and return the row counts."""
-    places, orders, lines = tables.order_tables()
-    if orders_before:
-        orders = orders.where(F.col("created") < int(in_utc(orders_before).timestamp()))
-    weekly = demand.weekly_demand(places, orders, lines)
+    weekly, inputs = _demand_and_its_inputs(tables, orders_before)
     series, *input_rows = concurrently(
-        tables.spark, lambda: DemandSeries.gather(weekly), places.count, orders.count, lines.count
+        tables.spark, lambda: DemandSeries.gather(weekly), *(rows.count for rows in inputs.values())
     )
     model_count = store.save(arima.fit_all(series.with_history(min_nonzero_weeks)), as_of)
-    counts = dict(zip(("places", "orders", "order_items"), input_rows))
+    counts = dict(zip(inputs, input_rows))
     counts |= {"weekly_records": series.weekly_records, "forecast_models": model_count}
     log.info("trained forecast models into %s: %s", store.folder.root, counts)
     return counts

@@ -10,6 +10,7 @@ from larder.sources.schemas import SCHEMAS, require_columns
 from larder.sources.versions import read_published
 
 CATALOG_PREFIX = "catalog:"
+WEEKLY_PREFIX = "weekly:"
 FILE_FORMATS = ("parquet", "orc")
 
 
@@ -31,13 +32,21 @@ class Tables:
     * a folder that holds ``<table>.parquet`` or ``<table>.orc``, each a file or a folder of files;
     * a folder filled by the loaders in :mod:`larder.sources.exports`;
     * ``catalog:<namespace>``, for tables in any catalog that the session knows, such as a
-      metastore or a warehouse connector.
+      metastore or a warehouse connector;
+    * ``weekly:<folder>``, for weekly demand that was published, merged or streamed there. Jobs that
+      need nothing else then skip the join of orders and lines, which is their largest shuffle.
     """
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = str(source).rstrip("/")
 
+    @property
+    def weekly_folder(self) -> str | None:
+        """Where the weekly demand lies, if the source is that and not the raw tables."""
+        is_weekly = self.source.startswith(WEEKLY_PREFIX)
+        return self.source.removeprefix(WEEKLY_PREFIX) if is_weekly else None
+
     def read(self, table: str, keep_extra: bool = False) -> DataFrame:
         """One table by name; ``keep_extra`` also keeps the columns that no job uses."""
         return conform(self._open(table), table, keep_extra)
@@ -47,6 +56,8 @@ class Tables:
         return self.read(table) if rows is None else conform(rows, table)
 
     def _open(self, table: str) -> DataFrame:
+        if self.weekly_folder:
+            raise ValueError(f"this job reads {table}, but {self.source} holds only weekly demand")
         if self.source.startswith(CATALOG_PREFIX):
             return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{table}")
         for file_format in FILE_FORMATS:

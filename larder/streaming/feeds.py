@@ -8,27 +8,33 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.sources import folders
 from larder.sources.schemas import SCHEMAS, ddl, require_columns
+from larder.sources.tables import FILE_FORMATS
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that arrive in ``<folder>/<table>/``.
+    """Files that arrive in ``<folder>/<table>/``.
 
     ``files_per_batch`` bounds a micro-batch. With an ``interval`` such as ``"1 minute"`` a job
     runs until it is stopped; without one, it works off the files that are there and returns.
+    ``file_format`` is ``parquet``, ``orc`` or ``json``. The first two must hold every column; in
+    JSON lines, a field that is left out or unreadable is null.
     """
 
     folder: str
     files_per_batch: int = 1_000
     interval: str | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's files as a stream of its declared schema."""
         path = f"{self.folder}/{table}"
-        if any(not name.startswith(("_", ".")) for name in folders.children(spark, path)):
-            require_columns(table, spark.read.parquet(path).columns)
-        reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        has_files = any(not name.startswith(("_", ".")) for name in folders.children(spark, path))
+        if has_files and self.file_format in FILE_FORMATS:
+            require_columns(table, spark.read.load(path, self.file_format).columns)
+        return spark.readStream.load(
+            path, self.file_format, ddl(SCHEMAS[table]), maxFilesPerTrigger=self.files_per_batch
+        )
 
     def for_each_batch(
         self, rows: DataFrame, output: str, apply: Callable[[DataFrame, int], None]

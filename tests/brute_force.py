@@ -139,7 +139,8 @@ def z_scores(events: pd.DataFrame, training: pd.DataFrame | None = None) -> pd.D
 
 def squared_distances(points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
     """A row per point and a column per centre."""
-    return pd.DataFrame({name: ((points - c) ** 2).sum(axis=1) for name, c in centres.iterrows()})
+    gaps = points.to_numpy()[:, None] - centres[points.columns].to_numpy()
+    return pd.DataFrame(np.square(gaps).sum(axis=2), points.index, centres.index)
 
 
 def lloyd(points: pd.DataFrame, clusters: pd.Series, iterations: int = 300) -> pd.Series:

@@ -234,6 +234,14 @@ def test_training_reports_its_row_counts(spark, small, caplog):
     assert f"'weekly_records': {weekly}, 'forecast_models': {count}" in caplog.text
 
 
+def test_stored_weekly_demand_gives_the_same_models(spark, small, tmp_path):
+    demand.merge_weekly_demand(spark, small, str(tmp_path), [date(2024, 12, 1)])
+    from_weekly = training.train_forecast_models(spark, f"weekly:{tmp_path}")
+    assert_same(from_weekly, training.train_forecast_models(spark, small))
+    with pytest.raises(ValueError, match="holds only weekly demand"):
+        demand.current_weekly_demand(spark, f"weekly:{tmp_path}")
+
+
 def test_a_stop_before_the_index_leaves_the_old_models(spark, small, tmp_path, monkeypatch):
     trained = training.train_forecast_models(spark, small, str(tmp_path), min_nonzero_weeks=60)
     first = trained.count()

@@ -178,6 +178,27 @@ def test_recommendation_requests_are_each_answered_once(
     assert_same(result, report.select(*result.columns))
 
 
+def test_requests_may_arrive_as_json_lines(spark, tmp_path):
+    # Made-up requests; the last two are broken on purpose.
+    lines = [
+        '{"request_id": 1, "place_id": 4, "item_id": 1}',
+        '{"request_id": 2, "place_id": 4, "item_id": 1, "steps": 1}',
+        '{"request_id": 3, "place_id": "four", "item_id": 1}',
+        "not json",
+    ]
+    (tmp_path / "forecast_requests").mkdir()
+    (tmp_path / "forecast_requests" / "first.json").write_text("\n".join(lines))
+    source = write_tables(tmp_path / "source", **order_tables({(4, 1): [2] * 20}))
+    feed = Feed(str(tmp_path), file_format="json")
+    answers = keyed(responses.stream_forecast_responses(spark, source, feed), "request_id")
+    assert {number: (row["status"], row["predictions"]) for number, row in answers.items()} == {
+        1: ("ok", [2] * 12),
+        2: ("ok", [2]),
+        3: ("invalid_request", None),
+        None: ("invalid_request", None),
+    }
+
+
 def test_a_feed_without_a_needed_column_fails(spark, feed, deliver):
     deliver("user_events", arrow_table("user_events", []).drop("quantity"))
     with pytest.raises(MissingColumnError, match="quantity"):
