@@ -99,6 +99,11 @@ def may_be_since(text: Column, moment: datetime) -> Column:
     return text >= days_before(moment, 1).date().isoformat()
 
 
+def is_since(text: Column, moment: datetime) -> Column:
+    """Whether time text names an instant from ``moment`` on. Older text is never parsed."""
+    return may_be_since(text, moment) & (parse_instant(text) >= in_utc(moment))
+
+
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock and calendar show at the instant."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.measures import money_sum, without_nan
 from larder.functions.pruning import narrowing_to
-from larder.functions.times import SECONDS_PER_DAY, may_be_since, parse_instant
+from larder.functions.times import SECONDS_PER_DAY, is_since, parse_instant
 from larder.operators.joins import lookup
 from larder.operators.ordering import totals_so_far
 from larder.operators.purchases import DEMOGRAPHICS, PROFILE_DEFAULTS, PROFILE_VALUES
@@ -45,8 +45,7 @@ def timed_events(events: DataFrame) -> DataFrame:
 
 def recent_events(events: DataFrame, since: datetime) -> DataFrame:
     """The :func:`timed_events` from ``since`` on."""
-    candidates = events.where(may_be_since(F.col("eventtime"), since))
-    return timed_events(candidates).where(F.col("event_time") >= since)
+    return timed_events(events.where(is_since(F.col("eventtime"), since)))
 
 
 def additive_measures() -> list[Column]:

@@ -17,12 +17,11 @@ from larder.operators import purchases
 from larder.operators.clustering.points import Points
 from larder.operators.ordering import numbered
 from larder.operators.purchases import DEMOGRAPHICS, PROFILE_VALUES
-from larder.session import concurrently, task_count
+from larder.session import concurrently, spread
 from larder.sources.folders import materialized
 
 PROFILE_FEATURES = (*PROFILE_VALUES, "total_spent")
 FIRST_DISH_POSITION = len(PROFILE_FEATURES)
-CUSTOMERS_PER_TASK = 200_000
 
 
 def label_dictionaries(clean: DataFrame) -> DataFrame:
@@ -172,17 +171,16 @@ class CustomerFeatures:
 
         They are written down, so an executor lost during the iterations costs only a new read.
         """
-        tasks = task_count(scaler.sparkSession, self.customer_count, CUSTOMERS_PER_TASK)
         rows = materialized(
             self.cells()
             .join(scaler, "feature_index")
             .select("user_id", F.struct("feature_index", _scaled().alias("value")).alias("cell"))
-            .repartition(tasks, "user_id")
+            .transform(spread, ["user_id"])
             .groupBy("user_id")
             .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
             .selectExpr("user_id", "cells.feature_index AS positions", "cells.value AS coordinates")
         )
-        return Points(rows, self.customer_count, self.width, tasks)
+        return Points(rows, self.customer_count, self.width, rows.rdd.getNumPartitions())
 
 
 def standardized_centres(centres: DataFrame, scaler: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.times import is_since
 from larder.operators import demand, purchases
 from larder.sources.keyed_table import KeyedTable
 
@@ -43,10 +44,18 @@ def merge_purchases(table: KeyedTable, clean: DataFrame, batch: int) -> None:
     _merge_stamped(table, purchases.profile_states(clean), batch, purchases.combined_profile())
 
 
-def periods(time: Column, starts: Sequence[int | datetime]) -> list[Column]:
-    """Filters that cut rows into periods at the given times. Rows without a time join the first."""
-    edges = sorted(starts)
-    if not edges:
+def periods(since: Sequence[Column]) -> list[Column]:
+    """Filters that cut rows into periods. Rows without a time join the first.
+
+    ``since`` tells for each cut, the earliest first, whether a row lies at or after it.
+    """
+    if not since:
         return [F.lit(True)]
-    between = [(time >= start) & (time < end) for start, end in pairwise(edges)]
-    return [time.isNull() | (time < edges[0]), *between, time >= edges[-1]]
+    between = [started & ~ended for started, ended in pairwise(since)]
+    return [~F.coalesce(since[0], F.lit(False)), *between, since[-1]]
+
+
+def event_periods(events: DataFrame, starts: Sequence[datetime]) -> list[DataFrame]:
+    """The raw events of each of the :func:`periods` that the ascending ``starts`` make."""
+    since = [is_since(F.col("eventtime"), start) for start in starts]
+    return [events.where(in_period) for in_period in periods(since)]

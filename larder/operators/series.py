@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.demand import SERIES_KEYS
-from larder.session import task_count
+from larder.session import spread
 from larder.sources.folders import materialized
 
 # Ten thousand years. It bounds the axis, and with it the row that holds one series.
 MAX_WEEKS = 521_775
-SERIES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -22,35 +21,29 @@ class DemandSeries:
     """One row per place and item; the zeros are filled in only after the last shuffle.
 
     ``sales`` maps each series' weeks with demand to their counts, and ``weeks`` is the axis. Both
-    name a week by its Monday in days since 1970. ``series_count`` and ``weekly_records`` describe
-    the demand that the series were gathered from.
+    name a week by its Monday in days since 1970. ``weekly_records`` counts the rows of demand that
+    the series were gathered from.
     """
 
     sales: DataFrame
     weeks: tuple[int, ...]
-    series_count: int
     weekly_records: int
 
     @classmethod
     def gather(cls, weekly: DataFrame) -> DemandSeries:
         """Series over the weeks in which anything sold anywhere."""
         entries = F.collect_list(F.struct(F.unix_date("week_starting"), "total_orders"))
-        sales = materialized(
-            weekly.groupBy(*SERIES_KEYS).agg(F.map_from_entries(entries).alias("sales"))
-        )
+        by_series = spread(weekly, SERIES_KEYS).groupBy(*SERIES_KEYS)
+        sales = materialized(by_series.agg(F.map_from_entries(entries).alias("sales")))
         census = (
-            sales.select(F.posexplode(F.map_keys("sales")).alias("nth", "week"))
+            sales.select(F.explode(F.map_keys("sales")).alias("week"))
             .groupBy("week")
-            .agg(F.count("*").alias("records"), F.count_if(F.col("nth") == 0).alias("series"))
+            .agg(F.count("*").alias("records"))
             .orderBy("week")
             .take(MAX_WEEKS + 1)
         )
-        return cls(
-            sales,
-            weeks=_checked_axis([row.week for row in census]),
-            series_count=sum(row.series for row in census),
-            weekly_records=sum(row.records for row in census),
-        )
+        weeks = _checked_axis([row.week for row in census])
+        return cls(sales, weeks, weekly_records=sum(row.records for row in census))
 
     def on_axis(self, weeks: Sequence[int]) -> DemandSeries:
         """The same series over more weeks than they sold in."""
@@ -84,9 +77,10 @@ class DemandSeries:
         enough = (F.size("sales") >= min_nonzero_weeks) & F.lit(len(self.weeks) >= min_weeks)
         return replace(self, sales=self.sales.where(enough))
 
-    def matching(self, table: DataFrame) -> DemandSeries:
-        """The series named in a table of one row per series, with that table's other columns."""
-        return replace(self, sales=self.sales.join(table, list(SERIES_KEYS)))
+    def matching(self, table: DataFrame, how: str = "inner") -> DemandSeries:
+        """The series joined to a table of one row per series."""
+        joined = self.sales.join(table, list(SERIES_KEYS), how)
+        return replace(self, sales=spread(joined, SERIES_KEYS))
 
     def mondays(self) -> Column:
         """The axis as an array of dates."""
@@ -98,18 +92,21 @@ class DemandSeries:
         return F.date_from_unix_date(F.lit(self.weeks[-1] if self.weeks else None).cast("int"))
 
     def arrays(self) -> DataFrame:
-        """One row per series, spread over all cores, with ``total_orders`` in axis order."""
-        tasks = task_count(self.sales.sparkSession, self.series_count, SERIES_PER_TASK)
+        """One row per series, with ``total_orders`` in axis order."""
         filled = {"nonzero_weeks": F.size("sales"), "total_orders": _zero_filled(self.weeks)}
-        return self.sales.repartition(tasks, *SERIES_KEYS).withColumns(filled).drop("sales")
+        return self.sales.withColumns(filled).drop("sales")
 
     def panel(self) -> DataFrame:
-        """One row per series and axis week, still partitioned by series."""
-        cells = self.arrays().select(
-            *SERIES_KEYS, F.posexplode("total_orders").alias("t", "total_orders")
+        """One row per series and axis week, partitioned by series before it is unrolled."""
+        cells = spread(self.sales, SERIES_KEYS).select(
+            *SERIES_KEYS, "sales", F.posexplode(_axis(self.weeks)).alias("t", "week")
+        )
+        return cells.select(
+            *SERIES_KEYS,
+            F.date_from_unix_date("week").alias("week_starting"),
+            "t",
+            _demand_in(F.col("week")).alias("total_orders"),
         )
-        monday = F.get(self.mondays(), "t")
-        return cells.select(*SERIES_KEYS, monday.alias("week_starting"), "t", "total_orders")
 
 
 def _checked_axis(weeks: Sequence[int]) -> tuple[int, ...]:
@@ -118,6 +115,13 @@ def _checked_axis(weeks: Sequence[int]) -> tuple[int, ...]:
     return tuple(weeks)
 
 
+def _axis(weeks: tuple[int, ...]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(str, weeks))}) AS array<int>)")
+
+
+def _demand_in(week: Column) -> Column:
+    return F.coalesce(F.try_element_at("sales", week), F.lit(0))
+
+
 def _zero_filled(weeks: tuple[int, ...]) -> Column:
-    axis = F.expr(f"CAST(array({', '.join(map(str, weeks))}) AS array<int>)")
-    return F.transform(axis, lambda week: F.coalesce(F.try_element_at("sales", week), F.lit(0)))
+    return F.transform(_axis(weeks), _demand_in)

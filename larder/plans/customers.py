@@ -112,10 +112,10 @@ def merge_user_profiles(
     if new_events is None:
         starts = sorted(map(in_utc, batch_starts))
         pin_settings(spark, table.folder.root, batch_starts=starts)
-        backfill, *regular = maintained.periods(F.col("event_time"), starts)
-        batches = dict(enumerate(map(clean_user_events(spark, source).where, [*regular, backfill])))
+        backfill, *regular = maintained.event_periods(Tables(spark, source).events, starts)
+        batches = dict(enumerate([*regular, backfill]))
     else:
-        batches = {batch: purchases.clean_events(conform(new_events, "user_events"))}
-    for number, clean in batches.items():
-        maintained.merge_purchases(table, clean, number)
+        batches = {batch: conform(new_events, "user_events")}
+    for number, events in batches.items():
+        maintained.merge_purchases(table, purchases.clean_events(events), number)
     return table.read().select(*purchases.profile_columns(), *maintained.BATCH_COLUMNS)

@@ -146,8 +146,8 @@ def merge_weekly_demand(
     table = maintained.weekly_table(spark, store)
     if new_lines is None:
         pin_settings(spark, table.folder.root, batch_starts=sorted(batch_starts))
-        periods = maintained.periods(F.col("created"), [*map(midnight_epoch, batch_starts)])
-        batches = dict(enumerate(map(lines.where, periods)))
+        since = [F.col("created") >= midnight_epoch(day) for day in sorted(batch_starts)]
+        batches = dict(enumerate(map(lines.where, maintained.periods(since))))
     else:
         batches = {batch: conform(new_lines, "order_items")}
     for number, rows in batches.items():

@@ -9,7 +9,7 @@ from larder.functions.pruning import narrowing_to
 from larder.functions.times import days_before
 from larder.operators import activity, dishes, purchases, recommendation_answers, recommendations
 from larder.operators.segments import Segments
-from larder.plans.customers import clean_user_events, user_item_purchases
+from larder.plans.customers import user_item_purchases
 from larder.plans.segments import history_and_rest
 from larder.session import concurrently
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF, MAX_TOP_N, SEED, SEGMENTS, TOP_N
@@ -215,7 +215,7 @@ def recommendation_holdout_hits(
     bought in those days too; the share of them with a hit is logged.
     """
     cutoff = days_before(as_of, days_back)
-    history, held_out = history_and_rest(clean_user_events(spark, source), cutoff)
+    history, held_out = history_and_rest(spark, source, cutoff)
     segments = Segments.learn(history)
     hits = materialized(
         recommendations.holdout_hits(

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.functions.times import days_before
 from larder.operators import maintained, purchases, segments
@@ -15,12 +14,13 @@ from larder.plans.customers import clean_user_events, customer_features
 from larder.session import concurrently
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF, SEED, SEGMENTS
 from larder.sources.recommender_store import SEGMENT_COMPONENTS, Recommender, RecommenderStore
+from larder.sources.tables import Tables
 
 
-def history_and_rest(clean: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The purchases before the cutoff or without a time, and those from the cutoff on."""
-    before, since = maintained.periods(F.col("event_time"), [cutoff])
-    return clean.where(before), clean.where(since)
+def history_and_rest(spark: SparkSession, source: str, cutoff: datetime) -> list[DataFrame]:
+    """The cleaned purchases before the cutoff or without a time, and those from the cutoff on."""
+    parts = maintained.event_periods(Tables(spark, source).events, [cutoff])
+    return [purchases.clean_events(events) for events in parts]
 
 
 def stored_segments(history: DataFrame, store: str | None, trained_at: datetime) -> Recommender:
@@ -70,7 +70,7 @@ def assign_new_customers(
     on the purchases older than ``days_back`` days.
     """
     clean, cutoff = clean_user_events(spark, source), days_before(as_of, days_back)
-    stored = stored_segments(history_and_rest(clean, cutoff)[0], store, cutoff)
+    stored = stored_segments(history_and_rest(spark, source, cutoff)[0], store, cutoff)
     known = stored.customers().select("user_id")
     scaler = stored.components["scaler"]
     newcomers = CustomerFeatures.encoded_as(
@@ -89,7 +89,7 @@ def segment_migration(
 ) -> DataFrame:
     """How customers moved between the segments of ``days_back`` days ago and those of today."""
     clean = clean_user_events(spark, source)
-    history, _ = history_and_rest(clean, days_before(as_of, days_back))
+    history, _ = history_and_rest(spark, source, days_before(as_of, days_back))
     earlier, later = concurrently(
         spark, lambda: Segments.learn(history), lambda: Segments.learn(clean)
     )

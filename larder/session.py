@@ -1,13 +1,12 @@
 """The Spark session, and helpers for keeping its executors busy."""
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,9 +34,22 @@ def build_session(name: str = "larder", settings: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """Tasks for CPU-heavy work on small rows, which sizing by bytes would leave to a few cores."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys over all cores, for work that is heavy although the rows are small.
+
+    Left to itself, Spark would merge such partitions by their bytes and keep most cores idle. A
+    cluster may still be growing, so it gets at least as many as any other shuffle.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.pruning import within_range
 from larder.sources.folders import materialized
-from larder.sources.versions import VersionedFolder
+from larder.sources.versions import BatchFolder
 
 BATCHES_PER_REWRITE = 16
 
@@ -35,18 +35,13 @@ class KeyedTable:
         self.spark = spark
         self.keys = list(keys)
         self.sorted_by = sorted_by
-        self.folder = VersionedFolder(spark, root)
+        self.folder = BatchFolder(spark, root)
         self.batches_per_rewrite = batches_per_rewrite
         self._schema = None
 
-    def needs(self, batch: int | None) -> bool:
+    def needs(self, batch: int) -> bool:
         """Whether the batch is still to be applied. Fails if earlier ones are missing."""
-        expected = self.folder.next_number()
-        if batch is None:
-            raise ValueError(f"give the batch a number; {self.folder.root} needs {expected} next")
-        if batch > expected:
-            raise ValueError(f"{self.folder.root} needs batch {expected} before batch {batch}")
-        return batch == expected
+        return self.folder.needs(batch)
 
     def read(self, after_batch: int | None = None) -> DataFrame:
         """The table now, or as the given batch left it."""

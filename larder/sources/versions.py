@@ -70,6 +70,35 @@ class VersionedFolder:
         folders.touch(self.spark, f"{path}/{_MARKER}")
 
 
+class BatchFolder(VersionedFolder):
+    """One version per batch, under the batch's number, all written through this object.
+
+    The folder is listed only once, so a stream does not slow down as its batches pile up.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, root)
+        self._complete = list(super().newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Version]:
+        return reversed(self._complete)
+
+    def needs(self, batch: int | None) -> bool:
+        """Whether the batch is still to be written. Fails if earlier ones are missing."""
+        expected = self.next_number()
+        if batch is None:
+            raise ValueError(f"give the batch a number; {self.root} needs {expected} next")
+        if batch > expected:
+            raise ValueError(f"{self.root} needs batch {expected} before batch {batch}")
+        return batch == expected
+
+    @contextmanager
+    def new_version(self, kind: str = "full") -> Iterator[str]:
+        with super().new_version(kind) as path:
+            yield path
+        self._complete.append(Version(self.next_number(), kind, path))
+
+
 def publish(rows: DataFrame, output: str | None) -> DataFrame:
     """Make the rows the table at ``output``, in place of the earlier one, and read them back."""
     with VersionedFolder(rows.sparkSession, output).new_version() as path:

@@ -114,9 +114,8 @@ class _Refresh:
             .when(F.col("closed_week") < series.last_week(), "week_closed")
             .when(corrected, "late_lines")
         )
-        changed = series.transform(
-            lambda rows: rows.join(standing, list(SERIES_KEYS), "left")
-            .withColumns({"reason": reason, "lines_counted": lines})
+        changed = series.matching(standing, "left").transform(
+            lambda rows: rows.withColumns({"reason": reason, "lines_counted": lines})
             .dropna(subset="reason")
             .drop("predictions", "training_data_points")
         )

@@ -6,13 +6,15 @@ time instead, and each micro-batch is joined to the partitions that it can reach
 however late a side is, and an order with very many lines is split like in any other join.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.pruning import narrowing_to
 from larder.functions.times import SECONDS_PER_DAY, from_epoch
-from larder.sources.folders import scratch_folder
-from larder.sources.versions import VersionedFolder, pin_settings
+from larder.sources.folders import children, scratch_folder
+from larder.sources.versions import BatchFolder, pin_settings
 from larder.streaming.feeds import Feed
 
 # Period numbers start again after so many, so that absurd times cannot make countless partitions.
@@ -33,29 +35,33 @@ def stream_order_lines(
     """
     output = output or scratch_folder(spark)
     pin_settings(spark, output, days_before=days_before, days_after=days_after)
-    batches = VersionedFolder(spark, f"{output}/table")
+    batches = BatchFolder(spark, f"{output}/table")
     gap = (-days_before * SECONDS_PER_DAY, days_after * SECONDS_PER_DAY)
     arrivals = _arrivals(spark, feed, period_seconds=max(*map(abs, gap), SECONDS_PER_DAY))
 
-    def arrivals_folder(batch_path: str) -> str:
-        return f"{output}/arrivals/batch={batch_path.rpartition('/')[2]}"
+    @cache
+    def periods_of(path: str) -> set[int]:
+        names = children(spark, f"{path}/arrivals")
+        return {int(name.removeprefix("period=")) for name in names if name.startswith("period=")}
 
-    def arrived(batch_paths: list[str]) -> DataFrame:
-        reader = spark.read.schema(arrivals.schema).option("basePath", f"{output}/arrivals")
-        return reader.parquet(*map(arrivals_folder, batch_paths)).select(*arrivals.columns)
+    def arrived(paths: list[str], periods: set[int]) -> DataFrame:
+        parts = [f"{at}/arrivals/period={n}" for at in paths for n in periods_of(at) & periods]
+        return spark.read.schema(arrivals.drop("period").schema).parquet(*parts)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        if batch < batches.next_number():
+        if not batches.needs(batch):
             return
         with batches.new_version("batch") as path:
-            rows.write.partitionBy("period").parquet(arrivals_folder(path))
-            new = arrived([path])
-            old = arrived(batches.paths()).where(_within_reach(new))
-            old = old.transform(narrowing_to(new, ["order_id"]))
-            _pairs(new.unionByName(old), new, gap).union(_pairs(new, old, gap)).write.parquet(path)
+            rows.write.partitionBy("period").parquet(f"{path}/arrivals")
+            in_reach = {(n + step) % _PERIODS for n in periods_of(path) for step in (-1, 0, 1)}
+            new = arrived([path], in_reach)
+            old = arrived(batches.paths(), in_reach).transform(narrowing_to(new, ["order_id"]))
+            pairs = _pairs(new.union(old), new, gap).union(_pairs(new, old, gap))
+            pairs.write.parquet(f"{path}/pairs")
 
     feed.for_each_batch(arrivals, output, apply)
-    return spark.read.schema(_pairs(arrivals, arrivals, gap).schema).parquet(*batches.paths())
+    reader = spark.read.schema(_pairs(arrivals, arrivals, gap).schema)
+    return reader.parquet(*(f"{path}/pairs" for path in batches.paths()))
 
 
 def _arrivals(spark: SparkSession, feed: Feed, period_seconds: int) -> DataFrame:
@@ -73,12 +79,6 @@ def _arrivals(spark: SparkSession, feed: Feed, period_seconds: int) -> DataFrame
     )
 
 
-def _within_reach(new: DataFrame) -> Column:
-    """Whether a period is one of the new rows' periods or next to one."""
-    periods = [row.period for row in new.select("period").distinct().take(_PERIODS)]
-    return F.col("period").isin([(at + step) % _PERIODS for at in periods for step in (-1, 0, 1)])
-
-
 def _pairs(with_orders: DataFrame, with_lines: DataFrame, gap: tuple[int, int]) -> DataFrame:
     """The orders among the first arrivals joined to the lines among the second."""
     orders = with_orders.where("is_order").selectExpr(

@@ -19,10 +19,10 @@ from larder.plans.customers import clean_user_events
 from larder.plans.segments import stored_segments
 from larder.session import concurrently
 from larder.settings import AS_OF
-from larder.sources.folders import materialized, scratch_folder
+from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.recommender_store import Recommender
-from larder.sources.versions import VersionedFolder, pin_settings, publish, read_published
+from larder.sources.versions import BatchFolder, pin_settings
 from larder.streaming.feeds import Feed
 
 
@@ -60,7 +60,7 @@ class LiveSegments:
         self.profiles = KeyedTable(spark, f"{folder}/profiles", ["user_id"])
         self.units = KeyedTable(spark, f"{folder}/units", ["user_id", "item_id"])
         self.members = KeyedTable(spark, f"{folder}/members", ["user_id"])
-        self.sums = VersionedFolder(spark, f"{folder}/sums")
+        self.sums = BatchFolder(spark, f"{folder}/sums")
 
     def absorb(self, clean: DataFrame, batch: int) -> None:
         """Apply a batch of cleaned events. After a stop, only the missing steps are repeated."""
@@ -73,8 +73,9 @@ class LiveSegments:
         )
         if self.members.needs(batch):
             self.members.upsert(self._placed_again(batch), batch)
-        if self.sums.next_number() == batch:
-            publish(self._sums_after(batch), self.sums.root)
+        if self.sums.needs(batch):
+            with self.sums.new_version() as path:
+                self._sums_after(batch).write.parquet(path)
 
     def centres(self) -> DataFrame:
         """The current centres as (cluster, feature_index, value)."""
@@ -124,7 +125,7 @@ class LiveSegments:
         return points.rows.join(clusters, "user_id")
 
     def _current_sums(self) -> DataFrame:
-        return read_published(self.spark, self.sums.root)
+        return self.spark.read.parquet(self.sums.latest().path)
 
     def _sums_after(self, batch: int) -> DataFrame:
         arrivals = maintained.changed_in(self.members, batch)

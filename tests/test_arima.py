@@ -16,7 +16,7 @@ def as_series(spark, demand):
     weeks = tuple(range(4, 4 + 7 * len(demand[0]), 7))
     rows = [(1, item, dict(zip(weeks, map(int, counts)))) for item, counts in enumerate(demand)]
     sales = spark.createDataFrame(rows, "place_id long, item_id long, sales map<int, long>")
-    return DemandSeries(sales, weeks, len(rows), 0)
+    return DemandSeries(sales, weeks, weekly_records=0)
 
 
 def simulate(ar, ma, weeks, seed):

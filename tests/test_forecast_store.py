@@ -283,5 +283,6 @@ def test_failed_fits_are_reported_and_not_listed(spark, small, tmp_path, caplog)
     too_long_a_season = arima.Order(0, 1, 1, season=len(series.weeks) + 1)
     store = ForecastStore(spark, str(tmp_path))
     assert store.save(arima.fit_all(series, too_long_a_season), AS_OF) == 0
-    assert f"{series.series_count} of {series.series_count} fits failed" in caplog.text
+    count = series.sales.count()
+    assert f"{count} of {count} fits failed" in caplog.text
     assert store.load().models.isEmpty()
