@@ -61,7 +61,7 @@ def close(left, right) -> bool:
     return left == right
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns in the same order, and the same rows in any order."""
     assert actual.schema.names == expected.schema.names
     got, wanted = tuples(actual), tuples(expected)

@@ -1,6 +1,7 @@
 """The session and the sets of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -73,3 +75,24 @@ def empty(tmp_path_factory):
 def source(request):
     """The sample tables, and then the messy ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """A future for the result of each ``job`` and ``tables`` that the module's tests ask for.
+
+    A job on small tables keeps only one core busy, so several run side by side.
+    """
+
+    def start(job, tables):
+        folder = request.getfixturevalue(tables)
+        return pool.submit(lambda: job(spark, folder).toArrow())
+
+    cases = [
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "runs" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: start(*case) for case in cases}
+    pool.shutdown(cancel_futures=True)

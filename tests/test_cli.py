@@ -50,7 +50,8 @@ BATCH_JOBS_WITHOUT_SQL = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", BATCH_JOBS_WITHOUT_SQL)
-def test_no_input_gives_no_output(spark, empty, job):
+def test_no_input_gives_no_output(runs, job, tables):
     no_models = [(0, 0, 0, None, None)]
-    assert tuples(job(spark, empty)) == (no_models if "health" in job.__name__ else [])
+    assert tuples(runs[job, tables].result()) == (no_models if "health" in job.__name__ else [])

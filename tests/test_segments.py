@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from larder.operators.clustering import by_broadcast
 from larder.operators.segments import Segments
 from larder.plans import customers, customers_sql, recommendations, segments
 from tests import brute_force
 from tests.brute_force import BEFORE_CUTOFF, squared_distances
-from tests.comparing import keyed, records, run_sql
+from tests.comparing import assert_same, keyed, records, run_sql
 
 
 def by_user(result):
@@ -54,6 +55,23 @@ def test_segments_are_a_good_k_means_solution(points, members):
     assert set(members["cluster"]) == set(range(8)) and order == sorted(order)
 
 
+def test_training_outlives_its_cached_blocks_and_shuffle_files(spark, messy, monkeypatch):
+    clean = customers.clean_user_events(spark, messy)
+    undisturbed, one_pass = Segments.learn(clean, 3).members, by_broadcast._tallies
+    environment, lost_blocks = spark._jsc.sc().env(), []
+
+    def lose_everything_and_go_on(*arguments):
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+            lost_blocks.append(cached)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(by_broadcast, "_tallies", lose_everything_and_go_on)
+    assert_same(Segments.learn(clean, 3).members, undisturbed)
+    assert lost_blocks
+
+
 def test_profiles_describe_the_members(spark, source, points, members):
     people = run_sql(customers_sql.USER_PROFILES, source).to_pandas().set_index("user_id")
     profiles = keyed(segments.segment_profiles(spark, source), "cluster")

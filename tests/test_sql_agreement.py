@@ -64,6 +64,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same(job(spark, folder), run_sql(STATEMENTS[job], folder))
+def test_job_agrees_with_its_sql(runs, request, job, tables):
+    expected = run_sql(STATEMENTS[job], request.getfixturevalue(tables))
+    assert_same(runs[job, tables].result(), expected)
