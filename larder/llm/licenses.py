@@ -98,7 +98,7 @@ def train(
     with scratch_scope(docs.sparkSession):
         examples = materialized(_examples(docs, templates, ordinary_paragraphs).coalesce(1))
         is_known, held_out = F.col("label") > 0, F.col("fold") == _FOLDS - 1
-        regression = logistic.fit(examples.where(~held_out), penalty, telling=is_known)
+        regression = logistic.fit(examples.where(~held_out), penalty, telling=F.col("is_notice"))
         lead = let(regression.margins(F.col("terms")), _lead)
         judged = examples.where(held_out).select(
             array_to_vector(F.array(lead)).alias("features"), is_known.cast("int").alias("label")
@@ -108,7 +108,7 @@ def train(
 
 
 def _examples(docs: DataFrame, templates: Mapping[str, Sequence[str]], count: int) -> DataFrame:
-    """``label, fold, terms``: garbled wordings, ordinary paragraphs, and notices inside those."""
+    """``label, fold, is_notice, terms``: garbled wordings, ordinary paragraphs, and both joined."""
     notices = [
         {"label": label, "text": text}
         for label, texts in enumerate(templates.values(), start=1)
@@ -137,8 +137,9 @@ def _examples(docs: DataFrame, templates: Mapping[str, Sequence[str]], count: in
     marked = ordinary.select(
         notice["label"], "fold", _words(F.concat_ws(" ", "text", notice["text"]))
     )
-    examples = garbled.union(plain).union(marked)
-    return examples.select("label", "fold", _terms(F.col("words")).alias("terms"))
+    in_prose = plain.union(marked).withColumn("is_notice", F.lit(False))
+    examples = garbled.withColumn("is_notice", F.col("label") > 0).union(in_prose)
+    return examples.withColumn("terms", _terms(F.col("words"))).drop("words")
 
 
 def _garbled() -> Column:

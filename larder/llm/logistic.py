@@ -11,6 +11,8 @@ from larder.llm.expressions import constant
 
 BUCKETS = 1 << 16
 
+_MIN_EXAMPLES = 3
+
 
 @dataclass(frozen=True)
 class HashedLogistic:
@@ -29,15 +31,15 @@ class HashedLogistic:
         return F.aggregate(_buckets(terms), constant(self.intercepts, "array<double>"), add)
 
 
-def fit(examples: DataFrame, penalty: float, telling: Column | None = None) -> HashedLogistic:
+def fit(examples: DataFrame, penalty: float, telling: Column) -> HashedLogistic:
     """Fit on a bounded table of ``terms`` and ``label``, in which every class from 0 up occurs.
 
-    A bucket counts as present or absent. Only those of the rows that meet ``telling`` get
-    weights, which keeps a model sparse when its other class is just "anything else".
+    A bucket counts as present or absent. It gets weights only if it recurs among the rows that
+    meet ``telling``, which keeps the model sparse where one class is just "anything else".
     """
-    rows = examples if telling is None else examples.where(telling)
-    found = rows.select(F.explode(_buckets(F.col("terms")))).distinct().collect()
-    buckets = sorted(row[0] for row in found)
+    present = examples.where(telling).select(F.explode(_buckets(F.col("terms"))).alias("bucket"))
+    recurring = present.groupBy("bucket").count().where(F.col("count") >= _MIN_EXAMPLES)
+    buckets = sorted(row.bucket for row in recurring.collect()) or [0]
     hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="terms", outputCol="hashed")
     slicing = VectorSlicer(indices=buckets, inputCol="hashed", outputCol="features")
     regression = LogisticRegression(

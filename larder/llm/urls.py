@@ -85,7 +85,7 @@ def train(labelled: DataFrame, max_examples: int = 20_000, penalty: float = 1e-3
         examples = materialized(sample.select(terms.alias("terms"), "label"))
         count, blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if 0 < blocked < count:
-            return UrlModel(logistic.fit(examples, penalty))
+            return UrlModel(logistic.fit(examples, penalty, telling=F.col("label") == 1))
     odds = (blocked + 1) / (count - blocked + 1)
     return UrlModel(logistic.HashedLogistic([0.0, math.log(odds)], {}))
 
@@ -98,8 +98,7 @@ def _terms(host: Column, path: Column) -> Column:
         return F.transform(found, lambda ngram: F.hash(F.lit(name), ngram))
 
     parts = {"host": F.concat(F.lit("."), host, F.lit("/")), "path": F.lower(path)}
-    each = [ngrams(name, text, n) for name, text in parts.items() for n in _NGRAM_LENGTHS]
-    return F.concat(F.array(F.lit(0)), *each)
+    return F.concat(*(ngrams(*part, n) for part in parts.items() for n in _NGRAM_LENGTHS))
 
 
 def _best(rules: Sequence[Rule], host: Column, path: Column) -> Column:
