@@ -16,9 +16,8 @@ _MARKUP = re.compile(
 
 # Elements that do not end a block of text.
 _INLINE = frozenset(
-    "abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
-    "".split()
+    """abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr
+    picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 # Elements that have no content, or that hold the whole page.
 _PATHLESS = frozenset("area base body col embed head hr html link meta param track".split())
@@ -71,7 +70,7 @@ class Page:
         self._linked = 0
         self._last_depth = self._least_depth = 1
 
-        pieces = iter(_MARKUP.split(html.removeprefix("﻿")))
+        pieces = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
         self._add_text(next(pieces))
         for _, slash, tag, attributes, text in zip(*[pieces] * 5):
             if tag and (tag := tag.lower()) not in _INLINE:

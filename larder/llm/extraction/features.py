@@ -61,17 +61,32 @@ class BlockFeatures:
         )
 
 
+def _prose_held(page: Page, holders: list[int]) -> list[float]:
+    """The unlinked text that each element holds, directly or in wrappers around single blocks."""
+    elements, below = page.elements, [0] * len(page.elements)
+    for block in page.blocks:
+        below[block.element] += 1
+    for number in range(len(elements) - 1, 0, -1):
+        below[elements[number].parent] += below[number]
+    unwrapped = [0]
+    for number, element in enumerate(elements[1:], start=1):
+        unwrapped.append(number if below[number] > 1 else unwrapped[element.parent])
+
+    prose = [0.0] * len(elements)
+    for block, holder in zip(page.blocks, holders):
+        prose[holder] += len(block.text) - block.linked
+        if unwrapped[holder] != holder:
+            prose[unwrapped[holder]] += 0.9 * (len(block.text) - block.linked)
+    return prose
+
+
 def _measures(page: Page) -> list[tuple[float, ...]]:
     """Each block's length and links, and how its path relates to the others of the page."""
     elements, blocks = page.elements, page.blocks
     holders = [
         elements[at].parent if elements[at].tag in _PROSE_TAGS else at for _, at, *_ in blocks
     ]
-    prose = [0.0] * len(elements)
-    for block, holder in zip(blocks, holders):
-        prose[holder] += len(block.text) - block.linked
-        if holder == block.element and holder:
-            prose[elements[holder].parent] += 0.9 * (len(block.text) - block.linked)
+    prose = _prose_held(page, holders)
     richest = prose.index(max(prose))
     headed = {at for block, at in zip(blocks, holders) if elements[block.element].tag == "h1"}
 

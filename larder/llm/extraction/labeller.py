@@ -56,7 +56,7 @@ class BlockLabeller:
 
 
 def train(
-    labelled: DataFrame, max_pages: int = TRAINING_PAGES, epochs: int = 5, seed: int = SEED
+    labelled: DataFrame, max_pages: int = TRAINING_PAGES, epochs: int = 6, seed: int = SEED
 ) -> BlockLabeller:
     """Fit on at most ``max_pages`` rows of ``html`` and its main ``text``.
 
@@ -75,6 +75,8 @@ def train(
         usage.update(sorted(set().union(*(path_terms(*kind) for kind in kinds))))
     vocabulary = {term: n for n, (term, _) in enumerate(usage.most_common(_PATH_TERMS))}
 
+    # A batch takes as many steps as its longest page, so pages of like length go together.
+    examples.sort(key=lambda example: len(example[0].blocks))
     batches = []
     for start in range(0, len(examples), _PAGES_PER_BATCH):
         batch = examples[start : start + _PAGES_PER_BATCH]

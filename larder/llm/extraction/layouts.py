@@ -13,7 +13,7 @@ _REGIONS = {
     "article": ("article main", "article content entry entry-content main post post-body story "
                 "main-content articleBody text blog-post"),
     "part": ("section", "body content inner prose section text wrapper"),
-    "frame": ("main section form", "container wrapper page row site layout content main col "
+    "frame": ("main section", "container wrapper page row site layout content main col "
               "has-sidebar grid"),
     "menu": ("nav", "menu nav navbar navigation breadcrumbs pagination topbar main-menu tags"),
     "header": ("header", "header site-header masthead banner top branding"),
@@ -44,7 +44,9 @@ _PHRASES = {
     "comment": "says:|wrote:|2 days ago|5 hours ago|Reply|said:",
 }
 _SYLLABLES = "an ble co da en fu gi ho ing ja ke lo mi nu or pa que re st tion ur ve wa zé".split()
-_SMALL_WORDS = "the of and to a in is it we you our this your by use der die und de la le el".split()
+_SMALL_WORDS = (
+    "the of and to a in is it we you our this your by use der die und de la le el"
+).split()
 
 
 def labelled_page(number: int) -> tuple[str, str]:
@@ -68,13 +70,14 @@ class _Site:
         main += self.some(0.3, self.sharing, self.related, self.comments, self.advert, self.form)
         columns = [self.some(0.2, self.sidebar, self.advert), self.framed(main)]
         columns.append(self.some(0.3, self.sidebar, self.comments))
-        if not self.semantic and self.chance(0.2):
-            columns = [_tag("table", _tag("tr", "".join(_tag("td", part) for part in columns)))]
         if self.chance(0.04):
             return main
         top = self.some(0.6, self.header, self.menu) + self.some(0.35, self.notice, self.advert)
         bottom = self.some(0.9, self.footer) + self.some(0.15, self.notice)
-        return self.framed(top + self.framed("".join(columns)) + bottom)
+        if not self.semantic and self.chance(0.15):
+            return _layout_table([[top], columns, [bottom]])
+        page = self.framed(top + self.framed("".join(columns)) + bottom)
+        return _tag("form", page) if self.chance(0.04) else page
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -127,17 +130,19 @@ class _Site:
         return _tag("p", text) if self.chance(0.5) else text
 
     def main(self, tag: str, text: str) -> str:
-        """A block of main text, which now and then holds a link or a stock phrase."""
+        """Main text within the tags, innermost first. At times it holds a link or stock phrase."""
         if self.chance(0.04):
             text = f"{self.phrase(self.random.choice(list(_PHRASES)))} {text * self.chance(0.6)}"
         self.main_blocks.append(text := text.strip())
         if self.chance(0.12):
             words = text.split(" ")
             text = " ".join([_link(" ".join(words[:3])), *words[3:]])
-        return _tag(tag, text) if tag else f"{text}<br><br>"
+        for name in tag.split():
+            text = _tag(name, text)
+        return text if tag else f"{text}<br><br>"
 
     def article(self) -> str:
-        paragraph = self.random.choice(["p"] * 10 + ["div", ""])
+        paragraph = self.random.choice(["p"] * 10 + ["div", "p div", ""])
         length = self.random.choice([1, 3, 6, 6])
 
         def inset() -> str:
@@ -162,17 +167,21 @@ class _Site:
         def part() -> str:
             return self.several(self.random.choice([2, 5, 12]), passage)
 
-        title = self.main(self.pick("h1 h1 h1 h2"), self.prose(1)) if self.chance(0.85) else ""
-        if self.chance(0.1):
+        headline = self.prose(1) if self.chance(0.3) else f"{self.words(3)} {self.words(8)}"
+        title = self.main(self.pick("h1 h1 h2"), headline) if self.chance(0.85) else ""
+        if self.chance(0.2):
             title = _tag("header" if self.semantic else "div", title)
         if self.chance(0.25):
-            body = self.several(2, lambda: self.region("part", part()))
+            body = self.several(2, lambda: self.framed(self.region("part", part())))
         else:
             body = part() if self.chance(0.98) else ""
         if self.chance(0.06):
             return title + body
         after = self.some(0.15, self.intrusion, lambda: self.comments(marked=True))
         article = self.region("article", title + body + after)
+        if self.chance(0.06):
+            opening, closing = article[: article.index(">") + 1], article[article.rindex("<") :]
+            article += self.advert(marked=True) + opening + self.framed(part()) + closing
         return self.region("article", article) if self.chance(0.2) else article
 
     def intrusion(self) -> str:
@@ -187,7 +196,7 @@ class _Site:
 
     def header(self) -> str:
         name = self.words(3)
-        name = _tag(self.pick("h1 h2 div div p"), _link(name) if self.chance(0.5) else name)
+        name = _tag(self.pick("h1 h1 h2 div div p"), _link(name) if self.chance(0.5) else name)
         motto = _tag(self.pick("p div"), self.prose(1)) if self.chance(0.5) else ""
         return self.region("header", name + motto + self.some(0.3, self.menu, self.form))
 
@@ -213,8 +222,9 @@ class _Site:
             return _tag("article" if self.chance(self.semantic / 2) else "div", summary)
 
         heading = _tag(self.pick("h2 h3 p"), self.phrase("related")) * self.chance(0.8)
-        items = self.several(3, teaser) if self.chance(0.3) else self.links(5, lambda: self.words(9))
-        return self.region("related", heading + items, marked)
+        if self.chance(0.3):
+            return self.region("related", heading + self.several(3, teaser), marked)
+        return self.region("related", heading + self.links(5, lambda: self.words(9)), marked)
 
     def notice(self, marked: bool = False) -> str:
         text = f"{self.phrase('notice')} {self.prose(2)} {_link(self.words(2)) * self.chance(0.5)}"
@@ -251,5 +261,15 @@ def _tag(tag: str, content: str, name: str = "") -> str:
     return f'<{tag} class="{name}">{content}</{tag}>' if name else f"<{tag}>{content}</{tag}>"
 
 
+def _layout_table(rows: list[list[str]]) -> str:
+    """Regions as the cells of a table, where a cell takes the place of a single bare element."""
+
+    def cell(region: str) -> str:
+        content, _, rest = region.removeprefix("<div>").partition("</div>")
+        return _tag("td", content if region.startswith("<div>") and not rest else region)
+
+    return _tag("table", "".join(_tag("tr", "".join(map(cell, row))) for row in rows))
+
+
 def _link(label: str) -> str:
     return f'<a href="/">{label}</a>'

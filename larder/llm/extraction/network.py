@@ -89,11 +89,13 @@ class Reading:
     def __init__(self, weights: Weights, features: BlockFeatures):
         self._weights, self._features = weights, features
         counts, kind = features.word_counts, weights["block"].dtype
-        self._word_share = (1 / np.sqrt(np.maximum(counts, 1)))[:, None].astype(kind)
+        # Nearly a sum for a few words and a mean for many, so that no long block drowns its path.
+        self._word_share = (4 / (counts + 3))[:, None].astype(kind)
         pooled = np.zeros((len(counts), _WORD_WIDTH), kind)
         vectors = weights["words"].take(features.words, axis=0)
         pooled[counts > 0] = np.add.reduceat(vectors, (np.cumsum(counts) - counts)[counts > 0])
-        parts = pooled * self._word_share, features.paths, features.measures, pooled[:, :1] ** 0
+        bias = np.ones((len(counts), 1), kind)
+        parts = pooled * self._word_share, features.paths, features.measures, bias
         self._inputs = np.hstack(parts, dtype=kind)
         self._blocks = np.tanh(self._inputs @ weights["block"])
         self._sweeps = [

@@ -21,9 +21,11 @@ LAYOUTS = {
     "named": f'<div class="cookieNotice">{ASIDE}</div><div id="mainMenu"><ul>{LINKS}</ul></div>'
     f'<div class="x1 post">{HEADING}{START}<div class="ad">{prose(9, 12)}</div>{END}</div>'
     f'<div class="sidebar">{ASIDE * 2}</div><div class="page-footer">{prose(6, 9)}</div>',
-    "bare": f'<div class="a7"><ul>{LINKS}</ul></div><div class="q2"><div>{HEADING}{START}{END}</div>'
-    f"<div><h3>{prose(5, 2)}</h3><ul>{LINKS}</ul></div></div><div>&copy; {prose(6, 7)}</div>",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{HEADING}{START}{END}<tr><td>&copy; {prose(6, 7)}",
+    "bare": f'<div class="a7"><ul>{LINKS}</ul></div><div class="q2">'
+    f"<div>{HEADING}{START}{END}</div><div><h3>{prose(5, 2)}</h3><ul>{LINKS}</ul></div></div>"
+    f"<div>&copy; {prose(6, 7)}</div>",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{HEADING}{START}{END}"
+    f"<tr><td>&copy; {prose(6, 7)}",
     "article only": HEADING + START + END,
 }
 

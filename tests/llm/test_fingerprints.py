@@ -41,7 +41,7 @@ def test_likeness_estimates_the_share_of_common_paragraphs(values):
     shifts = (0, 10, 33, 60, 100)
     found = values(*(likeness(of(*range(100)), of(*range(n, n + 100))) for n in shifts))
     assert found == pytest.approx([(100 - n) / (100 + n) for n in shifts], abs=0.12)
-    assert values(likeness(of(), of()), likeness(of(), of("a")), likeness(of(1), of(1))) == [1, 0, 1]
+    assert values(likeness(of(), of()), likeness(of(), of(1)), likeness(of(1), of(1))) == [1, 0, 1]
 
 
 def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark, values):

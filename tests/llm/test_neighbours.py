@@ -38,7 +38,8 @@ def test_recall_against_brute_force_over_many_shards_and_blocks(spark, spread):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(2000, 32)) + spread * draw.normal(size=(20, 32)).repeat(100, axis=0)
     vectors = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
-    found = lists_by_query(nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0"), shard_size=400))
+    queries = vectors.where("vec_id % 4 = 0")
+    found = lists_by_query(nearest_neighbours(vectors, queries, shard_size=400))
     hits = 0
     for query, rows in found.items():
         distances = np.linalg.norm(points - points[query], axis=1)

@@ -26,7 +26,7 @@ def library():
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, tokenizer, library):
     draw = random.Random(1)
-    parts = [*"aeinrst", " ", " ", " " * 9, "\n", "\t", "tion", "==", "--", "é", "漢", "😀", "<s>", "1"]
+    parts = [*"aeinrst1é漢😀  \n\t", " " * 9, "tion", "==", "--", "<s>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(1500)]
     texts += [" " * 70, "a" * 5000, "=" * 333]
     encoded = tokenizer.encode(spark.createDataFrame(list(enumerate(texts)), DOCS))
@@ -48,7 +48,8 @@ def test_a_unigram_model_takes_the_best_of_all_segmentations():
 
     words = ["".join(letters) for n in range(1, 8) for letters in product("ab", repeat=n)]
     lattice = Lattice(Vocabulary(entries, byte_ids=[], unknown_id=0, by_merges=False))
-    found = {word: np.frombuffer(ids, np.int32) for word, ids in lattice.best_paths([*words, "acb"])}
+    paths = lattice.best_paths([*words, "acb"])
+    found = {word: np.frombuffer(ids, np.int32) for word, ids in paths}
     for word in words:
         best = max(sum(score for _, score in path) for path in segmentations(word))
         assert "".join(known[n - 1] for n in found[word]) == word
@@ -74,5 +75,6 @@ def test_odd_rows_round_trip(spark, tokenizer, library):
 
 def test_odd_ids_decode_to_defined_text(spark, tokenizer):
     cases = [(0, None), (1, [1, 272, 2]), (2, [272, None, 99_999, -1]), (3, [3 + 0xC3])]
-    found = by_id(tokenizer.decode(spark.createDataFrame(cases, "doc_id int, token_ids array<int>")))
+    rows = spark.createDataFrame(cases, "doc_id int, token_ids array<int>")
+    found = by_id(tokenizer.decode(rows))
     assert [found[n].text for n in range(4)] == ["", "the", "the ⁇  ⁇  ⁇ ", "\ufffd"]

@@ -56,4 +56,5 @@ def test_each_class_of_examples_has_its_own_bound(spark):
     docs = spark.createDataFrame([(n, "text") for n in [*range(50), 0]], DOCS)
     marks = [*((n, int(n < 3)) for n in range(40)), (0, 1), (41, None), (None, 1), (42, 7)]
     labels = spark.createDataFrame(marks, "doc_id long, label int")
-    assert dict(labelled_texts(docs, labels, 10).groupBy("label").count().collect()) == {0: 10, 1: 3}
+    sizes = labelled_texts(docs, labels, 10).groupBy("label").count()
+    assert dict(sizes.collect()) == {0: 10, 1: 3}
