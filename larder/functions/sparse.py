@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,6 +12,9 @@ TIE_TOLERANCE = 1e-12
 
 _CELLS_IN_CACHE = 65_536
 
+# One vector's positions, and its coordinates at them.
+SparsePoint = tuple[np.ndarray, np.ndarray]
+
 
 class SparseRows:
     """Vectors in compressed row form. Every row has at least one entry."""
@@ -29,13 +34,15 @@ class SparseRows:
             coordinates.flatten().to_numpy(),
         )
 
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        """The given rows with their zeros."""
-        matrix = np.zeros((len(rows), width))
-        for line, row in zip(matrix, rows):
-            entries = slice(self.starts[row], self.starts[row] + self.lengths[row])
-            line[self.positions[entries]] = self.coordinates[entries]
-        return matrix
+    def distances_to(self, points: Sequence[SparsePoint]) -> np.ndarray:
+        """Squared distances to sparse points, whose zeros are left out of the arithmetic."""
+        used = np.unique(np.concatenate([positions for positions, _ in points]))
+        centres = np.zeros((len(points), len(used) + 1))
+        for line, (positions, coordinates) in zip(centres, points):
+            line[np.searchsorted(used, positions)] = coordinates
+        columns = np.searchsorted(used, self.positions)
+        columns[used.take(columns, mode="clip") != self.positions] = len(used)
+        return SparseRows(self.lengths, columns, self.coordinates).distances(centres)
 
     def distances(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances, a line per centre. A centre of NaNs is infinitely far away."""

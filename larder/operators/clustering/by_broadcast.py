@@ -27,16 +27,15 @@ _SIZE, _COST, _ARRIVALS = -3, -2, -1
 
 
 def iterate(
-    points: Points, seeds: DataFrame, starts: Sequence[int], max_iterations: int, tolerance: float
+    points: Points, seeds: DataFrame, starts: Sequence[int], max_iterations: int
 ) -> list[Run]:
-    """Run the starts until no more than the share ``tolerance`` of the points would move."""
+    """Run the starts until no point would move."""
     current = _fetch_centres(seeds.where(F.col("start").isin(*starts)), points.width)
     previous, runs = {}, {}
     for iteration in range(max_iterations + 1):
         for start, tally in _tallies(points, current, previous).items():
             centres, sizes = current.pop(start), tally[:, _SIZE]
-            emptied = (sizes[~np.isnan(centres[:, 0])] == 0).any()
-            settled = not emptied and tally[:, _ARRIVALS].sum() <= tolerance * points.count
+            settled = not tally[:, _ARRIVALS].any()
             if iteration > 0 and (settled or iteration == max_iterations):
                 runs[start] = Run(
                     cost=float(tally[:, _COST].sum()),

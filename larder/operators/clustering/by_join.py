@@ -1,6 +1,7 @@
 """Lloyd's iterations as joins, for catalogs so large that the centres cannot be broadcast."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,11 +13,36 @@ from larder.sources.folders import materialized, scratch_folder, scratch_scope,
 
 
 def iterate(
-    points: Points, seeds: DataFrame, starts: Sequence[int], max_iterations: int, tolerance: float
+    points: Points, seeds: DataFrame, starts: Sequence[int], max_iterations: int
 ) -> list[Run]:
-    """Run the starts until no more than the share ``tolerance`` of the points would move."""
-    firsts = (seeds.where(F.col("start") == start).drop("start") for start in starts)
-    return [_run(points, centres, max_iterations, tolerance) for centres in firsts]
+    """Run the starts until no point would move.
+
+    They share each pass, in which a centre goes by the number ``start * span + cluster``. Each
+    iteration is written down to cut the lineage, and only a start's last one is kept.
+    """
+    spark, runs = points.rows.sparkSession, {}
+    kept = scratch_folder(spark)
+    span = seeds.agg(F.max("cluster")).first()[0] + 1
+    seeds = seeds.where(F.col("start").isin(*starts))
+    centres = seeds.withColumn("cluster", F.col("start") * span + F.col("cluster"))
+    with scratch_scope(spark):
+        measured = materialized(_distances(points, centres, span).drop("distances"))
+        for iteration in range(1, max_iterations + 1):
+            moving = [start for start in starts if start not in runs]
+            if not moving:
+                break
+            members = measured.where(F.col("start").isin(moving))
+            members = members.select("user_id", "start", "nearest.cluster")
+            centres = materialized(means_of(sums_of(points.rows.join(members, "user_id"))))
+            measured = _distances(points, centres, span).join(members, ["user_id", "start"])
+            measured = materialized(measured)
+            tallies = _tallies(measured)
+            for start in moving:
+                own = [row for row in tallies if row.number // span == start]
+                if iteration == max_iterations or not any(row.arrivals for row in own):
+                    numbers = range(start * span, (start + 1) * span)
+                    runs[start] = _run(points, measured, centres, own, numbers, f"{kept}/{start}")
+    return [runs[start] for start in starts]
 
 
 def nearest(points: Points, centres: DataFrame) -> DataFrame:
@@ -24,8 +50,8 @@ def nearest(points: Points, centres: DataFrame) -> DataFrame:
     return _distances(points, centres).select("user_id", "nearest.*")
 
 
-def _distances(points: Points, centres: DataFrame) -> DataFrame:
-    """Per user, the array of ``distances`` to all centres and the ``nearest`` of its entries.
+def _distances(points: Points, centres: DataFrame, span: int | None = None) -> DataFrame:
+    """Per user and ``start``: the array of ``distances`` to its centres, and the ``nearest``.
 
     Each cell meets one row, with all centres' values at its position, so no task needs a whole
     centre.
@@ -39,38 +65,42 @@ def _distances(points: Points, centres: DataFrame) -> DataFrame:
         square = F.greatest(square, F.lit(0.0))
         return F.struct(F.lit(cluster).alias("cluster"), square.alias("squared_distance"))
 
+    by_start = [
+        F.struct(F.lit(start).alias("start"), F.array(*map(distance, own)).alias("distances"))
+        for start, own in groupby(norms, lambda cluster: cluster // span if span else 0)
+    ]
     per_user = (
         lookup(cells_of(points.rows), by_position, ["feature_index"])
         .groupBy("user_id")
-        .agg(F.sum(x * x).alias("norm"), F.array(*map(distance, norms)).alias("distances"))
+        .agg(F.sum(x * x).alias("norm"), F.array(*by_start).alias("starts"))
+        .select("user_id", "norm", F.inline("starts"))
     )
     least = F.array_min("distances.squared_distance")
     reach = least + (least + F.col("norm")) * TIE_TOLERANCE
     tied = F.filter("distances", lambda entry: entry["squared_distance"] <= reach)
-    return per_user.select("user_id", "distances", tied[0].alias("nearest"))
-
-
-def _run(points: Points, centres: DataFrame, max_iterations: int, tolerance: float) -> Run:
-    """One start. Each iteration is written down to cut the lineage, and only the last is kept."""
-    spark = points.rows.sparkSession
-    kept = scratch_folder(spark)
-    with scratch_scope(spark):
-        members = materialized(nearest(points, centres).select("user_id", "cluster"))
-        for _ in range(max_iterations):
-            centres = materialized(means_of(sums_of(points.rows.join(members, "user_id"))))
-            measured = materialized(_distances(points, centres).join(members, "user_id"))
-            clusters = _tallies(measured)
-            emptied = len(clusters) < clusters[0].centres
-            if not emptied and sum(row.arrivals for row in clusters) <= tolerance * points.count:
-                break
-            members = measured.select("user_id", "nearest.cluster")
-
-        own = F.map_from_entries("distances")[F.col("cluster")].alias("squared_distance")
-        members = write_table(measured.select("user_id", "cluster", own), f"{kept}/members")
-        centres = write_table(centres, f"{kept}/centres")
+    return per_user.select("user_id", "start", "distances", tied[0].alias("nearest"))
+
+
+def _run(
+    points: Points,
+    measured: DataFrame,
+    centres: DataFrame,
+    tallies: Sequence[Row],
+    numbers: range,
+    folder: str,
+) -> Run:
+    """The start whose centres have these numbers, written to the folder."""
+
+    def own(rows: DataFrame, path: str) -> DataFrame:
+        rows = rows.where(F.col("cluster").between(numbers[0], numbers[-1]))
+        return write_table(rows.withColumn("cluster", F.col("cluster") - numbers[0]), path)
+
+    distance = F.map_from_entries("distances")[F.col("cluster")].alias("squared_distance")
+    members = own(measured.select("user_id", "cluster", distance), f"{folder}/members")
+    centres = own(centres, f"{folder}/centres")
     return Run(
-        cost=sum(row.cost for row in clusters),
-        sizes={row.number: row.size for row in clusters},
+        cost=sum(row.cost for row in tallies),
+        sizes={row.number - numbers[0]: row.size for row in tallies},
         members=lambda: members,
         centres=lambda: _with_zeros(centres, points.width),
     )
@@ -84,7 +114,6 @@ def _tallies(measured: DataFrame) -> list[Row]:
             F.count("*").alias("size"),
             F.sum("nearest.squared_distance").alias("cost"),
             F.count_if(F.col("nearest.cluster") != F.col("cluster")).alias("arrivals"),
-            F.max(F.size("distances")).alias("centres"),
         )
         .collect()
     )

@@ -22,9 +22,6 @@ from larder.operators.clustering.seeding import seed_centres
 from larder.settings import KMEANS_MAX_ITERATIONS, KMEANS_STARTS, SEED
 from larder.sources.folders import materialized
 
-# A random start has settled once no more than this share of the points would still change cluster.
-SETTLED_SHARE = 0.005
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -54,12 +51,15 @@ def cluster(
     max_iterations: int = KMEANS_MAX_ITERATIONS,
     seed: int = SEED,
 ) -> Clustering:
-    """The cheapest of several starts. All clusters are used, given as many distinct points."""
+    """The cheapest of several starts, each iterated until nobody moves or ``max_iterations``.
+
+    All clusters are used, given as many distinct points.
+    """
     if not points.count:
         return _nothing(points)
     with _cached(points):
         seeds, distinct = seed_centres(points, [count] * starts, seed)
-        runs = _iterate(points, seeds, [count] * starts, max_iterations, SETTLED_SHARE)
+        runs = _iterate(points, seeds, [count] * starts, max_iterations)
         best = _filled(points, _cheapest(runs), min(count, distinct), max_iterations)
         return Clustering(materialized(best.members()), best.centres()).numbered_by_size()
 
@@ -78,7 +78,7 @@ def sweep(
     with _cached(points):
         seeds, distinct = seed_centres(points, plan, seed)
         plan = [count for count in plan if count <= distinct]
-        runs = _iterate(points, seeds, plan, max_iterations, SETTLED_SHARE)
+        runs = _iterate(points, seeds, plan, max_iterations)
         return {
             plan[at]: _filled(points, _cheapest(runs[at : at + starts]), plan[at], max_iterations)
             for at in range(0, len(plan), starts)
@@ -95,7 +95,7 @@ def refine(
     if not points.count:
         return _nothing(points)
     with _cached(points):
-        run = _from_groups(points, groups, count, max_iterations, tolerance=0.0)
+        run = _from_groups(points, groups, count, max_iterations)
         return Clustering(materialized(run.members()), run.centres())
 
 
@@ -119,26 +119,24 @@ def _cached(points: Points) -> Iterator[None]:
 
 
 def _iterate(
-    points: Points, seeds: DataFrame, counts: Sequence[int], max_iterations: int, tolerance: float
+    points: Points, seeds: DataFrame, counts: Sequence[int], max_iterations: int
 ) -> list[Run]:
     """Advance as many starts per pass as may be broadcast; if not even one may, use joins."""
     starts = range(len(counts))
     per_pass = by_broadcast.MAX_CENTRE_CELLS // (max(counts, default=1) * points.width)
-    if not per_pass:
-        return by_join.iterate(points, seeds, starts, max_iterations, tolerance)
+    if counts and not per_pass:
+        return by_join.iterate(points, seeds, starts, max_iterations)
     runs = []
-    for first in starts[::per_pass]:
+    for first in starts[:: per_pass or 1]:
         together = starts[first : first + per_pass]
-        runs += by_broadcast.iterate(points, seeds, together, max_iterations, tolerance)
+        runs += by_broadcast.iterate(points, seeds, together, max_iterations)
     return runs
 
 
-def _from_groups(
-    points: Points, groups: DataFrame, count: int, max_iterations: int, tolerance: float
-) -> Run:
+def _from_groups(points: Points, groups: DataFrame, count: int, max_iterations: int) -> Run:
     sums = materialized(sums_of(points.rows.join(groups, "user_id")))
     seeds = means_of(sums).withColumn("start", F.lit(0))
-    (run,) = _iterate(points, seeds, [count], max_iterations, tolerance)
+    (run,) = _iterate(points, seeds, [count], max_iterations)
     return run
 
 
@@ -153,7 +151,7 @@ def _filled(points: Points, run: Run, count: int, max_iterations: int) -> Run:
     for _ in range(max_iterations):
         if len(run.sizes) == count:
             break
-        run = _from_groups(points, _revived(run, count), count, max_iterations, SETTLED_SHARE)
+        run = _from_groups(points, _revived(run, count), count, max_iterations)
     return run
 
 

@@ -39,11 +39,6 @@ class Run:
     centres: Callable[[], DataFrame]
 
 
-def squared_norm() -> Column:
-    """A point's squared distance from the origin."""
-    return F.aggregate("coordinates", F.lit(0.0), lambda total, x: total + x * x)
-
-
 def cells_of(rows: DataFrame) -> DataFrame:
     """Points as one row per listed ``feature_index`` and ``coordinate``; other columns stay."""
     cell = F.inline(F.arrays_zip("positions", "coordinates")).alias("feature_index", "coordinate")

@@ -1,79 +1,119 @@
-"""First centres for many starts, from a single pass over the points.
+"""First centres for many starts, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
-The pass draws a fixed number of candidates, favouring those far from the origin (Bachem, Lucic
-and Krause, 2018). Each start then picks among them by greedy k-means++, with weights that undo the
-favouring. Only the first centres come from the candidates; the iterations use every point.
+Every point takes part in every draw. One pass over the points adds a centre to each start: it
+measures what each of a few proposed centres would gain, and for each of them already draws the
+proposals that would follow. A draw is a race between hashes of the user ids, weighted by squared
+distance, so the order and partitioning of rows do not matter.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from larder.functions.sparse import SparseRows
-from larder.operators.clustering.points import Points, squared_norm
+from larder.functions.sparse import TIE_TOLERANCE, SparsePoint, SparseRows
+from larder.operators.clustering.points import CENTRE_SCHEMA, Points
 
-CANDIDATES = 512
+_ENTRY_SCHEMA = (
+    "start long, option long, draw long, cost double, priority double, "
+    "positions array<long>, coordinates array<double>"
+)
+
+
+class _Start(NamedTuple):
+    """The centres that a start has, those proposed as its next, and how many to propose then."""
+
+    chosen: list[SparsePoint]
+    proposed: list[SparsePoint]
+    draws: int
 
 
 def seed_centres(points: Points, cluster_counts: Sequence[int], seed: int) -> tuple[DataFrame, int]:
     """Distinct points as (start, cluster, feature_index, value), one start per cluster count.
 
-    Also returns the number of candidates. If it is below a cluster count, there are no more
-    distinct points than that, and the start gets them all.
+    Also returns the most centres that a start got. If that is below a cluster count, there are
+    no more distinct points than that.
     """
-    candidates, weights = _draw(points, max(CANDIDATES, *cluster_counts), seed)
-    used, compact = np.unique(candidates.positions, return_inverse=True)
-    candidates = SparseRows(candidates.lengths, compact, candidates.coordinates)
-    tables = []
-    for start, count in enumerate(cluster_counts):
-        random = np.random.default_rng([seed, start])
-        chosen = _spread_out(candidates, weights, min(count, len(weights)), len(used), random)
-        centres = candidates.dense(chosen, len(used))
-        cluster, column = np.nonzero((centres != 0) | (used == 0))
-        cells = [np.full(len(cluster), start), cluster, used[column], centres[cluster, column]]
-        tables.append(pa.table(cells, ["start", "cluster", "feature_index", "value"]))
-    schema = "start int, cluster int, feature_index int, value double"
-    return points.rows.sparkSession.createDataFrame(pa.concat_tables(tables), schema), len(weights)
-
-
-def _draw(points: Points, size: int, seed: int) -> tuple[SparseRows, np.ndarray]:
-    """A priority sample of distinct points (Duffield, Lund and Thorup, 2007), with its weights.
-
-    Chance comes from a hash of the user id, so the order and partitioning of rows do not matter.
-    """
-    distinct = points.rows.groupBy("positions", "coordinates").agg(
-        F.count("*").alias("copies"), F.min("user_id").alias("user_id")
+    starts = {n: _Start([], [], 1) for n in range(len(cluster_counts))}
+    finished = {}
+    while starts:
+        for number, options in _races(points, starts, seed).items():
+            chosen, proposed, _ = starts.pop(number)
+            costs = np.array([options[option][0].cost for option in sorted(options)])
+            best = (costs <= costs.min() * (1 + 1e-9)).argmax()
+            chosen = chosen + proposed[best : best + 1]
+            winners = [entry for entry in options[best] if entry.priority > 0]
+            if winners and len(chosen) < cluster_counts[number]:
+                proposed = [(np.array(e.positions), np.array(e.coordinates)) for e in winners]
+                starts[number] = _Start(chosen, proposed, 2 + int(math.log(cluster_counts[number])))
+            else:
+                finished[number] = chosen
+
+    cells = [
+        pd.DataFrame({"start": start, "cluster": cluster, "feature_index": at, "value": values})
+        for start, chosen in finished.items()
+        for cluster, (at, values) in enumerate(chosen)
+    ]
+    table = pa.Table.from_pandas(pd.concat(cells), preserve_index=False)
+    seeds = points.rows.sparkSession.createDataFrame(table, f"start int, {CENTRE_SCHEMA}")
+    return seeds, max(map(len, finished.values()))
+
+
+def _races(points: Points, starts: dict[int, _Start], seed: int) -> dict[int, dict[int, list[Row]]]:
+    """By start and proposal: the winner of each draw, with the ``cost`` under that proposal."""
+
+    def race_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, tickets = SparseRows.from_arrow(batch), batch["ticket"].to_numpy()
+            for number, start in starts.items():
+                gaps = _gaps(rows, start)
+                random = np.random.default_rng([seed, number, len(start.chosen), start.draws])
+                mixed = tickets ^ random.integers(2**63, size=(start.draws, 1))
+                chances = (pd.util.hash_array(mixed.ravel()) >> np.uint64(12)) + 0.5
+                priorities = gaps[:, None] / -np.log(chances.reshape(mixed.shape) / 2**52)
+                option, draw = np.indices(priorities.shape[:2]).reshape(2, -1)
+                winners = priorities.argmax(axis=2).ravel()
+                yield pa.record_batch(
+                    {
+                        "start": np.full(len(draw), number),
+                        "option": option,
+                        "draw": draw,
+                        "cost": gaps.sum(axis=1)[option],
+                        "priority": priorities[option, draw, winners],
+                        "positions": batch["positions"].take(winners),
+                        "coordinates": batch["coordinates"].take(winners),
+                    }
+                )
+
+    entries = (
+        points.rows.withColumn("positions", F.col("positions").cast("array<long>"))
+        .select(F.xxhash64("user_id").alias("ticket"), "positions", "coordinates")
+        .mapInArrow(race_task, _ENTRY_SCHEMA)
+        .groupBy("start", "option", "draw")
+        .agg(
+            F.sum("cost").alias("cost"),
+            F.max(F.struct("priority", "positions", "coordinates")).alias("winner"),
+        )
+        .select("start", "option", "draw", "cost", "winner.*")
     )
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(2**52)) + 1) / 2**52
-    drawn = (
-        distinct.withColumn("favour", squared_norm() + points.width)
-        .withColumn("priority", F.col("copies") * F.col("favour") / chance)
-        .orderBy(F.desc("priority"), "user_id")
-        .limit(size + 1)
-        .toArrow()
+    races = defaultdict(lambda: defaultdict(list))
+    for entry in sorted(entries.collect()):
+        races[entry.start][entry.option].append(entry)
+    return races
+
+
+def _gaps(rows: SparseRows, start: _Start) -> np.ndarray:
+    """For each proposal, each row's squared distance from its nearest centre; 0 on a centre."""
+    if not start.proposed:
+        return np.ones((1, len(rows.lengths)))
+    to_chosen, to_proposed = np.split(
+        rows.distances_to(start.chosen + start.proposed), [len(start.chosen)]
     )
-    threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
-    (kept,) = drawn.slice(0, size).combine_chunks().to_batches()
-    weights = np.maximum(kept["copies"].to_numpy(), threshold / kept["favour"].to_numpy())
-    return SparseRows.from_arrow(kept), weights
-
-
-def _spread_out(
-    rows: SparseRows, weights: np.ndarray, count: int, width: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws, each time."""
-    chosen = random.choice(len(weights), 1, p=weights / weights.sum())
-    (gaps,) = rows.distances(rows.dense(chosen, width))
-    while len(chosen) < count:
-        odds = weights * gaps + np.finfo(float).tiny
-        odds[chosen] = 0.0
-        draws = random.choice(len(weights), 2 + int(math.log(count)), p=odds / odds.sum())
-        options = np.minimum(gaps, rows.distances(rows.dense(draws, width)))
-        costs = options @ weights
-        best = (costs <= costs.min() + 1e-9 * (gaps @ weights)).argmax()
-        chosen, gaps = np.append(chosen, draws[best]), options[best]
-    return chosen
+    gaps = np.minimum(to_proposed, to_chosen.min(axis=0, initial=np.inf))
+    return np.where(gaps > TIE_TOLERANCE * rows.norms, gaps, 0.0)

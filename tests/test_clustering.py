@@ -92,3 +92,18 @@ def test_a_cluster_that_dies_in_every_start_is_revived(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "seed_centres", lambda *_: (hopeless, 5))
     points = as_points(spark, [[0], [1], [10], [11], [20]])
     assert labels(kmeans.cluster(points, 3, starts=1)) == [0, 0, 1, 1, 2]
+
+
+def test_every_point_ends_at_its_nearest_centre(spark):
+    matrix = pd.DataFrame(sparse_noise(3_000, 3))
+    found = pd.Series(labels(kmeans.cluster(as_points(spark, matrix), 5, starts=2)))
+    distances = brute_force.squared_distances(matrix, matrix.groupby(found).mean())
+    assert list(distances.idxmin(axis=1)) == list(found)
+
+
+def test_first_centres_are_drawn_from_all_points(spark):
+    seeds, _ = kmeans.seed_centres(as_points(spark, np.arange(2_000)[:, None]), [2] * 400, seed=1)
+    drawn = seeds.toPandas().pivot(index="start", columns="cluster", values="value")
+    assert len(np.unique(drawn)) > 600
+    assert np.histogram(drawn[0], 4, (0, 2_000))[0].min() > 70
+    assert (drawn[0] - drawn[1]).abs().mean() > 900
