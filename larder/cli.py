@@ -26,7 +26,14 @@ from larder.session import build_session
 from larder.sources import exports
 from larder.sources.versions import publish
 from larder.streaming import demand as demand_streams
-from larder.streaming import forecast_refresh, order_lines, purchases, responses, segment_updates
+from larder.streaming import (
+    forecast_refresh,
+    live_answers,
+    order_lines,
+    purchases,
+    responses,
+    segment_updates,
+)
 from larder.streaming.feeds import Feed
 
 Job = Callable[..., DataFrame]
@@ -49,6 +56,7 @@ _JOB_MODULES = (
     purchases,
     segment_updates,
     responses,
+    live_answers,
 )
 
 _TEXT_OPTIONS = {
@@ -56,6 +64,7 @@ _TEXT_OPTIONS = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     DataFrame: {"type": str, "metavar": "PARQUET"},
     Feed: {"type": str, "metavar": "FOLDER"},
+    bool: {"action": "store_true"},
 }
 
 
@@ -91,6 +100,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         (kind,), option["nargs"] = get_args(kind), "+"
     if parameter.default is parameter.empty:
         option["required"] = True
+    elif parameter.name == "as_of" and isinstance(parameter.annotation, UnionType):
+        option["help"] = "default: the clock, unless the output has recorded a time"
     elif parameter.name == "as_of":
         option |= {"default": datetime.now(timezone.utc), "help": "default: now"}
     elif parameter.default is not None:

@@ -11,7 +11,6 @@ import numpy as np
 # Partial autocorrelations stay this far inside the unit interval, which keeps every model
 # stationary and invertible.
 _LIMIT = 0.999
-_MAX_STEPS = 50
 _SETTLED_GAIN = 1e-4
 _NUDGE = 1e-6
 
@@ -94,7 +93,7 @@ def run_filter(
 
 
 def maximize_likelihood(
-    values: np.ndarray, guesses: np.ndarray, coefficients: Coefficients
+    values: np.ndarray, guesses: np.ndarray, coefficients: Coefficients, max_iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most likely partial autocorrelations of each series, and whether its search settled.
 
@@ -116,7 +115,7 @@ def maximize_likelihood(
     loss, damping = np.full(count, np.inf), np.full(count, 0.01)
     slope, curvature = np.zeros((count, size)), np.zeros((count, size, size))
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_iterations):
         if not len(active):
             break
         nudges = _NUDGE * np.eye(size, size + 1, 1)[..., None]

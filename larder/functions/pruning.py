@@ -19,21 +19,26 @@ def within_range(rows: DataFrame, key: str) -> Column:
     return _between(rows.schema[key], rows.agg(*_bounds(key)).first())
 
 
-def narrowing_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def narrowing_to(
+    rows: DataFrame, keys: Sequence[str], exactly: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     """A function that drops rows which cannot match these from a table, without shuffling it.
 
     The first key must be :func:`within_range`. If the rows' keys measure small enough to
-    broadcast, only exact matches stay.
+    broadcast, only exact matches stay. With ``exactly`` that holds in any case, at the price of a
+    shuffle for many keys.
     """
     size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ROW)
     measured, *bounds = rows.agg(size, *_bounds(keys[0])).first()
 
     def narrowed(table: DataFrame) -> DataFrame:
         in_range = table.where(_between(rows.schema[keys[0]], bounds))
-        if (measured or 0) > MAX_BROADCAST_BYTES:
+        wanted = rows.select(*keys)
+        if (measured or 0) <= MAX_BROADCAST_BYTES:
+            wanted = F.broadcast(wanted)
+        elif not exactly:
             return in_range
-        matches = in_range.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-        return matches.select(*table.columns)
+        return in_range.join(wanted, list(keys), "left_semi").select(*table.columns)
 
     return narrowed
 

@@ -33,8 +33,13 @@ def midnight_epoch(day: date) -> int:
     return (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
 
 
+def is_representable(seconds: Column) -> Column:
+    """Whether the epoch second fits in a timestamp."""
+    return seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+
+
 def _representable(seconds: Column) -> Column:
-    return F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
+    return F.when(is_representable(seconds), seconds)
 
 
 def from_epoch(seconds: Column) -> Column:

@@ -12,6 +12,7 @@ from larder.operators.joins import lookup
 from larder.operators.ordering import totals_so_far
 from larder.operators.purchases import DEMOGRAPHICS, PROFILE_DEFAULTS, PROFILE_VALUES
 from larder.sources.folders import materialized
+from larder.sources.schemas import SCHEMAS, ddl
 
 MEASURE_COLUMNS = (
     "unique_items_purchased",
@@ -59,10 +60,14 @@ def additive_measures() -> list[Column]:
 
 
 def recent_activity(events: DataFrame, since: datetime) -> DataFrame:
-    """One summary per customer with events from ``since`` on, with their latest profile."""
+    """The :func:`summaries` of the events from ``since`` on."""
+    return summaries(recent_events(events, since))
+
+
+def summaries(timed: DataFrame) -> DataFrame:
+    """One summary per customer in the :func:`timed_events`, with their latest profile."""
     return (
-        recent_events(events, since)
-        .fillna(PROFILE_DEFAULTS)
+        timed.fillna(PROFILE_DEFAULTS)
         .groupBy("user_id")
         .agg(
             F.count_distinct("item_id").alias("unique_items_purchased"),
@@ -78,10 +83,13 @@ def recent_activity(events: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def with_activity(rows: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add each ``user_id``'s :func:`recent_activity`, or a message that there is none."""
+def with_activity(rows: DataFrame, activity: DataFrame | None) -> DataFrame:
+    """Add each ``user_id``'s :func:`recent_activity`, or a message that it is absent or lost."""
     idle = F.col("last_purchase_date").isNull()
     message = F.when(idle, "No recent activity found for this customer")
+    if activity is None:
+        no_events = rows.sparkSession.createDataFrame([], ddl(SCHEMAS["user_events"]))
+        activity, message = summaries(timed_events(no_events)), F.lit("Error fetching data")
     return lookup(rows, activity, ["user_id"]).withColumns(
         {"data_available": ~idle, "message": message}
     )
@@ -120,7 +128,7 @@ def activity_when_received(requests: DataFrame, events: DataFrame, days_back: in
         F.timestamp_micros(F.max("time")).alias("last_purchase_date"),
     )
     answered = lookup(asked, windows, ["user_id", "time"])
-    return answered.select("request_id", "customer_id", "data_available", *MEASURE_COLUMNS)
+    return answered.select(*requests.columns, "data_available", *MEASURE_COLUMNS)
 
 
 def _within_reach(events: DataFrame, asked: DataFrame, width: int) -> DataFrame:

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from larder.functions import arma
 from larder.operators.series import DemandSeries
-from larder.settings import FORECAST_STEPS
+from larder.settings import FIT_MAX_ITERATIONS, FORECAST_STEPS
+from larder.sources.folders import materialized
 from larder.sources.schemas import ddl
 
+log = logging.getLogger(__name__)
+
 # Series times weeks. Searching a block this large takes about 100 MB.
 VALUES_PER_BLOCK = 200_000
 
@@ -89,25 +92,50 @@ class Order:
         return guesses
 
 
-def fit_all(series: DemandSeries, order: Order = Order(), steps: int = FORECAST_STEPS) -> DataFrame:
-    """Fit every series by exact maximum likelihood. One that fails gets an ``error`` instead."""
-    compute = partial(_fit_block, order, steps)
+def fit_all(
+    series: DemandSeries,
+    order: Order = Order(),
+    steps: int = FORECAST_STEPS,
+    max_iterations: int = FIT_MAX_ITERATIONS,
+) -> DataFrame:
+    """Fit every series by exact maximum likelihood. One that fails gets an ``error`` instead.
+
+    A search that has not settled after ``max_iterations`` steps is not ``converged``.
+    """
+    compute = partial(_fit_block, order, steps, max_iterations)
     fitted = _by_block(_arrays(series), ["total_orders"], compute, _FIT_COLUMNS | _STATE_COLUMNS)
     return fitted.withColumn("last_week", series.last_week())
 
 
 def fit(series: DemandSeries, order: Order = Order(), steps: int = FORECAST_STEPS) -> DataFrame:
     """The models of the series that could be fitted, each with at least ``steps`` forecasts."""
-    return fit_all(series, order, steps).where("error IS NULL").drop("error")
+    return _without_failures(fit_all(series, order, steps))
 
 
-def apply_coefficients(
+def apply_to_all(
     series: DemandSeries, order: Order = Order(), steps: int = FORECAST_STEPS
 ) -> DataFrame:
-    """Like :func:`fit`, for series that already carry ``ar`` and ``ma``, which stay as they are."""
+    """Like :func:`fit_all`, for series that carry ``ar`` and ``ma``, which stay as they are."""
     compute = partial(_forecast_block, order, steps)
     models = _by_block(_arrays(series), ["total_orders", "ar", "ma"], compute, _STATE_COLUMNS)
-    return models.where("error IS NULL").drop("error").withColumn("last_week", series.last_week())
+    return models.withColumn("last_week", series.last_week())
+
+
+def apply_coefficients(
+    series: DemandSeries, order: Order = Order(), steps: int = FORECAST_STEPS
+) -> DataFrame:
+    """The models of :func:`apply_to_all` that give a forecast."""
+    return _without_failures(apply_to_all(series, order, steps))
+
+
+def _without_failures(models: DataFrame) -> DataFrame:
+    """The rows without an error. The others are counted and reported."""
+    models, failed = materialized(models), F.col("error").isNotNull()
+    example = F.when(failed, F.struct("place_id", "item_id", "error"))
+    count, example = models.agg(F.count("error"), F.min(example)).first()
+    if count:
+        log.warning("%d series got no model, such as %s", count, example.asDict())
+    return models.where(~failed).drop("error")
 
 
 def with_std_errors(models: DataFrame, steps: int, order: Order = Order()) -> DataFrame:
@@ -141,8 +169,6 @@ def _by_block(
                 yield from solve(block.iloc[: len(block) // 2])
                 yield from solve(block.iloc[len(block) // 2 :])
             else:
-                series = block[["place_id", "item_id"]].iloc[0].tolist()
-                logging.getLogger(__name__).warning("skipped series %s: %s", series, trouble)
                 yield block.assign(**dict.fromkeys(outputs), error=str(trouble))
         else:
             yield block.assign(**{name: list(results[name].T) for name in outputs}, error=None)
@@ -178,9 +204,11 @@ def _levels(order: Order, demand: np.ndarray, differences: np.ndarray) -> np.nda
     return np.array(path[-len(differences) :])
 
 
-def _fit_block(order: Order, steps: int, demand: np.ndarray) -> dict[str, np.ndarray]:
+def _fit_block(
+    order: Order, steps: int, max_iterations: int, demand: np.ndarray
+) -> dict[str, np.ndarray]:
     partials, converged = arma.maximize_likelihood(
-        _differences(order, demand), order.guesses(), order.coefficients
+        _differences(order, demand), order.guesses(), order.coefficients, max_iterations
     )
     ar, ma = order.coefficients(partials)
     state = _forecast_block(order, steps, demand, ar, ma)

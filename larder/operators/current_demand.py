@@ -13,9 +13,12 @@ from larder.functions import times
 from larder.functions.pruning import within_range
 from larder.operators.demand import SERIES_KEYS, count_lines, is_fulfilled
 from larder.operators.joins import lookup
+from larder.operators.ordering import totals_so_far
 
 CURRENT_COLUMNS = ("current_weekly_orders", "latest_week", "data_available")
 
+_SLICE_SECONDS = times.SECONDS_PER_DAY
+
 
 def look_back_start(as_of: datetime, weeks_back: int) -> int:
     """Epoch seconds of the midnight that lies ``weeks_back`` weeks before the as-of date."""
@@ -92,8 +95,11 @@ def described(latest: DataFrame) -> DataFrame:
     ).drop("week", "line_count")
 
 
-def with_current_demand(rows: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add each row's current demand from :func:`latest_weeks`."""
+def with_current_demand(rows: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """Add each row's current demand from :func:`latest_weeks`, which is None if it was lost."""
+    if latest is None:
+        unknown = F.lit(0).cast("bigint"), F.lit("Error fetching data"), F.lit(False)
+        return rows.withColumns(dict(zip(CURRENT_COLUMNS, unknown)))
     return described(lookup(rows, latest, SERIES_KEYS))
 
 
@@ -155,3 +161,31 @@ def current_demand_when_received(
         .select(*instant, *_latest_of(F.col("days")))
     )
     return described(lookup(asked, answers, instant)).drop("created")
+
+
+def current_demand_as_seen(
+    requests: DataFrame, orders: DataFrame, fulfilled: DataFrame, weeks_back: int
+) -> DataFrame:
+    """Like :func:`current_demand_when_received`, without the lines created after the request.
+
+    A line counts on its order's day, but only from when both exist. So each day of a series has
+    a running total of its own, and a request reads one for every day of its look-back.
+    """
+    placed = orders.selectExpr("id AS order_id", "place_id", "created").dropna()
+    sold = fulfilled.where(within_range(placed, "order_id") & F.col("item_id").isNotNull())
+    sales = count_lines(placed, sold.selectExpr("order_id", "item_id", "created AS written"))
+    marks = sales.select(
+        *SERIES_KEYS,
+        times.day_of(F.col("created")).alias("day"),
+        F.greatest("created", "written").alias("at"),
+        "line_count",
+    )
+    asked, moment = requests.withColumn("at", F.unix_seconds("received")), [*SERIES_KEYS, "at"]
+    days_ago = F.explode(F.sequence(F.lit(0), F.lit(7 * weeks_back))).alias("days_ago")
+    probes = asked.select(*moment).dropna().distinct().select(*moment, days_ago)
+    probes = probes.select(*moment, F.date_sub(times.day_of(F.col("at")), "days_ago").alias("day"))
+    days = totals_so_far(marks, probes, [*SERIES_KEYS, "day"], ["line_count"], [], _SLICE_SECONDS)
+    sold_on = F.collect_list(F.struct(times.sunday_week(F.col("day")).alias("week"), "line_count"))
+    answers = days.dropna().groupBy(*moment).agg(sold_on.alias("days"))
+    latest = answers.select(*moment, *_latest_of(F.col("days")))
+    return described(lookup(asked, latest, moment)).drop("at")

@@ -9,11 +9,12 @@ from larder.operators.joins import lookup
 
 SERIES_KEYS = ("place_id", "item_id")
 WEEK_KEYS = (*SERIES_KEYS, "week_starting")
+FULFILLED = "Fulfilled"
 
 
 def is_fulfilled() -> Column:
     """Whether an order line was delivered. Other spellings of the status do not count."""
-    return F.col("status") == "Fulfilled"
+    return F.col("status") == FULFILLED
 
 
 def count_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Answers to forecast requests. The requests may be a table or a stream."""
+"""Answers to forecast requests."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from larder.functions import times
 from larder.functions.documents import json_object
 from larder.functions.measures import array_total, percentage_change
-from larder.operators.current_demand import CURRENT_COLUMNS, with_current_demand
+from larder.operators.current_demand import CURRENT_COLUMNS
 from larder.operators.demand import SERIES_KEYS
 from larder.operators.forecasts import predictions
 from larder.operators.joins import lookup
-from larder.settings import FORECAST_STEPS, MAX_FORECAST_STEPS
+from larder.settings import FORECAST_STEPS
 
 REPORT_COLUMNS = (
     "request_id",
@@ -39,11 +39,8 @@ def names_a_series() -> Column:
 def validated(requests: DataFrame) -> DataFrame:
     """Requests with the default horizon filled in and their ``problem``, null if there is none."""
     steps = F.coalesce("steps", F.lit(FORECAST_STEPS))
-    bad_steps = ~steps.between(1, MAX_FORECAST_STEPS)
-    problem = F.when(~names_a_series(), "missing_id").when(bad_steps, "bad_steps")
-    return requests.select(
-        "request_id", *SERIES_KEYS, steps.alias("steps"), problem.alias("problem")
-    )
+    problem = F.when(~names_a_series(), "missing_id").when(steps < 1, "bad_steps")
+    return requests.withColumns({"steps": steps, "problem": problem})
 
 
 def triage(requests: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -62,21 +59,24 @@ def triage(requests: DataFrame, eligibility: DataFrame) -> DataFrame:
     )
 
 
-def answer(
-    requests: DataFrame, models: DataFrame, latest_weeks: DataFrame, as_of: datetime
-) -> DataFrame:
-    """One row per request: its forecast, and how that compares with current demand.
+def answer(requests: DataFrame, models: DataFrame, today: Column | date) -> DataFrame:
+    """One row per request: its forecast, and how that compares with the current demand it carries.
 
-    Forecasts are unrolled after the joins, so only the narrow model rows are shuffled.
+    A request whose dates would run past the last date of SQL has ``failed``. Forecasts are
+    unrolled after the join, so only the narrow model rows are shuffled.
     """
     valid, ok = F.col("problem").isNull(), F.col("status") == "ok"
-    steps, current = F.col("steps"), F.col("current_weekly_orders")
-    status = F.when(~valid, "invalid_request").when(F.col("forecast").isNull(), "no_model")
+    steps, current, today = F.col("steps"), F.col("current_weekly_orders"), F.lit(today)
+    status = (
+        F.when(~valid, "invalid_request")
+        .when(F.col("forecast").isNull(), "no_model")
+        .when(steps > F.date_diff(F.lit(date.max), today) / 7, "failed")
+        .otherwise("ok")
+    )
     change = percentage_change(F.col("difference"), current)
-    today = F.lit(times.in_utc(as_of).date())
-    matched = with_current_demand(lookup(validated(requests), models, SERIES_KEYS), latest_weeks)
     return (
-        matched.withColumn("status", status.otherwise("ok"))
+        lookup(validated(requests), models, SERIES_KEYS)
+        .withColumn("status", status)
         .withColumns(
             {
                 **{name: F.when(valid, F.col(name)) for name in CURRENT_COLUMNS},
@@ -117,18 +117,20 @@ def documents(answers: DataFrame) -> DataFrame:
             *SERIES_KEYS, "aic", "training_data_points", last_updated.alias("last_updated")
         ),
     )
-    no_model = json_object(
-        error=F.format_string("No model found for place %d, item %d", *SERIES_KEYS),
+    status = F.col("status")
+    unserved = json_object(
+        error=F.when(status == "failed", f"Forecasting failed: dates end at {date.max}").otherwise(
+            F.format_string("No model found for place %d, item %d", *SERIES_KEYS)
+        ),
         current_data=current_data,
     )
     refused = json_object(
-        error=F.when(names_a_series(), f"steps must be from 1 to {MAX_FORECAST_STEPS}").otherwise(
+        error=F.when(names_a_series(), "steps must be at least 1").otherwise(
             "You must provide both place_id and item_id"
         )
     )
-    status = F.col("status")
-    document = F.when(status == "ok", served).when(status == "no_model", no_model)
-    return answers.select("request_id", "status", document.otherwise(refused).alias("document"))
+    document = F.when(status == "ok", served).when(status == "invalid_request", refused)
+    return answers.select("request_id", "status", document.otherwise(unserved).alias("document"))
 
 
 def raw_documents(requests: DataFrame, forecasts: DataFrame) -> DataFrame:

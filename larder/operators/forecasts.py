@@ -15,17 +15,30 @@ from larder.operators.ordering import top_rows
 
 NORMAL_95 = 1.96
 
+_WEEKS_PER_BLOCK = 128
+
 
 def expected_demand(steps: Column | int) -> Column:
-    """A model's next ``steps`` weeks: its stored forecasts, and then those of its recursion."""
+    """A model's next ``steps`` weeks: its stored forecasts, and then those of its recursion.
+
+    Appending copies an array, so the path grows in short blocks, each from the last one's end.
+    """
+    steps, lags = F.lit(steps), F.size("recursion")
+    missing = F.greatest(steps - F.size("forecast"), F.lit(0))
+    length = F.least(missing, lags + _WEEKS_PER_BLOCK)
 
-    def extend(path: Column, _: Column) -> Column:
+    def add_week(path: Column, _: Column) -> Column:
         terms = F.transform("recursion", lambda weight, lag: weight * F.element_at(path, -1 - lag))
         return F.array_append(path, array_total(terms))
 
-    steps = F.lit(steps)
-    missing = F.array_repeat(F.lit(0), steps - F.size("forecast"))
-    return F.slice(F.aggregate(missing, F.col("forecast"), extend), 1, steps)
+    def add_block(blocks: Column, _: Column) -> Column:
+        last = F.element_at(blocks, -1)
+        start = F.slice(last, F.size(last) - lags + 1, lags)
+        path = F.aggregate(F.array_repeat(F.lit(0), length), start, add_week)
+        return F.array_append(blocks, F.slice(path, lags + 1, length))
+
+    blocks = F.array_repeat(F.lit(0), F.ceil(missing / (lags + _WEEKS_PER_BLOCK)).cast("int"))
+    return F.slice(F.flatten(F.aggregate(blocks, F.array("forecast"), add_block)), 1, steps)
 
 
 def predictions(steps: Column | int) -> Column:

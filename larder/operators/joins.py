@@ -1,11 +1,13 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.sources.folders import materialized
+
 _HASH = "_key_hash"
 
 
@@ -20,13 +22,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 @contextmanager
-def resident(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """The table cached as :func:`lookup` needs it, so that no micro-batch shuffles it again."""
+def resident(table: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Cache the table for a stream, and give a function from a batch to the rows that it needs.
+
+    The table stays partitioned by its keys, so no batch shuffles it again. That would pin all rows
+    of a hot key to one task, so only the batch's distinct keys visit it.
+    """
     layout = [*keys, _HASH]
     cached = _hashed(table, keys).repartition(*layout).sortWithinPartitions(*layout).persist()
+
+    def rows_for(batch: DataFrame) -> DataFrame:
+        return materialized(lookup(batch.select(*keys).distinct(), cached, keys, "inner"))
+
     try:
         cached.count()
-        yield cached
+        yield rows_for
     finally:
         cached.unpersist()
 

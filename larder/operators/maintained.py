@@ -13,15 +13,14 @@ from larder.sources.keyed_table import KeyedTable
 
 BATCH_COLUMNS = ("first_batch", "last_batch")
 
-
-def weekly_table(spark: SparkSession, root: str | None) -> KeyedTable:
-    """Stored weekly demand. New lines fall in the last few weeks, so it is sorted by week."""
-    return KeyedTable(spark, root, demand.WEEK_KEYS, sorted_by="week_starting")
+# Partition numbers start again after so many, so that absurd times cannot make countless ones.
+_DAYS_PER_PARTITION, _PARTITIONS = 56, 512
 
 
-def changed_in(table: KeyedTable, batch: int) -> DataFrame:
-    """The rows that the batch added or changed, as it left them."""
-    return table.entries(batch).where(F.col("last_batch") == batch)
+def weekly_table(spark: SparkSession, root: str | None) -> KeyedTable:
+    """Stored weekly demand. New lines fall in the last few weeks, so it is partitioned by week."""
+    period = F.floor(F.unix_date("week_starting") / _DAYS_PER_PARTITION)
+    return KeyedTable(spark, root, demand.WEEK_KEYS, F.pmod(period, F.lit(_PARTITIONS)))
 
 
 def _merge_stamped(table: KeyedTable, rows: DataFrame, batch: int, combine: list[Column]) -> None:
@@ -36,7 +35,12 @@ def merge_lines(
     """Add a batch of order lines to stored weekly demand, each in the week of its order."""
     if table.needs(batch):
         added = demand.weekly_demand(places, demand.orders_named_by(orders, lines), lines)
-        _merge_stamped(table, added, batch, [F.sum("total_orders").alias("total_orders")])
+        merge_counts(table, added, batch)
+
+
+def merge_counts(table: KeyedTable, added: DataFrame, batch: int) -> None:
+    """Add a batch's own weekly demand to the stored one."""
+    _merge_stamped(table, added, batch, [F.sum("total_orders").alias("total_orders")])
 
 
 def merge_purchases(table: KeyedTable, clean: DataFrame, batch: int) -> None:

@@ -1,11 +1,11 @@
-"""Answers to recommendation requests. The requests may be a table or a stream."""
+"""Answers to recommendation requests."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.documents import json_object
 from larder.functions.measures import array_total
-from larder.operators.activity import ACTIVITY_COLUMNS, with_activity
+from larder.operators.activity import ACTIVITY_COLUMNS
 from larder.operators.dishes import DESCRIPTION_COLUMNS
 from larder.operators.joins import lookup
 from larder.operators.purchases import is_valid_event
@@ -32,6 +32,10 @@ REPORT_COLUMNS = (
     *_SUMMARY_COLUMNS,
     "confidence",
 )
+_MENU_TYPE = (
+    "array<struct<item_id: string, title: string, price: double, time_of_day: string, "
+    "popularity_score: double, total_purchases: bigint, unique_users: bigint, cluster_rank: int>>"
+)
 
 
 def validated(requests: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def validated(requests: DataFrame) -> DataFrame:
     text = F.trim("top_n")
     written = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.cast("double")).otherwise(TOP_N)
     top_n = F.when(written >= 1, F.least(written, F.lit(MAX_TOP_N)).cast("int"))
-    return requests.select("request_id", "customer_id", top_n.alias("top_n"))
+    return requests.withColumn("top_n", top_n)
 
 
 def triage(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -73,27 +77,37 @@ def menus(ranking: DataFrame) -> DataFrame:
 
 def answer(
     requests: DataFrame,
-    members: DataFrame,
-    cluster_menus: DataFrame,
-    activity: DataFrame,
+    members: DataFrame | None,
+    cluster_menus: DataFrame | None,
     member_count: int,
 ) -> DataFrame:
-    """One row per request: the top dishes of the customer's cluster, and their recent activity.
+    """One row per request: the top dishes of the customer's cluster, beside its activity.
 
-    The :func:`menus` are broadcast, so requests are never shuffled by their few clusters.
+    The :func:`menus` are broadcast, so requests are never shuffled by their few clusters. If the
+    members or the menus were lost and are None, the requests that need them have ``failed``.
     """
     valid, status = F.col("top_n").isNotNull(), F.col("status")
     ok, unknown = status == "ok", status == "unknown_customer"
     menu, shown = F.coalesce("menu", F.array()), F.col("total_recommendations")
-    asked = validated(requests).withColumn("user_id", F.col("customer_id"))
-    matched = with_activity(lookup(asked, members, ["user_id"]), activity)
-    outcome = F.when(~valid, "invalid_request").when(F.col("cluster").isNull(), "unknown_customer")
+    matched = validated(requests).withColumn("user_id", F.col("customer_id"))
+    outcome = F.when(~valid, "invalid_request")
+    if members is None:
+        lost, matched = "User clusters", matched.withColumn("cluster", F.lit(None).cast("int"))
+    else:
+        lost = "Cluster recommendations" if cluster_menus is None else None
+        matched = lookup(matched, members, ["user_id"])
+        outcome = outcome.when(F.col("cluster").isNull(), "unknown_customer")
+    if lost:
+        matched = matched.withColumn("menu", F.lit(None).cast(_MENU_TYPE))
+    else:
+        matched = matched.join(F.broadcast(cluster_menus), "cluster", "left")
+    carried = [name for name in ACTIVITY_COLUMNS if name in requests.columns]
     return (
-        matched.join(F.broadcast(cluster_menus), "cluster", "left")
-        .withColumn("status", outcome.otherwise("ok"))
+        matched.withColumn("status", outcome.otherwise("failed" if lost else "ok"))
         .withColumns(
             {
-                **{name: F.when(valid, F.col(name)) for name in ACTIVITY_COLUMNS},
+                **{name: F.when(valid, F.col(name)) for name in carried},
+                "error": F.when(status == "failed", f"Prediction failed: {lost} not loaded"),
                 "available_customers": F.when(unknown, member_count).cast("long"),
                 "cluster_id": F.when(ok, F.col("cluster")),
                 "predictions": F.when(ok, F.slice(menu, 1, F.col("top_n"))),
@@ -142,7 +156,11 @@ def documents(answers: DataFrame, metadata: Row) -> DataFrame:
         current_data=current_data,
         available_customers=F.col("available_customers"),
     )
-    refused = json_object(error=F.lit("top_n must be at least 1"))
     status = F.col("status")
-    document = F.when(status == "ok", served).when(status == "unknown_customer", unknown)
-    return answers.select("request_id", "status", document.otherwise(refused).alias("document"))
+    document = (
+        F.when(status == "ok", served)
+        .when(status == "unknown_customer", unknown)
+        .when(status == "failed", json_object(error=F.col("error"), current_data=current_data))
+        .otherwise(json_object(error=F.lit("top_n must be at least 1")))
+    )
+    return answers.select("request_id", "status", document.alias("document"))

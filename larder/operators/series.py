@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ class DemandSeries:
     @classmethod
     def gather(cls, weekly: DataFrame) -> DemandSeries:
         """Series over the weeks in which anything sold anywhere."""
-        entries = F.collect_list(F.struct(F.unix_date("week_starting"), "total_orders"))
+        entry = F.struct(F.unix_date("week_starting"), "total_orders")
+        entries = F.sort_array(F.collect_list(entry))
         by_series = spread(weekly, SERIES_KEYS).groupBy(*SERIES_KEYS)
         sales = materialized(by_series.agg(F.map_from_entries(entries).alias("sales")))
         census = (
@@ -99,19 +101,23 @@ class DemandSeries:
     def panel(self) -> DataFrame:
         """One row per series and axis week, partitioned by series before it is unrolled."""
         cells = spread(self.sales, SERIES_KEYS).select(
-            *SERIES_KEYS, "sales", F.posexplode(_axis(self.weeks)).alias("t", "week")
+            *SERIES_KEYS, F.posexplode(_cells(self.weeks)).alias("t", "cell")
         )
         return cells.select(
             *SERIES_KEYS,
-            F.date_from_unix_date("week").alias("week_starting"),
+            F.date_from_unix_date("cell.key").alias("week_starting"),
             "t",
-            _demand_in(F.col("week")).alias("total_orders"),
+            F.col("cell.value").alias("total_orders"),
         )
 
 
 def _checked_axis(weeks: Sequence[int]) -> tuple[int, ...]:
     if len(weeks) > MAX_WEEKS:
-        raise ValueError(f"orders span over {MAX_WEEKS} weeks; is created really in seconds?")
+        first, last = (np.datetime64(weeks[end], "D") for end in (0, -1))
+        raise ValueError(
+            f"orders span over {MAX_WEEKS} weeks, from that of {first} to that of {last}; "
+            "is created really in seconds?"
+        )
     return tuple(weeks)
 
 
@@ -119,9 +125,16 @@ def _axis(weeks: tuple[int, ...]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(str, weeks))}) AS array<int>)")
 
 
-def _demand_in(week: Column) -> Column:
-    return F.coalesce(F.try_element_at("sales", week), F.lit(0))
+def _cells(weeks: tuple[int, ...]) -> Column:
+    """(key, value) for each of the weeks: a merge of those with sales and those without."""
+    first, last = (F.lit(weeks[end] if weeks else None) for end in (0, -1))
+    sold = F.map_entries(F.map_filter("sales", lambda week, _: week.between(first, last)))
+    idle = F.transform(
+        F.array_except(_axis(weeks), F.map_keys("sales")),
+        lambda week: F.struct(week.alias("key"), F.lit(0).cast("bigint").alias("value")),
+    )
+    return F.sort_array(F.concat(sold, idle))
 
 
 def _zero_filled(weeks: tuple[int, ...]) -> Column:
-    return F.transform(_axis(weeks), _demand_in)
+    return _cells(weeks)["value"]

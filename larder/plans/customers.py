@@ -87,7 +87,8 @@ def activity_at_request_time(
 ) -> DataFrame:
     """The recent activity that each recommendation request would have seen when it came in."""
     tables = Tables(spark, source)
-    return activity.activity_when_received(tables.recommendation_requests, tables.events, days_back)
+    requests = tables.recommendation_requests.drop("top_n")
+    return activity.activity_when_received(requests, tables.events, days_back).drop("received")
 
 
 def merge_user_profiles(

@@ -14,7 +14,7 @@ from larder.operators.forecast_answers import names_a_series
 from larder.operators.series import DemandSeries
 from larder.settings import AS_OF, DEMAND_WEEKS_BACK, MIN_NONZERO_WEEKS
 from larder.sources.tables import Tables, conform
-from larder.sources.versions import pin_settings
+from larder.sources.versions import WHOLE, pin_settings, read_published
 
 
 def enriched_order_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -26,7 +26,9 @@ def weekly_demand(spark: SparkSession, source: str) -> DataFrame:
     """Order lines per place, item and Monday week: what every forecast is learned from."""
     tables = Tables(spark, source)
     if tables.weekly_folder:
-        stored = maintained.weekly_table(spark, tables.weekly_folder).read()
+        table = maintained.weekly_table(spark, tables.weekly_folder)
+        is_published = table.folder.latest().kind == WHOLE
+        stored = read_published(spark, tables.weekly_folder) if is_published else table.read()
         return stored.drop(*maintained.BATCH_COLUMNS)
     return demand.weekly_demand(*tables.order_tables())
 

@@ -1,35 +1,52 @@
 """Jobs that forecast from the stored models. None of them fits a model that the store holds."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.pruning import narrowing_to
+from larder.functions.times import in_utc
 from larder.operators import current_demand, forecast_answers, forecasts
 from larder.operators.demand import SERIES_KEYS
 from larder.plans.demand import series_eligibility
-from larder.plans.forecast_training import stored_models
+from larder.plans.forecast_training import filled_store, stored_models
+from larder.session import concurrently
 from larder.settings import AS_OF, DEMAND_WEEKS_BACK, FORECAST_STEPS
+from larder.sources.outages import unless_lost
 from larder.sources.tables import Tables
 from larder.sources.versions import publish, publish_documents
 
 
+def latest_demand(tables: Tables, as_of: datetime) -> DataFrame:
+    """Each series' latest week of recent demand."""
+    since = current_demand.look_back_start(as_of, DEMAND_WEEKS_BACK)
+    return current_demand.latest_weeks(tables.orders, tables.lines, since)
+
+
 def models_and_demand(
     tables: Tables, store: str | None, as_of: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """The stored models, and the latest week of recent demand to compare their forecasts with."""
-    since = current_demand.look_back_start(as_of, DEMAND_WEEKS_BACK)
-    latest = current_demand.latest_weeks(tables.orders, tables.lines, since)
-    return stored_models(tables, store, as_of).models, latest
+    return stored_models(tables, store, as_of).models, latest_demand(tables, as_of)
 
 
 def _answers(
-    tables: Tables, requests: DataFrame | None, store: str | None, as_of: datetime
+    tables: Tables, requests: DataFrame | None, store: str | None, as_of: datetime, carry_on: bool
 ) -> DataFrame:
     requests = tables.unless_given(requests, "forecast_requests")
-    models, latest = models_and_demand(tables, store, as_of)
-    requested = narrowing_to(requests, SERIES_KEYS)
-    return forecast_answers.answer(requests, requested(models), requested(latest), as_of)
+    stored, requested = filled_store(tables, store, as_of), narrowing_to(requests, SERIES_KEYS)
+    inputs = {
+        "the stored models": lambda: stored.load(requested).models,
+        "current demand": lambda: requested(latest_demand(tables, as_of)),
+    }
+    reading = (partial(unless_lost, name, read, carry_on) for name, read in inputs.items())
+    models, latest = concurrently(tables.spark, *reading)
+    return forecast_answers.answer(
+        current_demand.with_current_demand(requests, latest),
+        stored.no_models() if models is None else models,
+        in_utc(as_of).date(),
+    )
 
 
 def forecast_request_triage(spark: SparkSession, source: str) -> DataFrame:
@@ -44,13 +61,15 @@ def forecast_report(
     requests: DataFrame | None = None,
     store: str | None = None,
     as_of: datetime = AS_OF,
+    carry_on: bool = False,
 ) -> DataFrame:
     """Answer each forecast request, with a comparison against the series' current demand.
 
     ``requests`` default to those in the source. One that is invalid or has no model gets a row
-    that says so.
+    that says so. With ``carry_on``, unreadable orders or an unreadable store are logged instead
+    of stopping the job, and requests are answered without current demand or without a model.
     """
-    answers = _answers(Tables(spark, source), requests, store, as_of)
+    answers = _answers(Tables(spark, source), requests, store, as_of, carry_on)
     return answers.select(*forecast_answers.REPORT_COLUMNS)
 
 
@@ -61,9 +80,10 @@ def forecast_documents(
     store: str | None = None,
     output: str | None = None,
     as_of: datetime = AS_OF,
+    carry_on: bool = False,
 ) -> DataFrame:
-    """Publish the answers to forecast requests as JSON lines."""
-    answers = _answers(Tables(spark, source), requests, store, as_of)
+    """Publish the answers of ``forecast_report`` as JSON lines."""
+    answers = _answers(Tables(spark, source), requests, store, as_of, carry_on)
     return publish_documents(forecast_answers.documents(answers), output)
 
 

@@ -2,11 +2,12 @@
 
 import logging
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import in_utc
+from larder.functions.times import in_utc, is_representable
 from larder.operators import arima, demand
 from larder.operators.demand import SERIES_KEYS
 from larder.operators.forecasts import expected_demand
@@ -33,6 +34,17 @@ def _demand_and_its_inputs(
     return demand.weekly_demand(places, orders, lines), inputs
 
 
+def _count_rows(name: str, rows: DataFrame) -> int:
+    """The number of rows. Orders that no week can hold are reported on the way."""
+    if name != "orders":
+        return rows.count()
+    is_undatable = ~is_representable(F.col("created"))
+    count, undatable = rows.agg(F.count("*"), F.count_if(is_undatable)).first()
+    if undatable:
+        log.warning("left out %d order(s) whose created is beyond any timestamp", undatable)
+    return count
+
+
 def train(
     tables: Tables,
     store: ForecastStore,
@@ -42,9 +54,8 @@ def train(
 ) -> dict[str, int]:
     """Fit and store a model for each series with enough history; log and return the row counts."""
     weekly, inputs = _demand_and_its_inputs(tables, orders_before)
-    series, *input_rows = concurrently(
-        tables.spark, lambda: DemandSeries.gather(weekly), *(rows.count for rows in inputs.values())
-    )
+    counting = (partial(_count_rows, name, rows) for name, rows in inputs.items())
+    series, *input_rows = concurrently(tables.spark, lambda: DemandSeries.gather(weekly), *counting)
     model_count = store.save(arima.fit_all(series.with_history(min_nonzero_weeks)), as_of)
     counts = dict(zip(inputs, input_rows))
     counts |= {"weekly_records": series.weekly_records, "forecast_models": model_count}
@@ -52,12 +63,19 @@ def train(
     return counts
 
 
-def stored_models(tables: Tables, store: str | None, as_of: datetime) -> LoadedModels:
-    """The models in the store, trained first only if it is empty."""
+def filled_store(tables: Tables, store: str | None, as_of: datetime) -> ForecastStore:
+    """The named store, which must hold models; or, if none is named, one that is trained now."""
     models = ForecastStore(tables.spark, store)
-    if models.folder.is_empty():
+    if store is None:
         train(tables, models, as_of)
-    return models.load()
+    elif models.folder.is_empty():
+        raise FileNotFoundError(f"{store} holds no models; run train_forecast_models first")
+    return models
+
+
+def stored_models(tables: Tables, store: str | None, as_of: datetime) -> LoadedModels:
+    """All models of the :func:`filled_store`."""
+    return filled_store(tables, store, as_of).load()
 
 
 def train_forecast_models(
@@ -118,7 +136,8 @@ def roll_forecasts_forward(
     """Show the stored models the weeks since their training, without fitting them again.
 
     The store then forecasts from the latest week. The result sets these forecasts beside the stale
-    ones for the same weeks. An empty store is first trained on all but the last ``new_weeks``.
+    ones for the same weeks. A series that loses its model stays on record as failed. An empty
+    store is first trained on all but the last ``new_weeks``.
     """
     series, models = demand_series(spark, source), ForecastStore(spark, store)
     if models.folder.is_empty():
@@ -126,7 +145,8 @@ def roll_forecasts_forward(
         models.save(arima.fit_all(earlier), as_of)
 
     weeks_since = F.size(F.filter(series.mondays(), lambda monday: monday > F.col("last_week")))
-    stale = models.load().models.withColumn("weeks_since", weeks_since)
+    loaded = models.load()
+    stale = loaded.models.withColumn("weeks_since", weeks_since)
     since = F.col("weeks_since")
     known = series.matching(
         stale.select(
@@ -138,9 +158,12 @@ def roll_forecasts_forward(
             F.slice(expected_demand(since + steps), since + 1, steps).alias("stale_forecast"),
         )
     )
-    rolled = materialized(arima.apply_coefficients(known, steps=steps))
-    models.save(rolled.withColumn("error", F.lit(None).cast("string")), as_of)
-    return rolled.select(
+    rolled = materialized(arima.apply_to_all(known, steps=steps))
+    lost = loaded.index.join(rolled, list(SERIES_KEYS), "left_anti").select(
+        *SERIES_KEYS, F.lit("its model was unreadable, or its demand is gone").alias("error")
+    )
+    models.save(rolled.unionByName(lost.union(models.failures()), allowMissingColumns=True), as_of)
+    return rolled.where("error IS NULL").select(
         *SERIES_KEYS,
         "ar",
         "ma",
@@ -153,13 +176,15 @@ def roll_forecasts_forward(
 def forecast_store_health(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """One row on the state of the store: its models, how many load, and how old they are."""
-    loaded = stored_models(Tables(spark, source), store, as_of)
+    """One row on the state of the store: its models, how many load or failed, and their age."""
+    models = filled_store(Tables(spark, source), store, as_of)
+    loaded = models.load()
     readable = loaded.models.select(*SERIES_KEYS, "converged", "last_week")
     return loaded.index.join(readable, list(SERIES_KEYS), "left").agg(
         F.count("*").alias("models_listed"),
         F.count("last_week").alias("models_loaded"),
         F.count_if(~F.col("converged")).alias("models_unconverged"),
+        F.lit(models.failures().count()).cast("bigint").alias("models_failed"),
         F.max("last_week").alias("last_week"),
         F.max("last_updated").alias("last_updated"),
     )

@@ -4,19 +4,29 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.pruning import narrowing_to
 from larder.functions.times import days_before
-from larder.operators import activity, dishes, purchases, recommendation_answers, recommendations
+from larder.operators import (
+    activity,
+    dishes,
+    drift,
+    purchases,
+    recommendation_answers,
+    recommendations,
+    similarity,
+)
 from larder.operators.segments import Segments
-from larder.plans.customers import user_item_purchases
+from larder.plans.customers import clean_user_events, user_item_purchases
 from larder.plans.segments import history_and_rest
 from larder.session import concurrently
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF, MAX_TOP_N, SEED, SEGMENTS, TOP_N
 from larder.sources.folders import materialized
+from larder.sources.outages import unless_lost
 from larder.sources.recommender_store import Recommender, RecommenderStore
-from larder.sources.tables import Tables
-from larder.sources.versions import publish, publish_documents
+from larder.sources.tables import Tables, unreadable
+from larder.sources.versions import WHOLE, publish, publish_documents
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +64,18 @@ def train(
 
 def _filled_store(tables: Tables, store: str | None, as_of: datetime) -> RecommenderStore:
     recommenders = RecommenderStore(tables.spark, store)
-    if recommenders.folder.is_empty():
+    if store is None:
         train(tables, recommenders, as_of)
+    elif not any(version.kind == WHOLE for version in recommenders.folder.newest_first()):
+        raise FileNotFoundError(f"{store} holds no recommender; run train_recommender first")
     return recommenders
 
 
-def stored_recommender(tables: Tables, store: str | None, as_of: datetime) -> Recommender:
-    """The recommender in the store, trained first only if it is empty."""
-    return _filled_store(tables, store, as_of).load()
+def stored_recommender(
+    tables: Tables, store: str | None, as_of: datetime, carry_on: bool = False
+) -> Recommender:
+    """The recommender in the named store; or, if none is named, one that is trained now."""
+    return _filled_store(tables, store, as_of).load(carry_on=carry_on)
 
 
 def _ranking(spark: SparkSession, source: str, store: str | None, as_of: datetime) -> DataFrame:
@@ -159,32 +173,48 @@ def recommendation_request_triage(spark: SparkSession, source: str) -> DataFrame
 
 
 def _answers(
-    tables: Tables, requests: DataFrame | None, stored: Recommender, as_of: datetime
+    tables: Tables, requests: DataFrame | None, stored: Recommender, as_of: datetime, carry_on: bool
 ) -> DataFrame:
     requests = tables.unless_given(requests, "recommendation_requests")
-    customers, menus = stored.customers(), recommendation_answers.menus(stored.ranking)
-    recent = activity.recent_activity(tables.events, days_before(as_of, ACTIVITY_DAYS_BACK))
-    requested = narrowing_to(requests.selectExpr("customer_id AS user_id"), ["user_id"])
+    requests = requests.withColumn("user_id", requests["customer_id"])
+    requested = narrowing_to(requests, ["user_id"])
+    recent = unless_lost(
+        "recent activity", lambda: requested(latest_activity(tables, as_of)), carry_on
+    )
+    has_members = "user_clusters" in stored.components
+    has_ranking = "cluster_recommendations" in stored.components
     return recommendation_answers.answer(
-        requests, requested(customers), menus, requested(recent), customers.count()
+        activity.with_activity(requests, recent),
+        requested(stored.customers()) if has_members else None,
+        recommendation_answers.menus(stored.ranking) if has_ranking else None,
+        stored.customer_count() if has_members else 0,
     )
 
 
+def latest_activity(tables: Tables, as_of: datetime) -> DataFrame:
+    """Each customer's activity in the usual look-back."""
+    return activity.recent_activity(tables.events, days_before(as_of, ACTIVITY_DAYS_BACK))
+
+
 def recommendation_report(
     spark: SparkSession,
     source: str,
     requests: DataFrame | None = None,
     store: str | None = None,
     as_of: datetime = AS_OF,
+    carry_on: bool = False,
 ) -> DataFrame:
     """Answer each request with the customer's recommended dishes and their recent activity.
 
     ``requests`` default to those in the source. One that is invalid or names an unknown customer
-    gets a row that says so.
+    gets a row that says so. With ``carry_on``, unreadable events or components are logged instead
+    of stopping the job, and only the requests that need a lost component have ``failed``, with
+    the reason in a further column, ``error``.
     """
     tables = Tables(spark, source)
-    answers = _answers(tables, requests, stored_recommender(tables, store, as_of), as_of)
-    return answers.select(*recommendation_answers.REPORT_COLUMNS)
+    stored = stored_recommender(tables, store, as_of, carry_on)
+    answers = _answers(tables, requests, stored, as_of, carry_on)
+    return answers.select(*recommendation_answers.REPORT_COLUMNS, *["error"] * carry_on)
 
 
 def recommendation_documents(
@@ -194,11 +224,12 @@ def recommendation_documents(
     store: str | None = None,
     output: str | None = None,
     as_of: datetime = AS_OF,
+    carry_on: bool = False,
 ) -> DataFrame:
-    """Publish the answers to recommendation requests as JSON lines."""
+    """Publish the answers of ``recommendation_report`` as JSON lines."""
     tables = Tables(spark, source)
-    stored = stored_recommender(tables, store, as_of)
-    answers = _answers(tables, requests, stored, as_of)
+    stored = stored_recommender(tables, store, as_of, carry_on)
+    answers = _answers(tables, requests, stored, as_of, carry_on)
     return publish_documents(recommendation_answers.documents(answers, stored.metadata), output)
 
 
@@ -224,3 +255,64 @@ def recommendation_holdout_hits(
     )
     log.info("held-out purchases: %s", recommendations.hit_rates(hits).first().asDict())
     return hits
+
+
+def recommend_from_text_feed(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    as_of: datetime = AS_OF,
+    count: int = TOP_N,
+) -> DataFrame:
+    """Train on a catalog and purchases that may be all text, and list each customer's dishes.
+
+    Any text is a dish id. An unreadable number counts as null; the log tells how many each column
+    has, and ``unreadable_values`` how many are in the customer's events.
+    """
+    tables, recommenders = Tables(spark, source), RecommenderStore(spark, store)
+    train(tables, recommenders, as_of)
+    stored, raw = recommenders.load(), tables.raw("user_events")
+    faults = sum((test.cast("int") for test in unreadable(raw, "user_events").values()), F.lit(0))
+    by_customer = raw.groupBy(F.col("visitorid").cast("string").alias("user_id"))
+    menu = F.slice(F.coalesce("menu", F.array()), 1, count)
+    return (
+        purchases.user_profiles(purchases.clean_events(tables.events))
+        .join(by_customer.agg(F.sum(faults).alias("unreadable_values")), "user_id")
+        .join(stored.customers(), "user_id")
+        .join(F.broadcast(recommendation_answers.menus(stored.ranking)), "cluster", "left")
+        .select(
+            "user_id",
+            "unreadable_values",
+            "orders_count",
+            "total_spent",
+            "cluster",
+            menu["item_id"].alias("item_ids"),
+            menu["title"].alias("titles"),
+        )
+    )
+
+
+def similar_dishes(
+    spark: SparkSession, source: str, output: str | None = None, count: int = MAX_TOP_N
+) -> DataFrame:
+    """Publish for each dish those most bought by the same customers, to suggest to anyone.
+
+    ``similarity`` is the cosine of the two dishes' units per customer.
+    """
+    picks = similarity.most_similar(user_item_purchases(spark, source), count)
+    suggested = picks.withColumnsRenamed({"item_id": "dish", "similar_item_id": "item_id"})
+    catalog = dishes.priced_dishes(Tables(spark, source).catalog)
+    titled = dishes.for_display(dishes.with_descriptions(suggested, catalog))
+    return publish(titled.select(*suggested.columns, "title").toDF(*picks.columns, "title"), output)
+
+
+def recommender_drift_report(
+    spark: SparkSession, source: str, trained_at: datetime | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """How buyers and dishes have shifted since a training, to tell when to train again.
+
+    ``trained_at`` defaults to 30 days before the as-of time. ``unseen`` marks the labels that the
+    training never saw.
+    """
+    trained_at = trained_at or days_before(as_of, ACTIVITY_DAYS_BACK)
+    return drift.label_drift(clean_user_events(spark, source), trained_at)

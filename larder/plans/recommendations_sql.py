@@ -4,6 +4,7 @@ from larder.plans.customers_sql import (
     CLEAN_USER_EVENTS,
     IS_VALID_EVENT,
     ITEM_DETAILS,
+    USER_ITEM_PURCHASES,
     USER_PROFILES,
 )
 
@@ -57,3 +58,54 @@ RECOMMENDER_STORE_SUMMARY = f"""
            ['cluster_recommendations', 'item_details', 'kmeans_model', 'label_encoders', 'scaler',
             'user_clusters'] AS components
 """
+
+SIMILAR_DISHES = f"""
+    WITH units AS (
+        SELECT user_id, item_id, total_purchases
+               / sqrt(sum(total_purchases ** 2) OVER (PARTITION BY item_id)) AS weight
+        FROM ({USER_ITEM_PURCHASES})
+    ),
+    pairs AS (
+        SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS shared_users,
+               sum(a.weight * b.weight) AS similarity
+        FROM units a JOIN units b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+        GROUP BY ALL
+    ),
+    titles AS (
+        SELECT item_id AS similar_item_id, title
+        FROM ({ITEM_DETAILS})
+        QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY price, title NULLS LAST) = 1
+    )
+    SELECT item_id,
+           CAST(row_number() OVER (
+               PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id
+           ) AS INTEGER) AS pick,
+           similar_item_id, shared_users, similarity,
+           coalesce(title, 'Food Item ' || similar_item_id) AS title
+    FROM pairs LEFT JOIN titles USING (similar_item_id)
+    QUALIFY pick <= 10
+"""
+
+LABEL_DRIFT = f"""
+    WITH labelled AS (
+        SELECT coalesce(event_time >= TIMESTAMP '2024-12-12 12:00:00', false) AS recent,
+               unnest(['age_group', 'area', 'gender', 'country', 'item_id']) AS feature,
+               unnest([age_group, area, gender, country,
+                       coalesce(CAST(item_id AS VARCHAR), 'Unknown')]) AS label
+        FROM ({CLEAN_USER_EVENTS})
+    ),
+    counts AS (
+        SELECT feature, label, count(*) FILTER (NOT recent) AS history_events,
+               count(*) FILTER (recent) AS recent_events
+        FROM labelled
+        GROUP BY ALL
+    ),
+    changes AS (
+        SELECT *, history_events = 0 AS unseen,
+               recent_events / nullif(sum(recent_events) OVER own, 0)
+               - history_events / nullif(sum(history_events) OVER own, 0) AS share_change
+        FROM counts
+        WINDOW own AS (PARTITION BY feature)
+    )
+    SELECT *, sum(abs(share_change)) OVER (PARTITION BY feature) / 2 AS feature_drift FROM changes
+"""

@@ -8,11 +8,12 @@ AS_OF = datetime(2025, 1, 11, 12, tzinfo=timezone.utc)
 
 # Demand and forecasts
 FORECAST_STEPS = 12
-MAX_FORECAST_STEPS = 10_000
 MIN_NONZERO_WEEKS = 20
 DEMAND_WEEKS_BACK = 4
 WEEKS_PER_YEAR = 52
 BACKTEST_WEEKS = (12, 24, 36)
+# A fit that is still improving after so many search steps is kept, and marked as not converged.
+FIT_MAX_ITERATIONS = 200
 
 # Customer segments
 SEGMENTS = 8

@@ -29,13 +29,20 @@ CSV_DIALECT = {
 }
 
 
-def _read_export(spark: SparkSession, path: str, table: str, line_end: str = "\n") -> DataFrame:
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the export's header ends."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _read_export(spark: SparkSession, path: str, table: str, line_end: str | None) -> DataFrame:
     """An export in its declared types, with the text of each record that does not fit them.
 
     An empty field is null, and a quoted empty field is the empty string. Spark tells the two
     apart only if its marker for null is some other text, so it is given one that cannot occur.
     Records may span lines, which makes each file one task: export large tables as many files.
     """
+    line_end = line_end or _line_end(spark, path)
     options = {**CSV_DIALECT, "multiLine": True, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
     header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
     require_columns(table, header)
@@ -60,7 +67,11 @@ def _load(records: DataFrame, table: str, output: str) -> DataFrame:
 
 
 def _load_all(
-    spark: SparkSession, tables: Sequence[str], source: str, output: str | None, line_end: str
+    spark: SparkSession,
+    tables: Sequence[str],
+    source: str,
+    output: str | None,
+    line_end: str | None,
 ) -> dict[str, DataFrame]:
     output = output or scratch_folder(spark)
     loads = [
@@ -72,20 +83,20 @@ def _load_all(
 
 
 def load_order_exports(
-    spark: SparkSession, source: str, output: str | None = None, line_end: str = "\n"
+    spark: SparkSession, source: str, output: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Load the CSV exports of places, orders and order lines into typed tables.
 
     ``source`` holds ``<table>.csv``, each a file or a folder of files. Every header is checked
     before anything is written. ``output`` then gets the tables, in place of the earlier ones, with
     the records that do not fit in ``<table>_rejected``; it can be the source of any demand job.
-    Returns the loaded order lines.
+    ``line_end`` defaults to that of each header. Returns the loaded order lines.
     """
     return _load_all(spark, ORDER_TABLES, source, output, line_end)["order_items"]
 
 
 def load_purchase_exports(
-    spark: SparkSession, source: str, output: str | None = None, line_end: str = "\n"
+    spark: SparkSession, source: str, output: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Load the CSV exports of the catalog and the purchase events into typed tables.
 

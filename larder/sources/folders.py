@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,24 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there is one already."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under the path."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, failing if there is one already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,6 +1,7 @@
 """The store of forecast models: a table of models, and an index that says which of them count."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -75,13 +76,27 @@ class ForecastStore:
         path = path or self.folder.latest().path
         return self.spark.read.schema(ddl(INDEX_COLUMNS)).parquet(f"{path}/index")
 
-    def load(self) -> LoadedModels:
-        """The current models. A damaged index fails; a damaged model is skipped and logged."""
+    def load(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> LoadedModels:
+        """The current models. A damaged index fails; a damaged model is skipped and logged.
+
+        ``narrow`` keeps the series that are wanted, so that no others are joined or checked.
+        """
         path = self.folder.latest().path
-        index = self.index(path)
-        reader = self.spark.read.schema(ddl(MODEL_COLUMNS)).option("ignoreCorruptFiles", True)
-        loaded = LoadedModels(index, reader.parquet(f"{path}/models").where(_USABLE))
+        tables = self.index(path), self._stored(path, MODEL_COLUMNS).where(_USABLE)
+        loaded = LoadedModels(*(map(narrow, tables) if narrow else tables))
         lost, example = loaded.unreadable().agg(F.count("*"), F.min("model_key")).first()
         if lost:
             log.warning("skipping %d unreadable model(s) in %s, such as %s", lost, path, example)
         return loaded
+
+    def failures(self) -> DataFrame:
+        """The series that the current version has no model for, each with its ``error``."""
+        return self._stored(self.folder.latest().path, _KEYS | {"error": "string"}).dropna()
+
+    def no_models(self) -> DataFrame:
+        """The columns of loaded models, without rows."""
+        return self.spark.createDataFrame([], ddl(MODEL_COLUMNS | INDEX_COLUMNS))
+
+    def _stored(self, path: str, columns: dict[str, str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(columns)).option("ignoreCorruptFiles", True)
+        return reader.parquet(f"{path}/models")

@@ -1,27 +1,31 @@
 """A Parquet table with one row per key, kept current by numbered batches."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.pruning import within_range
-from larder.sources.folders import materialized
-from larder.sources.versions import BatchFolder
+from larder.functions.pruning import narrowing_to
+from larder.sources.folders import materialized, scratch_folder
+from larder.sources.partitioned import MAX_PIECES, PartitionedRows
+from larder.sources.versions import pin_settings, pinned_settings
 
-BATCHES_PER_REWRITE = 16
+
+def hash_buckets(spark: SparkSession, root: str, key: str) -> Column:
+    """A partitioning by the key's hash, as fine as the shuffles of the session that began it."""
+    buckets = pinned_settings(spark, f"{root}/layout").get("buckets")
+    if not buckets:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        pin_settings(spark, f"{root}/layout", buckets=buckets)
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class KeyedTable:
     """Upserts on plain Parquet. Keys must not be null; batches are numbered from 0.
 
-    A batch writes only the rows it changes, and every ``batches_per_rewrite`` batches the table
-    is written whole so that readers have few changes to apply. The batch number is the version
-    number: a batch that comes again is recognised and skipped.
-
-    Files are ``sorted_by`` a key of which each batch has only a narrow range, such as a date, so
-    that a merge reads only that part of them.
+    A batch reads only the partitions that its keys fall in, and writes only the rows it changes.
+    A batch that comes again is recognised by its number and skipped. ``partition`` is an
+    expression over the keys; by default the first key is hashed.
     """
 
     def __init__(
@@ -29,15 +33,16 @@ class KeyedTable:
         spark: SparkSession,
         root: str | None,
         keys: Sequence[str],
-        sorted_by: str | None = None,
-        batches_per_rewrite: int = BATCHES_PER_REWRITE,
+        partition: Column | None = None,
+        max_pieces: int = MAX_PIECES,
     ):
-        self.spark = spark
-        self.keys = list(keys)
-        self.sorted_by = sorted_by
-        self.folder = BatchFolder(spark, root)
-        self.batches_per_rewrite = batches_per_rewrite
-        self._schema = None
+        self.spark, self.keys = spark, list(keys)
+        root = root or scratch_folder(spark)
+        self._placing_keys = {keys[0]} if partition is None else set(keys)
+        if partition is None:
+            partition = hash_buckets(spark, root, keys[0])
+        self._rows = PartitionedRows(spark, root, partition, max_pieces)
+        self.folder = self._rows.folder
 
     def needs(self, batch: int) -> bool:
         """Whether the batch is still to be applied. Fails if earlier ones are missing."""
@@ -45,40 +50,36 @@ class KeyedTable:
 
     def read(self, after_batch: int | None = None) -> DataFrame:
         """The table now, or as the given batch left it."""
-        *changes, rows = self._parts(after_batch)
-        if changes:
-            changed = reduce(DataFrame.union, changes)
+        pieces = self._rows.pieces(after_batch).values()
+        rows = self._rows.read_pieces([own[0] for own in pieces])
+        if later := [path for own in pieces for path in own[1:]]:
+            changed = self._rows.read_pieces(later)
             rows = self._newest(changed).unionByName(rows.join(changed, self.keys, "left_anti"))
         return rows.drop("_batch")
 
-    def entries(self, after_batch: int | None = None) -> DataFrame:
-        """Like :meth:`read` without its shuffle: rows that were replaced may still be there."""
-        return reduce(DataFrame.union, self._parts(after_batch)).drop("_batch")
+    def changed_in(self, batch: int) -> DataFrame:
+        """The rows that the batch added or changed, as it left them."""
+        written = self.folder.path_of(batch)
+        newest = [own[-1] for own in self._rows.pieces(batch).values()]
+        rows = self._rows.read_pieces([path for path in newest if path.startswith(written)])
+        return rows.where(F.col("_batch") == batch).drop("_batch")
 
     def find(self, wanted: DataFrame, after_batch: int | None = None) -> DataFrame:
         """The rows of :meth:`read` that match ``wanted``, which has some or all key columns."""
-        rows = reduce(DataFrame.union, self._parts(after_batch))
-        if self.sorted_by in wanted.columns:
-            rows = rows.where(within_range(wanted, self.sorted_by))
-        return self._newest(rows.join(wanted, wanted.columns, "left_semi")).drop("_batch")
+        is_placed = self._placing_keys <= set(wanted.columns)
+        rows = self._rows.read(self._rows.partitions_of(wanted) if is_placed else None, after_batch)
+        rows = rows.transform(narrowing_to(wanted, wanted.columns, exactly=True))
+        return self._newest(rows).drop("_batch")
 
     def history(self) -> DataFrame:
-        """Every row that was ever stored. Rewrites repeat the rows that stood at the time."""
-        return self.spark.read.parquet(*self.folder.paths())
+        """Every row that was ever stored."""
+        reader = self.spark.read.schema(self._rows.read_pieces([]).schema)
+        rows = reader.parquet(*self.folder.paths(), recursiveFileLookup=True)
+        return rows.dropDuplicates([*self.keys, "_batch"]).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the rows, one per key, in place of those with the same keys."""
-        if not self.needs(batch):
-            return
-        self._schema = rows.schema
-        whole = batch % self.batches_per_rewrite == 0
-        if whole and batch > 0:
-            rows = materialized(rows)
-            rows = rows.unionByName(self.read().join(rows, self.keys, "left_anti"))
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
-        with self.folder.new_version("full" if whole else "changes") as path:
-            rows.write.parquet(path)
+        self._rows.add(rows.withColumn("_batch", F.lit(batch)), batch, self.keys, self._newest)
 
     def merge(self, rows: DataFrame, batch: int, combine: Sequence[Column]) -> None:
         """Insert new keys; fold known ones into their stored row by the ``combine`` aggregates."""
@@ -88,18 +89,6 @@ class KeyedTable:
             rows = rows.unionByName(known).groupBy(*self.keys).agg(*combine)
         self.upsert(rows, batch)
 
-    def _parts(self, after_batch: int | None) -> list[DataFrame]:
-        """The changes, newest first, and then the whole table that they apply to."""
-        parts = []
-        for number, kind, path in self.folder.newest_first():
-            if after_batch is None or number <= after_batch:
-                self._schema = self._schema or self.spark.read.parquet(path).schema
-                rows = self.spark.read.schema(self._schema).parquet(path)
-                parts.append(rows.withColumn("_batch", F.lit(number)))
-                if kind == "full":
-                    return parts
-        raise FileNotFoundError(f"found no complete table at {self.folder.root}")
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import in_utc
 from larder.session import concurrently
 from larder.sources import folders
+from larder.sources.outages import READ_ERRORS
 from larder.sources.schemas import ddl
-from larder.sources.versions import VersionedFolder
+from larder.sources.versions import WHOLE, VersionedFolder
+
+log = logging.getLogger(__name__)
 
 MODEL_PATH = "recommendation_models/"
 
@@ -53,6 +55,8 @@ COMPONENTS = {
     },
 }
 SEGMENT_COMPONENTS = ("kmeans_model", "scaler", "label_encoders", "user_clusters")
+# The kind of a version that holds only those. It can place customers, but not recommend.
+_SEGMENTS_ONLY = "segments"
 
 METADATA_COLUMNS = {
     "model_version": "string",
@@ -63,7 +67,7 @@ METADATA_COLUMNS = {
     "total_users": "bigint",
     "total_items": "bigint",
 }
-_ROW_COUNTS = {"row_counts": "map<string, bigint>"}
+_LAYOUT = {"row_counts": "map<string, bigint>", "dish_id_type": "string"}
 
 
 class DamagedStoreError(RuntimeError):
@@ -97,6 +101,12 @@ class Recommender:
             everyone = everyone.union(added.withColumn("is_new", F.lit(True)))
         return everyone
 
+    def customer_count(self) -> int:
+        """How many :meth:`customers` there are, from the metadata unless some were added."""
+        if self.metadata.total_users is None or not self._additions().is_empty():
+            return self.customers().count()
+        return self.metadata.total_users
+
     def add_customers(self, members: DataFrame) -> None:
         """Append customers that the store does not know yet. No stored row is rewritten."""
         with self._additions().new_version("added") as path:
@@ -121,7 +131,8 @@ class RecommenderStore:
             table = folders.write_table(rows, f"{path}/{name}")
             return table, table.count()
 
-        with self.folder.new_version() as path:
+        kind = WHOLE if components.keys() == COMPONENTS.keys() else _SEGMENTS_ONLY
+        with self.folder.new_version(kind) as path:
             tables, sizes = zip(*concurrently(self.spark, *(partial(write, n) for n in components)))
             row_counts = dict(zip(components, sizes))
             metadata = Row(
@@ -133,40 +144,50 @@ class RecommenderStore:
                 total_users=row_counts.get("user_clusters"),
                 total_items=row_counts.get("item_details"),
                 row_counts=row_counts,
+                dish_id_type=dict(components["scaler"].dtypes)["item_id"],
             )
-            line = F.lit(json.dumps(metadata.asDict()))
-            self.spark.range(1, numPartitions=1).select(line).write.text(f"{path}/metadata")
+            line = json.dumps(metadata.asDict())
+            folders.write_text(self.spark, f"{path}/metadata/metadata.json", line)
         return Recommender(path, metadata, dict(zip(components, tables)))
 
     def metadata(self, path: str) -> DataFrame:
         """The one row of metadata of the version at ``path``."""
-        reader = self.spark.read.schema(ddl(METADATA_COLUMNS | _ROW_COUNTS))
+        reader = self.spark.read.schema(ddl(METADATA_COLUMNS | _LAYOUT))
         return reader.json(f"{path}/metadata", mode="FAILFAST")
 
-    def load(self, names: Sequence[str] = tuple(COMPONENTS)) -> Recommender:
-        """Read the metadata and then the named components; fail with a list of the damaged ones."""
-        path = self.folder.latest().path
+    def load(self, names: Sequence[str] = tuple(COMPONENTS), carry_on: bool = False) -> Recommender:
+        """Read the metadata and the named components of the newest version that has them all.
+
+        Damaged components are listed in an error; or, with ``carry_on``, logged and left out.
+        """
+        kinds = (WHOLE, _SEGMENTS_ONLY) if set(names) <= set(SEGMENT_COMPONENTS) else (WHOLE,)
+        path = self.folder.latest(*kinds).path
         try:
             (metadata,) = self.metadata(path).take(1)
-        except (PySparkException, Py4JJavaError, ValueError) as error:
+        except (*READ_ERRORS, ValueError) as error:
             raise DamagedStoreError(f"{path}: metadata is missing or unreadable") from error
 
         def read(name: str) -> DataFrame | str:
             if not folders.exists(self.spark, f"{path}/{name}"):
                 return f"{name} is missing"
-            table = self.spark.read.schema(ddl(COMPONENTS[name])).parquet(f"{path}/{name}")
+            columns = dict(COMPONENTS[name])
+            if "item_id" in columns and metadata.dish_id_type:
+                columns["item_id"] = metadata.dish_id_type
+            table = self.spark.read.schema(ddl(columns)).parquet(f"{path}/{name}")
             try:
                 found = table.count()
-            except (PySparkException, Py4JJavaError):
+            except READ_ERRORS:
                 return f"{name} is unreadable"
             expected = (metadata.row_counts or {}).get(name, found)
             return table if found == expected else f"{name} has {found} of {expected} rows"
 
         outcomes = concurrently(self.spark, *(partial(read, name) for name in names))
-        problems = [outcome for outcome in outcomes if isinstance(outcome, str)]
-        if problems:
-            raise DamagedStoreError(f"{path}: {'; '.join(problems)}")
-        return Recommender(path, metadata, dict(zip(names, outcomes)))
+        if problems := "; ".join(outcome for outcome in outcomes if isinstance(outcome, str)):
+            if not carry_on:
+                raise DamagedStoreError(f"{path}: {problems}")
+            log.warning("serving from a damaged store, %s: %s", path, problems)
+        whole = {name: table for name, table in zip(names, outcomes) if not isinstance(table, str)}
+        return Recommender(path, metadata, whole)
 
     def summary(self) -> DataFrame:
         """The metadata of the current version beside its components, all of them checked."""

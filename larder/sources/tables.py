@@ -1,29 +1,69 @@
 """The input tables, read with their declared schemas."""
 
+import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.session import concurrently
 from larder.sources import folders
 from larder.sources.schemas import SCHEMAS, require_columns
 from larder.sources.versions import read_published
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
 WEEKLY_PREFIX = "weekly:"
 FILE_FORMATS = ("parquet", "orc")
 
+_DISH_IDS = {"catalog_items": "id", "user_events": "item_id"}
 
-def conform(rows: DataFrame, table: str, keep_extra: bool = False) -> DataFrame:
-    """The table's declared columns in their declared types; fails if one is missing."""
-    require_columns(table, rows.columns)
-    declared = SCHEMAS[table]
-    spelling = {name.lower(): name for name in rows.columns}
-    typed = [f"CAST(`{spelling[name]}` AS {kind}) AS {name}" for name, kind in declared.items()]
-    extra = [f"`{name}`" for name in rows.columns if keep_extra and name.lower() not in declared]
+
+def conform(
+    rows: DataFrame, table: str, keep_extra: bool = False, dish_id_type: str | None = None
+) -> DataFrame:
+    """The table's declared columns in their declared types; fails if one is missing.
+
+    Text that is not the number it should be becomes null, and is counted in the log. Dish ids
+    that come as text stay text, unless ``dish_id_type`` says otherwise.
+    """
+    declared, spelling = _declared(rows, table, dish_id_type), _spelling(rows)
+    if tests := unreadable(rows, table, dish_id_type):
+        counts = rows.agg(*(F.count_if(test).alias(name) for name, test in tests.items())).first()
+        if found := {name: count for name, count in counts.asDict().items() if count}:
+            log.warning("unreadable values in %s count as null: %s", table, found)
+    typed = [
+        f"{'TRY_CAST' if name in tests else 'CAST'}({spelling[name]} AS {kind}) AS {name}"
+        for name, kind in declared.items()
+    ]
+    extra = [quoted for name, quoted in spelling.items() if keep_extra and name not in declared]
     return rows.selectExpr(*typed, *extra)
 
 
+def unreadable(rows: DataFrame, table: str, dish_id_type: str | None = None) -> dict[str, Column]:
+    """For each column that comes as text and should not, whether its raw value is unreadable."""
+    found, spelling = {name.lower(): kind for name, kind in rows.dtypes}, _spelling(rows)
+    return {
+        name: F.col(spelling[name]).isNotNull() & F.col(spelling[name]).try_cast(kind).isNull()
+        for name, kind in _declared(rows, table, dish_id_type).items()
+        if found[name] == "string" != kind
+    }
+
+
+def _declared(rows: DataFrame, table: str, dish_id_type: str | None) -> dict[str, str]:
+    require_columns(table, rows.columns)
+    if table not in _DISH_IDS:
+        return SCHEMAS[table]
+    is_text = (_DISH_IDS[table], "string") in {(name.lower(), kind) for name, kind in rows.dtypes}
+    return SCHEMAS[table] | {_DISH_IDS[table]: dish_id_type or ("string" if is_text else "bigint")}
+
+
+def _spelling(rows: DataFrame) -> dict[str, str]:
+    return {name.lower(): f"`{name}`" for name in rows.columns}
+
+
 class Tables:
     """The input tables at one location, each opened on first use.
 
@@ -49,13 +89,14 @@ class Tables:
 
     def read(self, table: str, keep_extra: bool = False) -> DataFrame:
         """One table by name; ``keep_extra`` also keeps the columns that no job uses."""
-        return conform(self._open(table), table, keep_extra)
+        return conform(self.raw(table), table, keep_extra)
 
     def unless_given(self, rows: DataFrame | None, table: str) -> DataFrame:
         """The caller's rows in the table's columns and types, or else the table itself."""
         return self.read(table) if rows is None else conform(rows, table)
 
-    def _open(self, table: str) -> DataFrame:
+    def raw(self, table: str) -> DataFrame:
+        """One table as it is stored."""
         if self.weekly_folder:
             raise ValueError(f"this job reads {table}, but {self.source} holds only weekly demand")
         if self.source.startswith(CATALOG_PREFIX):
@@ -86,7 +127,12 @@ class Tables:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self.read("catalog_items")
+        """The catalog, with ids of the type that the purchases name dishes by."""
+        try:
+            kind = _declared(self.raw("user_events"), "user_events", None)["item_id"]
+        except (FileNotFoundError, AnalysisException):
+            kind = SCHEMAS["catalog_items"]["id"]
+        return conform(self.raw("catalog_items"), "catalog_items", dish_id_type=kind)
 
     @cached_property
     def events(self) -> DataFrame:

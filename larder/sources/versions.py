@@ -10,13 +10,18 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.times import days_before, in_utc
 from larder.sources import folders
 
+# The kind of a version that replaces the earlier ones.
+WHOLE = "full"
+
 _MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]{8}")
 
@@ -56,18 +61,19 @@ class VersionedFolder:
         """Whether no write has completed yet."""
         return self.next_number() == 0
 
-    def latest(self) -> Version:
-        """The version that readers use."""
+    def latest(self, *kinds: str) -> Version:
+        """The version that readers use, or the newest that is of one of the given kinds."""
         for version in self.newest_first():
-            return version
+            if not kinds or version.kind in kinds:
+                return version
         raise FileNotFoundError(f"found no complete data at {self.root}")
 
     @contextmanager
-    def new_version(self, kind: str = "full") -> Iterator[str]:
+    def new_version(self, kind: str = WHOLE) -> Iterator[str]:
         """Give a fresh path to write to, and mark it complete if the block ends without error."""
         path = f"{self.root}/{self.next_number():08d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield path
-        folders.touch(self.spark, f"{path}/{_MARKER}")
+        folders.write_text(self.spark, f"{path}/{_MARKER}")
 
 
 class BatchFolder(VersionedFolder):
@@ -83,6 +89,10 @@ class BatchFolder(VersionedFolder):
     def newest_first(self) -> Iterator[Version]:
         return reversed(self._complete)
 
+    def path_of(self, batch: int) -> str:
+        """Where a batch that is complete was written."""
+        return self._complete[batch].path
+
     def needs(self, batch: int | None) -> bool:
         """Whether the batch is still to be written. Fails if earlier ones are missing."""
         expected = self.next_number()
@@ -93,7 +103,7 @@ class BatchFolder(VersionedFolder):
         return batch == expected
 
     @contextmanager
-    def new_version(self, kind: str = "full") -> Iterator[str]:
+    def new_version(self, kind: str = WHOLE) -> Iterator[str]:
         with super().new_version(kind) as path:
             yield path
         self._complete.append(Version(self.next_number(), kind, path))
@@ -127,15 +137,33 @@ def publish_documents(answers: DataFrame, output: str | None) -> DataFrame:
     return spark.read.schema("request_id bigint, status string, document string").json(path)
 
 
+def pinned_settings(spark: SparkSession, folder: str) -> dict[str, object]:
+    """What :func:`pin_settings` has recorded for the folder, if anything; times are text."""
+    path = f"{folder}/settings"
+    if VersionedFolder(spark, path).is_empty():
+        return {}
+    return json.loads(read_published(spark, path).first().settings)
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """Record the settings that a maintained table is built with, and refuse others from then on.
 
     Batches that were counted under different settings would add up to a wrong table unnoticed.
     """
-    path, given = f"{folder}/settings", json.dumps(settings, default=str, sort_keys=True)
-    if VersionedFolder(spark, path).is_empty():
-        publish(spark.range(1, numPartitions=1).select(F.lit(given).alias("settings")), path)
-        return
-    recorded = read_published(spark, path).first().settings
-    if recorded != given:
+    given, recorded = json.dumps(settings, default=str), pinned_settings(spark, folder)
+    if not recorded:
+        row = spark.range(1, numPartitions=1).select(F.lit(given).alias("settings"))
+        publish(row, f"{folder}/settings")
+    elif recorded != json.loads(given):
         raise ValueError(f"{folder} was built with {recorded} and cannot continue with {given}")
+
+
+def pinned_start(spark: SparkSession, folder: str, as_of: datetime | None, days: int) -> datetime:
+    """The start of a look-back that is fixed for the life of the folder.
+
+    Without ``as_of`` it counts from the time recorded there, or in a new folder from the clock.
+    """
+    recorded = pinned_settings(spark, folder).get("as_of")
+    as_of = as_of or (datetime.fromisoformat(recorded) if recorded else datetime.now(timezone.utc))
+    pin_settings(spark, folder, as_of=in_utc(as_of), since=days_before(as_of, days))
+    return days_before(as_of, days)

@@ -1,40 +1,54 @@
 """Demand kept current from a stream of order lines.
 
-A line counts however late it comes, so no watermark could ever close a week. The stored table is
-therefore the only state: each micro-batch is reduced to its own counts and merged into it.
+A line counts however late or early it comes, so no watermark could ever close a week. Each
+micro-batch is reduced to its own counts and merged into a stored table, and lines whose order is
+not there yet wait beside it.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.times import midnight_epoch
 from larder.operators import current_demand, demand, maintained
 from larder.operators.demand import SERIES_KEYS, WEEK_KEYS
 from larder.settings import AS_OF, DEMAND_WEEKS_BACK
 from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import Tables
-from larder.sources.versions import pin_settings
+from larder.sources.versions import pinned_start
 from larder.streaming.feeds import Feed
+from larder.streaming.waiting_lines import WaitingLines
 
 
-def merge_fresh_lines(source: str, table: KeyedTable, lines: DataFrame, batch: int) -> None:
-    """Merge a micro-batch into weekly demand, against the places and orders as they are now."""
-    tables = Tables(table.spark, source)
-    maintained.merge_lines(table, tables.places, tables.orders, lines, batch)
+def weekly_counter(spark: SparkSession, source: str, output: str) -> WaitingLines:
+    """What turns batches of lines into weekly demand, against the source as it is each time."""
+
+    def count(tables: Tables, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return demand.weekly_demand(tables.places, orders, lines)
+
+    return WaitingLines(spark, source, f"{output}/lines", count, needs_place=True)
 
 
 def stream_weekly_demand(
     spark: SparkSession, source: str, feed: Feed, output: str | None = None
 ) -> DataFrame:
-    """Keep weekly demand current from arriving order lines; a late line raises its order's week."""
+    """Keep weekly demand current from arriving order lines; a late line raises its order's week.
+
+    A line that comes before its order or place counts once these are in the source.
+    """
     output = output or scratch_folder(spark)
     table = maintained.weekly_table(spark, f"{output}/table")
-    lines = feed.read(spark, "order_items").select("order_id", "item_id")
-    feed.for_each_batch(lines, output, partial(merge_fresh_lines, source, table))
-    return table.read().select(*WEEK_KEYS, "total_orders")
+    counter = weekly_counter(spark, source, output)
+
+    def apply(lines: DataFrame, batch: int) -> None:
+        maintained.merge_counts(table, counter.counts_of(lines, batch), batch)
+
+    arriving = feed.read(spark, "order_items").select("order_id", "item_id")
+    feed.for_each_batch(arriving, output, apply)
+    counts = table.read().unionByName(counter.counts_still_due(), allowMissingColumns=True)
+    return counts.groupBy(*WEEK_KEYS).agg(F.sum("total_orders").alias("total_orders"))
 
 
 def stream_current_demand(
@@ -42,26 +56,33 @@ def stream_current_demand(
     source: str,
     feed: Feed,
     output: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = AS_OF,
     weeks_back: int = DEMAND_WEEKS_BACK,
 ) -> DataFrame:
     """Keep each series' fulfilled demand in its latest week current from arriving order lines.
 
-    Lines of a newer week start the count afresh, and lines of an older one change nothing. The
-    start of the look-back is fixed for the life of ``output``.
+    Lines of a newer week start the count afresh, and lines of an older one change nothing. A line
+    that comes before its order counts once that is in the source. The start of the look-back is
+    fixed for the life of ``output``; without ``as_of``, a restart keeps it.
     """
     output = output or scratch_folder(spark)
+    since = midnight_epoch(pinned_start(spark, output, as_of, 7 * weeks_back).date())
     table = KeyedTable(spark, f"{output}/table", SERIES_KEYS)
-    since = current_demand.look_back_start(as_of, weeks_back)
-    pin_settings(spark, output, since=since)
     same_week = F.min("week") == F.max("week")
-    count = F.when(same_week, F.sum("line_count")).otherwise(F.max_by("line_count", "week"))
-    stored_and_new = [count.alias("line_count"), F.max("week").alias("week")]
+    total = F.when(same_week, F.sum("line_count")).otherwise(F.max_by("line_count", "week"))
+    stored_and_new = [total.alias("line_count"), F.max("week").alias("week")]
+
+    def count(_: Tables, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        lines = lines.withColumn("status", F.lit(demand.FULFILLED))
+        return current_demand.latest_weeks(orders, lines, since)
+
+    counter = WaitingLines(spark, source, f"{output}/lines", count, needs_place=False)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        orders = demand.orders_named_by(Tables(spark, source).orders, lines)
-        table.merge(current_demand.latest_weeks(orders, lines, since), batch, stored_and_new)
+        table.merge(counter.counts_of(lines, batch), batch, stored_and_new)
 
     fulfilled = feed.read(spark, "order_items").where(demand.is_fulfilled())
-    feed.for_each_batch(fulfilled.select("order_id", "item_id", "status"), output, apply)
-    return current_demand.described(table.read()).drop("data_available")
+    feed.for_each_batch(fulfilled.select("order_id", "item_id"), output, apply)
+    counts = table.read().unionByName(counter.counts_still_due())
+    latest = counts.groupBy(*SERIES_KEYS).agg(*stored_and_new)
+    return current_demand.described(latest).drop("data_available")

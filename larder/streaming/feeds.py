@@ -1,14 +1,15 @@
-"""Folders of arriving files as streams, and the two ways in which the jobs write them out."""
+"""Folders of arriving files as streams, and tables that streams append to."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from larder.sources import folders
 from larder.sources.schemas import SCHEMAS, ddl, require_columns
 from larder.sources.tables import FILE_FORMATS
+from larder.sources.versions import BatchFolder
 
 
 @dataclass(frozen=True)
@@ -48,18 +49,27 @@ class Feed:
             with folders.scratch_scope(rows.sparkSession):
                 apply(batch_rows, batch)
 
-        self._run(rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy), output)
-
-    def append(self, rows: DataFrame, output: str) -> DataFrame:
-        """Append the rows, each exactly once, to the table under ``output``, and read that back."""
-        path = f"{output}/table"
-        self._run(rows.writeStream.format("parquet").option("path", path), output)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-    def _run(self, writer: DataStreamWriter, output: str) -> None:
+        writer = rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+class AppendedTable:
+    """A table to which each micro-batch adds its rows exactly once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.folder = BatchFolder(spark, root)
+
+    def append(self, batch: int, make_rows: Callable[[], DataFrame]) -> None:
+        """Make and add the batch's rows, unless they are there already."""
+        if self.folder.needs(batch):
+            with self.folder.new_version("batch") as path:
+                make_rows().write.parquet(path)
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The rows of all batches."""
+        return self.folder.spark.read.schema(schema).parquet(*self.folder.paths())

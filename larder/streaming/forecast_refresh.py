@@ -1,7 +1,7 @@
 """Forecasts that follow the order stream from week to week."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from larder.settings import FORECAST_STEPS, MIN_NONZERO_WEEKS
 from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.schemas import ddl
-from larder.streaming.demand import merge_fresh_lines
+from larder.streaming.demand import weekly_counter
 from larder.streaming.feeds import Feed
 
 ISSUE_COLUMNS = {
@@ -45,36 +45,49 @@ def stream_forecast_refresh(
 ) -> DataFrame:
     """Issue new forecasts whenever a week closes, and corrected ones when late lines arrive.
 
-    A week is closed once lines of a later week have come in; weeks after ``latest_plausible`` are
-    taken for clock errors and close nothing. A series keeps its coefficients until they are
-    ``refit_after_weeks`` old. Returns every issue so far; a series' highest ``revision`` stands.
+    A week is closed once lines of a later week have come in. Weeks after ``latest_plausible``, by
+    default the time of each batch, are taken for clock errors and close nothing. A series keeps
+    its coefficients until they are ``refit_after_weeks`` old. Returns every issue so far; a
+    series' highest ``revision`` stands.
     """
     output = output or scratch_folder(spark)
     refresh = _Refresh(
         weekly=maintained.weekly_table(spark, f"{output}/weekly_demand"),
+        calendar=KeyedTable(spark, f"{output}/calendar", ["week_starting"], partition=F.lit(0)),
         issues=KeyedTable(spark, f"{output}/table", SERIES_KEYS),
         steps=steps,
         refit_after_weeks=refit_after_weeks,
-        last_day=in_utc(latest_plausible).date() if latest_plausible else date.max,
     )
+    counter = weekly_counter(spark, source, output)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        merge_fresh_lines(source, refresh.weekly, lines, batch)
+        added = counter.counts_of(lines, batch)
+        maintained.merge_counts(refresh.weekly, added, batch)
+        now = in_utc(latest_plausible or datetime.now(timezone.utc))
+        refresh.note_weeks(added, batch, now.date())
         if refresh.issues.needs(batch):
             refresh.issues.upsert(refresh.due(batch), batch)
 
     arriving = feed.read(spark, "order_items").select("order_id", "item_id")
     feed.for_each_batch(arriving, output, apply)
-    return refresh.issues.history().dropDuplicates([*SERIES_KEYS, "revision"])
+    return refresh.issues.history()
 
 
 @dataclass(frozen=True)
 class _Refresh:
     weekly: KeyedTable
+    calendar: KeyedTable
     issues: KeyedTable
     steps: int
     refit_after_weeks: int
-    last_day: date
+
+    def note_weeks(self, added: DataFrame, batch: int, today: date) -> None:
+        """Record each week with demand, and the ``first_batch`` that saw it once it had begun."""
+        weeks = added.select("week_starting", F.lit(None).cast("int").alias("first_batch"))
+        if batch:
+            weeks = weeks.unionByName(self.calendar.read(batch - 1))
+        begun = F.coalesce(F.min("first_batch"), F.when(F.col("week_starting") <= today, batch))
+        self.calendar.upsert(weeks.groupBy("week_starting").agg(begun.alias("first_batch")), batch)
 
     def closed_series(self, batch: int) -> DemandSeries:
         """The forecastable series that the batch may have changed, over the weeks closed after it.
@@ -83,19 +96,14 @@ class _Refresh:
         only the series with late lines are read.
         """
         week = F.unix_date("week_starting")
-        calendar = (
-            self.weekly.entries(batch)
-            .where(F.col("week_starting") <= self.last_day)
-            .groupBy(week.alias("week"))
-            .agg(F.min("first_batch").alias("first_batch"))
-            .take(MAX_WEEKS + 2)
-        )
+        begun = self.calendar.read(batch).dropna()
+        calendar = begun.select(week.alias("week"), "first_batch").take(MAX_WEEKS + 2)
         closed = sorted(row.week for row in calendar)[:-1]
         is_closed = week <= F.lit(max(closed, default=None))
         if any(row.first_batch == batch for row in calendar):
             demand = self.weekly.read(batch)
         else:
-            late = maintained.changed_in(self.weekly, batch).where(is_closed)
+            late = self.weekly.changed_in(batch).where(is_closed)
             demand = self.weekly.find(late.select(*SERIES_KEYS), batch)
         series = DemandSeries.gather(demand.where(is_closed)).on_axis(closed)
         return series.with_history(MIN_NONZERO_WEEKS)
@@ -103,8 +111,10 @@ class _Refresh:
     def due(self, batch: int) -> DataFrame:
         """New issues for the series whose closed weeks are not what their last issue saw."""
         series = self.closed_series(batch)
-        spark = self.issues.spark
-        standing = self.issues.read() if batch else spark.createDataFrame([], ddl(ISSUE_COLUMNS))
+        if batch:
+            standing = self.issues.find(series.sales.select(*SERIES_KEYS))
+        else:
+            standing = self.issues.spark.createDataFrame([], ddl(ISSUE_COLUMNS))
         lines = F.aggregate(F.map_values("sales"), F.lit(0).cast("bigint"), lambda a, b: a + b)
         corrected = (lines != F.col("lines_counted")) | (
             F.col("training_data_points") != len(series.weeks)

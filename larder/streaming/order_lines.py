@@ -6,16 +6,15 @@ time instead, and each micro-batch is joined to the partitions that it can reach
 however late a side is, and an order with very many lines is split like in any other join.
 """
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.pruning import narrowing_to
 from larder.functions.times import SECONDS_PER_DAY, from_epoch
-from larder.sources.folders import children, scratch_folder
-from larder.sources.versions import BatchFolder, pin_settings
-from larder.streaming.feeds import Feed
+from larder.sources.folders import materialized, scratch_folder
+from larder.sources.partitioned import PartitionedRows
+from larder.sources.versions import pin_settings
+from larder.streaming.feeds import AppendedTable, Feed
 
 # Period numbers start again after so many, so that absurd times cannot make countless partitions.
 _PERIODS = 512
@@ -35,48 +34,38 @@ def stream_order_lines(
     """
     output = output or scratch_folder(spark)
     pin_settings(spark, output, days_before=days_before, days_after=days_after)
-    batches = BatchFolder(spark, f"{output}/table")
     gap = (-days_before * SECONDS_PER_DAY, days_after * SECONDS_PER_DAY)
-    arrivals = _arrivals(spark, feed, period_seconds=max(*map(abs, gap), SECONDS_PER_DAY))
-
-    @cache
-    def periods_of(path: str) -> set[int]:
-        names = children(spark, f"{path}/arrivals")
-        return {int(name.removeprefix("period=")) for name in names if name.startswith("period=")}
-
-    def arrived(paths: list[str], periods: set[int]) -> DataFrame:
-        parts = [f"{at}/arrivals/period={n}" for at in paths for n in periods_of(at) & periods]
-        return spark.read.schema(arrivals.drop("period").schema).parquet(*parts)
+    period = F.expr(f"pmod(created div {max(*map(abs, gap), SECONDS_PER_DAY)}, {_PERIODS})")
+    arrived = PartitionedRows(spark, f"{output}/arrivals", period)
+    table, arrivals = AppendedTable(spark, f"{output}/table"), _arrivals(spark, feed)
+
+    def new_pairs(new: DataFrame, batch: int) -> DataFrame:
+        if not batch:
+            return _pairs(new, new, gap)
+        periods = arrived.partitions_of(new)
+        in_reach = {(n + step) % _PERIODS for n in periods for step in (-1, 0, 1)}
+        old = arrived.read(in_reach, batch - 1).transform(narrowing_to(new, ["order_id"]))
+        return _pairs(new.union(old), new, gap).union(_pairs(new, old, gap))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        if not batches.needs(batch):
-            return
-        with batches.new_version("batch") as path:
-            rows.write.partitionBy("period").parquet(f"{path}/arrivals")
-            in_reach = {(n + step) % _PERIODS for n in periods_of(path) for step in (-1, 0, 1)}
-            new = arrived([path], in_reach)
-            old = arrived(batches.paths(), in_reach).transform(narrowing_to(new, ["order_id"]))
-            pairs = _pairs(new.union(old), new, gap).union(_pairs(new, old, gap))
-            pairs.write.parquet(f"{path}/pairs")
+        new = materialized(rows)
+        arrived.add(new, batch, order=["order_id"])
+        table.append(batch, lambda: new_pairs(new, batch))
 
     feed.for_each_batch(arrivals, output, apply)
-    reader = spark.read.schema(_pairs(arrivals, arrivals, gap).schema)
-    return reader.parquet(*(f"{path}/pairs" for path in batches.paths()))
+    return table.read(_pairs(arrivals, arrivals, gap).schema)
 
 
-def _arrivals(spark: SparkSession, feed: Feed, period_seconds: int) -> DataFrame:
-    """Orders and lines that can have a match as one stream, each with its ``period``."""
+def _arrivals(spark: SparkSession, feed: Feed) -> DataFrame:
+    """Orders and lines that can have a match, as one stream."""
     orders = feed.read(spark, "food_orders").selectExpr(
         "true AS is_order", "id AS order_id", "created", "status", "place_id"
     )
     lines = feed.read(spark, "order_items").selectExpr(
         "false AS is_order", "order_id", "created", "status", "id AS line_id", "item_id"
     )
-    return (
-        orders.unionByName(lines, allowMissingColumns=True)
-        .dropna(subset=["order_id", "created"])
-        .withColumn("period", F.expr(f"pmod(created div {period_seconds}, {_PERIODS})"))
-    )
+    both = orders.unionByName(lines, allowMissingColumns=True)
+    return both.dropna(subset=["order_id", "created"])
 
 
 def _pairs(with_orders: DataFrame, with_lines: DataFrame, gap: tuple[int, int]) -> DataFrame:

@@ -11,12 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import days_before
 from larder.operators import activity, dishes, purchases
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF
 from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
-from larder.sources.versions import pin_settings
+from larder.sources.versions import pinned_start
 from larder.streaming.feeds import Feed
 
 
@@ -69,15 +68,16 @@ def stream_user_activity(
     spark: SparkSession,
     feed: Feed,
     output: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = AS_OF,
     days_back: int = ACTIVITY_DAYS_BACK,
 ) -> DataFrame:
     """Keep each customer's activity since ``days_back`` days before the as-of time current.
 
-    The start of that period is fixed for the life of ``output``.
+    The start of that period is fixed for the life of ``output``; without ``as_of``, a restart
+    keeps it. For a period that moves, see ``stream_live_answers``.
     """
-    output, since = output or scratch_folder(spark), days_before(as_of, days_back)
-    pin_settings(spark, output, since=since)
+    output = output or scratch_folder(spark)
+    since = pinned_start(spark, output, as_of, days_back)
     recent = activity.recent_events(feed.read(spark, "user_events"), since)
     totals = (
         _with_first_purchases(recent)

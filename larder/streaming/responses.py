@@ -1,20 +1,46 @@
-"""Streams of requests answered from the stored models, which are loaded once at the start."""
+"""Streams of requests answered from the stored models, which are loaded once at the start.
 
-from datetime import datetime
+With an ``as_of`` time, demand and activity are also read once, and every answer is as of then.
+Without one, each micro-batch reads them afresh and is dated by the clock.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import days_before
-from larder.operators import activity, forecast_answers, recommendation_answers
+from larder.functions.pruning import narrowing_to
+from larder.functions.times import in_utc
+from larder.operators import forecast_answers, recommendation_answers
+from larder.operators.activity import with_activity
+from larder.operators.current_demand import with_current_demand
 from larder.operators.demand import SERIES_KEYS
 from larder.operators.joins import resident
-from larder.plans.forecast_serving import models_and_demand
-from larder.plans.recommendations import stored_recommender
-from larder.settings import ACTIVITY_DAYS_BACK, AS_OF
+from larder.plans.forecast_serving import latest_demand
+from larder.plans.forecast_training import stored_models
+from larder.plans.recommendations import latest_activity, stored_recommender
+from larder.settings import AS_OF
 from larder.sources.folders import materialized, scratch_folder
+from larder.sources.recommender_store import Recommender
+from larder.sources.schemas import ddl
 from larder.sources.tables import Tables
-from larder.streaming.feeds import Feed
+from larder.streaming.feeds import AppendedTable, Feed
+
+Answering = Callable[[DataFrame], DataFrame]
+
+_FORECAST_RESPONSE = {
+    "request_id": "bigint",
+    "place_id": "bigint",
+    "item_id": "bigint",
+    "steps": "int",
+    "status": "string",
+    "current_weekly_orders": "bigint",
+    "predictions": "array<double>",
+    "average_predicted_weekly": "double",
+    "difference": "double",
+}
 
 
 def stream_forecast_responses(
@@ -23,23 +49,21 @@ def stream_forecast_responses(
     feed: Feed,
     store: str | None = None,
     output: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = AS_OF,
 ) -> DataFrame:
     """Append one answer to a table for each arriving forecast request."""
-    models, latest = models_and_demand(Tables(spark, source), store, as_of)
-    requests = feed.read(spark, "forecast_requests")
-    with resident(models, SERIES_KEYS) as models, resident(latest, SERIES_KEYS) as latest:
-        responses = forecast_answers.answer(requests, models, latest, as_of).select(
-            "request_id",
-            *SERIES_KEYS,
-            "steps",
-            "status",
-            "current_weekly_orders",
-            "predictions",
-            "average_predicted_weekly",
-            "difference",
-        )
-        return feed.append(responses, output or scratch_folder(spark))
+    models = stored_models(Tables(spark, source), store, _or_now(as_of)).models
+    with (
+        resident(models, SERIES_KEYS) as models_for,
+        _side_input(spark, source, latest_demand, SERIES_KEYS, as_of) as demand_for,
+    ):
+
+        def answer(requests: DataFrame) -> DataFrame:
+            informed = with_current_demand(requests, demand_for(requests))
+            return forecast_answers.answer(informed, models_for(requests), _or_now(as_of).date())
+
+        requests = feed.read(spark, "forecast_requests")
+        return _respond(feed, requests, answer, _FORECAST_RESPONSE, output)
 
 
 def stream_recommendation_responses(
@@ -48,25 +72,88 @@ def stream_recommendation_responses(
     feed: Feed,
     store: str | None = None,
     output: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = AS_OF,
 ) -> DataFrame:
     """Append one answer to a table for each arriving recommendation request."""
-    tables = Tables(spark, source)
-    stored = stored_recommender(tables, store, as_of)
-    recent = activity.recent_activity(tables.events, days_before(as_of, ACTIVITY_DAYS_BACK))
+    stored = stored_recommender(Tables(spark, source), store, _or_now(as_of))
+    columns = {
+        "request_id": "bigint",
+        "customer_id": "string",
+        "top_n": "int",
+        "status": "string",
+        "data_available": "boolean",
+        "cluster_id": "int",
+        "item_ids": dish_list_type(stored),
+        "titles": "array<string>",
+        "confidence": "string",
+    }
+    with (
+        recommending(stored) as recommend,
+        _side_input(spark, source, latest_activity, ["user_id"], as_of) as activity_for,
+    ):
+
+        def answer(requests: DataFrame) -> DataFrame:
+            requests = requests.withColumn("user_id", F.col("customer_id"))
+            return recommend(with_activity(requests, activity_for(requests)), requests)
+
+        return _respond(feed, feed.read(spark, "recommendation_requests"), answer, columns, output)
+
+
+def dish_list_type(stored: Recommender) -> str:
+    """The type of a list of this recommender's dish ids."""
+    return f"array<{dict(stored.ranking.dtypes)['item_id']}>"
+
+
+@contextmanager
+def recommending(stored: Recommender) -> Iterator[Callable[[DataFrame, DataFrame], DataFrame]]:
+    """A function that answers requests with their activity, given also the bare requests."""
     menus = materialized(recommendation_answers.menus(stored.ranking))
-    requests, key = feed.read(spark, "recommendation_requests"), ["user_id"]
-    with resident(stored.customers(), key) as members, resident(recent, key) as recent:
-        answers = recommendation_answers.answer(requests, members, menus, recent, members.count())
-        responses = answers.select(
-            "request_id",
-            "customer_id",
-            "top_n",
-            "status",
-            "data_available",
-            "cluster_id",
-            F.col("predictions.item_id").cast("array<bigint>").alias("item_ids"),
-            F.col("predictions.title").alias("titles"),
-            "confidence",
-        )
-        return feed.append(responses, output or scratch_folder(spark))
+    count = stored.customer_count()
+    lists: dict[str, Column] = {
+        "item_ids": F.col("predictions.item_id").cast(dish_list_type(stored)),
+        "titles": F.col("predictions.title"),
+    }
+    with resident(stored.customers(), ["user_id"]) as members_for:
+
+        def recommend(informed: DataFrame, requests: DataFrame) -> DataFrame:
+            members = members_for(requests.selectExpr("customer_id AS user_id"))
+            return recommendation_answers.answer(informed, members, menus, count).withColumns(lists)
+
+        yield recommend
+
+
+def _or_now(as_of: datetime | None) -> datetime:
+    return in_utc(as_of or datetime.now(timezone.utc))
+
+
+@contextmanager
+def _side_input(
+    spark: SparkSession,
+    source: str,
+    read: Callable[[Tables, datetime], DataFrame],
+    keys: Sequence[str],
+    as_of: datetime | None,
+) -> Iterator[Answering]:
+    """A function from a batch of requests to the rows of demand or activity that it needs."""
+
+    def afresh(requests: DataFrame) -> DataFrame:
+        return read(Tables(spark, source), _or_now(None)).transform(narrowing_to(requests, keys))
+
+    if as_of is None:
+        yield afresh
+    else:
+        with resident(read(Tables(spark, source), as_of), keys) as rows_for:
+            yield rows_for
+
+
+def _respond(
+    feed: Feed, requests: DataFrame, answer: Answering, columns: dict[str, str], output: str | None
+) -> DataFrame:
+    output = output or scratch_folder(requests.sparkSession)
+    table = AppendedTable(requests.sparkSession, f"{output}/table")
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        table.append(batch, lambda: answer(rows).select(*columns))
+
+    feed.for_each_batch(requests, output, apply)
+    return table.read(ddl(columns))

@@ -113,7 +113,7 @@ class LiveSegments:
 
     def _placed_again(self, batch: int) -> DataFrame:
         scaler = self.trained.components["scaler"]
-        buyers = maintained.changed_in(self.profiles, batch)
+        buyers = self.profiles.changed_in(batch)
         points = CustomerFeatures.encoded_as(
             buyers.select(*purchases.profile_columns()),
             self.units.find(buyers.select("user_id"), batch) if batch else self.units.read(batch),
@@ -128,7 +128,7 @@ class LiveSegments:
         return self.spark.read.parquet(self.sums.latest().path)
 
     def _sums_after(self, batch: int) -> DataFrame:
-        arrivals = maintained.changed_in(self.members, batch)
+        arrivals = self.members.changed_in(batch)
         if not batch:
             return sums_of(arrivals)
         moves = arrivals.unionByName(self.members.find(arrivals.select("user_id"), batch - 1))

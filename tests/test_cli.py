@@ -1,6 +1,7 @@
 """The command line, and every batch job on tables without rows."""
 
 import inspect
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,6 +44,16 @@ def test_a_stream_runs_from_the_command_line(spark, tmp_path):
     assert tuples(cli.run(spark, options)) == [(7, 3, 1, 2.4)]
 
 
+def test_the_same_command_restarts_a_stream_that_looks_back(spark, tmp_path):
+    (tmp_path / "user_events").mkdir()
+    command = ["stream_user_activity", "--feed", str(tmp_path), "--output", str(tmp_path / "out")]
+    for run in 1, 2:
+        events = [purchase("a", 7, time=f"{date.today()}"), purchase("a", 8, time="2001-01-01")]
+        file = tmp_path / "user_events" / f"{run}.parquet"
+        pq.write_table(arrow_table("user_events", events), file)
+        assert cli.run(spark, cli.build_parser().parse_args(command)).first().total_quantity == run
+
+
 BATCH_JOBS_WITHOUT_SQL = [
     job
     for job in cli.jobs().values()
@@ -53,5 +64,5 @@ BATCH_JOBS_WITHOUT_SQL = [
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", BATCH_JOBS_WITHOUT_SQL)
 def test_no_input_gives_no_output(runs, job, tables):
-    no_models = [(0, 0, 0, None, None)]
+    no_models = [(0, 0, 0, 0, None, None)]
     assert tuples(runs[job, tables].result()) == (no_models if "health" in job.__name__ else [])

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -17,14 +18,17 @@ from larder.plans import forecast_training as training
 from larder.settings import AS_OF
 from larder.sources import folders
 from larder.sources.forecast_store import ForecastStore
+from larder.sources.tables import Tables
 from larder.sources.versions import read_published
 from tests import brute_force
 from tests.brute_force import assert_good_fits, eligible
 from tests.comparing import assert_same, keyed, run_sql
+from tests.made_up import arrow_table
 
 KEYS = ("place_id", "item_id")
 NO_DEMAND = {"current_weekly_orders": 0, "latest_week": "No recent data", "data_available": False}
 HALF_CENT = 0.00501
+WEEKS_TO_THE_LAST_DATE = (date.max - AS_OF.date()).days // 7
 
 
 @pytest.fixture(scope="module")
@@ -96,9 +100,11 @@ def test_report_answers_each_request(spark, source, store, models, no_fitting):
         row, expected = report[number], dict.fromkeys(report[number])
         expected |= {"request_id": number, **dict(zip(KEYS, key)), "steps": steps}
         expected["status"] = "invalid_request"
-        if all(key) and 1 <= steps <= 10_000:
+        if all(key) and steps >= 1:
             expected |= {**current.get(key, NO_DEMAND), "status": "no_model"}
-        if expected["status"] == "no_model" and key in models:
+        if expected["status"] == "no_model" and key in models and steps > WEEKS_TO_THE_LAST_DATE:
+            expected["status"] = "failed"
+        elif expected["status"] == "no_model" and key in models:
             model, now = models[key], expected["current_weekly_orders"]
             figures = {
                 "predictions": model["path"][:steps].clip(0),
@@ -112,7 +118,25 @@ def test_report_answers_each_request(spark, source, store, models, no_fitting):
             expected["dates"] = [date(2025, 1, 18) + timedelta(weeks=n) for n in range(steps)]
             expected["status"] = "ok"
         assert row == expected
-    assert {row["status"] for row in report.values()} == {"ok", "no_model", "invalid_request"}
+    assert {row["status"] for row in report.values()} >= {"ok", "no_model", "invalid_request"}
+
+
+def test_any_horizon_that_the_calendar_holds_is_forecast(spark, source, store, models, no_fitting):
+    horizons = [12, 143, 144, 10_001, 100_000, WEEKS_TO_THE_LAST_DATE, WEEKS_TO_THE_LAST_DATE + 1]
+    key = max(models, key=lambda key: np.abs(np.roots([1, *np.negative(models[key]["ar"])])).max())
+    rows = [{"request_id": steps, **dict(zip(KEYS, key)), "steps": steps} for steps in horizons]
+    requests = spark.createDataFrame(arrow_table("forecast_requests", rows))
+    report = keyed(serving.forecast_report(spark, source, requests, store), "request_id")
+
+    (first, second), path = models[key]["ar"], list(models[key]["path"])
+    while len(path) < WEEKS_TO_THE_LAST_DATE:
+        path.append(path[-1] + first * (path[-1] - path[-2]) + second * (path[-2] - path[-3]))
+    for steps in horizons[:-1]:
+        assert np.allclose(report[steps]["predictions"], np.clip(path[:steps], 0, None), atol=0.006)
+        assert report[steps]["dates"][-1] == date(2025, 1, 11) + timedelta(weeks=steps)
+    too_far = report[horizons[-1]]
+    assert (too_far["status"], too_far["predictions"]) == ("failed", None)
+    assert too_far["current_weekly_orders"] == models[key]["current"]
 
 
 def test_documents_nest_the_report(spark, source, store, no_fitting, tmp_path):
@@ -132,6 +156,9 @@ def test_documents_nest_the_report(spark, source, store, no_fitting, tmp_path):
             lacks_id = not (row["place_id"] and row["item_id"])
             assert list(document) == ["error"]
             assert lacks_id == (document["error"] == "You must provide both place_id and item_id")
+        elif row["status"] == "failed":
+            error = "Forecasting failed: dates end at 9999-12-31"
+            assert document == {"error": error, "current_data": pick(row, *NO_DEMAND)}
         elif row["status"] == "no_model":
             error = f"No model found for place {row['place_id']}, item {row['item_id']}"
             assert document == {"error": error, "current_data": pick(row, *NO_DEMAND)}
@@ -277,6 +304,46 @@ def test_damaged_models_are_skipped_and_reported(spark, small, tmp_path, caplog)
     forecasts = serving.forecast_all_series(spark, small, str(tmp_path))
     assert forecasts.count() == 12 * health.models_loaded
 
+    request = {"request_id": 1, **forecasts.select(*KEYS).first().asDict()}
+    requests = spark.createDataFrame(arrow_table("forecast_requests", [request]))
+    caplog.clear()
+    assert serving.forecast_report(spark, small, requests, str(tmp_path)).first().status == "ok"
+    assert "unreadable" not in caplog.text
+
+    training.roll_forecasts_forward(spark, small, str(tmp_path))
+    rolled = training.forecast_store_health(spark, small, str(tmp_path)).first()
+    assert (rolled.models_loaded, rolled.models_failed) == (health[1], listed - health[1])
+
+
+def test_series_without_a_forecast_are_counted(spark, small, caplog):
+    series = demand.demand_series(spark, small)
+    assert arima.fit(series, arima.Order(0, 1, 1, season=len(series.weeks) + 1)).isEmpty()
+    assert f"{series.sales.count()} series got no model" in caplog.text
+
+
+def test_a_named_store_without_models_is_not_trained(spark, small, tmp_path):
+    with pytest.raises(FileNotFoundError, match="run train_forecast_models first"):
+        serving.forecast_report(spark, small, store=str(tmp_path / "mistyped"))
+
+
+def test_serving_can_report_a_loss_and_carry_on(spark, source, store, no_fitting, tmp_path, caplog):
+    whole = serving.forecast_report(spark, source, store=store).where("status <> 'invalid_request'")
+    requests = Tables(spark, source).forecast_requests.join(whole, "request_id", "left_semi")
+    requests = folders.materialized(requests)
+
+    with pytest.raises(FileNotFoundError, match="food_orders"):
+        serving.forecast_report(spark, str(tmp_path), requests, store)
+    report = serving.forecast_report(spark, str(tmp_path), requests, store, carry_on=True)
+    assert "serving without current demand" in caplog.text and "food_orders" in caplog.text
+    assert set(report.select(*NO_DEMAND).collect()) == {(0, "Error fetching data", False)}
+    assert_same(*(rows.select("request_id", "status", "predictions") for rows in (report, whole)))
+
+    damaged = shutil.copytree(store, tmp_path / "store", ignore=shutil.ignore_patterns("index"))
+    report = serving.forecast_report(spark, source, requests, str(damaged), carry_on=True)
+    assert "serving without the stored models" in caplog.text
+    unmodelled = whole.withColumn("status", F.lit("no_model"))
+    assert_same(*(rows.select("request_id", "status", *NO_DEMAND) for rows in (report, unmodelled)))
+
 
 def test_failed_fits_are_reported_and_not_listed(spark, small, tmp_path, caplog):
     series = demand.demand_series(spark, small)

@@ -9,8 +9,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from larder.operators import recommendation_answers
+from larder.operators import similarity
 from larder.operators.segments import Segments
 from larder.plans import customers_sql, recommendations, recommendations_sql, segments
 from larder.sources import folders
@@ -255,6 +257,66 @@ class TestThreeCustomers:
         with pytest.raises(DamagedStoreError, match="metadata"):
             self.report(spark, folder)
 
+    @pytest.mark.parametrize(
+        "lost, statuses, error",
+        [
+            ("scaler", ["ok", "unknown_customer"], None),
+            ("cluster_recommendations", ["failed", "unknown_customer"], "Cluster recommendations"),
+            ("user_clusters", ["failed", "failed"], "User clusters"),
+        ],
+    )
+    def test_serving_can_report_a_lost_component_and_carry_on(
+        self, spark, folder, caplog, lost, statuses, error
+    ):
+        shutil.rmtree(Path(RecommenderStore(spark, folder).folder.latest().path, lost))
+        rows = recommendations.recommendation_documents(spark, folder, store=folder, carry_on=True)
+        known, *_, unknown = rows.orderBy("request_id").collect()
+        assert [known.status, unknown.status] == statuses and f"{lost} is missing" in caplog.text
+        document = json.loads(known.document)
+        assert document.get("error") == (error and f"Prediction failed: {error} not loaded")
+        assert document["current_data"]["total_quantity"] == 5
+
+    def test_serving_can_carry_on_without_the_events(self, spark, folder, caplog):
+        before = self.report(spark, folder)
+        # Made-up bytes, in place of the table.
+        Path(folder, "user_events.parquet").write_bytes(b"not parquet")
+        rows = recommendations.recommendation_report(spark, folder, store=folder, carry_on=True)
+        after = rows.orderBy("request_id").collect()
+        assert [row.predictions for row in after] == [row.predictions for row in before]
+        assert not any(row.data_available or row.error for row in after)
+        assert "serving without recent activity" in caplog.text
+
+    def test_stored_segments_are_not_taken_for_a_recommender(self, spark, folder, tmp_path):
+        store = str(tmp_path / "store")
+        segments.assign_new_customers(spark, folder, store, datetime(2025, 6, 1))
+        for unserviceable in store, str(tmp_path / "mistyped"):
+            with pytest.raises(FileNotFoundError, match="run train_recommender first"):
+                recommendations.recommendation_report(spark, folder, store=unserviceable)
+
+    def test_similar_dishes_across_blocks_and_shards(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(similarity, "DISHES_PER_BLOCK", 1)
+        monkeypatch.setattr(similarity, "ROWS_PER_TASK", 1)
+        close, far = pytest.approx(2 / 5**0.5), pytest.approx(1 / 5**0.5)
+        assert sorted(map(tuple, recommendations.similar_dishes(spark, folder).collect())) == [
+            (1, 1, 2, 1, close, "Tea"),
+            (1, 2, 3, 1, far, "Food Item 3"),
+            (2, 1, 1, 1, close, "Soup"),
+            (3, 1, 1, 1, far, "Soup"),
+        ]
+
+    def test_feeds_of_text_are_trained_on_and_served(self, spark, folder, tmp_path):
+        for table, dish in ("catalog_items", "id"), ("user_events", "item_id"):
+            rows = spark.read.parquet(f"{folder}/{table}.parquet")
+            texts = {name: F.col(name).cast("string") for name in rows.columns}
+            texts |= {dish: F.concat(F.lit("sku-"), texts[dish]), "orders_count": F.lit("n/a")}
+            rows.withColumns(texts).write.parquet(f"{tmp_path}/{table}.parquet")
+        found = keyed(recommendations.recommend_from_text_feed(spark, str(tmp_path)), "user_id")
+        assert [found[user]["unreadable_values"] for user in ("u1", "u2", "u3")] == [2, 3, 1]
+        assert (found["u2"]["orders_count"], found["u2"]["total_spent"]) == (0, 17)
+        assert found["u2"]["item_ids"] == ["sku-3", "sku-1"]
+        assert found["u2"]["titles"] == ["Food Item sku-3", "Soup"]
+        assert found["u3"]["item_ids"] == []
+
     def test_absent_metadata_reads_unknown(self, spark, folder):
         version = RecommenderStore(spark, folder).folder.latest().path
         sparse = spark.createDataFrame([Row(n_clusters=2)], "n_clusters int")

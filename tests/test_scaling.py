@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions import pruning
-from larder.operators import activity, demand
+from larder.operators import activity, demand, joins
 from larder.operators.joins import lookup, resident
 from larder.operators.ordering import numbered, top_rows, totals_so_far
 from larder.plans import customers, exploration, quality
 from larder.plans import demand as demand_jobs
+from larder.sources import folders
 from larder.sources.tables import Tables
+from larder.streaming.feeds import Feed
 from tests.comparing import tuples
 from tests.made_up import epoch
 
@@ -52,15 +54,29 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, as_if_large):
     assert final_plan(twice).count("Join(skew=true)") == 2
 
 
-def test_a_stream_does_not_shuffle_a_resident_table(spark, as_if_large, tmp_path):
-    spark.range(0, 50, numPartitions=1).toDF("key").write.parquet(str(tmp_path / "keys"))
-    arriving = spark.readStream.schema("key long").parquet(str(tmp_path / "keys"))
-    with resident(spark.range(900).selectExpr("id AS key", "-id AS value"), ["key"]) as table:
-        writer = lookup(arriving, table, ["key"]).writeStream.trigger(availableNow=True)
-        query = writer.start(format="noop", checkpointLocation=str(tmp_path / "progress"))
-        query.awaitTermination()
-    plan = query._jsq.explainInternal(False)
-    assert plan[: plan.index("InMemoryTableScan")].count("Exchange") == 1
+def test_a_stream_splits_a_hot_key_and_leaves_a_resident_table_in_place(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    lopsided(spark, "key", "value").write.parquet(str(tmp_path / "keys"))
+    arriving = spark.readStream.schema("key long, value long").parquet(str(tmp_path / "keys"))
+    visits, tasks = [], []
+
+    def watched(rows):
+        visits.append(final_plan(rows))
+        return folders.materialized(rows)
+
+    def apply(batch, _):
+        answered = lookup(batch, rows_for(batch), ["key"])
+        rows = answered.withColumn("task", F.spark_partition_id()).toPandas()
+        assert (rows["answer"] == -rows["key"]).all() and len(rows) == 150_000
+        tasks.append(rows[rows["key"] == 0]["task"].nunique())
+
+    monkeypatch.setattr(joins, "materialized", watched)
+    with resident(spark.range(2_000).selectExpr("id AS key", "-id AS answer"), ["key"]) as rows_for:
+        Feed(str(tmp_path)).for_each_batch(arriving, str(tmp_path), apply)
+    assert tasks[0] >= 4
+    reshuffled = r"Exchange.*\n(?:.*(?:Filter|TableCache).*\n)*.*InMemoryTableScan"
+    assert "InMemoryTableScan" in visits[0] and not re.search(reshuffled, visits[0])
 
 
 @pytest.mark.parametrize("limit, expected", [(100, [3, 6]), (0, [3, 4, 5, 6])])

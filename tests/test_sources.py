@@ -14,7 +14,7 @@ from larder.plans import customers, customers_sql, demand, demand_sql
 from larder.session import concurrently
 from larder.sources import exports, folders
 from larder.sources.keyed_table import KeyedTable
-from larder.sources.schemas import MissingColumnError
+from larder.sources.schemas import SCHEMAS, MissingColumnError, ddl
 from larder.sources.tables import Tables
 from larder.sources.versions import VersionedFolder, publish, read_published
 from tests.comparing import assert_same, run_sql, tuples
@@ -39,6 +39,17 @@ class TestTables:
         assert catalog.columns == ["id", "title", "price", "currencycode", "availabletime"]
         assert tuples(catalog) == [(7, "Tea", 2.0, "EUR", None)]
 
+    def test_unreadable_numbers_are_counted_nulls_and_dish_ids_may_be_text(
+        self, spark, tmp_path, caplog
+    ):
+        rows = [("sku-1", "Tea", "2.5", None, None), ("07", "Pie", "n/a", None, None)]
+        for table, own in ("catalog_items", rows), ("user_events", []):
+            as_text = spark.createDataFrame(own, ddl(dict.fromkeys(SCHEMAS[table], "string")))
+            as_text.write.parquet(str(tmp_path / f"{table}.parquet"))
+        found = Tables(spark, str(tmp_path)).catalog.select("id", "price")
+        assert tuples(found) == [("07", None), ("sku-1", 2.5)]
+        assert "catalog_items count as null: {'price': 1}" in caplog.text
+
     def test_tables_can_come_from_a_catalog(self, spark, small):
         namespace = f"shop_{uuid.uuid4().hex}"
         spark.sql(f"CREATE NAMESPACE {namespace}")
@@ -90,7 +101,7 @@ class TestExports:
         broken = ["Open,two,5,Tea,1,1,", "Open,3", "Open,4,5,Tea,1,1,note,more"]
         lines = [self.HEADERS["order_items"], '"",1,,Tea,7,8,', *broken]
         source = self.write(tmp_path / "in", line_end, order_items=lines)
-        loaded = exports.load_order_exports(spark, source, str(tmp_path), line_end)
+        loaded = exports.load_order_exports(spark, source, str(tmp_path))
         assert tuples(loaded) == [(1, None, "Tea", 7, 8, "")]
         rejected = read_published(spark, str(tmp_path / "order_items_rejected"))
         assert {row.record.strip() for row in rejected.collect()} == set(broken)
@@ -158,7 +169,7 @@ class TestVersions:
 
 class TestKeyedTable:
     def test_batches_merge_once_each_across_rewrites(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["key"], batches_per_rewrite=3)
+        table = KeyedTable(spark, str(tmp_path), ["key"], max_pieces=2)
         states = [{}]
         for batch, keys in enumerate([[1, 2], [2, 3], [2], [1, 4], [], [2, 5]]):
             rows = spark.range(9).where(F.col("id").isin(keys)).selectExpr("id AS key", "1L AS n")
@@ -168,12 +179,35 @@ class TestKeyedTable:
         for batch, state in enumerate(states[1:]):
             assert tuples(table.read(after_batch=batch)) == sorted(state.items())
 
+    def test_a_batch_costs_what_it_changes_however_old_the_table(self, spark, tmp_path):
+        def table():
+            return KeyedTable(spark, str(tmp_path), ["key"], F.col("key") % 2, max_pieces=4)
+
+        def ones(*bounds):
+            return spark.range(*bounds, numPartitions=1).selectExpr("id AS key", "1L AS n")
+
+        table().upsert(ones(0, 200_000), 0)
+        (untouched,) = tmp_path.glob("*/partition=1/*.parquet")
+        content = untouched.read_bytes()
+        # Made-up bytes, so that any read of this partition would fail.
+        untouched.write_bytes(b"not parquet")
+        for batch in range(1, 41):
+            table().merge(ones(0, 2 * batch, 2), batch, [F.sum("n").alias("n")])
+
+        assert len(table().find(ones(0, 1).select("key")).inputFiles()) <= 4
+        written = [file.stat().st_size for file in tmp_path.glob("*/partition=*/*.parquet")]
+        assert len(written) == 42 and sorted(written)[-3] < len(content) / 50
+        untouched.write_bytes(content)
+        changed = {2 * n: 41 - n for n in range(40)}
+        assert dict(tuples(table().read().where("n > 1"))) == changed
+        assert table().read().count() == 200_000
+
     def test_rows_are_found_by_part_of_their_key(self, spark, tmp_path):
         def cells(count, value):
             far_future = "date_add(DATE'9999-12-30', int(id % 3)) AS day"
             return spark.range(count).selectExpr("id div 3 AS key", far_future, f"{value} AS n")
 
-        table = KeyedTable(spark, str(tmp_path), ["key", "day"], sorted_by="day")
+        table = KeyedTable(spark, str(tmp_path), ["key", "day"], F.unix_date("day"))
         table.upsert(cells(9, 1), 0)
         table.upsert(cells(4, 2), 1)
         second_key = spark.range(1, 2).toDF("key")
@@ -208,7 +242,7 @@ class TestKeyedTable:
             job(spark, messy, str(tmp_path))
         for _ in range(2):
             assert_same(job(spark, messy, str(tmp_path)), run_sql(sql, messy))
-        assert len([entry for entry in tmp_path.iterdir() if entry.name != "settings"]) == 3
+        assert len(list(tmp_path.glob("0*"))) == 3
         with pytest.raises(ValueError, match="was built with .*2024-12-01"):
             job(spark, messy, str(tmp_path), batch_starts=[])
 

@@ -56,6 +56,8 @@ STATEMENTS = {
         recommendations_sql.RECOMMENDATION_REQUEST_TRIAGE
     ),
     recommendations.recommender_store_summary: recommendations_sql.RECOMMENDER_STORE_SUMMARY,
+    recommendations.similar_dishes: recommendations_sql.SIMILAR_DISHES,
+    recommendations.recommender_drift_report: recommendations_sql.LABEL_DRIFT,
     quality.distinct_statuses: quality_sql.DISTINCT_STATUSES,
     quality.stage_counts: quality_sql.STAGE_COUNTS,
     quality.source_quality_audit: quality_sql.SOURCE_QUALITY_AUDIT,

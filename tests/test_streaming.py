@@ -1,7 +1,8 @@
 """Streams end where the batch jobs do, whatever the arrival order, and survive being stopped."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from larder.plans import customers_sql, demand_sql, forecast_serving, recommendations
+from larder.plans import (
+    customers_sql,
+    demand_sql,
+    forecast_serving,
+    forecast_training,
+    recommendations,
+)
 from larder.sources.recommender_store import SEGMENT_COMPONENTS, RecommenderStore
 from larder.sources.schemas import MissingColumnError
 from larder.streaming import demand, order_lines, purchases, responses
 from larder.streaming.feeds import Feed
 from larder.streaming.forecast_refresh import stream_forecast_refresh
+from larder.streaming.live_answers import STREAMS, stream_live_answers
 from larder.streaming.segment_updates import stream_segment_updates
 from tests import brute_force
 from tests.comparing import assert_same, keyed, run_sql
@@ -97,6 +105,46 @@ def test_current_demand(spark, messy, feed, output, in_three_runs, crash):
     assert_same(in_three_runs(job, "order_items", second_run=crash), run_sql(expected, messy))
 
 
+@pytest.mark.parametrize(
+    "stream, total, expected",
+    [
+        (demand.stream_weekly_demand, "total_orders", [1, 3, 4, 5, 6, 7]),
+        (demand.stream_current_demand, "current_weekly_orders", [2, 4, 5, 5, 6, 7]),
+    ],
+    ids=["weekly", "current"],
+)
+def test_a_line_that_comes_before_its_order_or_place_counts_once(
+    spark, feed, output, deliver, crash, tmp_path, stream, total, expected
+):
+    def source_with(orders, places):
+        created = epoch("2025-01-07")
+        rows = [{"id": n, "created": created, "place_id": 2 if n == 3 else 1} for n in orders]
+        write_tables(tmp_path / "source", food_orders=rows, places=[{"id": n} for n in places])
+
+    def arrive(*orders):
+        lines = [{"order_id": n, "item_id": 1, "status": "Fulfilled"} for n in orders]
+        deliver("order_items", arrow_table("order_items", lines))
+
+    def job():
+        return stream(spark, str(tmp_path / "source"), feed, output).agg(F.sum(total)).first()[0]
+
+    source_with(orders=[1, 3], places=[1])
+    arrive(1, 2, 3, 404, None)
+    counts = [job()]
+    source_with(orders=[1, 2, 3], places=[1])
+    arrive(1)
+    crash(job)
+    counts.append(job())
+    arrive(1)
+    counts.append(job())
+    source_with(orders=[1, 2, 3], places=[1, 2])
+    counts.append(job())
+    for _ in range(2):
+        arrive(1)
+        counts.append(job())
+    assert counts == expected
+
+
 def test_orders_meet_their_lines_whichever_comes_first(
     spark, messy, feed, output, in_three_runs, crash
 ):
@@ -151,6 +199,7 @@ def test_forecast_requests_are_each_answered_once(
     spark, messy, feed, output, in_three_runs, tmp_path
 ):
     store = str(tmp_path / "store")
+    forecast_training.train_forecast_models(spark, messy, store)
 
     def job():
         return responses.stream_forecast_responses(spark, messy, feed, store, output)
@@ -164,6 +213,7 @@ def test_recommendation_requests_are_each_answered_once(
     spark, messy, feed, output, in_three_runs, tmp_path
 ):
     store = str(tmp_path / "store")
+    recommendations.train_recommender(spark, messy, store)
 
     def job():
         return responses.stream_recommendation_responses(spark, messy, feed, store, output)
@@ -178,6 +228,72 @@ def test_recommendation_requests_are_each_answered_once(
     assert_same(result, report.select(*result.columns))
 
 
+def test_without_an_as_of_time_each_batch_sees_the_demand_of_its_moment(
+    spark, feed, deliver, tmp_path, monkeypatch
+):
+    tables, today = order_tables({(4, 1): [2] * 20}), epoch(f"{date.today()}")
+    source = write_tables(tmp_path / "source", **tables)
+    append = responses.AppendedTable.append
+
+    def append_and_sell(*arguments):
+        append(*arguments)
+        tables["food_orders"].append({"id": -1, "created": today, "place_id": 4})
+        tables["order_items"].append({"order_id": -1, "item_id": 1, "status": "Fulfilled"})
+        write_tables(tmp_path / "source", **tables)
+
+    monkeypatch.setattr(responses.AppendedTable, "append", append_and_sell)
+    for number in 1, 2:
+        request = {"request_id": number, "place_id": 4, "item_id": 1}
+        deliver("forecast_requests", arrow_table("forecast_requests", [request]))
+    answers = responses.stream_forecast_responses(spark, source, feed, as_of=None)
+    assert sorted(row.current_weekly_orders for row in answers.collect()) == [0, 1]
+
+
+def test_live_answers_see_their_own_moment(spark, feed, output, deliver, crash, tmp_path):
+    history = order_tables({(4, 1): [2] * 20}) | {"user_events": [purchase("u", 7)]}
+    source = write_tables(tmp_path / "source", **history)
+    forecast_training.train_forecast_models(spark, source, f"{tmp_path}/models")
+    recommendations.train_recommender(spark, source, f"{tmp_path}/dishes")
+
+    def job():
+        return stream_live_answers(spark, feed, f"{tmp_path}/models", f"{tmp_path}/dishes", output)
+
+    def arrive(requests, orders=(), lines=(), events=()):
+        asked = [
+            {"request_id": n, "received": datetime.fromtimestamp(epoch(time), timezone.utc)}
+            | {"place_id": 4, "item_id": 1, "steps": 1, "customer_id": "u"}
+            for n, time in requests.items()
+        ]
+        orders = [{"id": n, "created": epoch(time), "place_id": 4} for n, time in orders]
+        lines = [
+            {"order_id": n, "created": time and epoch(time), "item_id": 1, "status": "Fulfilled"}
+            for n, time in lines
+        ]
+        for table, rows in zip(STREAMS, (asked, asked, orders, lines, list(events))):
+            deliver(table, arrow_table(table, rows))
+
+    arrive(
+        {1: "2024-03-05 12:00", 2: "2024-03-06"},
+        orders=[(1, "2024-03-05")],
+        lines=[(1, "2024-03-05"), (1, None), (1, "2024-03-06"), (2, "2024-03-06")],
+        events=[purchase("u", 7, 1, time="2024-03-01"), purchase("u", 7, 10, time="2024-03-06")],
+    )
+    crash(job)
+    arrive({3: "2024-03-31", 4: "2024-03-31 00:00:01"}, orders=[(2, "2024-03-07")])
+    job()
+    arrive({5: "2024-09-01"}, events=[purchase("u", 7, 100, time="2024-03-02")])
+    answers = keyed(job(), "service", "request_id")
+
+    assert len(answers) == 10
+    assert [answers["forecast", n]["current_weekly_orders"] for n in range(1, 6)] == [2, 3, 4, 4, 0]
+    quantities = [answers["recommendation", n]["total_quantity"] for n in range(1, 6)]
+    assert quantities == [1, 11, 11, 10, None]
+    assert answers["forecast", 5]["dates"] == [date(2024, 9, 1) + timedelta(weeks=1)]
+    assert answers["recommendation", 5]["item_ids"] == [7]
+    for expired in "orders", "events":
+        assert '"pieces": {}' in max(Path(output, expired).glob("*/_contents.json")).read_text()
+
+
 def test_requests_may_arrive_as_json_lines(spark, tmp_path):
     # Made-up requests; the last two are broken on purpose.
     lines = [
@@ -210,12 +326,12 @@ def test_forecasts_follow_closing_weeks_and_late_lines(
 ):
     counts = {1: [1 + week * 7 % 5 for week in range(30)], 2: [1 + week % 3 for week in range(30)]}
     tables = order_tables({(1, item): weeks for item, weeks in counts.items()})
-    tables["food_orders"].append({"id": -1, "created": epoch("2099-01-01"), "place_id": 1})
+    for number, day in (-1, "2099-01-01"), (-2, "2098-01-01"):
+        tables["food_orders"].append({"id": number, "created": epoch(day), "place_id": 1})
     source, lines = write_tables(tmp_path / "source", **tables), tables["order_items"]
 
     def job():
-        now = datetime(2025, 2, 1)
-        return stream_forecast_refresh(spark, source, feed, output, 3, 4, latest_plausible=now)
+        return stream_forecast_refresh(spark, source, feed, output, 3, 4)
 
     def arrive(rows):
         deliver("order_items", arrow_table("order_items", rows))
@@ -226,7 +342,7 @@ def test_forecasts_follow_closing_weeks_and_late_lines(
     arrive(between("2000-01-01", "2024-12-02"))
     job()
     late = min(lines, key=lambda line: (line["item_id"], line["created"]))
-    arrive([late, {"order_id": -1, "item_id": 2}])
+    arrive([late, {"order_id": -1, "item_id": 2}, {"order_id": -2, "item_id": 2}])
     crash(job)
     arrive(between("2024-12-09", "2024-12-09"))
     job()
@@ -255,6 +371,21 @@ def test_forecasts_follow_closing_weeks_and_late_lines(
         assert row["predictions"] == pytest.approx(exact, abs=0.00501)
 
 
+def test_forecasts_are_corrected_when_a_waiting_line_gets_its_order(
+    spark, feed, output, deliver, tmp_path
+):
+    tables = order_tables({(1, 1): [1 + week % 3 for week in range(22)]})
+    source = write_tables(tmp_path / "source", **tables)
+    early = {"order_id": -1, "item_id": 1}
+    deliver("order_items", arrow_table("order_items", [*tables["order_items"], early]))
+    stream_forecast_refresh(spark, source, feed, output)
+    tables["food_orders"].append({"id": -1, "created": epoch("2024-12-03"), "place_id": 1})
+    write_tables(tmp_path / "source", **tables)
+    deliver("order_items", arrow_table("order_items", [{}]))
+    first, second = stream_forecast_refresh(spark, source, feed, output).sort("revision").collect()
+    assert (second.reason, second.lines_counted) == ("late_lines", first.lines_counted + 1)
+
+
 def test_segments_follow_the_purchases(spark, messy, feed, output, deliver, crash, tmp_path):
     store = str(tmp_path / "store")
     feasts = [purchase(f"c{20 + dish}", dish, 200) for dish in range(10)]
