@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import tokens
 from larder.llm.batches import as_lists, as_texts, in_chunks
-from larder.llm.sampling import EXAMPLES_PER_CLASS, labelled_texts
+from larder.llm.sampling import EXAMPLES_PER_CLASS, labelled_texts, usable_labels
 from larder.sources.folders import materialized, scratch_scope
 
 THRESHOLD = 0.3
@@ -34,26 +34,19 @@ class NgramFeatures:
     order: int = 2
     bits: int = 18
 
-    @property
-    def width(self) -> int:
-        """The number of buckets, and one more for the intercept."""
-        return (1 << self.bits) + 1
-
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, buckets and values of a sparse matrix. Each text's counts have length 1."""
         found = tokens.terms(as_texts(texts))
         marked = np.where(found.hashes == found.earlier(1), _REPEATED_WORD, found.hashes)
         found = tokens.Tokens(marked, found.counts)
-        row_starts = found.owners() * self.width
-        cells = [np.arange(1, len(texts) + 1) * self.width - 1]
-        for length in range(1, self.order + 1):
-            hashed = found.ngrams(length) >> np.uint64(64 - self.bits)
-            cells.append(row_starts + hashed.view(np.int64))
+        row_starts = found.owners() << self.bits
+        cells = [
+            row_starts + (found.ngrams(length) >> np.uint64(64 - self.bits)).view(np.int64)
+            for length in range(1, self.order + 1)
+        ]
         distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-        rows, buckets = np.divmod(distinct, self.width)
-        is_ngram = buckets < self.width - 1
-        lengths = np.sqrt(np.bincount(rows, counts * counts * is_ngram))
-        return rows, buckets, counts / np.where(is_ngram, lengths[rows], 1.0)
+        rows, buckets = distinct >> self.bits, distinct & ((1 << self.bits) - 1)
+        return rows, buckets, counts / np.sqrt(np.bincount(rows, counts * counts))[rows]
 
 
 @dataclass(frozen=True)
@@ -70,11 +63,13 @@ class Ftrl:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, buckets: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, buckets: np.ndarray, values: np.ndarray, label: int, prior: float
+    ) -> None:
         """Update the state, whose two rows are z and n, with one example."""
         z, n = state[:, buckets]
         weights = self.weights(z, n)
-        gradient = (_sigmoid(weights @ values) - label) * values
+        gradient = (_sigmoid(prior + weights @ values) - label) * values
         grown = n + gradient * gradient
         state[0, buckets] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         state[1, buckets] = grown
@@ -82,17 +77,23 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One weight for each bucket of the features."""
+    """One weight for each bucket of the features, and the log-odds of a good label as ``prior``.
+
+    The prior stands in for a fitted intercept, under which a text could be rejected for nothing
+    more than being short or in an unfamiliar language.
+    """
 
     features: NgramFeatures
     weights: np.ndarray
+    prior: float
 
     def probability(self, text: Column | str) -> Column:
-        """The chance that the whole text is good. A null or empty text gets the intercept's."""
+        """The chance that the whole text is good. A null or empty text gets the prior."""
 
         def dot_products(texts: pa.Array) -> pa.Array:
             rows, buckets, values = self.features.of(texts)
-            return pa.array(_sigmoid(np.bincount(rows, self.weights[buckets] * values)))
+            products = np.bincount(rows, self.weights[buckets] * values, len(texts))
+            return pa.array(_sigmoid(self.prior + products))
 
         return in_chunks(text, dot_products, "double")
 
@@ -119,11 +120,13 @@ def train(
     def sparse_rows(texts: pa.Array) -> pa.Array:
         rows, buckets, values = features.of(texts)
         parts = buckets.astype(np.int32), values.astype(np.float32)
-        lists = [as_lists(part, np.bincount(rows)) for part in parts]
+        lists = [as_lists(part, np.bincount(rows, minlength=len(texts))) for part in parts]
         return pa.StructArray.from_arrays(lists, ["buckets", "values"])
 
     vector = in_chunks("text", sparse_rows, "struct<buckets: array<int>, values: array<float>>")
-    state = np.zeros((2, features.width))
+    is_good = F.col("label") == 1
+    good, bad = usable_labels(labels).agg(F.count_if(is_good), F.count_if(~is_good)).first()
+    prior, state = math.log((good + 1) / (bad + 1)), np.zeros((2, 1 << features.bits))
     with scratch_scope(docs.sparkSession):
         examples = materialized(
             labelled_texts(docs, labels, examples_per_class)
@@ -133,12 +136,12 @@ def train(
         cells = examples.agg(F.sum(F.size("buckets"))).first()[0] or 0
         shards = math.ceil(cells / _FEATURES_PER_SHARD)
         for epoch in range(epochs if shards else 0):
-            state = state + _summed_changes(examples, shards, state, ftrl, epoch) / shards
-    return QualityModel(features, ftrl.weights(*state))
+            state = state + _summed_changes(examples, shards, state, prior, ftrl, epoch) / shards
+    return QualityModel(features, ftrl.weights(*state), prior)
 
 
 def _summed_changes(
-    examples: DataFrame, shards: int, start: np.ndarray, ftrl: Ftrl, epoch: int
+    examples: DataFrame, shards: int, start: np.ndarray, prior: float, ftrl: Ftrl, epoch: int
 ) -> np.ndarray:
     """Let every shard learn from the same state, and add up what they change in each bucket."""
 
@@ -146,7 +149,8 @@ def _summed_changes(
         state = start.copy()
         shard = shard.sort_by("turn")
         for buckets, values, label in zip(shard["buckets"], shard["values"], shard["label"]):
-            ftrl.learn(state, buckets.values.to_numpy(), values.values.to_numpy(), label.as_py())
+            vector = buckets.values.to_numpy(), values.values.to_numpy()
+            ftrl.learn(state, *vector, label.as_py(), prior)
         touched = np.flatnonzero((state != start).any(axis=0))
         z, n = (state - start)[:, touched]
         return pa.table({"bucket": touched, "z": z, "n": n})

@@ -20,13 +20,18 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw, *rows.columns).limit(size)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """``doc_id, text, label`` for at most ``per_class`` labelled ids of each class.
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The distinct rows of ``doc_id, label`` with an id, and a label of 0 or 1.
 
-    ``labels`` has ``doc_id`` and ``label``. Null ids and labels other than 0 and 1 are ignored,
-    repeated rows count once, and an id that is marked both ways is an example of both classes.
+    An id that is marked both ways is an example of both classes.
     """
-    known = labels.select("doc_id", F.col("label").cast("int")).dropna().distinct()
+    known = labels.select("doc_id", F.col("label").cast("int")).dropna()
+    return known.where(F.col("label").isin(0, 1)).distinct()
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """The distinct ``doc_id, text, label`` of at most ``per_class`` labelled ids of each class."""
+    known = usable_labels(labels)
     negative, positive = (
         bounded_sample(known.where(F.col("label") == label), "doc_id", per_class)
         for label in (0, 1)

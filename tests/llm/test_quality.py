@@ -49,17 +49,17 @@ def test_shards_learn_as_well_and_partitioning_changes_nothing(docs, labels, mon
     assert first.classify(docs).where("predicted != int(doc_id % 4 > 0)").isEmpty()
 
 
-def test_features_are_normalised_ngram_counts_and_an_intercept():
-    rows, buckets, values = quality.NgramFeatures().of(pa.array(["a b a b", None]))
+def test_features_are_normalised_ngram_counts():
+    rows, _, values = quality.NgramFeatures().of(pa.array(["a b a b", None]))
     counts = Counter(["a", "b", "a", "b", "^a", "ab", "ba", "ab"]).values()
     length = math.hypot(*counts)
-    assert sorted(values[rows == 0]) == pytest.approx(sorted([1, *(n / length for n in counts)]))
-    assert buckets[rows == 1].tolist() == [1 << 18]
+    assert sorted(values) == pytest.approx(sorted(n / length for n in counts))
+    assert set(rows) == {0}
 
 
 def test_an_update_follows_the_regularised_leader():
     ftrl, state = quality.Ftrl(alpha=0.5, beta=1, l1=0.1, l2=2), np.zeros((2, 3))
-    ftrl.learn(state, np.array([0, 2]), np.array([1.0, 0.1]), 1)
+    ftrl.learn(state, np.array([0, 2]), np.array([1.0, 0.1]), label=1, prior=0.0)
     assert state == pytest.approx(np.array([[-0.5, 0, -0.05], [0.25, 0, 0.0025]]))
     assert ftrl.weights(*state) == pytest.approx([0.4 / (1.5 / 0.5 + 2), 0, 0])
 
@@ -70,7 +70,12 @@ def test_odd_rows_are_all_scored(spark, model):
     assert scored.where("score BETWEEN 0 AND 1").count() == 9
     found = by_id(scored)
     assert found[0].score == found[1].score == found[2].score
-    assert found[0].score == pytest.approx(1 / (1 + math.exp(-model.weights[-1])))
+    assert found[0].score == pytest.approx((225 + 1) / (300 + 2))
+
+
+def test_unfamiliar_words_are_no_reason_to_reject(spark, model):
+    docs = spark.createDataFrame([(0, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina")], DOCS)
+    assert model.classify(docs).first().score > 0.6
 
 
 def test_the_end_of_a_long_text_counts(spark, model):
