@@ -14,6 +14,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 
+# A character reference with more digits than Python will convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # Elements that do not end a block of text.
 _INLINE = frozenset(
     """abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr
@@ -70,6 +73,7 @@ class Page:
         self._linked = 0
         self._last_depth = self._least_depth = 1
 
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
         pieces = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
         self._add_text(next(pieces))
         for _, slash, tag, attributes, text in zip(*[pieces] * 5):

@@ -44,6 +44,7 @@ def labeller(spark):
         ("<ul><li>a<li>b</ul></div>c<br> <br>d<select><option>e</select>", ["a", "b", "c", "d"]),
         ("a<script>never closed <p>b", ["a"]),
         ("<div><button>x</div>a<p", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};b&#xD800;", ["a\ufffdb\ufffd"], id="bad references"),
     ],
 )
 def test_pages_are_cut_into_blocks(html, blocks):
