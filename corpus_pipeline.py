@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, drop near copies, mix the sources and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-The two classifiers learn from the labelled documents in that folder.
+The two classifiers learn from the labelled documents in that folder. Every stage reads whole
+texts, turns no rows into no rows, and passes on the columns that it does not use, null or not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +14,43 @@ from larder.sources.folders import materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model does not reject."""
+    """The documents that score below the toxicity threshold.
+
+    Each row is judged alone, so repeated rows share a fate. A null text is scored as an empty one.
+    """
     return docs.where(jobs.toxicity_model(spark, sf_dir).probability("text") < toxicity.THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that score at or above the quality threshold.
+
+    Each row is judged alone, so repeated rows share a fate. A null text is scored as an empty one.
+    """
     return docs.where(jobs.quality_model(spark, sf_dir).probability("text") >= quality.THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the least id."""
+    """Of each class of near copies, the document with the least id.
+
+    Of repeated rows one stays. A null or blank text is a copy of nothing, and stays.
+    """
     return jaccard.one_per_class(docs, jaccard.similarity_classes(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, with the part of its text that is taken."""
+    """Each document as often as the mix takes it, with the part of its text that is taken.
+
+    A null source is a source of its own, repeated rows count once, and texts without words go.
+    """
     mixed = jobs.standard_mix(docs).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with SentencePiece ids in place of their text."""
+    """Every row with ``token_ids`` and ``n_tokens`` in place of its text and any columns so named.
+
+    A null or empty text has no ids.
+    """
     return Tokenizer.load().encode(docs).drop("text").withColumn("n_tokens", F.size("token_ids"))
 
 
