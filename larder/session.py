@@ -39,17 +39,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """One task for each core. A cluster may still be growing, so it gets as many as a shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by the keys over all cores, for work that is heavy although the rows are small.
 
-    Left to itself, Spark would merge such partitions by their bytes and keep most cores idle. A
-    cluster may still be growing, so it gets at least as many as any other shuffle.
+    Left to itself, Spark would merge such partitions by their bytes and keep most cores idle.
     """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not is_local(spark):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

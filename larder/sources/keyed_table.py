@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.pruning import narrowing_to
+from larder.session import task_count
 from larder.sources.folders import materialized, scratch_folder
 from larder.sources.partitioned import MAX_PIECES, PartitionedRows
 from larder.sources.versions import pin_settings, pinned_settings
 
 
 def hash_buckets(spark: SparkSession, root: str, key: str) -> Column:
-    """A partitioning by the key's hash, as fine as the shuffles of the session that began it."""
+    """A partitioning by the key's hash, with a bucket for each task of the first session."""
     buckets = pinned_settings(spark, f"{root}/layout").get("buckets")
     if not buckets:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = task_count(spark)
         pin_settings(spark, f"{root}/layout", buckets=buckets)
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 

@@ -139,10 +139,9 @@ def publish_documents(answers: DataFrame, output: str | None) -> DataFrame:
 
 def pinned_settings(spark: SparkSession, folder: str) -> dict[str, object]:
     """What :func:`pin_settings` has recorded for the folder, if anything; times are text."""
-    path = f"{folder}/settings"
-    if VersionedFolder(spark, path).is_empty():
-        return {}
-    return json.loads(read_published(spark, path).first().settings)
+    for version in VersionedFolder(spark, f"{folder}/settings").newest_first():
+        return json.loads(folders.read_text(spark, f"{version.path}/settings.json"))
+    return {}
 
 
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
@@ -152,8 +151,8 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """
     given, recorded = json.dumps(settings, default=str), pinned_settings(spark, folder)
     if not recorded:
-        row = spark.range(1, numPartitions=1).select(F.lit(given).alias("settings"))
-        publish(row, f"{folder}/settings")
+        with VersionedFolder(spark, f"{folder}/settings").new_version() as path:
+            folders.write_text(spark, f"{path}/settings.json", given)
     elif recorded != json.loads(given):
         raise ValueError(f"{folder} was built with {recorded} and cannot continue with {given}")
 

@@ -47,16 +47,23 @@ def configure(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def sample_tables(name: str) -> str:
+    """The folder of one sample."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small():
     """The smallest sample of the platform's tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample():
     """A sample large enough for statements about shares of series or customers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
