@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from larder.llm.jaccard.chosen_path import ChosenPath, candidate_links
 from larder.llm.jaccard.components import connected_components
 from larder.llm.jaccard.shingles import shingles_of, summary_of
-from larder.llm.jaccard.verification import verified_links, with_tiles
+from larder.llm.jaccard.verification import verified_links
 from larder.settings import SEED
-from larder.sources.folders import materialized
+from larder.sources.folders import materialized, scratch_folder, scratch_scope, write_table
 
 
 def similarity_classes(
@@ -36,42 +36,24 @@ def similarity_classes(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     keyed = docs.select("doc_id", "text", _row_key().alias("row_key"))
-    rows = materialized(
-        keyed.withColumn("summary", summary_of("text", width, seed)).select(
-            "doc_id", "row_key", "summary.*"
+    summarised = keyed.withColumn("summary", summary_of("text", width, seed))
+    rows = materialized(summarised.select("doc_id", "row_key", "summary.*"))
+    kept = scratch_folder(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        sets = materialized(_distinct_sets(rows))
+        search = ChosenPath(threshold, recall, bucket_size, seed)
+        candidates = materialized(
+            connected_components(candidate_links(sets, search))
+            .join(sets.drop("sketch", "first_id"), "node")
+            .join(keyed.select("row_key", "text"), "row_key")
+            .dropDuplicates(["row_key"])
         )
-    )
-    sets = materialized(
-        rows.where("size > 0")
-        .groupBy("node", "size", "sketch")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.min("row_key").alias("row_key"),
-            F.count("*").alias("copies"),
-        )
-    )
-
-    search = ChosenPath(threshold, recall, bucket_size, seed)
-    groups = connected_components(candidate_links(sets, search))
-    candidates = (
-        with_tiles(groups.join(sets.drop("sketch"), "node"), tile_sets)
-        .join(keyed.select("row_key", "text"), "row_key")
-        .dropDuplicates(["row_key"])
-        .withColumn("shingles", shingles_of("text", width))
-    )
-    links = materialized(verified_links(candidates, threshold))
-
-    members = connected_components(links)
-    names = members.join(sets, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
-    described = (
-        sets.select("node", "first_id", "copies")
-        .join(members.join(materialized(names), "component"), "node", "left")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    )
-    return rows.join(materialized(described), "node", "left").select(
+        links = verified_links(candidates, shingles_of("text", width), threshold, tile_sets)
+        described = write_table(_with_classes(sets, materialized(links)), f"{kept}/sets")
+    return rows.join(described, "node", "left").select(
         "doc_id",
-        F.coalesce("least_id", "first_id", "doc_id").alias("class_id"),
-        (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "row_key",
     )
 
@@ -92,3 +74,31 @@ def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
+
+
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """One row for each set that is not empty, with its copies and one row that has its text."""
+    return (
+        rows.where("size > 0")
+        .groupBy("node", "size", "sketch")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.min("row_key").alias("row_key"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def _with_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, class_id, n_links`` for every set; its other copies count as links too."""
+    members = connected_components(links)
+    names = members.join(sets, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
+    return (
+        sets.join(members.join(materialized(names), "component"), "node", "left")
+        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select(
+            "node",
+            F.coalesce("least_id", "first_id").alias("class_id"),
+            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        )
+    )

@@ -2,19 +2,23 @@
 
 A group of candidates that is too large for one task is cut into tiles, and each pair of tiles is
 a task of its own. A task returns one row for each of its sets, however many links they have.
+The close members of a crowd are never compared with one another; see :mod:`crowds`.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import positions_within, stretches
+from larder.llm.jaccard import crowds
 from larder.llm.jaccard.components import local_roots
 from larder.session import spread
 from larder.sources.folders import materialized
 
+_CELL = ("component", "low", "high")
+
 # A set takes up the room of so many n-grams at least, which bounds the sets in a tile.
 _LEAST_ROOM = 500
 # So many cells of a matrix product take as long as visiting one pair that shares an n-gram.
@@ -23,15 +27,10 @@ _COLUMNS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 500_000
 
 
-def with_tiles(candidates: DataFrame, tile_sets: int) -> DataFrame:
-    """The rows ``node, component, size`` with the number of ``tiles`` of their component."""
-    room = F.sum(F.greatest("size", F.lit(_LEAST_ROOM))) / (tile_sets * _LEAST_ROOM)
-    tiles = candidates.groupBy("component").agg(F.ceil(room).alias("tiles"))
-    return candidates.join(materialized(tiles), "component")
-
-
-def verified_links(candidates: DataFrame, threshold: float) -> DataFrame:
-    """``node, other, links`` from the rows ``node, component, tiles, copies, shingles``.
+def verified_links(
+    candidates: DataFrame, shingles: Column, threshold: float, tile_sets: int
+) -> DataFrame:
+    """``node, other, links`` from rows ``node, component, size, copies`` and their ``shingles``.
 
     A node's ``links`` add up to the copies of all the other sets that are similar to it. The
     edges from ``node`` to ``other`` connect exactly what the similar pairs connect.
@@ -50,16 +49,35 @@ def verified_links(candidates: DataFrame, threshold: float) -> DataFrame:
         found = {"node": nodes, "other": others, "links": links.astype(np.int64)}
         return pa.table(found).filter(links > 0)
 
-    tile, facing = F.col("tile"), F.col("facing")
-    cell = ["component", "low", "high"]
-    placed = (
-        candidates.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    room = F.greatest("size", F.lit(_LEAST_ROOM)) / (tile_sets * _LEAST_ROOM)
+    large = candidates.groupBy("component").agg(F.sum(room).alias("room")).where("room > 1")
+    crowded = candidates.join(materialized(large), "component", "left_semi")
+    close = crowds.close_members(crowded, shingles, threshold)
+
+    marked = candidates.join(close.select("node", F.lit(True).alias("is_close")), "node", "left")
+    placed = _in_cells(marked.fillna({"is_close": False}), room, shingles)
+    cells = spread(placed, _CELL).groupBy(*_CELL)
+    compared = cells.applyInArrow(verify, "node long, other long, links long")
+    return compared.union(crowds.links_among(close))
+
+
+def _in_cells(marked: DataFrame, room: Column, shingles: Column) -> DataFrame:
+    """Each set once for every tile that its own must meet. Tiles of close sets come last."""
+    is_close, tile, facing = F.col("is_close"), F.col("tile"), F.col("facing")
+    tiles = marked.groupBy("component").agg(
+        F.ceil(F.sum(F.when(is_close, 0).otherwise(room))).alias("loose_tiles"),
+        F.ceil(F.sum(F.when(is_close, room).otherwise(0))).alias("close_tiles"),
+    )
+    loose, close, draw = F.col("loose_tiles"), F.col("close_tiles"), F.xxhash64("node")
+    own = F.when(is_close, loose + F.pmod(draw, close)).otherwise(F.pmod(draw, loose))
+    to_meet = F.when(is_close, loose).otherwise(loose + close)
+    return (
+        marked.join(materialized(tiles.where(loose > 0)), "component")
+        .withColumns({"tile": own, "shingles": shingles})
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), to_meet - 1)))
         .withColumns({"low": F.least(tile, facing), "high": F.greatest(tile, facing)})
-        .select(*cell, "tile", "node", "copies", "shingles")
+        .select(*_CELL, "tile", "node", "copies", "shingles")
     )
-    cells = spread(placed, cell).groupBy(*cell)
-    return cells.applyInArrow(verify, "node long, other long, links long")
 
 
 def _similar_pairs(

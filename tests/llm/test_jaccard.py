@@ -53,6 +53,12 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark):
     assert classes_of(spark, texts, bucket_size=30, tile_sets=60) == brute_force(texts)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_members(spark, monkeypatch):
+    monkeypatch.setattr(verification, "_similar_pairs", None)
+    texts = [edited(words("crowd", 150), n, 1) for n in range(3000)]
+    assert set(classes_of(spark, texts + texts[:50]).values()) == {(0, 3049)}
+
+
 def test_pairs_at_the_threshold_reach_the_recall_and_those_below_it_never_link(spark):
     texts = [prose(n, length) for n in range(400) for length in (104, 84 if n < 300 else 83)]
     found = classes_of(spark, texts)
