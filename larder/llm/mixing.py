@@ -121,9 +121,10 @@ def mix_sources(
     )
     targets = _targets(sizes, weights, share, max_epochs)
     slots = _slots(_shard_counts(targets, block_words, shard_blocks, seed), block_words, seed)
+    # The planner takes the slots to be as few as the counts they unfold from, and would broadcast.
     spans = (
         _packed(sizes, block_words, seed)
-        .join(slots, ["stream", "block"])
+        .join(slots.hint("merge"), ["stream", "block"])
         .withColumn("words", F.least("words", F.col("length") - F.col("position")))
         .where(F.col("words") > 0)
         .drop("stream", "block", "length")
