@@ -22,5 +22,9 @@ def unless_lost(name: str, read: Callable[[], DataFrame], carry_on: bool) -> Dat
     try:
         return materialized(read())
     except READ_ERRORS as error:
-        log.warning("serving without %s: %s", name, " ".join(str(error).splitlines()[:2]))
+        log.warning("serving without %s: %s", name, _root_cause(error))
         return None
+
+
+def _root_cause(error: Exception) -> str:
+    return str(error).rpartition("Caused by: ")[2].partition("\n\tat ")[0].strip()
