@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.llm import tokens
 from larder.llm.batches import as_lists, as_texts, in_chunks
 from larder.llm.sampling import EXAMPLES_PER_CLASS, labelled_texts, usable_labels
+from larder.session import spread
 from larder.sources.folders import materialized, scratch_scope
 
 THRESHOLD = 0.3
@@ -135,13 +136,18 @@ def train(
         )
         cells = examples.agg(F.sum(F.size("buckets"))).first()[0] or 0
         shards = math.ceil(cells / _FEATURES_PER_SHARD)
-        for epoch in range(epochs if shards else 0):
-            state = state + _summed_changes(examples, shards, state, prior, ftrl, epoch) / shards
+        dealt = spread(examples.withColumn("shard", F.pmod("key", F.lit(shards))), ["shard"])
+        try:
+            dealt.persist()
+            for epoch in range(epochs if shards else 0):
+                state = state + _summed_changes(dealt, state, prior, ftrl, epoch) / shards
+        finally:
+            dealt.unpersist()
     return QualityModel(features, ftrl.weights(*state), prior)
 
 
 def _summed_changes(
-    examples: DataFrame, shards: int, start: np.ndarray, prior: float, ftrl: Ftrl, epoch: int
+    examples: DataFrame, start: np.ndarray, prior: float, ftrl: Ftrl, epoch: int
 ) -> np.ndarray:
     """Let every shard learn from the same state, and add up what they change in each bucket."""
 
@@ -157,7 +163,6 @@ def _summed_changes(
 
     summed = (
         examples.withColumn("turn", F.xxhash64("key", F.lit(epoch)))
-        .withColumn("shard", F.pmod("key", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(learn_shard, "bucket long, z double, n double")
         .groupBy("bucket")
