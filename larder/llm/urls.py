@@ -1,11 +1,12 @@
 """URL filters: explicit rules first, then logistic regression on hashed character n-grams.
 
-Judging is one projection in Spark SQL functions, so a hot host costs nothing extra.
+With a list of rules, judging is one projection in Spark SQL functions, so a hot host costs nothing
+extra. A blocklist too long for that is given as a table, and joined to the distinct addresses.
 """
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.llm import logistic
 from larder.llm.expressions import constant, let
 from larder.llm.sampling import bounded_sample
+from larder.operators.joins import lookup
 from larder.sources.folders import materialized, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,8 +35,7 @@ class Rule(NamedTuple):
 
 def host_of(url: Column | str) -> Column:
     """From the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A to Z lower-cased."""
-    host = F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit(""))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_cased(F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit("")))
 
 
 def path_of(url: Column | str) -> Column:
@@ -54,22 +55,27 @@ class UrlModel:
         return let(margins, lambda both: 1 / (1 + F.exp(both[0] - both[1])))
 
     def judge(
-        self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5
+        self, pages: DataFrame, rules: Sequence[Rule] | DataFrame = (), threshold: float = 0.5
     ) -> DataFrame:
         """Every row with ``host, path, score, rule, verdict``, replacing columns so named.
 
         The longest rule that fits decides; between equally long ones the longer host does, and
         then "block". Without one, ``rule`` is null and a score above the threshold blocks. A url
         that is null or has no ``://`` has an empty host and path. Urls are read to their end.
+
+        A table of rules has ``verdict, host, path`` and may be of any size. Its hosts are
+        lower-cased, a null path fits every path, and rows without a host are ignored.
         """
         host, path = F.col("host"), F.col("path")
+        parsed = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
+        scored = parsed.withColumn("score", self.probability(host, path))
+        if isinstance(rules, DataFrame):
+            ruled = _with_listed_rule(scored, rules)
+        else:
+            ruled = scored.withColumn("rule", _best(rules, host, path))
         learned = F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW)
-        return (
-            pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-            .withColumns({"score": self.probability(host, path), "rule": _best(rules, host, path)})
-            .withColumn("verdict", F.coalesce("rule.verdict", learned))
-            .withColumn("rule", F.concat("rule.host", "rule.path"))
-        )
+        judged = ruled.withColumn("verdict", F.coalesce("rule.verdict", learned))
+        return judged.withColumn("rule", F.concat("rule.host", "rule.path"))
 
 
 def train(labelled: DataFrame, max_examples: int = 20_000, penalty: float = 1e-3) -> UrlModel:
@@ -101,10 +107,18 @@ def _terms(host: Column, path: Column) -> Column:
     return F.concat(*(ngrams(*part, n) for part in parts.items() for n in _NGRAM_LENGTHS))
 
 
+def _lower_cased(host: Column | str) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _check_verdicts(verdicts: Iterable[str]) -> None:
+    if unknown := set(verdicts) - {ALLOW, BLOCK}:
+        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
+
+
 def _best(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """The deciding rule as a struct, or null."""
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
+    _check_verdicts(rule.verdict for rule in rules)
     ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), -len(r.host), r.verdict != BLOCK))
     table = constant(
         [rule._asdict() for rule in ranked],
@@ -116,3 +130,45 @@ def _best(rules: Sequence[Rule], host: Column, path: Column) -> Column:
         return ((host == rule["host"]) | below) & path.startswith(rule["path"])
 
     return F.get(F.filter(table, fits), 0)
+
+
+def _with_listed_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows with the deciding ``rule`` of a table as a struct, or null.
+
+    An address looks up each of its domains to learn how long the paths of its rules are, and
+    then its own path cut to those lengths. So it never meets all the rules of a host.
+    """
+    verdict, domain, prefix = F.col("verdict"), F.col("domain"), F.col("prefix")
+    strange = rules.where(verdict.isNull() | ~verdict.isin(ALLOW, BLOCK))
+    _check_verdicts(rule.verdict for rule in strange.take(1))
+    listed = materialized(
+        rules.where(F.col("host").isNotNull())
+        .groupBy(_lower_cased("host").alias("domain"), F.ifnull("path", F.lit("")).alias("prefix"))
+        .agg(F.max_by(verdict, verdict == BLOCK).alias("verdict"))
+    )
+    depth = listed.agg(F.max(_label_count(domain))).first()[0] or 1
+    lengths = listed.groupBy("domain").agg(F.collect_set(F.length(prefix)).alias("lengths"))
+
+    labels = F.sequence(F.lit(1), F.least(_label_count(F.col("host")), F.lit(depth)))
+    domains = (
+        rows.select("host", "path")
+        .distinct()
+        .withColumn("labels", F.explode(labels))
+        .withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+    )
+    cuts = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
+    beginnings = lookup(domains, lengths, ["domain"], "inner").withColumn("prefix", cuts)
+    rule = F.struct(verdict, domain.alias("host"), prefix.alias("path"))
+    rank = F.array(F.length(domain) + F.length(prefix), F.length(domain))
+    deciding = materialized(
+        lookup(beginnings, listed, ["domain", "prefix"], "inner")
+        .groupBy("host", "path")
+        .agg(F.max_by(rule, rank).alias("rule"))
+    )
+    packed = rows.select("host", "path", F.struct("*").alias("row"))
+    ruled = lookup(packed, deciding, ["host", "path"])
+    return ruled.select(F.col("row").withField("rule", F.col("rule")).alias("row")).select("row.*")
+
+
+def _label_count(host: Column) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1

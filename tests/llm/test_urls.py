@@ -1,5 +1,8 @@
 """URL rules and the URL classifier."""
 
+import random
+from itertools import product
+
 import pytest
 
 from larder.llm import urls
@@ -7,6 +10,7 @@ from larder.llm.urls import ALLOW, BLOCK, Rule
 from tests.llm.corpora import by_id, plan_of, runs_python, words
 
 LABELLED = "url string, label int"
+RULES = "verdict string, host string, path string"
 
 
 def made_up_url(n: int) -> tuple[str, int]:
@@ -72,6 +76,27 @@ def test_the_longest_rule_decides_before_the_classifier(spark, model):
         judged(spark, model, [], [Rule("deny", "org")])
 
 
+def test_a_table_of_rules_decides_as_the_same_list_does(spark, model):
+    draw = random.Random(0)
+    hosts = [".".join(labels) for n in (1, 2, 3) for labels in product(["a", "ba", ""], repeat=n)]
+    paths = ["", "/", "/é", "/é/", "/é/x", "/x"]
+    rules = [Rule(*map(draw.choice, [(ALLOW, BLOCK), hosts[1:], paths])) for _ in range(80)]
+    addresses = [f"x://{sub}{host}{path}" for sub, host, path in product(["", "w."], hosts, paths)]
+    addresses += [None, addresses[0], "x://" + "a." * 20_000 + "ba/x"]
+    from_table = judged(spark, model, addresses, spark.createDataFrame(rules * 2, RULES))
+    assert from_table == judged(spark, model, addresses, rules)
+    assert len({row.rule for row in from_table}) > 30
+
+
+def test_odd_rows_in_a_table_of_rules(spark, model):
+    rules = spark.createDataFrame([(BLOCK, "A.Test", None), (BLOCK, None, "/")], RULES)
+    rows = judged(spark, model, ["x://w.a.test", "x://b.test/"], rules)
+    assert [(row.rule, row.verdict) for row in rows] == [("a.test", BLOCK), (None, ALLOW)]
+    assert [row.rule for row in judged(spark, model, ["x://a.test/"], rules.limit(0))] == [None]
+    with pytest.raises(ValueError, match="None"):
+        judged(spark, model, [], spark.createDataFrame([(None, "org", "/")], RULES))
+
+
 def test_without_examples_urls_are_allowed(spark):
     blank = urls.train(spark.createDataFrame([], LABELLED))
     assert [(row.score, row.verdict) for row in judged(spark, blank, ["a://b/"])] == [(0.5, ALLOW)]
