@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 from itertools import product
 
 import numpy as np
@@ -57,6 +58,34 @@ def test_a_unigram_model_takes_the_best_of_all_segmentations():
     assert found["acb"].tolist() == [1, 0, 2]
 
 
+def unigram_model_file(scores: dict[str, float]) -> bytes:
+    """A model with these pieces after the unknown one, as the protocol buffer that holds it."""
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        name = piece.encode()
+        fields = bytes([0x0A, len(name)]) + name + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    return entry("<unk>", 0, 2) + b"".join(entry(*scored, 1) for scored in scores.items())
+
+
+def test_unigram_ids_equal_those_of_the_library_also_where_paths_tie(spark, tmp_path):
+    draw = random.Random(3)
+    stems = ["".join(letters) for n in (1, 2, 3, 4) for letters in product("abé", repeat=n)]
+    known = [*stems[:3], *draw.sample(stems, 50), "▁", *(f"▁{s}" for s in draw.sample(stems, 30))]
+    # The scores are made up for the test, and whole numbers so that many paths tie.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file({piece: -draw.randint(2, 7) for piece in known}))
+    tokenizer, library = Tokenizer.load(str(path)), SentencePieceProcessor(model_file=str(path))
+    assert not tokenizer.vocabulary.by_merges
+
+    texts = ["".join(draw.choices("aaabbbééé  z漢", k=draw.randint(0, 80))) for _ in range(1500)]
+    encoded = tokenizer.encode(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    found, expected = by_id(tokenizer.decode(encoded)), library.encode(texts)
+    assert [found[n].token_ids for n in range(len(texts))] == expected
+    assert [found[n].text for n in range(len(texts))] == [library.decode(ids) for ids in expected]
+
+
 def test_a_shared_prefix_is_searched_once(tokenizer):
     lattice = Lattice(tokenizer.vocabulary)
     list(lattice.best_paths(["▁interest", "▁internal", "▁inter", "▁internet"]))
