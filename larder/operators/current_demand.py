@@ -73,6 +73,19 @@ def latest_weeks(orders: DataFrame, lines: DataFrame, since: int) -> DataFrame:
     return _latest(_fulfilled_counts(recent, lines, _order_week().alias("week")))
 
 
+def demand_by_day(orders: DataFrame, lines: DataFrame, since: int) -> DataFrame:
+    """Like :func:`demand_by_instant`, with ``created`` rounded down to midnight."""
+    midnight = F.col("created") - F.pmod("created", F.lit(times.SECONDS_PER_DAY))
+    recent = orders.where(F.col("created") >= since)
+    return _fulfilled_counts(recent, lines, midnight.alias("created"))
+
+
+def latest_weeks_of_days(days: DataFrame, since: int) -> DataFrame:
+    """The :func:`latest_weeks` from rows of :func:`demand_by_day`, in which a day may repeat."""
+    weeks = days.where(F.col("created") >= since).groupBy(*SERIES_KEYS, _order_week().alias("week"))
+    return _latest(weeks.agg(F.sum("line_count").alias("line_count")))
+
+
 def _latest_of(weeks: Column) -> list[Column]:
     """The latest ``week`` in an array of (week, line_count), and the sum of its counts."""
     week = F.array_max(weeks["week"])

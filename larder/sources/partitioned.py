@@ -88,9 +88,14 @@ class PartitionedRows:
                     size = folders.size_of(self.spark, f"{path}/{name}")
                     own = pieces.setdefault(int(name.partition("=")[2]), [])
                     own.append((f"{path.rpartition('/')[2]}/{name}", size))
-            contents = {"schema": rows.schema.jsonValue(), "pieces": pieces}
+            schema = rows.schema.jsonValue()
+            contents = {"schema": schema, "pieces": pieces, "expired_below": expire_below}
             folders.write_text(self.spark, f"{path}/{_CONTENTS}", json.dumps(contents))
 
+    def expired_below(self) -> int | None:
+        """The ``expire_below`` that the last batch was added with."""
+        return self._contents().get("expired_below")
+
     def _contents(self, batch: int | None = None) -> dict:
         path = self.folder.latest().path if batch is None else self.folder.path_of(batch)
         return json.loads(folders.read_text(self.spark, f"{path}/{_CONTENTS}"))

@@ -19,6 +19,7 @@ from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import Tables
 from larder.sources.versions import pinned_start
 from larder.streaming.feeds import Feed
+from larder.streaming.look_back import RecentDemand
 from larder.streaming.waiting_lines import WaitingLines
 
 
@@ -58,31 +59,48 @@ def stream_current_demand(
     output: str | None = None,
     as_of: datetime | None = AS_OF,
     weeks_back: int = DEMAND_WEEKS_BACK,
+    moving: bool = False,
 ) -> DataFrame:
     """Keep each series' fulfilled demand in its latest week current from arriving order lines.
 
     Lines of a newer week start the count afresh, and lines of an older one change nothing. A line
     that comes before its order counts once that is in the source. The start of the look-back is
-    fixed for the life of ``output``; without ``as_of``, a restart keeps it.
+    fixed for the life of ``output``; without ``as_of``, a restart keeps it. With ``moving``, it
+    follows the clock or each run's ``as_of``, and older counts expire.
     """
     output = output or scratch_folder(spark)
-    since = midnight_epoch(pinned_start(spark, output, as_of, 7 * weeks_back).date())
-    table = KeyedTable(spark, f"{output}/table", SERIES_KEYS)
-    same_week = F.min("week") == F.max("week")
-    total = F.when(same_week, F.sum("line_count")).otherwise(F.max_by("line_count", "week"))
-    stored_and_new = [total.alias("line_count"), F.max("week").alias("week")]
+    kept = (RecentDemand if moving else _DemandSinceStart)(spark, output, weeks_back, as_of)
 
     def count(_: Tables, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        lines = lines.withColumn("status", F.lit(demand.FULFILLED))
-        return current_demand.latest_weeks(orders, lines, since)
+        return kept.count(orders, lines.withColumn("status", F.lit(demand.FULFILLED)))
 
     counter = WaitingLines(spark, source, f"{output}/lines", count, needs_place=False)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        table.merge(counter.counts_of(lines, batch), batch, stored_and_new)
+        kept.add(counter.counts_of(lines, batch), batch)
 
     fulfilled = feed.read(spark, "order_items").where(demand.is_fulfilled())
     feed.for_each_batch(fulfilled.select("order_id", "item_id"), output, apply)
-    counts = table.read().unionByName(counter.counts_still_due())
-    latest = counts.groupBy(*SERIES_KEYS).agg(*stored_and_new)
+    latest = kept.latest_weeks(counter.counts_still_due())
     return current_demand.described(latest).drop("data_available")
+
+
+class _DemandSinceStart:
+    """Like :class:`RecentDemand` with a fixed start, for which each series' latest week is all."""
+
+    def __init__(self, spark: SparkSession, output: str, weeks_back: int, as_of: datetime | None):
+        self._since = midnight_epoch(pinned_start(spark, output, as_of, 7 * weeks_back).date())
+        self._table = KeyedTable(spark, f"{output}/table", SERIES_KEYS)
+        same_week = F.min("week") == F.max("week")
+        total = F.when(same_week, F.sum("line_count")).otherwise(F.max_by("line_count", "week"))
+        self._stored_and_new = [total.alias("line_count"), F.max("week").alias("week")]
+
+    def count(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return current_demand.latest_weeks(orders, lines, self._since)
+
+    def add(self, counts: DataFrame, batch: int) -> None:
+        self._table.merge(counts, batch, self._stored_and_new)
+
+    def latest_weeks(self, still_due: DataFrame) -> DataFrame:
+        counts = self._table.read().unionByName(still_due)
+        return counts.groupBy(*SERIES_KEYS).agg(*self._stored_and_new)

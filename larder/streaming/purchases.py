@@ -17,6 +17,7 @@ from larder.sources.folders import scratch_folder
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.versions import pinned_start
 from larder.streaming.feeds import Feed
+from larder.streaming.look_back import RecentPurchases
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,13 +71,19 @@ def stream_user_activity(
     output: str | None = None,
     as_of: datetime | None = AS_OF,
     days_back: int = ACTIVITY_DAYS_BACK,
+    moving: bool = False,
 ) -> DataFrame:
     """Keep each customer's activity since ``days_back`` days before the as-of time current.
 
     The start of that period is fixed for the life of ``output``; without ``as_of``, a restart
-    keeps it. For a period that moves, see ``stream_live_answers``.
+    keeps it. With ``moving``, it follows the clock or each run's ``as_of``, and older purchases
+    expire.
     """
     output = output or scratch_folder(spark)
+    if moving:
+        kept = RecentPurchases(spark, output, days_back, as_of)
+        feed.for_each_batch(feed.read(spark, "user_events"), output, kept.add)
+        return kept.summaries()
     since = pinned_start(spark, output, as_of, days_back)
     recent = activity.recent_events(feed.read(spark, "user_events"), since)
     totals = (

@@ -24,6 +24,7 @@ from larder.streaming import demand, order_lines, purchases, responses
 from larder.streaming.feeds import Feed
 from larder.streaming.forecast_refresh import stream_forecast_refresh
 from larder.streaming.live_answers import STREAMS, stream_live_answers
+from larder.streaming.look_back import RecentPurchases
 from larder.streaming.segment_updates import stream_segment_updates
 from tests import brute_force
 from tests.comparing import assert_same, keyed, run_sql
@@ -195,6 +196,43 @@ def test_user_activity(spark, messy, feed, output, in_three_runs, crash):
         purchases.stream_user_activity(spark, feed, output, days_back=7)
 
 
+def test_a_moving_look_back_lets_old_purchases_expire(spark, feed, output, deliver, crash):
+    def arrive(*rows):
+        events = [purchase(user, item, time=time) for user, item, time in rows]
+        deliver("user_events", arrow_table("user_events", events))
+
+    def job(day):
+        found = purchases.stream_user_activity(spark, feed, output, day, days_back=10, moving=True)
+        return {row[0]: row[1:3] for row in found.collect()}
+
+    arrive(("a", 1, "2025-01-01"), ("a", 2, "2025-01-20"), ("b", 1, "2025-01-02"), ("c", 1, "n/a"))
+    assert job(datetime(2025, 1, 11)) == {"a": (2, 2), "b": (1, 1)}
+    arrive(("a", 2, "2025-01-25"), ("b", 1, "2025-01-19 23:59:59"), ("d", 1, "9999-01-01"))
+    crash(lambda: job(datetime(2025, 1, 30)))
+    assert job(datetime(2025, 1, 30)) == {"a": (1, 2), "d": (1, 1)}
+
+    by_the_clock = RecentPurchases(spark, output, 10)
+    assert by_the_clock._rows.read().count() == 3
+    assert set(keyed(by_the_clock.summaries(), "user_id")) == {"d"}
+    with pytest.raises(ValueError, match="has moved on"):
+        job(datetime(2025, 1, 11))
+    with pytest.raises(ValueError, match="was built with"):
+        purchases.stream_user_activity(spark, feed, output, days_back=10)
+
+
+def test_a_moving_look_back_gives_the_current_demand_of_its_last_day(
+    spark, messy, feed, output, in_three_runs, crash
+):
+    days = iter([datetime(2024, 10, 1), datetime(2024, 12, 1), datetime(2025, 1, 11, 12)])
+
+    def job():
+        return demand.stream_current_demand(spark, messy, feed, output, next(days), moving=True)
+
+    current = demand_sql.CURRENT_WEEKLY_DEMAND
+    expected = f"SELECT * EXCLUDE data_available FROM ({current}) WHERE data_available"
+    assert_same(in_three_runs(job, "order_items", second_run=crash), run_sql(expected, messy))
+
+
 def test_forecast_requests_are_each_answered_once(
     spark, messy, feed, output, in_three_runs, tmp_path
 ):
