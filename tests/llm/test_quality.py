@@ -49,6 +49,14 @@ def test_shards_learn_as_well_and_partitioning_changes_nothing(docs, labels, mon
     assert first.classify(docs).where("predicted != int(doc_id % 4 > 0)").isEmpty()
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS label")
+    model = quality.train(docs, labels, epochs=1, ftrl=quality.Ftrl(l1=0))
+    _, buckets, _ = model.features.of(pa.array([f"word{n}" for n in range(12_000)]))
+    assert (model.weights[buckets] > 0).all()
+
+
 def test_features_are_normalised_ngram_counts():
     rows, _, values = quality.NgramFeatures().of(pa.array(["a b a b", None]))
     counts = Counter(["a", "b", "a", "b", "^a", "ab", "ba", "ab"]).values()

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larder.llm import tokens
+from larder.llm import sampling, tokens
 from larder.llm.batches import stretches
 from larder.llm.sampling import bounded_sample, labelled_texts
 from tests.llm.corpora import DOCS
@@ -58,3 +58,10 @@ def test_each_class_of_examples_has_its_own_bound(spark):
     labels = spark.createDataFrame(marks, "doc_id long, label int")
     sizes = labelled_texts(docs, labels, 10).groupBy("label").count()
     assert dict(sizes.collect()) == {0: 10, 1: 3}
+
+
+def test_all_examples_are_found_when_labels_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_MAX_BROADCAST_LABELS", 10)
+    docs = spark.range(50).selectExpr("id AS doc_id", "'text' AS text")
+    labels = spark.range(40).selectExpr("id AS doc_id", "int(id < 3) AS label")
+    assert dict(labelled_texts(docs, labels).groupBy("label").count().collect()) == {0: 37, 1: 3}
