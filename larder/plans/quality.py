@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import demand, dishes, purchases, quality
+from larder.session import concurrently, with_small_tasks
 from larder.settings import MIN_NONZERO_WEEKS
 from larder.sources.tables import Tables
 
 
 def source_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per table, the rows with repeated ids, dangling keys, or unusable prices and times."""
-    tables = Tables(spark, source)
+    counting = (Tables(spark, source).raw(name).count for name in quality.AUDITED_TABLES)
+    tables = Tables(with_small_tasks(spark, sum(concurrently(spark, *counting))), source)
     whole = {name: tables.read(name, keep_extra=True) for name in quality.AUDITED_TABLES}
     return quality.audit(whole)
 

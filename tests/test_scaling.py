@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from larder import session
 from larder.functions import pruning
 from larder.operators import activity, demand, joins
 from larder.operators.joins import lookup, resident
 from larder.operators.ordering import numbered, top_rows, totals_so_far
+from larder.operators.quality import AUDITED_TABLES
 from larder.plans import customers, exploration, quality
 from larder.plans import demand as demand_jobs
 from larder.sources import folders
@@ -93,6 +95,15 @@ def test_the_audit_counts_keys_before_it_shuffles_them(spark, small):
     assert all("Aggregate" in below for below in re.findall(r" Exchange .*\n(.*)", plan))
 
 
+def test_the_audit_takes_more_tasks_for_more_rows(spark, messy, monkeypatch):
+    tables, settings = Tables(spark, messy), spark.conf.getAll
+    rows = sum(tables.raw(name).count() for name in AUDITED_TABLES)
+    monkeypatch.setattr(session, "_SMALL_TASK_ROWS", rows // 9)
+    plan = final_plan(quality.source_quality_audit(spark, messy))
+    assert set(re.findall(r"Exchange hashpartitioning.*, (\d+)\), ENSURE", plan)) == {"9"}
+    assert spark.conf.getAll == settings
+
+
 def test_an_order_with_a_third_of_the_lines_is_split(spark, as_if_large):
     orders = spark.range(1_000).selectExpr("id AS order_id", "id % 7 AS place_id")
     counts = demand.count_lines(orders, lopsided(spark, "order_id", "item_id"))
