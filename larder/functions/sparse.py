@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,10 @@ import pyarrow as pa
 TIE_TOLERANCE = 1e-12
 
 _CELLS_IN_CACHE = 65_536
+_MAX_DENSE_CELLS = 4_000_000
+
+# A matrix product handles about this many cells in the time that one listed entry is looked up.
+_CELLS_PER_ENTRY = 32
 
 # One vector's positions, and its coordinates at them.
 SparsePoint = tuple[np.ndarray, np.ndarray]
@@ -22,7 +27,11 @@ class SparseRows:
     def __init__(self, lengths: np.ndarray, positions: np.ndarray, coordinates: np.ndarray):
         self.lengths, self.positions, self.coordinates = lengths, positions, coordinates
         self.starts = np.cumsum(lengths) - lengths
-        self.norms = np.add.reduceat(np.square(coordinates), self.starts)
+
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The squared length of each row."""
+        return np.add.reduceat(np.square(self.coordinates), self.starts)
 
     @classmethod
     def from_arrow(cls, batch: pa.RecordBatch) -> SparseRows:
@@ -37,20 +46,43 @@ class SparseRows:
     def distances_to(self, points: Sequence[SparsePoint]) -> np.ndarray:
         """Squared distances to sparse points, whose zeros are left out of the arithmetic."""
         used = np.unique(np.concatenate([positions for positions, _ in points]))
+        if len(points) > 1 and len(points) * len(used) > _MAX_DENSE_CELLS:
+            halves = points[: len(points) // 2], points[len(points) // 2 :]
+            return np.concatenate([self.distances_to(half) for half in halves])
         centres = np.zeros((len(points), len(used) + 1))
         for line, (positions, coordinates) in zip(centres, points):
             line[np.searchsorted(used, positions)] = coordinates
-        columns = np.searchsorted(used, self.positions)
-        columns[used.take(columns, mode="clip") != self.positions] = len(used)
+        columns = np.full(used[-1] + 2, len(used))
+        columns[used] = np.arange(len(used))
+        columns = columns.take(self.positions, mode="clip")
         return SparseRows(self.lengths, columns, self.coordinates).distances(centres)
 
+    def for_products(self, width: int) -> SparseRows:
+        """The same rows, with their zeros written out if that makes products with them faster."""
+        limit = min(_CELLS_PER_ENTRY * len(self.positions), _MAX_DENSE_CELLS)
+        return _FilledRows(self, width) if len(self.lengths) * width <= limit else self
+
     def distances(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances, a line per centre. A centre of NaNs is infinitely far away."""
-        lines = np.add.outer(np.square(centres).sum(axis=1), self.norms)
-        lines -= self._products(np.ascontiguousarray(2 * centres.T)).T
-        lines[np.isnan(centres[:, 0])] = np.inf
+        lines = self.excesses(*distance_terms(centres))
+        lines += self.norms
         return np.maximum(lines, 0.0, out=lines)
 
+    def excesses(self, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Squared distances less the rows' ``norms``, from the centres' :func:`distance_terms`."""
+        lines = np.ascontiguousarray(self._products(factors).T)
+        lines += offsets[:, None]
+        return lines
+
+    def add_to(self, sums: np.ndarray, members: np.ndarray) -> None:
+        """Add each row to the lines of ``sums`` that its column of ``members`` marks.
+
+        Every row is marked equally often.
+        """
+        for lines in np.nonzero(members.T)[1].reshape(len(self.lengths), -1).T:
+            cells = np.repeat(lines * sums.shape[1], self.lengths) + self.positions
+            np.add.at(sums.ravel(), cells, self.coordinates)
+
     def _products(self, matrix: np.ndarray) -> np.ndarray:
         """These rows times a dense matrix. Rows of equal length are multiplied together."""
         products = np.empty((len(self.lengths), matrix.shape[1]))
@@ -59,7 +91,7 @@ class SparseRows:
             step = max(_CELLS_IN_CACHE // (length * matrix.shape[1]), 1)
             for rows in np.split(alike, range(step, len(alike), step)):
                 entries = self.starts[rows, None] + np.arange(length)
-                met = matrix[self.positions[entries]]
+                met = matrix.take(self.positions[entries], axis=0)
                 products[rows] = (self.coordinates[entries][:, None] @ met)[:, 0]
         return products
 
@@ -67,3 +99,26 @@ class SparseRows:
         """Each row's nearest centre; ties go to the lowest number."""
         least = distances.min(axis=0)
         return (distances <= least + (least + self.norms) * TIE_TOLERANCE).argmax(axis=0)
+
+
+class _FilledRows(SparseRows):
+    """Rows that are also held as a dense matrix."""
+
+    def __init__(self, rows: SparseRows, width: int):
+        super().__init__(rows.lengths, rows.positions, rows.coordinates)
+        self.matrix = np.zeros((len(self.lengths), width))
+        firsts = np.arange(len(self.lengths)) * width
+        self.matrix.ravel()[np.repeat(firsts, self.lengths) + self.positions] = self.coordinates
+
+    def add_to(self, sums: np.ndarray, members: np.ndarray) -> None:
+        sums += members @ self.matrix
+
+    def _products(self, matrix: np.ndarray) -> np.ndarray:
+        return (matrix.T @ self.matrix.T).T
+
+
+def distance_terms(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets that give a row's squared distances as ``norm + row @ f + o``."""
+    unused = np.isnan(centres[:, 0])
+    factors = np.ascontiguousarray(np.where(unused, 0.0, -2 * centres.T))
+    return factors, np.where(unused, np.inf, np.square(centres).sum(axis=1))

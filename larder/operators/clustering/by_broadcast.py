@@ -5,25 +5,28 @@ Callers check first that the centres are within ``MAX_CENTRE_CELLS``.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sparse import SparseRows
-from larder.operators.clustering.points import CENTRE_SCHEMA, MEMBER_SCHEMA, Points, Run
+from larder.functions.sparse import TIE_TOLERANCE, SparseRows, distance_terms
+from larder.operators.clustering.points import CENTRE_SCHEMA, MEMBER_SCHEMA, Points, Run, unpacked
 
-# Starts times clusters times positions: 32 MB of doubles, sent once more for the previous centres.
+# Starts times clusters times positions: 32 MB of doubles.
 MAX_CENTRE_CELLS = 4_000_000
 
 # Up to this many rows, the tasks' tallies are fetched as they are instead of added by a shuffle.
 _MAX_FETCHED_ROWS = 2_000_000
 
-_DISTANCES_PER_BLOCK = 1_000_000
+_CELLS_PER_BLOCK = 400_000
+_MIN_BLOCK_ROWS = 256
 
-# A cluster's tally is the sum of its points followed by these three numbers.
-_SIZE, _COST, _ARRIVALS = -3, -2, -1
+# A cluster's tally is the sum of its points, followed by its cost, its size, and the sums of four
+# 16-bit parts of its members' tickets. The last five are exact, and tell whether members changed.
+_COST, _SIZE = -6, -5
 
 
 def iterate(
@@ -31,11 +34,11 @@ def iterate(
 ) -> list[Run]:
     """Run the starts until no point would move."""
     current = _fetch_centres(seeds.where(F.col("start").isin(*starts)), points.width)
-    previous, runs = {}, {}
+    previous, rosters, runs = {}, {}, {}
     for iteration in range(max_iterations + 1):
-        for start, tally in _tallies(points, current, previous).items():
+        for start, tally in _tallies(points, current).items():
             centres, sizes = current.pop(start), tally[:, _SIZE]
-            settled = not tally[:, _ARRIVALS].any()
+            settled = np.array_equal(tally[:, _SIZE:], rosters.get(start))
             if iteration > 0 and (settled or iteration == max_iterations):
                 runs[start] = Run(
                     cost=float(tally[:, _COST].sum()),
@@ -44,8 +47,8 @@ def iterate(
                     centres=partial(_centre_table, points, centres),
                 )
             else:
-                previous[start] = centres
-                current[start] = tally[:, :_SIZE] / np.where(sizes > 0, sizes, np.nan)[:, None]
+                previous[start], rosters[start] = centres, tally[:, _SIZE:]
+                current[start] = tally[:, :_COST] / np.where(sizes > 0, sizes, np.nan)[:, None]
         if not current:
             break
     return [runs[start] for start in starts]
@@ -67,26 +70,18 @@ def _fetch_centres(cells: DataFrame, width: int) -> dict[int, np.ndarray]:
     return matrices
 
 
-def _tallies(
-    points: Points, current: dict[int, np.ndarray], previous: dict[int, np.ndarray]
-) -> dict[int, np.ndarray]:
+def _tallies(points: Points, current: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """Assign every point under every start, and add up each cluster."""
-    line = points.width - _SIZE
-    ends = np.cumsum([len(centres) for centres in current.values()])
-    sets = [*current.values(), *(previous[start] for start in current if previous)]
-    splits = np.cumsum([len(centres) for centres in sets[:-1]], dtype=int)
-    shared = points.rows.sparkSession.sparkContext.broadcast(np.concatenate(sets))
+    line, counts = points.width - _COST, [len(centres) for centres in current.values()]
+    ends = np.cumsum(counts)
+    shared = points.rows.sparkSession.sparkContext.broadcast(np.concatenate([*current.values()]))
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((ends[-1], line))
-        for rows in _blocks(batches, max(_DISTANCES_PER_BLOCK // len(shared.value), 1)):
-            distances = np.split(rows.distances(shared.value), splits)
-            for start, tally in enumerate(np.split(totals, ends[:-1])):
-                _add_to_tally(tally, rows, *distances[start :: len(ends)])
+        totals = _tally(unpacked(batches), shared.value, counts)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 
-    partials = points.rows.drop("user_id").mapInArrow(tally_task, "cell bigint, total double")
+    partials = points.packed.mapInArrow(tally_task, "cell bigint, total double")
     if points.tasks * ends[-1] * line > _MAX_FETCHED_ROWS:
         partials = partials.groupBy("cell").agg(F.sum("total").alias("total"))
     fetched = partials.toArrow()
@@ -95,23 +90,40 @@ def _tallies(
     return dict(zip(current, np.split(totals.reshape(-1, line), ends[:-1])))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[SparseRows]:
+def _tally(
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray, counts: Sequence[int]
+) -> np.ndarray:
+    """One task's tallies of the centres, of which each start in turn has one of the ``counts``."""
+    terms, width = distance_terms(centres), centres.shape[1]
+    sums, figures = np.zeros(centres.shape), np.zeros((len(centres), -_COST))
+    size = max(_CELLS_PER_BLOCK // (len(centres) + width), _MIN_BLOCK_ROWS)
+    shapes = [(len(list(alike)), count, -1) for count, alike in groupby(counts)]
+    cuts = np.cumsum([starts * count for starts, count, _ in shapes])[:-1]
     for batch in batches:
         for first in range(0, len(batch), size):
-            yield SparseRows.from_arrow(batch.slice(first, size))
-
-
-def _add_to_tally(
-    tally: np.ndarray, rows: SparseRows, distances: np.ndarray, previous: np.ndarray | None = None
-) -> None:
-    clusters = rows.nearest(distances)
-    cells = np.repeat(clusters * tally.shape[1], rows.lengths) + rows.positions
-    np.add.at(tally.ravel(), cells, rows.coordinates)
-    tally[:, _SIZE] += np.bincount(clusters, minlength=len(tally))
-    tally[:, _COST] += np.bincount(clusters, distances.min(axis=0), len(tally))
-    if previous is not None:
-        moved = clusters != rows.nearest(previous)
-        tally[:, _ARRIVALS] += np.bincount(clusters[moved], minlength=len(tally))
+            block = batch.slice(first, size)
+            rows = SparseRows.from_arrow(block).for_products(width)
+            lines = rows.excesses(*terms)
+            by_start = (part.reshape(shape) for part, shape in zip(np.split(lines, cuts), shapes))
+            figures[:, _COST] += np.concatenate([_mark_nearest(rows, part) for part in by_start])
+            tickets = block["ticket"].to_numpy().view(np.uint16).reshape(-1, 4)
+            figures[:, _SIZE:] += lines @ np.column_stack([np.ones(len(block)), tickets])
+            rows.add_to(sums, lines)
+    return np.hstack([sums, figures])
+
+
+def _mark_nearest(rows: SparseRows, excesses: np.ndarray) -> np.ndarray:
+    """Overwrite excesses by start, cluster and row: 1 at the nearest centre, and 0 elsewhere.
+
+    Ties go to the lowest number. Returns what the rows cost each cluster.
+    """
+    least = excesses.min(axis=1, keepdims=True)
+    distances = np.maximum(least + rows.norms, 0.0)
+    tied = excesses <= least + (distances + rows.norms) * TIE_TOLERANCE
+    if np.count_nonzero(tied) != least.size:
+        tied = tied.argmax(axis=1, keepdims=True) == np.arange(tied.shape[1])[:, None]
+    excesses[:] = tied
+    return (excesses @ distances.transpose(0, 2, 1)).ravel()
 
 
 def _members(points: Points, assigning: np.ndarray, measuring: np.ndarray) -> DataFrame:

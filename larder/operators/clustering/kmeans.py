@@ -111,10 +111,11 @@ def assign(points: Points, centres: DataFrame, count: int) -> DataFrame:
 
 @contextmanager
 def _cached(points: Points) -> Iterator[None]:
-    points.rows.persist()
+    points.packed.persist()
     try:
         yield
     finally:
+        points.packed.unpersist()
         points.rows.unpersist()
 
 
@@ -125,6 +126,7 @@ def _iterate(
     starts = range(len(counts))
     per_pass = by_broadcast.MAX_CENTRE_CELLS // (max(counts, default=1) * points.width)
     if counts and not per_pass:
+        points.rows.persist()
         return by_join.iterate(points, seeds, starts, max_iterations)
     runs = []
     for first in starts[:: per_pass or 1]:

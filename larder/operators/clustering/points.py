@@ -1,8 +1,10 @@
 """The points that are clustered, and their sums and means per cluster."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,15 @@ class Points:
     width: int
     tasks: int
 
+    @cached_property
+    def packed(self) -> DataFrame:
+        """The points with a hashed ``ticket`` for an id, a whole batch to a row.
+
+        A pass over these converts no single rows. Tasks read them with :func:`unpacked`.
+        """
+        rows = self.rows.select(F.xxhash64("user_id").alias("ticket"), "positions", "coordinates")
+        return rows.mapInArrow(_pack, "batch binary")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -39,6 +50,21 @@ class Run:
     centres: Callable[[], DataFrame]
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of (ticket, positions, coordinates) in a task's part of :attr:`Points.packed`."""
+    for batch in batches:
+        for cell in batch["batch"]:
+            yield from pa.ipc.open_stream(cell.as_buffer())
+
+
 def cells_of(rows: DataFrame) -> DataFrame:
     """Points as one row per listed ``feature_index`` and ``coordinate``; other columns stay."""
     cell = F.inline(F.arrays_zip("positions", "coordinates")).alias("feature_index", "coordinate")

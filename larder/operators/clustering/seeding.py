@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.sparse import TIE_TOLERANCE, SparsePoint, SparseRows
-from larder.operators.clustering.points import CENTRE_SCHEMA, Points
+from larder.operators.clustering.points import CENTRE_SCHEMA, Points, unpacked
 
 _ENTRY_SCHEMA = (
     "start long, option long, draw long, cost double, priority double, "
     "positions array<long>, coordinates array<double>"
 )
 
+# The distances to the centres of so many starts are measured in one product.
+_STARTS_PER_PRODUCT = 10
+
 
 class _Start(NamedTuple):
     """The centres that a start has, those proposed as its next, and how many to propose then."""
@@ -69,10 +72,10 @@ def _races(points: Points, starts: dict[int, _Start], seed: int) -> dict[int, di
     """By start and proposal: the winner of each draw, with the ``cost`` under that proposal."""
 
     def race_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             rows, tickets = SparseRows.from_arrow(batch), batch["ticket"].to_numpy()
-            for number, start in starts.items():
-                gaps = _gaps(rows, start)
+            positions = batch["positions"].cast(pa.list_(pa.int64()))
+            for (number, start), gaps in zip(starts.items(), _gaps(rows, list(starts.values()))):
                 random = np.random.default_rng([seed, number, len(start.chosen), start.draws])
                 mixed = tickets ^ random.integers(2**63, size=(start.draws, 1))
                 chances = (pd.util.hash_array(mixed.ravel()) >> np.uint64(12)) + 0.5
@@ -86,15 +89,13 @@ def _races(points: Points, starts: dict[int, _Start], seed: int) -> dict[int, di
                         "draw": draw,
                         "cost": gaps.sum(axis=1)[option],
                         "priority": priorities[option, draw, winners],
-                        "positions": batch["positions"].take(winners),
+                        "positions": positions.take(winners),
                         "coordinates": batch["coordinates"].take(winners),
                     }
                 )
 
     entries = (
-        points.rows.withColumn("positions", F.col("positions").cast("array<long>"))
-        .select(F.xxhash64("user_id").alias("ticket"), "positions", "coordinates")
-        .mapInArrow(race_task, _ENTRY_SCHEMA)
+        points.packed.mapInArrow(race_task, _ENTRY_SCHEMA)
         .groupBy("start", "option", "draw")
         .agg(
             F.sum("cost").alias("cost"),
@@ -108,12 +109,17 @@ def _races(points: Points, starts: dict[int, _Start], seed: int) -> dict[int, di
     return races
 
 
-def _gaps(rows: SparseRows, start: _Start) -> np.ndarray:
-    """For each proposal, each row's squared distance from its nearest centre; 0 on a centre."""
-    if not start.proposed:
-        return np.ones((1, len(rows.lengths)))
-    to_chosen, to_proposed = np.split(
-        rows.distances_to(start.chosen + start.proposed), [len(start.chosen)]
-    )
-    gaps = np.minimum(to_proposed, to_chosen.min(axis=0, initial=np.inf))
-    return np.where(gaps > TIE_TOLERANCE * rows.norms, gaps, 0.0)
+def _gaps(rows: SparseRows, starts: Sequence[_Start]) -> Iterator[np.ndarray]:
+    """By start and proposal, each row's squared distance from its nearest centre; 0 on a centre."""
+    for first in range(0, len(starts), _STARTS_PER_PRODUCT):
+        together = starts[first : first + _STARTS_PER_PRODUCT]
+        centres = [point for start in together for point in start.chosen + start.proposed]
+        if not centres:
+            yield from np.ones((len(together), 1, len(rows.lengths)))
+            continue
+        rest = rows.distances_to(centres)
+        for start in together:
+            cuts = np.cumsum([len(start.chosen), len(start.proposed)])
+            to_chosen, to_proposed, rest = np.split(rest, cuts)
+            gaps = np.minimum(to_proposed, to_chosen.min(axis=0, initial=np.inf))
+            yield np.where(gaps > TIE_TOLERANCE * rows.norms, gaps, 0.0)

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from larder.functions import sparse
 from larder.operators.clustering import by_broadcast, kmeans
 from larder.operators.clustering.points import CENTRE_SCHEMA, Points
 from tests import brute_force
@@ -74,6 +76,37 @@ def test_clusters_do_not_depend_on_partitioning_or_on_sharing_passes(spark, monk
     assert_same(apart.members, together.members)
 
 
+def test_a_pass_measures_each_centre_once_and_converts_no_single_rows(spark, monkeypatch):
+    points, sent = as_points(spark, sparse_noise(200, 8)), []
+    broadcast = spark.sparkContext.broadcast
+
+    def watched(centres):
+        sent.append(len(centres))
+        return broadcast(centres)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    kmeans.sweep(points, [2, 3], starts=2, max_iterations=2)
+    assert max(sent) == 2 * (2 + 3)
+    assert points.packed.count() == points.tasks
+
+
+@pytest.mark.parametrize("cells_per_entry", [0, 100])
+def test_sparse_and_filled_rows_give_the_plain_tallies(monkeypatch, cells_per_entry):
+    monkeypatch.setattr(sparse, "_CELLS_PER_ENTRY", cells_per_entry)
+    matrix = sparse_noise(300, 7)
+    listed = [np.union1d([0], np.flatnonzero(vector)) for vector in matrix]
+    values = [vector[positions] for vector, positions in zip(matrix, listed)]
+    batch = pa.record_batch({"ticket": range(300), "positions": listed, "coordinates": values})
+    centres = np.vstack([matrix[[0, 1, 2, 2, 3]], np.full(7, np.nan), matrix[4]])
+    tallies = by_broadcast._tally(iter([batch]), centres, [2, 2, 3])
+    for own, tally in zip(np.split(centres, [2, 4]), np.split(tallies, [2, 4])):
+        distances = np.square(matrix[:, None] - own).sum(axis=2)
+        for cluster, line in enumerate(tally):
+            members = np.flatnonzero(np.nanargmin(distances, axis=1) == cluster)
+            figures = [distances[members, cluster].sum(), len(members), members.sum(), 0, 0, 0]
+            assert line == pytest.approx([*matrix[members].sum(axis=0), *figures])
+
+
 def test_more_starts_never_cost_more(spark):
     points = as_points(spark, sparse_noise(200, 8))
     many, one = (kmeans.sweep(points, [5], starts)[5] for starts in (6, 1))
