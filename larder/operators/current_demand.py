@@ -14,6 +14,7 @@ from larder.functions.pruning import within_range
 from larder.operators.demand import SERIES_KEYS, count_lines, is_fulfilled
 from larder.operators.joins import lookup
 from larder.operators.ordering import totals_so_far
+from larder.sources.folders import materialized
 
 CURRENT_COLUMNS = ("current_weekly_orders", "latest_week", "data_available")
 
@@ -181,8 +182,8 @@ def current_demand_as_seen(
 ) -> DataFrame:
     """Like :func:`current_demand_when_received`, without the lines created after the request.
 
-    A line counts on its order's day, but only from when both exist. So each day of a series has
-    a running total of its own, and a request reads one for every day of its look-back.
+    A line counts on its order's day, but only from when both exist. A request reads the days of
+    the latest week that it sees, and needs a running total only for those that were still growing.
     """
     placed = orders.selectExpr("id AS order_id", "place_id", "created").dropna()
     sold = fulfilled.where(within_range(placed, "order_id") & F.col("item_id").isNotNull())
@@ -194,11 +195,48 @@ def current_demand_as_seen(
         "line_count",
     )
     asked, moment = requests.withColumn("at", F.unix_seconds("received")), [*SERIES_KEYS, "at"]
-    days_ago = F.explode(F.sequence(F.lit(0), F.lit(7 * weeks_back))).alias("days_ago")
-    probes = asked.select(*moment).dropna().distinct().select(*moment, days_ago)
-    probes = probes.select(*moment, F.date_sub(times.day_of(F.col("at")), "days_ago").alias("day"))
-    days = totals_so_far(marks, probes, [*SERIES_KEYS, "day"], ["line_count"], [], _SLICE_SECONDS)
-    sold_on = F.collect_list(F.struct(times.sunday_week(F.col("day")).alias("week"), "line_count"))
-    answers = days.dropna().groupBy(*moment).agg(sold_on.alias("days"))
-    latest = answers.select(*moment, *_latest_of(F.col("days")))
+    marks, series_day = materialized(marks), [*SERIES_KEYS, "day"]
+    days = materialized(_latest_days(asked.select(*moment).dropna().distinct(), marks, weeks_back))
+    growing = days.where("at < last").select(*series_day, "at")
+    their_marks = marks.join(growing.select(*series_day).distinct(), series_day, "left_semi")
+    so_far = totals_so_far(their_marks, growing, series_day, ["line_count"], [], _SLICE_SECONDS)
+    week = F.max(times.sunday_week(F.col("day"))).alias("week")
+    latest = (
+        so_far.union(days.where("at >= last").select(*so_far.columns))
+        .groupBy(*moment)
+        .agg(week, F.sum("line_count").alias("line_count"))
+    )
     return described(lookup(asked, latest, moment)).drop("at")
+
+
+def _latest_days(moments: DataFrame, marks: DataFrame, weeks_back: int) -> DataFrame:
+    """For each series and moment ``at``, the days with sales in the latest week that it sees.
+
+    Each comes with its whole ``line_count`` and the time of its ``last`` mark. The calendar is cut
+    into blocks as long as the look-back, so a moment meets one row, with the days of two blocks.
+    """
+    span, today = 7 * weeks_back + 1, times.day_of(F.col("at"))
+    block, week = F.floor(F.unix_date("day") / span), times.sunday_week(F.col("day")).alias("week")
+    calendar = (
+        marks.groupBy(*SERIES_KEYS, "day")
+        .agg(
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+            F.sum("line_count").alias("line_count"),
+        )
+        .withColumn("block", F.explode(F.array(block, block + 1)))
+        .groupBy(*SERIES_KEYS, "block")
+        .agg(F.collect_list(F.struct("day", week, "first", "last", "line_count")).alias("days"))
+    )
+    placed = moments.withColumn("block", F.floor(F.unix_date(today) / span))
+
+    def is_seen(entry: Column) -> Column:
+        return (entry["first"] <= F.col("at")) & (F.date_diff(today, entry["day"]) < span)
+
+    in_week = F.filter("days", lambda entry: entry["week"] == F.col("week"))
+    return (
+        lookup(placed, calendar, [*SERIES_KEYS, "block"], "inner")
+        .withColumn("days", F.filter("days", is_seen))
+        .withColumn("week", F.array_max("days.week"))
+        .select(*moments.columns, F.inline(in_week))
+    )

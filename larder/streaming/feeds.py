@@ -1,9 +1,13 @@
 """Folders of arriving files as streams, and tables that streams append to."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.sources import folders
@@ -37,6 +41,27 @@ class Feed:
             path, self.file_format, ddl(SCHEMAS[table]), maxFilesPerTrigger=self.files_per_batch
         )
 
+    def arrivals(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+        """One stream for several tables, which tells the ``table`` and the ``file`` of each row."""
+        file = F.col("_metadata.file_path").alias("file")
+        named = (self.read(spark, name).select(F.lit(name).alias("table"), file) for name in tables)
+        return reduce(DataFrame.union, named)
+
+    def rows_of(self, arrived: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """Each table's rows in a micro-batch of :meth:`arrivals`.
+
+        They are read from their own files, so the batch needs no copy and filters reach the scans.
+        """
+        files = arrived.distinct().collect()
+
+        def read(table: str) -> DataFrame:
+            paths = [_literal_path(row.file) for row in files if row.table == table]
+            return arrived.sparkSession.read.load(
+                paths, self.file_format, ddl(SCHEMAS[table]), basePath=f"{self.folder}/{table}"
+            )
+
+        return {table: read(table) for table in tables}
+
     def for_each_batch(
         self, rows: DataFrame, output: str, apply: Callable[[DataFrame, int], None]
     ) -> None:
@@ -58,6 +83,11 @@ class Feed:
             query.stop()
 
 
+def _literal_path(uri: str) -> str:
+    """The file's path, written so that a reader takes no part of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class AppendedTable:
     """A table to which each micro-batch adds its rows exactly once."""
 

@@ -5,13 +5,14 @@ look-back. Fulfilled lines are kept by order and never expire, since their order
 """
 
 import time
-from functools import reduce
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.pruning import narrowing_to
-from larder.functions.times import SECONDS_PER_DAY, day_of, parse_instant
+from larder.functions.times import SECONDS_PER_DAY, day_of, is_since, parse_instant
 from larder.operators import activity, current_demand, demand, forecast_answers
 from larder.operators.demand import SERIES_KEYS
 from larder.operators.joins import resident
@@ -76,16 +77,17 @@ def stream_live_answers(
     table = AppendedTable(spark, f"{output}/table")
 
     bought_at = F.unix_seconds(parse_instant(F.col("eventtime")))
-    orders = _LookBack(spark, f"{output}/orders", F.col("created"), 7 * weeks_back + 1)
-    events = _LookBack(spark, f"{output}/events", bought_at, days_back)
+    order_days = 7 * weeks_back + 1
+    orders = _LookBack(spark, f"{output}/orders", F.col("created"), _created_since, order_days)
+    events = _LookBack(spark, f"{output}/events", bought_at, bought_since, days_back)
     by_order = hash_buckets(spark, f"{output}/lines", "order_id")
     lines = PartitionedRows(spark, f"{output}/lines", by_order)
 
-    def forecasts(arrived: DataFrame, batch: int) -> DataFrame:
-        requests = materialized(_rows_of(arrived, "forecast_requests"))
-        fulfilled = _rows_of(arrived, "order_items").where(demand.is_fulfilled())
+    def forecasts(arrived: dict[str, DataFrame], batch: int) -> DataFrame:
+        requests = materialized(arrived["forecast_requests"])
+        fulfilled = arrived["order_items"].where(demand.is_fulfilled())
         lines.add(fulfilled.select("order_id", "item_id", "created"), batch, ["order_id"])
-        recent = orders.advance(_rows_of(arrived, "food_orders").drop("status"), requests, batch)
+        recent = orders.advance(arrived["food_orders"].drop("status"), requests, batch)
         informed = current_demand.current_demand_as_seen(
             requests,
             recent.transform(narrowing_to(requests, ["place_id"])),
@@ -96,13 +98,13 @@ def stream_live_answers(
         answers = forecast_answers.answer(informed, models_for(requests), today)
         return answers.withColumn("service", F.lit("forecast"))
 
-    def recommendations(arrived: DataFrame, batch: int) -> DataFrame:
-        requests = materialized(_rows_of(arrived, "recommendation_requests"))
-        recent = events.advance(_rows_of(arrived, "user_events"), requests, batch)
+    def recommendations(arrived: dict[str, DataFrame], batch: int) -> DataFrame:
+        requests = materialized(arrived["recommendation_requests"])
+        recent = events.advance(arrived["user_events"], requests, batch)
         answers = recommend(activity.activity_when_received(requests, recent, days_back), requests)
         return answers.withColumn("service", F.lit("recommendation")).drop("predictions")
 
-    def answer(arrived: DataFrame, batch: int) -> DataFrame:
+    def answer(arrived: dict[str, DataFrame], batch: int) -> DataFrame:
         first, second = concurrently(
             spark, lambda: forecasts(arrived, batch), lambda: recommendations(arrived, batch)
         )
@@ -110,17 +112,20 @@ def stream_live_answers(
         return both.select(*_ANSWER_COLUMNS, "item_ids")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        table.append(batch, lambda: answer(materialized(rows), batch))
+        table.append(batch, lambda: answer(feed.rows_of(rows, STREAMS), batch))
 
-    streams = (feed.read(spark, name).select(F.struct("*").alias(name)) for name in STREAMS)
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
     with resident(models, SERIES_KEYS) as models_for, recommending(recommender) as recommend:
-        feed.for_each_batch(together, output, apply)
+        feed.for_each_batch(feed.arrivals(spark, STREAMS), output, apply)
     return table.read(schema)
 
 
-def _rows_of(arrived: DataFrame, stream: str) -> DataFrame:
-    return arrived.where(F.col(stream).isNotNull()).select(f"{stream}.*")
+def bought_since(second: int) -> Column:
+    """Whether a purchase is from that epoch second on. Much older times are not even parsed."""
+    return is_since(F.col("eventtime"), datetime.fromtimestamp(second, timezone.utc))
+
+
+def _created_since(second: int) -> Column:
+    return F.col("created") >= second
 
 
 def _period(seconds: Column) -> Column:
@@ -128,10 +133,20 @@ def _period(seconds: Column) -> Column:
 
 
 class _LookBack:
-    """Timed rows, kept for as long as a request may look back on them."""
+    """Timed rows, kept for as long as a request may look back on them.
+
+    ``since`` makes the test that ``seconds`` has reached a bound, in a form that scans can use.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, seconds: Column, days: int):
-        self.seconds, self.days = seconds, days
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seconds: Column,
+        since: Callable[[int], Column],
+        days: int,
+    ):
+        self.seconds, self.since, self.days = seconds, since, days
         self.rows = PartitionedRows(spark, root, _period(seconds))
 
     def advance(self, arrived: DataFrame, requests: DataFrame, batch: int) -> DataFrame:
@@ -141,6 +156,8 @@ class _LookBack:
         count, first, last = requests.agg(
             F.count(received), _period(earliest), _period(F.max(received))
         ).first()
+        if count and first > 1:
+            arrived = arrived.where(self.since((first - 1) * _PERIOD_SECONDS))
         timed = arrived.where(self.seconds.isNotNull())
         self.rows.add(timed, batch, order=[], expire_below=first - 1 if count else None)
         return self.rows.read(range(first, last + 1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder import session
 from larder.functions import pruning
-from larder.operators import activity, demand, joins
+from larder.operators import activity, current_demand, demand, joins
 from larder.operators.joins import lookup, resident
 from larder.operators.ordering import numbered, top_rows, totals_so_far
 from larder.operators.quality import AUDITED_TABLES
@@ -134,6 +134,44 @@ def test_a_shared_account_is_not_paired_with_its_requests(spark, empty):
     assert answers.where(right).count() == 100_000
 
 
+def test_a_request_needs_running_totals_only_for_days_that_still_grow(spark, monkeypatch):
+    days = spark.range(60).withColumn("created", F.col("id") * 86_400 + epoch("2024-01-01"))
+    days = days.withColumns({"place_id": F.lit(4), "item_id": F.lit(1), "order_id": F.col("id")})
+    lines = days.union(days.withColumn("created", F.col("created") + 7_200))
+    requests = days.selectExpr(
+        "id", "place_id", "item_id", "timestamp_seconds(created + 3600) AS received"
+    )
+    probed = []
+
+    def watched(marks, probes, *rest):
+        probed.append(probes.count())
+        return totals_so_far(marks, probes, *rest)
+
+    monkeypatch.setattr(current_demand, "totals_so_far", watched)
+    answers = current_demand.current_demand_as_seen(requests, days, lines, weeks_back=4)
+    days_since_sunday = [min((day + 1) % 7, day) for day in range(60)]
+    expected = [(day, 2 * earlier + 1) for day, earlier in enumerate(days_since_sunday)]
+    assert sorted(tuples(answers.select("id", "current_weekly_orders"))) == expected
+    assert probed == [60]
+
+
+def test_a_batch_of_several_tables_is_read_from_its_own_files(spark, messy, tmp_path):
+    feed, names, batches = Feed(f"{tmp_path}/a feed"), ["places", "food_orders"], []
+    places = Tables(spark, messy).places
+    places.coalesce(1).write.parquet(f"{feed.folder}/places")
+    (file,) = tmp_path.glob("a feed/places/*.parquet")
+    file.with_name("copy [1] 100%.parquet").write_bytes(file.read_bytes())
+    (tmp_path / "a feed" / "food_orders").mkdir()
+
+    def apply(rows, _):
+        batches.append(feed.rows_of(rows, names))
+
+    feed.for_each_batch(feed.arrivals(spark, names), str(tmp_path), apply)
+    (arrived,) = batches
+    assert arrived["places"].count() == 2 * places.count() and arrived["food_orders"].isEmpty()
+    assert len(arrived["places"].inputFiles()) == 2
+
+
 def test_numbering_spans_tasks(spark, as_if_large):
     rows = lopsided(spark, "key", "value").where("key < 5")
     seen, expected = Counter(), []
