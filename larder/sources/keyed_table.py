Write one file per bucket in stream_user_activity

Symptom: Storing a batch of customer totals cost CPU that grew with the square of the shuffle partitions.
Evidence: Spark does not rebalance a stateful stream, so every task wrote a small file into every bucket. On 0.18 million events the job took 4.4 CPU seconds with 12 partitions and 44.0 with 211.
Fix: A new table takes the partitions of the stream's state as its buckets, so each task writes one file and no shuffle is added. Existing tables keep their layout. stream_item_popularity shares the change.
Effect: at 1 GB of input CPU 3312 -> 547 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.73 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4084 -> 1033 s, shuffle 0.55 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.33 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 1462 -> 880 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.70 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -12,13 +12,19 @@ from larder.sources.partitioned import MAX_PIECES, PartitionedRows
 from larder.sources.versions import pin_settings, pinned_settings
 
 
-def hash_buckets(spark: SparkSession, root: str, key: str) -> Column:
-    """A partitioning by the key's hash, with a bucket for each task of the first session."""
-    buckets = pinned_settings(spark, f"{root}/layout").get("buckets")
-    if not buckets:
-        buckets = task_count(spark)
-        pin_settings(spark, f"{root}/layout", buckets=buckets)
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+def hash_buckets(spark: SparkSession, root: str, key: str, as_shuffled: bool = False) -> Column:
+    """A partitioning by the key's hash, with a bucket for each task of the first session.
+
+    With ``as_shuffled`` the buckets are the partitions of a shuffle by the key, so a task that has
+    just grouped by it writes one file instead of one per bucket. A table keeps its first layout.
+    """
+    layout = pinned_settings(spark, f"{root}/layout")
+    if not layout:
+        shuffled = {"buckets": int(spark.conf.get("spark.sql.shuffle.partitions")), "murmur3": True}
+        layout = shuffled if as_shuffled else {"buckets": task_count(spark)}
+        pin_settings(spark, f"{root}/layout", **layout)
+    hashed = F.hash(key) if layout.get("murmur3") else F.xxhash64(key)
+    return F.pmod(hashed, F.lit(layout["buckets"]))
 
 
 class KeyedTable:

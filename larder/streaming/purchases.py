@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators import activity, dishes, purchases
 from larder.settings import ACTIVITY_DAYS_BACK, AS_OF
 from larder.sources.folders import scratch_folder
-from larder.sources.keyed_table import KeyedTable
+from larder.sources.keyed_table import KeyedTable, hash_buckets
 from larder.sources.versions import pinned_start
 from larder.streaming.feeds import Feed
 from larder.streaming.look_back import RecentPurchases
@@ -37,7 +37,12 @@ def _with_first_purchases(events: DataFrame) -> DataFrame:
 
 
 def _upsert_updates(totals: DataFrame, key: str, feed: Feed, output: str) -> DataFrame:
-    table = KeyedTable(totals.sparkSession, f"{output}/table", [key])
+    """Store each batch's changed totals, in one bucket for each partition of the stream's state.
+
+    Spark does not rebalance the rows of a stateful stream, so they are written where they lie.
+    """
+    spark, root = totals.sparkSession, f"{output}/table"
+    table = KeyedTable(spark, root, [key], hash_buckets(spark, root, key, as_shuffled=True))
 
     def apply(updates: DataFrame, batch: int) -> None:
         if table.needs(batch):

@@ -18,8 +18,10 @@ from larder.plans import (
     forecast_training,
     recommendations,
 )
+from larder.sources.keyed_table import KeyedTable
 from larder.sources.recommender_store import SEGMENT_COMPONENTS, RecommenderStore
 from larder.sources.schemas import MissingColumnError
+from larder.sources.versions import pin_settings
 from larder.streaming import demand, order_lines, purchases, responses
 from larder.streaming.feeds import Feed
 from larder.streaming.forecast_refresh import stream_forecast_refresh
@@ -196,6 +198,37 @@ def test_user_activity(spark, messy, feed, output, in_three_runs, crash):
         purchases.stream_user_activity(spark, feed, output, days_back=7)
 
 
+def test_a_batch_of_activity_writes_one_file_per_bucket(spark, feed, output, deliver):
+    events = [purchase(f"user {n}", 1, time="2025-01-01") for n in range(200)]
+    deliver("user_events", arrow_table("user_events", events))
+    stored = purchases.stream_user_activity(spark, feed, output)
+    files_per_bucket = Counter(Path(file).parent for file in stored.inputFiles())
+    assert stored.count() == 200
+    assert len(files_per_bucket) > 1 and set(files_per_bucket.values()) == {1}
+
+
+@pytest.mark.parametrize("earlier_layout", [{}, {"buckets": 3}])
+def test_activity_keeps_its_buckets_when_the_shuffle_changes(
+    spark, feed, output, deliver, configure, earlier_layout
+):
+    if earlier_layout:
+        pin_settings(spark, f"{output}/table/layout", **earlier_layout)
+    users = ["", " ", *"abcdefgh"]
+    rows = [(1, "2025-01-01"), (1, "2025-01-01"), (None, "2025-01-02"), (2, None), (3, "n/a")]
+    events = [purchase(user, item, time=time) for user in [*users, None] for item, time in rows]
+    for partitions, arriving in (4, []), (4, events), (7, events):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        deliver("user_events", arrow_table("user_events", arriving))
+        stored = purchases.stream_user_activity(spark, feed, output)
+
+    expected = sorted((user, 1, 6) for user in users)
+    found = KeyedTable(spark, f"{output}/table", ["user_id"]).find(stored.select("user_id"))
+    assert sorted(row[:3] for row in stored.collect()) == expected
+    assert sorted(row[:3] for row in found.collect()) == expected
+    buckets = {Path(file).parent.name for file in stored.inputFiles()}
+    assert buckets <= {f"partition={n}" for n in range(earlier_layout.get("buckets", 4))}
+
+
 def test_a_moving_look_back_lets_old_purchases_expire(spark, feed, output, deliver, crash):
     def arrive(*rows):
         events = [purchase(user, item, time=time) for user, item, time in rows]
