@@ -2,11 +2,12 @@
 
 Spark's own stream-to-stream join must either drop rows behind a watermark or keep both sides in
 executor state forever, each order in one task. Here both sides are kept in a table partitioned by
-time instead, and each micro-batch is joined to the partitions that it can reach: no pair is lost
-however late a side is, and an order with very many lines is split like in any other join.
+time instead, and each side of a micro-batch is joined to the partitions that it can reach: no pair
+is lost however late a side is, and an order with very many lines is split like in any other join.
+The files are sorted by side, so a scan for orders skips the lines, and the other way round.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.pruning import narrowing_to
@@ -18,6 +19,7 @@ from larder.streaming.feeds import AppendedTable, Feed
 
 # Period numbers start again after so many, so that absurd times cannot make countless partitions.
 _PERIODS = 512
+_MAX_SECONDS = 2**63 - 1
 
 
 def stream_order_lines(
@@ -42,14 +44,17 @@ def stream_order_lines(
     def new_pairs(new: DataFrame, batch: int) -> DataFrame:
         if not batch:
             return _pairs(new, new, gap)
-        periods = arrived.partitions_of(new)
-        in_reach = {(n + step) % _PERIODS for n in periods for step in (-1, 0, 1)}
-        old = arrived.read(in_reach, batch - 1).transform(narrowing_to(new, ["order_id"]))
-        return _pairs(new.union(old), new, gap).union(_pairs(new, old, gap))
+        narrowed, with_orders = narrowing_to(new, ["order_id"]), new
+        if periods := arrived.partitions_of(_reach(new.where("NOT is_order"), -gap[1], -gap[0])):
+            with_orders = new.union(narrowed(arrived.read(periods, batch - 1)))
+        pairs = _pairs(with_orders, new, gap)
+        if periods := arrived.partitions_of(_reach(new.where("is_order"), *gap)):
+            pairs = pairs.union(_pairs(new, narrowed(arrived.read(periods, batch - 1)), gap))
+        return pairs
 
     def apply(rows: DataFrame, batch: int) -> None:
         new = materialized(rows)
-        arrived.add(new, batch, order=["order_id"])
+        arrived.add(new, batch, order=["is_order", "order_id"])
         table.append(batch, lambda: new_pairs(new, batch))
 
     feed.for_each_batch(arrivals, output, apply)
@@ -68,6 +73,20 @@ def _arrivals(spark: SparkSession, feed: Feed) -> DataFrame:
     return both.dropna(subset=["order_id", "created"])
 
 
+def _reach(rows: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """A time in every period that lies from ``earliest`` to ``latest`` seconds after some row.
+
+    Neither end is more than a period away, so the two ends and the row's own time are enough.
+    """
+
+    def shifted(seconds: int) -> Column:
+        on_overflow = F.lit(_MAX_SECONDS if seconds > 0 else -_MAX_SECONDS)
+        return F.coalesce(F.try_add("created", F.lit(seconds)), on_overflow)
+
+    times = F.array(shifted(earliest), "created", shifted(latest))
+    return rows.select(F.explode(times).alias("created"))
+
+
 def _pairs(with_orders: DataFrame, with_lines: DataFrame, gap: tuple[int, int]) -> DataFrame:
     """The orders among the first arrivals joined to the lines among the second."""
     orders = with_orders.where("is_order").selectExpr(

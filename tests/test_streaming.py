@@ -23,7 +23,7 @@ from larder.sources.recommender_store import SEGMENT_COMPONENTS, RecommenderStor
 from larder.sources.schemas import MissingColumnError
 from larder.sources.versions import pin_settings
 from larder.streaming import demand, order_lines, purchases, responses
-from larder.streaming.feeds import Feed
+from larder.streaming.feeds import AppendedTable, Feed
 from larder.streaming.forecast_refresh import stream_forecast_refresh
 from larder.streaming.live_answers import STREAMS, stream_live_answers
 from larder.streaming.look_back import RecentPurchases
@@ -179,6 +179,61 @@ def test_a_line_finds_its_order_in_a_neighbouring_period(spark, feed, output, de
     assert sorted(row.order_id for row in pairs) == sorted(times * 2)
 
 
+@pytest.fixture
+def match(spark, feed, output, deliver):
+    """A function that delivers (order id, time) rows of both sides, and counts all pairs by id."""
+
+    def run(orders, lines, **limits):
+        for table, key, rows in ("food_orders", "id", orders), ("order_items", "order_id", lines):
+            deliver(table, arrow_table(table, [{key: n, "created": at} for n, at in rows]))
+        pairs = order_lines.stream_order_lines(spark, feed, output, **limits)
+        return Counter(row.order_id for row in pairs.select("order_id").collect())
+
+    return run
+
+
+def test_each_side_reads_only_the_stored_periods_within_its_own_reach(match, monkeypatch):
+    append, files = AppendedTable.append, []
+
+    def recording(self, batch, make_rows):
+        rows = make_rows()
+        files.extend(file for file in rows.inputFiles() if "/arrivals/" in file)
+        append(self, batch, lambda: rows)
+
+    monkeypatch.setattr(AppendedTable, "append", recording)
+    monthly = [(n, (30 * n + 15) * 86_400) for n in range(9)]
+    match(orders=monthly, lines=monthly)
+    assert match(orders=[monthly[6]], lines=[monthly[2]]) == Counter([*range(9), 2, 6])
+    assert {Path(file).parent.name for file in files} == {f"partition={n}" for n in (1, 2, 6, 7)}
+
+
+def test_stored_orders_and_lines_are_not_interleaved(match, output):
+    match(orders=[(1, 0), (3, 0)], lines=[(2, 0), (4, 0)])
+    (file,) = Path(output, "arrivals").rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["order_id"].to_pylist() == [2, 4, 1, 3]
+
+
+def test_repeats_multiply_and_nulls_never_match_across_batches(match):
+    odd = [(None, 0), (1, None), (2, None)]
+    assert match(orders=[(1, 0), (1, 0), *odd], lines=[(2, 0), (2, 0), *odd]) == {}
+    assert match(orders=[], lines=[]) == {}
+    both = [(1, 0), (2, 0), *odd]
+    assert match(orders=both, lines=both) == {1: 3, 2: 3}
+
+
+@pytest.mark.parametrize("before, after", [(1, 30), (30, 30), (-2, 5)])
+def test_either_side_may_come_late_at_the_limits_of_the_gap(match, before, after):
+    day, limits = 86_400, {"days_before": before, "days_after": after}
+    gaps = [-before * day - 1, -before * day, 0, after * day, after * day + 1]
+    times = [(at, at + gap) for at in (-1, 45 * day, 60 * day - 1, 60 * day) for gap in gaps]
+    times += [(2**63 - after * day, 2**63 - 1), (-(2**63), -(2**63) + after * day - 1)]
+    orders, lines = (list(enumerate(side)) for side in zip(*times, *times))
+    match(orders[: len(times)], lines[len(times) :], **limits)
+    found = match(orders[len(times) :], lines[: len(times)], **limits)
+    within = [-before * day <= line - order <= after * day for order, line in times * 2]
+    assert found == {n: 1 for n, is_pair in enumerate(within) if is_pair}
+
+
 def test_item_popularity(spark, messy, feed, output, in_three_runs, crash):
     def job():
         return purchases.stream_item_popularity(spark, feed, output)
