@@ -56,10 +56,14 @@ def overall_ranking(dishes: DataFrame, units: DataFrame) -> DataFrame:
     return ranked.join(listed, "item_id", "left").fillna({"in_catalog": False})
 
 
-def item_details(dishes: DataFrame, units: DataFrame) -> DataFrame:
-    """Every priced catalog row with its sales, 0 if it never sold."""
-    sales = popularity(units).drop("popularity_score")
-    return lookup(dishes, sales, ["item_id"]).fillna({"total_purchases": 0, "unique_users": 0})
+def item_details(dishes: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every priced catalog row with its sales, 0 if it never sold.
+
+    ``sales`` is a :func:`popularity`, over everyone or within groups that share no customer.
+    """
+    counts = ["total_purchases", "unique_users"]
+    totals = sales.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in counts))
+    return lookup(dishes, totals, ["item_id"]).fillna(dict.fromkeys(counts, 0))
 
 
 def with_descriptions(rows: DataFrame, dishes: DataFrame) -> DataFrame:

@@ -15,10 +15,15 @@ def _clusters(members: DataFrame) -> DataFrame:
     return members.select("user_id", "cluster")
 
 
-def cluster_ranking(units: DataFrame, members: DataFrame, catalog_dishes: DataFrame) -> DataFrame:
-    """Every dish that a cluster's members bought, by popularity, with its description."""
-    sales = dishes.popularity(units.join(_clusters(members), "user_id"), ["cluster"])
-    ranked = numbered(sales, ["cluster"], dishes.most_popular_first(), "cluster_rank")
+def cluster_sales(units: DataFrame, members: DataFrame) -> DataFrame:
+    """Each dish's popularity per cluster. What others than members bought has a null cluster."""
+    return dishes.popularity(units.join(_clusters(members), "user_id", "left"), ["cluster"])
+
+
+def cluster_ranking(sales: DataFrame, catalog_dishes: DataFrame) -> DataFrame:
+    """Each cluster's dishes in the :func:`cluster_sales` by popularity, with their descriptions."""
+    to_members = sales.where("cluster IS NOT NULL")
+    ranked = numbered(to_members, ["cluster"], dishes.most_popular_first(), "cluster_rank")
     return dishes.with_descriptions(ranked, catalog_dishes)
 
 

@@ -64,7 +64,8 @@ def _dishes_and_units(spark: SparkSession, source: str) -> tuple[DataFrame, Data
 
 def item_details(spark: SparkSession, source: str) -> DataFrame:
     """Every priced dish in the catalog with its time of day, its units sold and its buyers."""
-    return dishes.item_details(*_dishes_and_units(spark, source))
+    catalog, units = _dishes_and_units(spark, source)
+    return dishes.item_details(catalog, dishes.popularity(units))
 
 
 def item_popularity(spark: SparkSession, source: str) -> DataFrame:

@@ -41,15 +41,15 @@ def train(
     """Segment the customers, rank dishes per segment, store it all and log the row counts."""
     catalog, clean = dishes.priced_dishes(tables.catalog), purchases.clean_events(tables.events)
     segments = Segments.learn(clean, n_clusters, seed)
-    units = segments.features.units
+    sales = materialized(recommendations.cluster_sales(segments.features.units, segments.members))
     ranking, event_count = concurrently(
         tables.spark,
-        lambda: recommendations.cluster_ranking(units, segments.members, catalog),
+        lambda: recommendations.cluster_ranking(sales, catalog),
         segments.features.event_count,
     )
     components = segments.components() | {
         "cluster_recommendations": ranking,
-        "item_details": dishes.item_details(catalog, units),
+        "item_details": dishes.item_details(catalog, sales),
     }
     stored = store.save(components, as_of, n_clusters, seed)
     counts = {

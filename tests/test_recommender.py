@@ -346,3 +346,36 @@ class TestThreeCustomers:
         summary = recommendations.recommender_store_summary(spark, folder, folder).first()
         assert (summary.model_version, summary.n_clusters) == ("20250201_000000", 8)
         assert "{'catalog_items': 2, 'user_events': 5, 'users': 3, 'clusters': 3}" in caplog.text
+
+
+def test_ranking_and_details_share_one_pass_over_the_purchases(spark, tmp_path, monkeypatch):
+    learn, write_table, units, passes = Segments.learn, folders.write_table, set(), []
+
+    def learn_and_watch(*arguments):
+        learned = learn(*arguments)
+        units.update(learned.features.units.inputFiles())
+        return learned
+
+    def write_and_count(rows, path):
+        passes.append(bool(units & set(rows.inputFiles())))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(Segments, "learn", learn_and_watch)
+    monkeypatch.setattr(folders, "write_table", write_and_count)
+    bought = [("a", 1), ("a", 1), ("b", 1), (None, 1), (None, 2), ("b", None)]
+    source = write_tables(
+        tmp_path,
+        user_events=[purchase(user, item) for user, item in bought],
+        catalog_items=[{"id": item, "price": 1.0} for item in (None, 1, 1, 2, 3)],
+    )
+    recommendations.train_recommender(spark, source, source)
+    stored = RecommenderStore(spark, source).load()
+
+    def sales(table):
+        counts = table.select("item_id", "total_purchases", "unique_users")
+        return counts.orderBy(*counts.columns).collect()
+
+    details = [(None, 0, 0), (1, 4, 2), (1, 4, 2), (2, 1, 0), (3, 0, 0)]
+    assert sales(stored.components["item_details"]) == details
+    assert sales(stored.ranking) == [(1, 1, 1), (1, 2, 1)]
+    assert sum(passes) == 1
